@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormcell.functions.sql import named, with_columns
-from stormcell.workspace import materialize_measured
+from stormcell.workspace import materialize_measured, shuffle_tasks
 
 SALTS = 512
 MAX_BROADCAST_KEYS = 100_000
@@ -68,7 +68,7 @@ def blocked_join(
         crowded = F.broadcast(crowded)
 
     block_keys = [*keys, "_left_block", "_right_block"]
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(left.sparkSession)
 
     def in_blocks(side: DataFrame, own: str, other: str) -> DataFrame:
         return (

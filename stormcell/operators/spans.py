@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from stormcell.functions.sql import named, with_columns
+from stormcell.workspace import shuffle_tasks
 
 
 def merge_spans(
@@ -39,19 +40,20 @@ def _merge_within(spans: DataFrame, keys: Sequence[str], totals: Mapping[str, st
     )
 
 
-def explode_range(frame: DataFrame, first: str, last: str, name: str, chunk: int = 1024) -> DataFrame:
+def explode_range(
+    frame: DataFrame, first: str, last: str, name: str, chunk: int = 1024, shuffle: bool = False
+) -> DataFrame:
     """One row per integer ``name`` from ``first`` to ``last``, none if the range is empty.
 
-    Ranges are cut into chunks that are dealt out over the cluster before they are expanded, so one
-    very long range neither becomes one huge array nor stays in one task.
+    Ranges are expanded ``chunk`` integers at a time, so a very long one never becomes one huge array.
+    With ``shuffle`` the chunks are first dealt out over the cluster.
     """
     chunks = (
         with_columns(frame, _first=first, _last=last)
         .where("_first <= _last")
         .selectExpr("*", f"explode(sequence(_first, _last, {chunk})) AS _chunk")
     )
-    return (
-        chunks.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        .selectExpr("*", f"explode(sequence(_chunk, least(_chunk + {chunk - 1}, _last))) AS {name}")
-        .drop("_first", "_last", "_chunk")
-    )
+    if shuffle:
+        chunks = chunks.repartition(shuffle_tasks(frame.sparkSession))
+    values = f"explode(sequence(_chunk, least(_chunk + {chunk - 1}, _last))) AS {name}"
+    return chunks.selectExpr("*", values).drop("_first", "_last", "_chunk")

@@ -14,7 +14,7 @@ from stormcell.plans.measurements.documents import parse_files
 from stormcell.plans.measurements.lookups import Lookups
 from stormcell.plans.measurements.objects import decode
 from stormcell.plans.measurements.wide import count_values, counter_names, wide_rows
-from stormcell.sinks.parquet import write_dataset
+from stormcell.sinks.parquet import write_dataset, write_report
 from stormcell.sources.record_schema import RecordSchema
 from stormcell.workspace import cached, run_together
 
@@ -34,7 +34,7 @@ def backfill(
 
     counters = {table: counter_names(schema) for table, schema in schemas.items()}
     with cached(decode(parse_files(files.select("file_path", "xml_text")), lookups, counters)) as decoded:
-        quarantine.write_report(quarantine.faults(decoded), f"{output_dir}/quarantine", "overwrite")
+        write_report(quarantine.faults(decoded), f"{output_dir}/quarantine", "overwrite")
         stored = run_together(files.sparkSession, *(partial(store, decoded, table) for table in schemas))
     return dict(zip(schemas, stored, strict=True))
 

@@ -13,13 +13,12 @@ from stormcell.plans.measurements import audits, delivery, lookups, objects
 from stormcell.plans.measurements.backfill import backfill, control_totals
 from stormcell.plans.measurements.keys import CELL_TABLE, RELATION_TABLE
 from stormcell.plans.measurements.load import DayOutcome, LoadSettings, run_load, store_days
-from stormcell.plans.measurements.quarantine import write_report
 from stormcell.plans.measurements.strict import load_by_sender
 from stormcell.plans.measurements.wide import count_values
-from stormcell.sinks.parquet import no_rows, write_dataset
+from stormcell.sinks.parquet import write_dataset, write_report
 from stormcell.sources.record_schema import RecordSchema, read_stored_schema
 from stormcell.sources.tables import read_measurement_files, read_table
-from stormcell.workspace import new_folder
+from stormcell.workspace import new_folder, small_table
 
 # The current and the previous day, where the caller names no others.
 LOAD_DAYS = ("2015-07-21", "2015-07-20")
@@ -58,7 +57,7 @@ def _settings(table: str, days: Sequence[str], folder: str, run_id: str | None =
 
 def _stored_days(spark: SparkSession, outcomes: Sequence[DayOutcome], schema: RecordSchema) -> DataFrame:
     paths = [outcome.path for outcome in outcomes if outcome.outcome != "empty"]
-    return spark.read.schema(schema.struct).parquet(*paths) if paths else no_rows(spark, schema.struct)
+    return spark.read.schema(schema.struct).parquet(*paths) if paths else small_table(spark, [], schema.struct)
 
 
 def _daily_load(

@@ -12,17 +12,16 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from stormcell.functions.sql import literal, named
-from stormcell.functions.times import day_text
 from stormcell.plans.measurements import quarantine
 from stormcell.plans.measurements.documents import parse_files
 from stormcell.plans.measurements.lookups import Lookups, rejected_counter_lines, rejected_group_lines
 from stormcell.plans.measurements.objects import IS_ACCEPTED, IS_FIRST_OF_FILE, decode
 from stormcell.plans.measurements.wide import counter_names, require_key_fields, wide_rows
-from stormcell.sinks.parquet import completion_record, create_dataset
+from stormcell.sinks.parquet import completion_record, create_dataset, write_report
 from stormcell.sources.files import read_numbered_lines, read_whole_files
 from stormcell.sources.filesystem import Location
 from stormcell.sources.record_schema import RecordSchema, read_schema_file
-from stormcell.workspace import cached, new_folder, run_together
+from stormcell.workspace import cached, materialize, new_folder, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -79,8 +78,8 @@ def _require(**parameters: str | None) -> None:
 
 
 def on_days(*days: str) -> str:
-    """SQL condition: ``begintime`` starts with one of the days."""
-    return f"{day_text('begintime')} IN ({', '.join(map(literal, days))})"
+    """SQL condition, in a form that reaches a Parquet scan: ``begintime`` starts with one of the days."""
+    return "(" + " OR ".join(f"startswith(begintime, {literal(day)})" for day in days) + ")"
 
 
 def decode_days(
@@ -90,6 +89,20 @@ def decode_days(
     return decode(parse_files(files), lookups, {table: counter_names(schema)}, on_days(*days))
 
 
+def stage_batch(
+    files: DataFrame,
+    lookups: Lookups,
+    table: str,
+    schema: RecordSchema,
+    days: Sequence[str],
+    quarantine_dir: str,
+) -> DataFrame:
+    """The wide rows of ``days``, stored in the shared folder for a merge; faults are quarantined."""
+    with cached(decode_days(files.select("file_path", "xml_text"), lookups, table, schema, days)) as decoded:
+        write_report(quarantine.faults(decoded), quarantine_dir, "overwrite")
+        return materialize(wide_rows(decoded, table, schema), "batch")
+
+
 def store_days(
     files: DataFrame, lookups: Lookups, schema: RecordSchema, settings: LoadSettings
 ) -> Iterator[DayOutcome]:
@@ -171,8 +184,8 @@ def _report_files(decoded: DataFrame, days: Sequence[str], settings: LoadSetting
     )
     run_together(
         spark,
-        lambda: quarantine.write_report(quarantine.file_log(observed), f"{report_dir}/files", "overwrite"),
-        lambda: quarantine.write_report(quarantine.faults(decoded), f"{report_dir}/quarantine", "overwrite"),
+        lambda: write_report(quarantine.file_log(observed), f"{report_dir}/files", "overwrite"),
+        lambda: write_report(quarantine.faults(decoded), f"{report_dir}/quarantine", "overwrite"),
     )
     found = summary.get
     logger.info("load of %s, reported in %s: %s", settings.table, report_dir, found)

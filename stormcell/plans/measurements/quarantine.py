@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stormcell.plans.measurements.objects import FAULT_COLUMNS, IS_FIRST_OF_FILE
-from stormcell.sinks.parquet import write_dataset
 
 
 def file_log(decoded: DataFrame) -> DataFrame:
@@ -27,8 +26,3 @@ def is_fatal(on_load_day: str) -> str:
     only if it would have been loaded.
     """
     return f"(reason IS NOT NULL AND (reason != 'bad_group_id' OR {on_load_day}))"
-
-
-def write_report(rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
-    """Write rows that lie thinly over many tasks into few files."""
-    return write_dataset(rows.hint("rebalance"), path, mode=mode)

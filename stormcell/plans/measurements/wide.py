@@ -58,7 +58,7 @@ def wide_rows(
         .groupBy(*reversed(key_columns(table)), *within)
         .agg(*named(_n_objects="count(1)", **latest))
     )
-    return schema.project(merged, cast=True, keep=within)
+    return merged.selectExpr(*within, *schema.columns(merged, key_columns(table), cast=True))
 
 
 def count_values(schema: RecordSchema) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from stormcell.functions.sql import named
 from stormcell.sources.filesystem import Location
+from stormcell.workspace import small_table
+
+logger = logging.getLogger(__name__)
 
 COMPRESSION = "snappy"
 COMPLETION_RECORD = "_COMPLETE.json"
@@ -18,17 +22,12 @@ COMPLETION_RECORD = "_COMPLETE.json"
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A dataset with the columns it was written with; no rows if nothing is stored there."""
     if not Location(spark, path).exists():
-        return no_rows(spark, schema)
+        return small_table(spark, [], schema)
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
-def write_dataset(frame: DataFrame, path: str, *split_by: str, mode: str = "error") -> DataFrame:
-    """Write a dataset, in one folder per value of ``split_by``, and return it as stored.
+def write_parts(frame: DataFrame, path: str, *split_by: str, mode: str = "error") -> None:
+    """Write a dataset, in one folder per value of ``split_by``.
 
     Rows are first gathered by folder, or every task would leave a file in every folder. The
     ``rebalance`` hint lets Spark cut a large folder into many tasks. With ``mode="overwrite"`` a
@@ -38,9 +37,19 @@ def write_dataset(frame: DataFrame, path: str, *split_by: str, mode: str = "erro
     gathered.write.option("partitionOverwriteMode", "dynamic").parquet(
         path, mode=mode, partitionBy=list(split_by) or None, compression=COMPRESSION
     )
+
+
+def write_dataset(frame: DataFrame, path: str, *split_by: str, mode: str = "error") -> DataFrame:
+    """Write as :func:`write_parts` does, and return the whole dataset as it is stored."""
+    write_parts(frame, path, *split_by, mode=mode)
     return read_back(frame.sparkSession, path, frame.schema)
 
 
+def write_report(rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
+    """Write rows that lie thinly over many tasks, such as a quarantine, into few files."""
+    return write_dataset(rows.hint("rebalance"), path, mode=mode)
+
+
 def create_dataset(frame: DataFrame, path: str, record: dict[str, Any]) -> int:
     """Create a dataset that appears complete or not at all, and return its number of rows.
 
@@ -63,3 +72,9 @@ def completion_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The record that :func:`create_dataset` left in a dataset, if any."""
     record = Location(spark, f"{path}/{COMPLETION_RECORD}")
     return json.loads(record.read_text()) if record.exists() else None
+
+
+def write_figures(spark: SparkSession, path: str, figures: dict[str, Any]) -> None:
+    """Log a job's few summary figures, and keep them as a JSON file beside its output."""
+    logger.info("%s: %s", path, figures)
+    Location(spark, path).write_text(json.dumps(figures))

@@ -4,7 +4,7 @@ Spark's own partition overwrite deletes a folder and then moves the new one in;
 two loses the part. Here new rows go to a new folder, and a small manifest says which folder holds
 each part. Writing the manifest is the only step that readers can notice::
 
-    <root>/manifests/00000002.json    {"parts": {"2015-07-20": "data/<id>", ...}, "batch_id": ...}
+    <root>/manifests/00000002.json    {"parts": {"2015-07-20": "data/<id>", ...}, "schema": ...}
     <root>/data/<id>/load_day=2015-07-20/*.parquet
 """
 
@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stormcell.functions.sql import with_columns
-from stormcell.sinks.parquet import COMPRESSION, no_rows
+from stormcell.sinks.parquet import COMPRESSION
 from stormcell.sources.filesystem import Location
+from stormcell.workspace import small_table
 
 
 class VersionedTable:
@@ -40,22 +41,23 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._manifest()["version"] > 0
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether the stream batch is already in the table, so that a replay can skip it."""
-        stored = self._manifest()["batch_id"]
-        return stored is not None and stored >= batch_id
+    def parts(self) -> list[str]:
+        """The parts that have rows."""
+        return sorted(self._manifest()["parts"])
 
     def parts_touched_by(self, rows: DataFrame) -> list[str]:
         """The parts that ``rows`` belong to."""
         return sorted(row[0] for row in rows.selectExpr(self.part_of).distinct().collect())
 
-    def read(self, parts: Collection[str] | None = None, like: DataFrame | None = None) -> DataFrame:
-        """The current rows, of ``parts`` only if given. A new table has the columns of ``like``."""
+    def read(
+        self, parts: Collection[str] | None = None, schema_if_new: StructType | str | None = None
+    ) -> DataFrame:
+        """The current rows, of ``parts`` only if given."""
         manifest = self._manifest()
         if manifest["schema"] is None:
-            if like is None:
+            if schema_if_new is None:
                 raise FileNotFoundError(f"nothing is stored in {self.root}")
-            return no_rows(self.spark, like.schema)
+            return small_table(self.spark, [], schema_if_new)
         schema = StructType.fromJson(manifest["schema"])
         folders = [
             self._part_folder(folder, part)
@@ -63,12 +65,10 @@ class VersionedTable:
             if parts is None or part in parts
         ]
         if not folders:
-            return no_rows(self.spark, schema)
+            return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
-    def replace(
-        self, rows: DataFrame, parts: Collection[str] | None = None, batch_id: int | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, parts: Collection[str] | None = None) -> None:
         """Make ``rows`` the content of ``parts``, or of the whole table, in one step."""
         manifest = self._manifest()
         folder = f"data/{uuid.uuid4().hex}"
@@ -84,7 +84,6 @@ class VersionedTable:
         }
         updated = {
             "version": manifest["version"] + 1,
-            "batch_id": manifest["batch_id"] if batch_id is None else batch_id,
             "schema": rows.schema.jsonValue(),
             "parts": untouched | dict.fromkeys(self._parts_in(folder), folder),
         }
@@ -108,13 +107,11 @@ class VersionedTable:
         return f"{self.root}/{folder}/{self.part_name}={part}"
 
     def _parts_in(self, folder: str) -> list[str]:
-        prefix = f"{self.part_name}="
-        names = Location(self.spark, f"{self.root}/{folder}").child_names()
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        return Location(self.spark, f"{self.root}/{folder}").partition_values(self.part_name)
 
     def _manifest(self) -> dict[str, Any]:
         names = Location(self.spark, f"{self.root}/manifests").child_names()
         published = [name for name in names if name[0].isdigit()]
         if not published:
-            return {"version": 0, "batch_id": None, "schema": None, "parts": {}}
+            return {"version": 0, "schema": None, "parts": {}}
         return json.loads(Location(self.spark, f"{self.root}/manifests/{published[-1]}").read_text())

@@ -23,12 +23,20 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def child_names(self) -> list[str]:
         """The names in this folder, sorted; none if it does not exist."""
         if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def partition_values(self, column: str) -> list[str]:
+        """The values of the folders named ``<column>=<value>`` in this one."""
+        prefix = f"{column}="
+        return [name.removeprefix(prefix) for name in self.child_names() if name.startswith(prefix)]
+
     def has_matches(self) -> bool:
         """Whether the path, taken as a glob, matches anything."""
         return bool(self._system.globStatus(self._path))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -89,25 +89,26 @@ class RecordSchema:
         """The Spark schema of a table in this shape."""
         return StructType.fromDDL(", ".join(f"{quoted(f.column)} {f.spark_type}" for f in self.fields))
 
-    def project(self, frame: DataFrame, *, cast: bool, keep: Sequence[str] = ()) -> DataFrame:
-        """The columns ``keep`` and then this schema's, with defaults where ``frame`` has no value.
+    def columns(self, frame: DataFrame, keys: Collection[str], *, cast: bool) -> list[str]:
+        """SQL for this schema's columns over ``frame``, with defaults where it has no value.
 
-        Columns match fields ignoring case. With ``cast`` they take the declared types, otherwise
-        they keep their own. A field with neither column nor default is refused before any work.
+        Columns match fields ignoring case; ``keys`` are never null and take no default. With ``cast``
+        columns take the declared types, otherwise they keep their own. A field with neither column
+        nor default is refused before any work is done.
         """
         present = {column.lower(): quoted(column) for column in frame.columns}
-        columns = list(keep)
+        columns = []
         for field in self.fields:
             if field.column in present:
                 value = present[field.column]
                 value = f"cast({value} AS {field.spark_type})" if cast else value
-                value = f"coalesce({value}, {field.fallback})"
+                value = value if field.column in keys else f"coalesce({value}, {field.fallback})"
             elif field.has_default:
                 value = field.fallback
             else:
                 raise SchemaError(f"new field {field.name} has no default")
             columns.append(f"{value} AS {quoted(field.column)}")
-        return frame.selectExpr(*columns)
+        return columns
 
 
 def read_schema_file(spark: SparkSession, path: str) -> RecordSchema:
