@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stormcell.functions.sql import literal
-from stormcell.plans.alerts import feed, load, maps, overlaps, revisions, sites, zones
+from stormcell.plans.alerts import feed, load, maps, overlaps, revisions, sites, swaths, zones
 from stormcell.plans.alerts.current import CurrentAlerts
 from stormcell.plans.alerts.features import store_typed_features, typed_features
-from stormcell.plans.masters.jobs import cell_periods
+from stormcell.plans.inputs import cell_periods
 from stormcell.sinks.delimited import read_delimited, read_delimited_lines, write_delimited
 from stormcell.sinks.parquet import write_dataset, write_report
 from stormcell.sources.files import path_matches
@@ -125,6 +125,11 @@ def approx_warned_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.warned_area(_zones(spark, data_dir))
 
 
+def alert_daily_swaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dissolve each day's overlapping alert polygons into swath outlines, with holes."""
+    return swaths.daily_swaths(_zones(spark, data_dir))
+
+
 def alert_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of alerts that apply to the same ground at the same time."""
     return overlaps.alert_overlaps(_zones(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stormcell.plans.cells import faults, kpis, series
-from stormcell.plans.masters.jobs import cell_periods
+from stormcell.plans.inputs import cell_periods
 from stormcell.sinks.parquet import write_dataset
 from stormcell.workspace import new_folder
 

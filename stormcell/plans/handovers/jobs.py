@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stormcell.plans.cells.faults import IS_DOWN
-from stormcell.plans.handovers import network, relations
-from stormcell.plans.masters.jobs import cell_periods, relation_periods
+from stormcell.plans.handovers import network, rehoming, relations
+from stormcell.plans.inputs import cell_periods, relation_periods
 from stormcell.plans.measurements.load import on_days
 from stormcell.sinks.parquet import write_dataset
 from stormcell.sources.tables import read_table
@@ -60,3 +60,9 @@ def outage_hops(spark: SparkSession, data_dir: str, day: str = OUTAGE_DAY) -> Da
     """Measure how many handovers separate each cell from one that went down on ``day``."""
     failed = cell_periods(spark, data_dir).where(f"{on_days(day)} AND {IS_DOWN}")
     return network.hops_to_failure(network.handover_graph(_relation_totals(spark, data_dir)), failed)
+
+
+def rnc_rehoming_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose moving sites between controllers, for fewer border handovers at balanced loads."""
+    inventory = read_table(spark, data_dir, "cell_sites")
+    return rehoming.rehoming_plan(cell_periods(spark, data_dir), _relation_totals(spark, data_dir), inventory)

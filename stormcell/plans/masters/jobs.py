@@ -6,32 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stormcell.plans.inputs import LOAD_DAYS, cell_periods, load_inputs, relation_periods
 from stormcell.plans.masters import merges, upkeep
-from stormcell.plans.masters.compaction import compact_cells, compact_relations, store_compacted
-from stormcell.plans.measurements.jobs import LOAD_DAYS, load_inputs
+from stormcell.plans.masters.compaction import store_compacted
 from stormcell.plans.measurements.keys import CELL_TABLE, RELATION_TABLE
 from stormcell.plans.measurements.load import decode_days, on_days, stage_batch
 from stormcell.plans.measurements.wide import wide_rows
 from stormcell.sinks.parquet import write_dataset
+from stormcell.sinks.versioned import VersionedTable
 from stormcell.sources.record_schema import read_stored_schema
-from stormcell.sources.tables import read_table, spread
+from stormcell.sources.tables import read_table
 from stormcell.workspace import new_folder, run_together
 
 
-def _spread_by_cell(master: DataFrame) -> DataFrame:
-    return spread(master, "rnc_id", "cell_id", max_tasks=2)
-
-
-def cell_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The compacted cell master, on which the reports build."""
-    return compact_cells(_spread_by_cell(read_table(spark, data_dir, "hspa_master")))
-
-
-def relation_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The compacted neighbour-relation master, on which the reports build."""
-    return compact_relations(_spread_by_cell(read_table(spark, data_dir, "umtscell_master")))
-
-
 def hspa_master_compact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the cell master with one row per cell and period."""
     folder = output_dir or new_folder(spark, "compacted-cells")
@@ -47,7 +34,7 @@ def umtscell_master_compact(spark: SparkSession, data_dir: str, output_dir: str
 
 def _table_and_batch(
     seed: DataFrame, data_dir: str, table_name: str, output_dir: str | None, days: Sequence[str]
-) -> tuple[merges.VersionedTable, DataFrame]:
+) -> tuple[VersionedTable, DataFrame]:
     """The stored master, started from ``seed`` if it is new, and a fresh load to merge into it."""
     spark = seed.sparkSession
     folder = output_dir or new_folder(spark, "master")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormcell.functions.sql import named
 from stormcell.functions.times import day_text
+from stormcell.plans.inputs import LOAD_DAYS, load_inputs, stored_lookups
 from stormcell.plans.measurements import audits, delivery, lookups, objects
 from stormcell.plans.measurements.backfill import backfill, control_totals
 from stormcell.plans.measurements.keys import CELL_TABLE, RELATION_TABLE
@@ -20,27 +21,6 @@ from stormcell.sources.record_schema import RecordSchema, read_stored_schema
 from stormcell.sources.tables import read_measurement_files, read_table
 from stormcell.workspace import new_folder, small_table
 
-# The current and the previous day, where the caller names no others.
-LOAD_DAYS = ("2015-07-21", "2015-07-20")
-
-
-def stored_lookups(spark: SparkSession, data_dir: str) -> lookups.Lookups:
-    """Both lookups, from their tables of lines."""
-    return lookups.Lookups.from_lines(
-        read_table(spark, data_dir, "pm_group_lines"), read_table(spark, data_dir, "pm_counter_lines")
-    )
-
-
-def load_inputs(
-    spark: SparkSession, data_dir: str, table: str
-) -> tuple[DataFrame, lookups.Lookups, RecordSchema]:
-    """The files, the lookups and the schema from which ``table`` is loaded."""
-    return (
-        read_measurement_files(spark, data_dir),
-        stored_lookups(spark, data_dir),
-        read_stored_schema(spark, data_dir, table),
-    )
-
 
 def _group_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.tables_by_group(read_table(spark, data_dir, "pm_group_lines"))

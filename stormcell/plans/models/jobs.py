@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from stormcell.functions.sql import named
-from stormcell.plans.masters.jobs import cell_periods
+from stormcell.plans.inputs import cell_periods
 from stormcell.plans.models import drop_risk, fits, forecast, profiles
 from stormcell.sinks.parquet import write_dataset, write_figures
 from stormcell.workspace import materialize, new_folder

@@ -75,6 +75,6 @@ class Location:
 def listed_files(scan: DataFrame) -> DataFrame:
     """The URIs (column ``uri``) of all files that Spark listed for a scan, empty ones included."""
     spark = scan.sparkSession
-    uris = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
     encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     return DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark).toDF("uri")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormcell.plans.measurements.jobs import load_inputs, stored_lookups
+from stormcell.plans.inputs import load_inputs, stored_lookups
 from stormcell.sources.tables import read_alert_lines, read_measurement_files, read_table
 from stormcell.streaming.alerts import ClientEpisodes, FeatureStore
 from stormcell.streaming.measurements import CellUpsert, HourlyTraffic, MeasurementStream, RelationAppend
