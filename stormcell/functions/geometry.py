@@ -96,10 +96,6 @@ def outlines_touch(edges_a: str, edges_b: str) -> str:
     )
 
 
-def holds_a_ring(polygon_edges: str, rings: str) -> str:
-    """Whether the polygon covers the first point of one of ``rings``.
-
-    Where two outlines do not touch, each ring lies wholly inside or outside the other polygon, so
-    one point decides for it.
-    """
-    return f"exists({rings}, held -> {covers(polygon_edges, 'held[0][0]', 'held[0][1]')})"
+def covers_any(polygon_edges: str, points: str) -> str:
+    """Whether the polygon covers one of the ``[lon, lat]`` points."""
+    return f"exists({points}, held -> {covers(polygon_edges, 'held[0]', 'held[1]')})"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def literals(texts: Iterable[str]) -> str:
+    """``texts`` as string constants with commas between them, for ``IN`` and ``array``."""
+    return ", ".join(map(literal, texts))
+
+
 def let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` bound to ``value``, which is evaluated once however often it is used."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -6,6 +6,7 @@ seconds*, counted from 1970-01-01 00:00:00 on that same clock, so no zone rule e
 
 from __future__ import annotations
 
+from stormcell.functions.sql import literal
 from stormcell.functions.text import matches
 
 PERIOD_SECONDS = 1800
@@ -23,6 +24,11 @@ def day_text(begintime: str) -> str:
     return f"left({begintime}, 10)"
 
 
+def on_days(*days: str) -> str:
+    """Whether the column ``begintime`` starts with one of the days, in a form that reaches a Parquet scan."""
+    return "(" + " OR ".join(f"startswith(begintime, {literal(day)})" for day in days) + ")"
+
+
 def local_day(begintime: str) -> str:
     """The date of a begin time."""
     return f"try_cast({day_text(begintime)} AS date)"

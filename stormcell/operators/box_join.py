@@ -9,6 +9,7 @@ deduplicated.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from stormcell.functions.sql import named, with_columns
 from stormcell.operators.joins import BLOCK_ROWS, blocked_join
 
 LEVEL_RATIO = 4
+PILE_RATIO = 16
 
 Range = tuple[str, str]
 
@@ -48,10 +50,12 @@ def box_join(
     grids: Sequence[Grid],
     keys: Sequence[str] = (),
     block_rows: int = BLOCK_ROWS,
+    labels: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Every pair of rows with equal ``keys`` whose boxes overlap or touch, exactly once.
 
     Apart from ``keys``, the sides must not share column names. Both are read more than once.
+    ``block_rows`` and ``labels`` are those of :func:`blocked_join`.
     """
     left_levels = {f"_level{g}": grid.level(grid.left) for g, grid in enumerate(grids)}
     right_levels = {f"_level{g}": grid.level(grid.right) for g, grid in enumerate(grids)}
@@ -84,12 +88,29 @@ def box_join(
             conditions.append(f"{low} <= {high} AND {grid.cell(low, level)} = {cell}")
 
     if max(in_left.n_rows, in_right.n_rows) <= block_rows:
-        candidates = left.join(right, cell_keys)
+        candidates = left.join(right, cell_keys).where(" != ".join(labels) if labels else "true")
     else:
-        candidates = blocked_join(left, right, cell_keys, block_rows)
+        candidates = blocked_join(left, right, cell_keys, block_rows, labels)
     return candidates.where(" AND ".join(conditions)).selectExpr(*columns)
 
 
+def pile_strides(
+    boxes: DataFrame, grids: Sequence[Grid], keys: Sequence[str] = (), ratio: int = PILE_RATIO
+) -> list[int]:
+    """Falling numbers n by which to thin out the deepest pile of ``boxes``, the right side of the grids.
+
+    Every n-th box makes a shallow pile for the first n, and ``ratio`` times as many boxes for each next
+    one. A job that settles what it can at each step never pairs the whole pile. Without one, the list
+    is empty.
+    """
+    corner = {}
+    for g, grid in enumerate(grids):
+        level = corner[f"_level{g}"] = grid.level(grid.right)
+        corner |= {f"_cell{g}_{d}": grid.cell(low, level) for d, (low, _) in enumerate(grid.right)}
+    deepest = boxes.groupBy(*keys, *named(**corner)).count().selectExpr("coalesce(max(count), 1)").first()[0]
+    return [ratio**power for power in range(int(math.log(deepest, ratio)) - 1, 0, -1)]
+
+
 def _on_levels(
     side: DataFrame,
     own_level: str,

@@ -9,34 +9,35 @@ exactly one side. That can be decided for each edge on its own:
 3. a running sum per edge turns the events into the pieces of the outline;
 4. polygons that touch are grouped by connected components, and each group's pieces are chained up.
 
+A deep pile of polygons is first dissolved in small batches, and then their outlines in turn, so that no
+polygon ever meets all the others.
+
 Coordinates are whole multiples of 1e-7 degrees (1 cm), so every side test is exact, and shared edges
-and corners, which are the rule in an alert feed, need no tolerance.
+and corners, which are the rule in an alert feed, need no tolerance. Only crossings are rounded.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from itertools import groupby, pairwise
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormcell.functions import geometry
 from stormcell.functions.sql import named, with_columns
-from stormcell.operators.box_join import Grid, box_join
+from stormcell.operators import edge_tracing
+from stormcell.operators.box_join import PILE_RATIO, Grid, box_join, pile_strides
+from stormcell.operators.edge_tracing import EDGE_FIELDS, EVENT_FIELDS, UNITS_PER_DEGREE
 from stormcell.operators.graph.components import connected_components
 from stormcell.workspace import materialize
 
-UNITS_PER_DEGREE = 10_000_000
+# The helpers travel with the job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(edge_tracing)
+
 ARC_EDGES = 128
-PILE_RATIO = 16
+SHAPES_PER_BLOCK = 512
 
-_EDGE = ("x1", "y1", "x2", "y2")
 _GRID = Grid(
     left=[("arc_west", "arc_east"), ("arc_south", "arc_north")],
     right=[("west", "east"), ("south", "north")],
@@ -49,29 +50,47 @@ def dissolve(shapes: DataFrame, keys: Sequence[str], pile_ratio: int = PILE_RATI
 
     Returns each ``shape`` with its ``component``, and the ``rings`` of each component that has an area:
     outer rings clockwise and first, holes the other way round. Only the finished outline of a
-    component is ever brought together in one place.
+    component, which is one value of the result, is ever brought together in one place.
     """
-    in_units = f"transform(rings, ring -> transform(ring, p -> transform(p, v -> bigint(rint(v * {UNITS_PER_DEGREE})))))"
-    outlined = with_columns(shapes, edges=f"filter({geometry.edges(in_units)}, e -> e.x1 != e.x2 OR e.y1 != e.y2)")
-    polygons = materialize(with_columns(outlined, **_bounds("edges", "")).drop("rings"), "polygons")
-    solid = polygons.where("size(edges) > 0")
-    cuts = f"sequence(1, greatest(size(edges), 1), {ARC_EDGES})"
-    arcs = solid.selectExpr(
-        *keys, "shape", f"posexplode(transform({cuts}, at -> slice(edges, at, {ARC_EDGES}))) AS (arc_no, arc)"
+    polygons = _in_units(shapes)
+    members = polygons.selectExpr("shape", "shape AS component")
+    for n_batches in pile_strides(polygons.where("size(edges) > 0"), [_GRID], keys, pile_ratio):
+        batches = with_columns(polygons, batch=f"pmod(xxhash64(shape, {n_batches}), {n_batches})")
+        merged, outlines = _dissolve_once(batches, [*keys, "batch"])
+        members = _renumbered(members, merged)
+        polygons = _in_units(outlines.selectExpr(*keys, "component AS shape", "rings"))
+    merged, outlines = _dissolve_once(polygons, keys)
+    return _renumbered(members, merged), outlines.drop(*keys)
+
+
+def _in_units(shapes: DataFrame) -> DataFrame:
+    """The stored ``edges`` and bounding box of each shape, in whole units."""
+    point = f"transform(p, degrees -> bigint(rint(degrees * {UNITS_PER_DEGREE})))"
+    edges = geometry.edges(f"transform(rings, ring -> transform(ring, p -> {point}))")
+    outlined = with_columns(shapes, edges=f"filter({edges}, e -> e.x1 != e.x2 OR e.y1 != e.y2)").drop("rings")
+    return materialize(with_columns(outlined, **_bounds("edges", "")), "polygons")
+
+
+def _renumbered(members: DataFrame, merged: DataFrame) -> DataFrame:
+    return members.join(merged.toDF("component", "merged"), "component", "left").selectExpr(
+        "shape", "coalesce(merged, component) AS component"
     )
 
-    all_events = []
-    for stride in _thinning_strides(solid, keys, pile_ratio):
-        all_events.append(_events(arcs, solid.where(f"pmod(xxhash64(shape), {stride}) = 0"), keys))
-        arcs = _without_buried_edges(arcs, _pieces(all_events[-1], keys), keys)
-    all_events.append(_events(arcs, solid, keys))
 
-    contacts = reduce(DataFrame.union, all_events).selectExpr("shape AS src", "other AS dst")
-    members = connected_components(polygons.selectExpr("shape AS vertex"), contacts).toDF("shape", "component")
-    pieces = _outline_pieces(_pieces(all_events[-1], keys), keys).join(members, "shape")
-    outlines = pieces.groupBy("component").agg(*named(pieces=f"collect_list(array({', '.join(_EDGE)}))"))
-    chain = F.arrow_udf(_chain_all, "array<array<array<double>>>")
-    return members, outlines.select("component", chain("pieces").alias("rings"))
+def _dissolve_once(polygons: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    solid = polygons.where("size(edges) > 0")
+    arcs = f"transform(sequence(1, greatest(size(edges), 1), {ARC_EDGES}), at -> slice(edges, at, {ARC_EDGES}))"
+    events = _events(solid.selectExpr(*keys, "shape", f"explode({arcs}) AS arc"), solid, keys)
+    contacts = events.selectExpr("shape AS src", "other AS dst")
+    members = connected_components(solid.selectExpr("shape AS vertex"), contacts).toDF("shape", "component")
+    chain_rings = F.arrow_udf(edge_tracing.chain_rings, "array<array<array<double>>>")
+    outlines = (
+        _outline_pieces(_pieces(events, keys), keys)
+        .join(members, "shape")
+        .groupBy("component", *keys)
+        .agg(*named(pieces=f"collect_list(array({', '.join(EDGE_FIELDS)}))"))
+    )
+    return members, outlines.select("component", *keys, chain_rings("pieces").alias("rings"))
 
 
 def _bounds(edges: str, prefix: str) -> dict[str, str]:
@@ -84,33 +103,20 @@ def _bounds(edges: str, prefix: str) -> dict[str, str]:
     }
 
 
-def _thinning_strides(polygons: DataFrame, keys: Sequence[str], ratio: int) -> list[int]:
-    """How to approach the deepest pile of polygons without pairing all of them.
-
-    In a pile, a few of the polygons already bury nearly all edges. So the edges are first tried against
-    every n-th polygon, for falling n, and only those that stay exposed meet all polygons in the end.
-    A buried edge cannot be on the outline, so the result is the same. Without piles there is no such step.
-    """
-    level = _GRID.level(_GRID.right)
-    piles = polygons.groupBy(*keys, *named(level=level, x=_GRID.cell("west", level), y=_GRID.cell("south", level)))
-    deepest = piles.count().agg(F.max("count")).first()[0] or 1
-    return [ratio**power for power in range(int(math.log(deepest, ratio)) - 1, 0, -1)]
-
-
 def _events(arcs: DataFrame, polygons: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each edge of ``shape``, where the polygon ``other`` starts (+1) or stops (-1) covering a side."""
     boxed = with_columns(arcs, **_bounds("arc", "arc_"))
-    pairs = box_join(boxed, polygons.withColumnRenamed("shape", "other"), [_GRID], keys)
-    fields = ", ".join(f"{name}: bigint" for name in _EVENT_FIELDS)
-    find_events = F.arrow_udf(_find_all_events, f"array<struct<{fields}>>")
+    pairs = box_join(boxed, polygons.withColumnRenamed("shape", "other"), [_GRID], keys, SHAPES_PER_BLOCK)
+    fields = ", ".join(f"{name}: bigint" for name in EVENT_FIELDS)
+    find_events = F.arrow_udf(edge_tracing.find_events, f"array<struct<{fields}>>")
     found = pairs.select(*keys, "shape", "other", F.inline_outer(find_events("arc", "edges")))
     return materialize(found.where("x IS NOT NULL"), "edge-events")
 
 
 def _pieces(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Edges cut at their events: from ``x, y`` to ``next_x, next_y``, and which sides are covered."""
-    along = f"OVER (PARTITION BY {', '.join((*_EDGE, *keys))} ORDER BY abs(x - x1) + abs(y - y1))"
-    steps = events.groupBy(*_EDGE, *keys, "x", "y").agg(
+    along = f"OVER (PARTITION BY {', '.join((*EDGE_FIELDS, *keys))} ORDER BY abs(x - x1) + abs(y - y1))"
+    steps = events.groupBy(*EDGE_FIELDS, *keys, "x", "y").agg(
         *named(left_step="sum(left_step)", right_step="sum(right_step)", shape="min(shape)")
     )
     return with_columns(
@@ -122,17 +128,6 @@ def _pieces(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     ).where("x != next_x OR y != next_y")
 
 
-def _without_buried_edges(arcs: DataFrame, pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    buried = (
-        pieces.groupBy(*_EDGE, *keys)
-        .agg(*named(buried="bool_and(on_left AND on_right) AND bool_or(x = x1 AND y = y1)"))
-        .where("buried")
-    )
-    exposed = arcs.selectExpr(*keys, "shape", "arc_no", "inline(arc)").join(buried, [*_EDGE, *keys], "left_anti")
-    regrouped = exposed.groupBy(*keys, "shape", "arc_no").agg(*named(arc=f"collect_list(struct({', '.join(_EDGE)}))"))
-    return materialize(regrouped, "exposed-arcs")
-
-
 def _outline_pieces(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The pieces with one covered side, turned to have it on the right; shared stretches count once."""
     directed = {
@@ -143,84 +138,3 @@ def _outline_pieces(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
         "slope": "try_divide(y2 - y1, x2 - x1)",
     }
     return pieces.where("on_left != on_right").groupBy(*keys, *named(**directed)).agg(*named(shape="min(shape)"))
-
-
-_EVENT_FIELDS = (*_EDGE, "x", "y", "left_step", "right_step")
-
-
-def _edge_arrays(column: pa.ListArray) -> list[np.ndarray]:
-    flat = np.column_stack([field.to_numpy() for field in column.flatten().flatten()])
-    return np.split(flat, np.cumsum(column.value_lengths().to_numpy())[:-1])
-
-
-def _find_all_events(arcs: pa.Array, polygons: pa.Array) -> pa.Array:
-    events = [list(_find_events(*pair)) for pair in zip(_edge_arrays(arcs), _edge_arrays(polygons), strict=True)]
-    return pa.array(events, pa.list_(pa.struct([(name, pa.int64()) for name in _EVENT_FIELDS])))
-
-
-def _find_events(arc: np.ndarray, polygon: np.ndarray) -> Iterator[tuple[int, ...]]:
-    """Follow two lines beside each edge, infinitely close to it; the cover flips where the polygon crosses."""
-    ax, ay, adx, ady = arc[:, 0:1], arc[:, 1:2], arc[:, 2:3] - arc[:, 0:1], arc[:, 3:4] - arc[:, 1:2]
-    side_p, side_q = (np.sign(adx * (polygon[:, i + 1] - ay) - ady * (polygon[:, i] - ax)) for i in (0, 2))
-    rows, columns = np.nonzero(side_p * side_q <= 0)
-    meetings = zip(*(values.tolist() for values in (arc[rows], polygon[columns], side_p[rows, columns], side_q[rows, columns])))
-
-    flips = defaultdict(list)
-    for (x1, y1, x2, y2), (px, py, qx, qy), p, q in meetings:
-        dx, dy = x2 - x1, y2 - y1
-        if p == q:
-            part, whole = (px - x1) * dx + (py - y1) * dy, dx * dx + dy * dy
-        else:
-            part, whole = (px - x1) * (qy - py) - (py - y1) * (qx - px), dx * (qy - py) - dy * (qx - px)
-        part, whole = (max(part, 0), whole) if whole > 0 else (max(-part, 0), -whole)
-        if part < whole:
-            x, y = x1 + (2 * dx * part + whole) // (2 * whole), y1 + (2 * dy * part + whole) // (2 * whole)
-            flips[x1, y1, x2, y2].append((abs(x - x1) + abs(y - y1), x, y, (p > 0) != (q > 0), (p < 0) != (q < 0)))
-
-    for edge, along in flips.items():
-        left = right = False
-        for (distance, x, y), here in groupby(sorted(along), key=lambda flip: flip[:3]):
-            was_left, was_right = left, right
-            for *_, flips_left, flips_right in here:
-                left, right = left ^ flips_left, right ^ flips_right
-            if distance or left or right:
-                yield *edge, x, y, left - was_left, right - was_right
-
-
-def _chain_all(components: pa.Array) -> pa.Array:
-    rings = [_chain(pieces) for pieces in components.to_pylist()]
-    return pa.array(rings, pa.list_(pa.list_(pa.list_(pa.float64()))))
-
-
-def _chain(pieces: list[list[int]]) -> list[list[tuple[float, float]]]:
-    """Closed rings from directed pieces, the largest first.
-
-    Where several pieces leave one point, the sharpest right turn stays with the same patch of ground.
-    A walk that returns to a point closes a ring there, so no ring touches itself.
-    """
-    leaving = defaultdict(list)
-    for x1, y1, x2, y2 in sorted(pieces):
-        leaving[x1, y1].append((x2, y2))
-
-    def bearing(origin: tuple[int, int], target: tuple[int, int]) -> float:
-        return math.atan2(target[1] - origin[1], target[0] - origin[0])
-
-    rings = []
-    for start in list(leaving):
-        path, visited = [start], {start: 0}
-        while exits := leaving[path[-1]]:
-            here = path[-1]
-            back = bearing(here, path[-2]) if len(path) > 1 else 0
-            point = min(exits, key=lambda target: (bearing(here, target) - back) % math.tau)
-            exits.remove(point)
-            if point in visited:
-                rings.append([*path[visited[point] :], point])
-                while path[-1] != point:
-                    del visited[path.pop()]
-            else:
-                visited[point] = len(path)
-                path.append(point)
-
-    areas = [sum((q[0] - p[0]) * (q[1] + p[1]) for p, q in pairwise(ring)) for ring in rings]
-    by_size = sorted(zip(areas, rings, strict=True), reverse=True)
-    return [[(x / UNITS_PER_DEGREE, y / UNITS_PER_DEGREE) for x, y in ring] for area, ring in by_size if area]

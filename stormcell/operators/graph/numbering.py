@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from stormcell.workspace import materialize, materialize_measured
 
-NODES_PER_BLOCK = 20_000
+NODES_PER_BLOCK = 100_000
 
 # monotonically_increasing_id puts the partition above the lowest 33 bits and the row number in them.
 _ROW_BITS = 33

@@ -40,46 +40,50 @@ def with_group_totals(
 
 
 def blocked_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    block_rows: int = BLOCK_ROWS,
+    labels: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Inner equi-join for keys with many rows on both sides.
 
     Spark's skew handling goes by input bytes, and so misses a small input that yields many pairs.
     Here a crowded key is cut into blocks of about ``block_rows`` rows a side, each pair of blocks
-    being a join key of its own. Other keys are not copied. Both inputs are read twice.
+    being a join key of its own. Other keys are not copied. Both inputs are read more than once.
+
+    ``labels`` names a column of each side; rows that agree in it are not paired. Those with a crowded
+    key's most frequent label are not even brought together.
     """
-    counts = (
+    differ = F.expr(f"{labels[0]} != {labels[1]}" if labels else "true")
+    blocks = {
+        "_left_blocks": f"ceil(count_if(_is_left) / {block_rows})",
+        "_right_blocks": f"ceil(count_if(NOT _is_left) / {block_rows})",
+    }
+    crowded, n_crowded = _stored_per_key(
         left.select(*keys, *named(_is_left="true"))
         .unionByName(right.select(*keys, *named(_is_left="false")))
         .groupBy(*keys)
-        .agg(
-            *named(
-                _left_blocks=f"ceil(count_if(_is_left) / {block_rows})",
-                _right_blocks=f"ceil(count_if(NOT _is_left) / {block_rows})",
-            )
-        )
+        .agg(*named(**blocks))
+        .where("(_left_blocks > 1 OR _right_blocks > 1) AND least(_left_blocks, _right_blocks) > 0")
     )
-    crowded, found = materialize_measured(
-        counts.where("_left_blocks > 1 OR _right_blocks > 1"), "crowded-keys", n_keys="count(1)"
-    )
-    if found["n_keys"] == 0:
-        return left.join(right, list(keys))
-    if found["n_keys"] <= MAX_BROADCAST_KEYS:
-        crowded = F.broadcast(crowded)
+    if n_crowded == 0:
+        return left.join(right, list(keys)).where(differ)
+    if labels:
+        left, right = _with_pairing(left, right, keys, labels, crowded)
+        return blocked_join(left, right, [*keys, "_pairing"], block_rows).drop("_pairing").where(differ)
 
     block_keys = [*keys, "_left_block", "_right_block"]
-    tasks = shuffle_tasks(left.sparkSession)
 
     def in_blocks(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
             side.join(crowded, list(keys), "left")
-            .where(f"coalesce({other}s, 1) > 0")
             .selectExpr(
                 *side.columns,
                 f"pmod(xxhash64({', '.join(side.columns)}), coalesce({own}s, 1)) AS {own}",
                 f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}",
             )
-            .repartition(tasks, *block_keys)
+            .repartition(shuffle_tasks(side.sparkSession), *block_keys)
         )
 
     return (
@@ -87,3 +91,28 @@ def blocked_join(
         .join(in_blocks(right, "_right_block", "_left_block"), block_keys)
         .drop("_left_block", "_right_block")
     )
+
+
+def _stored_per_key(facts: DataFrame) -> tuple[DataFrame, int]:
+    """A few numbers per key, stored and counted, and marked for broadcast if there are few keys."""
+    stored, found = materialize_measured(facts, "crowded-keys", n_keys="count(1)")
+    return F.broadcast(stored) if found["n_keys"] <= MAX_BROADCAST_KEYS else stored, found["n_keys"]
+
+
+def _with_pairing(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], labels: tuple[str, str], crowded: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Add the join key ``_pairing``, under which rows with their key's most frequent label meet only others."""
+    frequent, _ = _stored_per_key(
+        left.join(crowded, list(keys), "left_semi")
+        .groupBy(*keys, labels[0])
+        .count()
+        .groupBy(*keys)
+        .agg(*named(_frequent=f"max(struct(count, {labels[0]})).{labels[0]}"))
+    )
+    sought = f"if({labels[0]} = _frequent, 'others', 'all')"
+    offered = f"explode(if({labels[1]} != _frequent, array('others', 'all'), array('all')))"
+    return (
+        with_columns(left.join(frequent, list(keys), "left"), _pairing=sought).drop("_frequent"),
+        with_columns(right.join(frequent, list(keys), "left"), _pairing=offered).drop("_frequent"),
+    )

@@ -14,7 +14,7 @@ def over_preceding(
     frame: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: str,
+    bucket: str | None,
     **aggregates: tuple[str, str],
 ) -> DataFrame:
     """Add, for each ``name=(function, value)``, that aggregate over the key's earlier rows.
@@ -22,7 +22,8 @@ def over_preceding(
     The function is ``sum``, ``min`` or ``max``; the ``max`` of a struct that starts with the order
     columns is the preceding row. ``bucket`` is an expression that never falls as ``order`` rises.
     Each bucket is sorted in a task of its own, headed by one row that carries the total of all
-    earlier buckets. ``frame`` is read twice, so it should be stored or cheap.
+    earlier buckets. ``frame`` is read twice, so it should be stored or cheap. Pass no bucket where
+    the keys are known to be small.
     """
     values = {name: value for name, (_, value) in aggregates.items()}
     totals = {name: f"{function}({name})" for name, (function, _) in aggregates.items()}
@@ -34,6 +35,8 @@ def over_preceding(
         )
         return {name: f"{total} OVER ({window})" for name, total in totals.items()}
 
+    if bucket is None:
+        return with_columns(with_columns(frame, **values), **running(keys, order))
     rows = with_columns(frame, _bucket=bucket, _is_row="true", **values)
     bucket_totals = rows.groupBy(*keys, "_bucket").agg(*named(**totals))
     carried = with_columns(bucket_totals, _is_row="false", **running(keys, ["_bucket"]))

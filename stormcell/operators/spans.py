@@ -28,13 +28,20 @@ def merge_spans(
     return _merge_within(chains, keys, totals or {})
 
 
+def earlier_reach(keys: Sequence[str]) -> str:
+    """SQL for the greatest ``span_end`` among the key's spans that start earlier; null for the first."""
+    return f"max(span_end) OVER ({_in_order(keys)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+
+def _in_order(keys: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(keys)} ORDER BY span_start"
+
+
 def _merge_within(spans: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
-    ordered = f"PARTITION BY {', '.join(keys)} ORDER BY span_start"
-    reach = f"max(span_end) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    opened = with_columns(spans, _opening=f"if(span_start <= {reach}, NULL, span_start)")
+    opened = with_columns(spans, _opening=f"if(span_start <= {earlier_reach(keys)}, NULL, span_start)")
     combined = {column: f"{aggregate}({column})" for column, aggregate in totals.items()}
     return (
-        with_columns(opened, _chain_start=f"max(_opening) OVER ({ordered})")
+        with_columns(opened, _chain_start=f"max(_opening) OVER ({_in_order(keys)})")
         .groupBy(*keys, *named(span_start="_chain_start"))
         .agg(*named(span_end="max(span_end)", **combined))
     )

@@ -10,7 +10,7 @@ from stormcell.plans.alerts.features import typed_features
 from stormcell.plans.alerts.feed import FEED_ORDER
 from stormcell.sinks.parquet import write_report
 from stormcell.sinks.versioned import VersionedTable
-from stormcell.workspace import cached, run_together
+from stormcell.workspace import materialize_measured, run_together, scratch_space
 
 _IDS = ("alert_id", "polygon_number", "recipient_id", "sequence_number")
 _VALUES = ("client_id", "starts_at", "ends_at", "severity", "rings")
@@ -46,14 +46,16 @@ class CurrentAlerts:
 
         Features that lack one of their four ids go to ``quarantine/batch=<batch_name>``.
         """
-        with cached(typed_features(lines)) as features:
+        with scratch_space(lines.sparkSession):
+            features, found = materialize_measured(
+                typed_features(lines), "features", buckets=f"collect_set(if({_HAS_IDS}, {self.table.part_of}, NULL))"
+            )
             fresh = features.where(_HAS_IDS).select(*_IDS, *FEED_ORDER, *_VALUES)
-            buckets = self.table.parts_touched_by(fresh)
-            merged = newest_revisions(self.table.read(buckets, fresh.schema).unionByName(fresh))
+            merged = newest_revisions(self.table.read(found["buckets"], fresh.schema).unionByName(fresh))
             quarantine = f"{self.folder}/quarantine/batch={batch_name}"
             run_together(
                 lines.sparkSession,
-                lambda: self.table.replace(merged, buckets),
+                lambda: self.table.replace(merged, found["buckets"]),
                 lambda: write_report(features.where(f"NOT ({_HAS_IDS})"), quarantine, "overwrite"),
             )
 

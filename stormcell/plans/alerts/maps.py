@@ -9,17 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stormcell.functions import geometry
-from stormcell.functions.sql import named, with_columns
+from stormcell.functions.sql import let, named, with_columns, with_costly_columns
 from stormcell.functions.times import utc_day
 from stormcell.operators.joins import with_group_totals
-from stormcell.operators.spans import explode_range, merge_spans
+from stormcell.operators.spans import earlier_reach, explode_range
 from stormcell.plans.alerts.features import severity_name, severity_rank
 from stormcell.plans.alerts.zones import BOX
+from stormcell.workspace import materialize, shuffle_tasks
 
 # Areas are measured in strips of one degree of longitude by this much latitude.
 STRIP_DEGREES = 1 / 32
 # At most this many parallels per strip, which puts them 3.4 m apart.
 MAX_PARALLELS = 1024
+PARALLELS_PER_BUNDLE = 8
 
 
 def _with_stretches(rows: DataFrame, lat: str) -> DataFrame:
@@ -38,7 +40,8 @@ def grid_exposure(zones: DataFrame, degrees: float = 0.02) -> DataFrame:
     )
 
     def centres(low: str, high: str) -> tuple[str, str]:
-        return f"int(ceil({low} / {degrees}D - 0.5D))", f"int(floor({high} / {degrees}D - 0.5D))"
+        """The first and last centre in a range. One on a shared border belongs to the zone east or north of it."""
+        return f"int(ceil({low} / {degrees}D - 0.5D))", f"int(ceil({high} / {degrees}D - 0.5D)) - 1"
 
     rows = explode_range(outlines, *centres("south", "north"), "grid_y", chunk=16, shuffle=True)
     stretches = _with_stretches(rows, f"((grid_y + 0.5D) * {degrees}D)")
@@ -55,31 +58,42 @@ def grid_exposure(zones: DataFrame, degrees: float = 0.02) -> DataFrame:
     )
 
 
-def warned_area(zones: DataFrame, max_error: float = 0.015) -> DataFrame:
+def _parallels_needed(max_error: float) -> str:
+    """SQL for the number of parallels per strip that measures a zone to within the share ``max_error``.
+
+    With parallels ``h`` apart, the midpoint rule is off by at most ``h / 2`` times the width of a flat
+    edge. Along a steep edge it is exact except at the two ends.
+    """
+    error = """aggregate(edges, 0D, (total, edge) ->
+        total + abs(edge.x2 - edge.x1) * h / 2 * h / greatest(h, 2 * abs(edge.y2 - edge.y1)))"""
+    choices = ", ".join(str(2**power) for power in range(MAX_PARALLELS.bit_length()))
+    enough = f"filter(array({choices}), n -> {let('h', f'{STRIP_DEGREES}D / n', error)} <= allowed)"
+    allowed = f"{max_error}D * abs({geometry.signed_area('edges', 'south')})"
+    return f"coalesce(get({let('allowed', allowed, enough)}, 0), {MAX_PARALLELS})"
+
+
+def warned_area(zones: DataFrame, max_error: float = 0.01) -> DataFrame:
     """Per UTC day, the zones that began on it and the ground they cover, overlaps counted once.
 
-    The covered length is exact on each parallel, and is integrated by the midpoint rule. That rule
-    is off by at most half the spacing times the east-west travel of an outline, which tells each zone
-    the spacing it needs to stay within ``max_error``. A strip takes the finest that its zones ask for.
+    The covered length is exact on each parallel, and is integrated by the midpoint rule. A strip takes
+    the closest spacing that one of its zones needs. What is shuffled is a zone's few edges within a strip,
+    once per bundle of parallels; the many stretches cut from them stay in that task.
     """
     dated = with_columns(zones, utc_day=utc_day("active_from"))
     outlines = with_columns(dated.select("utc_day", "rings", *BOX).distinct(), edges=geometry.edges("rings"))
-    travel = "aggregate(edges, 0D, (total, edge) -> total + abs(edge.x2 - edge.x1))"
-    spacing = f"try_divide({2 * max_error}D * abs({geometry.signed_area('edges', 'south')}), {travel})"
-    outlines = with_columns(
-        outlines.drop("rings"),
-        wanted=f"int(ceil({STRIP_DEGREES}D / greatest({spacing}, {STRIP_DEGREES / MAX_PARALLELS}D)))",
-    )
+    outlines = with_costly_columns(outlines.drop("rings"), wanted=_parallels_needed(max_error))
+    first, last = f"floor(south / {STRIP_DEGREES}D)", f"floor(north / {STRIP_DEGREES}D)"
+    band = "-180", f"strip_y * {STRIP_DEGREES}D", "180", f"(strip_y + 1) * {STRIP_DEGREES}D"
+    bands = with_columns(explode_range(outlines, first, last, "strip_y"), edges=geometry.edges_near("edges", *band))
+    strips = materialize(explode_range(bands, "floor(west)", "floor(east)", "strip_x"), "strips")
 
     strip = ["utc_day", "strip_x", "strip_y"]
-    bands = explode_range(
-        outlines, f"floor(south / {STRIP_DEGREES}D)", f"floor(north / {STRIP_DEGREES}D)", "strip_y", 4, True
-    )
-    strips = with_group_totals(
-        explode_range(bands, "floor(west)", "floor(east)", "strip_x"), strip, BOX, n_parallels=("max", "wanted")
-    )
+    spaced = with_group_totals(strips, strip, BOX, n_parallels=("max", "wanted"))
+    bundles = spaced.selectExpr(
+        *strip, "n_parallels", "edges", f"explode(sequence(0, n_parallels - 1, {PARALLELS_PER_BUNDLE})) AS bundle"
+    ).repartition(shuffle_tasks(zones.sparkSession), *strip, "bundle")
     parallels = with_columns(
-        explode_range(strips, "0", "n_parallels - 1", "parallel_no", chunk=128, shuffle=True),
+        explode_range(bundles, "bundle", f"least(bundle + {PARALLELS_PER_BUNDLE}, n_parallels) - 1", "parallel_no"),
         lat=f"(strip_y + (parallel_no + 0.5D) / n_parallels) * {STRIP_DEGREES}D",
     )
     spans = with_columns(
@@ -87,12 +101,8 @@ def warned_area(zones: DataFrame, max_error: float = 0.015) -> DataFrame:
         span_start="greatest(from_lon, strip_x)",
         span_end="least(to_lon, strip_x + 1)",
     ).where("span_start < span_end")
-
-    square_degrees = f"(span_end - span_start) * {STRIP_DEGREES}D / n_parallels"
-    areas = (
-        merge_spans(spans, ["lat", "utc_day", "strip_x", "n_parallels"], bucket_width=1 / 8)
-        .groupBy("utc_day")
-        .agg(*named(area_km2=f"sum({square_degrees} * {geometry.km2_per_square_degree('lat')})"))
-    )
+    newly_covered = f"greatest(span_end - greatest(span_start, {earlier_reach(['parallel_no', 'bundle', *strip])}), 0)"
+    km2 = f"width * {STRIP_DEGREES}D / n_parallels * {geometry.km2_per_square_degree('lat')}"
+    areas = with_columns(spans, width=newly_covered).groupBy("utc_day").agg(*named(area_km2=f"sum({km2})"))
     counts = dated.groupBy("utc_day").agg(*named(n_zones="count(1)"))
     return counts.join(areas, "utc_day", "left").fillna({"area_km2": 0.0})

@@ -5,66 +5,82 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stormcell.functions import geometry
-from stormcell.functions.sql import named
+from stormcell.functions.sql import named, with_columns
 from stormcell.functions.times import HOUR_SECONDS, MICROS
-from stormcell.operators.box_join import Grid, box_join
+from stormcell.operators.box_join import PILE_RATIO, Grid, box_join, pile_strides
 from stormcell.operators.graph.components import connected_components
 from stormcell.operators.joins import with_group_totals
 from stormcell.plans.alerts.sites import GRID_DEGREES
 from stormcell.plans.alerts.zones import BOX, POLYGON
+from stormcell.workspace import materialize
 
 GRID_MICROS = 2 * HOUR_SECONDS * MICROS
+# Comparing two outlines is slow, so a task gets no more than about this many zones a side.
+ZONES_PER_BLOCK = 512
 
-_EXTENT = (*BOX, "active_from", "active_until")
+_GROUND = [[(f"west_{side}", f"east_{side}"), (f"south_{side}", f"north_{side}")] for side in "ab"]
+_TIME = [[(f"unix_micros(active_from_{side})", f"unix_micros(active_until_{side}) - 1")] for side in "ab"]
+_GRIDS = (Grid(*_GROUND, GRID_DEGREES), Grid(*_TIME, GRID_MICROS))
 
 
-def _as_side(frame: DataFrame, side: str) -> DataFrame:
-    return frame.toDF(*(f"{column}_{side}" for column in frame.columns))
-
+def _as_side(zones: DataFrame, label: str, side: str) -> DataFrame:
+    outlines = zones.select(
+        *named(label=label, edges=geometry.edges("rings"), ring_starts="transform(rings, ring -> ring[0])"),
+        *BOX,
+        "active_from",
+        "active_until",
+    )
+    return outlines.toDF(*(f"{column}_{side}" for column in outlines.columns))
 
-def _near_in_place_and_time(a: DataFrame, b: DataFrame) -> DataFrame:
-    """The pairs, with columns ending in ``_a`` and ``_b``, whose boxes touch while both are active."""
-    ground = ([(f"west_{side}", f"east_{side}"), (f"south_{side}", f"north_{side}")] for side in "ab")
-    time = ([(f"unix_micros(active_from_{side})", f"unix_micros(active_until_{side}) - 1")] for side in "ab")
-    grids = [Grid(*ground, GRID_DEGREES), Grid(*time, GRID_MICROS)]
-    return box_join(_as_side(a, "a"), _as_side(b, "b"), grids)
 
+def _meetings(a: DataFrame, b: DataFrame, label: str, block_rows: int, where: str = "true") -> DataFrame:
+    """The pairs of zones that differ in ``label`` and cover a common point at a common instant.
 
-def _sharing_ground(candidates: DataFrame, zones: DataFrame) -> DataFrame:
-    """The candidate pairs whose polygons share a point. Only now are the coordinates fetched."""
-    outlines = zones.select(*POLYGON, "rings", *named(edges=geometry.edges("rings")))
-    for side in "ab":
-        candidates = candidates.join(_as_side(outlines, side), [f"{column}_{side}" for column in POLYGON])
+    Outlines travel with their boxes, so a pair is tested in the task that finds it. Where two outlines
+    do not touch, each ring lies wholly inside or outside the other polygon, and one point decides for it.
+    """
+    nested = [geometry.covers_any(f"edges_{outer}", f"ring_starts_{inner}") for outer, inner in ("ab", "ba")]
     touch = geometry.outlines_touch(
-        geometry.edges_near("edges_a", *(f"{edge}_b" for edge in BOX)),
-        geometry.edges_near("edges_b", *(f"{edge}_a" for edge in BOX)),
+        geometry.edges_near("edges_a", *(f"{limit}_b" for limit in BOX)),
+        geometry.edges_near("edges_b", *(f"{limit}_a" for limit in BOX)),
     )
-    nested = f"{geometry.holds_a_ring('edges_a', 'rings_b')} OR {geometry.holds_a_ring('edges_b', 'rings_a')}"
-    return candidates.where(f"{nested} OR {touch}")
+    sides = _as_side(a, label, "a"), _as_side(b, label, "b")
+    near = box_join(*sides, _GRIDS, block_rows=block_rows, labels=("label_a", "label_b"))
+    return near.where(where).where(" OR ".join((*nested, touch)))
 
 
-def alert_overlaps(zones: DataFrame) -> DataFrame:
-    """The pairs of alerts with zones that cover a common point at a common instant."""
-    extents = zones.select(*POLYGON, *_EXTENT)
-    candidates = _near_in_place_and_time(extents, extents).where("alert_id_a < alert_id_b")
+def alert_overlaps(zones: DataFrame, block_rows: int = ZONES_PER_BLOCK) -> DataFrame:
+    """The pairs of alerts with zones that meet."""
     return (
-        _sharing_ground(candidates, zones)
-        .groupBy(*named(alert_a="alert_id_a", alert_b="alert_id_b"))
+        _meetings(zones, zones, "alert_id", block_rows, "label_a < label_b")
+        .groupBy(*named(alert_a="label_a", alert_b="label_b"))
         .agg(*named(n_zone_pairs="count(1)", first_met="min(greatest(active_from_a, active_from_b))"))
     )
 
 
-def storm_systems(zones: DataFrame) -> DataFrame:
-    """Each alert's system of alerts chained by overlaps, named after its least alert."""
-    alerts = zones.groupBy(*named(vertex="alert_id")).agg(
-        *named(active_from="min(active_from)", active_until="max(active_until)")
-    )
-    links = alert_overlaps(zones).selectExpr("alert_a AS src", "alert_b AS dst")
+def storm_systems(zones: DataFrame, block_rows: int = ZONES_PER_BLOCK, pile_ratio: int = PILE_RATIO) -> DataFrame:
+    """Each alert's system of alerts chained by overlaps, named after its least alert.
+
+    A pile of alerts has far more overlaps than it takes to chain them. So where there is one, zones are
+    first tried against a few of the others, and those already in one system are not compared again.
+    """
+    alerts = zones.groupBy("alert_id").agg(*named(active_from="min(active_from)", active_until="max(active_until)"))
+
+    def joined_by(meetings: DataFrame, members: DataFrame) -> DataFrame:
+        links = meetings.selectExpr("label_a AS src", "label_b AS dst")
+        merged = connected_components(members.withColumnRenamed("system_id", "vertex"), links)
+        return merged.drop("vertex").withColumnRenamed("component", "system_id")
+
+    members, labelled = (with_columns(frame, system_id="alert_id") for frame in (alerts, zones))
+    for stride in pile_strides(_as_side(zones, "alert_id", "b"), _GRIDS, ratio=pile_ratio):
+        few = labelled.where(f"pmod(xxhash64({', '.join(POLYGON)}), {stride}) = 0")
+        members = materialize(joined_by(_meetings(labelled, few, "system_id", block_rows), members), "systems")
+        labelled = materialize(zones.join(members.select("alert_id", "system_id"), "alert_id"), "system-zones")
     return with_group_totals(
-        connected_components(alerts, links),
-        ["component"],
-        ["vertex"],
+        joined_by(_meetings(labelled, labelled, "system_id", block_rows, "label_a < label_b"), members),
+        ["system_id"],
+        ["alert_id"],
         n_alerts=("sum", "1"),
         system_from=("min", "active_from"),
         system_until=("max", "active_until"),
-    ).selectExpr("vertex AS alert_id", "component AS system_id", "n_alerts", "system_from", "system_until")
+    ).select("alert_id", "system_id", "n_alerts", "system_from", "system_until")

@@ -10,7 +10,7 @@ from stormcell.functions.times import DAY_SECONDS, MICROS
 from stormcell.operators.running import over_preceding
 from stormcell.operators.spans import explode_range, merge_spans
 from stormcell.plans.alerts.features import severity_name, severity_rank
-from stormcell.workspace import materialize
+from stormcell.workspace import materialize_measured
 
 REVISION = ("alert_id", "sequence_number")
 IS_REVISION = "alert_id IS NOT NULL AND sequence_number IS NOT NULL"
@@ -28,32 +28,35 @@ _REVISIONS_PER_TASK = 65_536
 _DAY_MICROS = DAY_SECONDS * MICROS
 
 
+def _in_force(features: DataFrame) -> tuple[DataFrame, str | None]:
+    """Revisions with ``active_until``, and the bucket that splits long histories, if there can be any."""
+    revisions, found = materialize_measured(
+        features.where(IS_REVISION).groupBy(*REVISION).agg(*named(**RECONCILED)),
+        "revisions",
+        are_short=f"count_if(sequence_number >= {_REVISIONS_PER_TASK}) = 0",
+    )
+    bucket = None if found["are_short"] else f"(sequence_number DIV {_REVISIONS_PER_TASK})"
+    followed = over_preceding(
+        revisions, ["alert_id"], ["sequence_number DESC"], bucket and f"-{bucket}", superseded_at=("min", "starts_at")
+    )
+    until = "least(ends_at, superseded_at)"
+    active_until = f"if(ends_at IS NOT NULL AND {until} > starts_at, {until}, NULL)"
+    return with_columns(followed, active_until=active_until).drop("superseded_at"), bucket
+
+
 def revisions_in_force(features: DataFrame) -> DataFrame:
     """One row per revision, with ``active_until``: when it ended or a higher revision took over.
 
     That is null for a revision that never came into force.
     """
-    revisions = materialize(features.where(IS_REVISION).groupBy(*REVISION).agg(*named(**RECONCILED)), "revisions")
-    followed = over_preceding(
-        revisions,
-        ["alert_id"],
-        ["sequence_number DESC"],
-        f"-(sequence_number DIV {_REVISIONS_PER_TASK})",
-        superseded_at=("min", "starts_at"),
-    )
-    until = "least(ends_at, superseded_at)"
-    active_until = f"if(ends_at IS NOT NULL AND {until} > starts_at, {until}, NULL)"
-    return with_columns(followed, active_until=active_until).drop("superseded_at")
+    return _in_force(features)[0]
 
 
 def revision_history(features: DataFrame) -> DataFrame:
     """Revisions with their lead time, and whether each raised the severity of the one before."""
+    revisions, bucket = _in_force(features)
     compared = over_preceding(
-        revisions_in_force(features),
-        ["alert_id"],
-        ["sequence_number"],
-        f"sequence_number DIV {_REVISIONS_PER_TASK}",
-        before=("max", "struct(sequence_number, severity)"),
+        revisions, ["alert_id"], ["sequence_number"], bucket, before=("max", "struct(sequence_number, severity)")
     )
     return compared.selectExpr(
         *REVISION,

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stormcell.functions.times import on_days
 from stormcell.plans.cells.faults import IS_DOWN
 from stormcell.plans.handovers import network, rehoming, relations
 from stormcell.plans.inputs import cell_periods, relation_periods
-from stormcell.plans.measurements.load import on_days
 from stormcell.sinks.parquet import write_dataset
 from stormcell.sources.tables import read_table
 from stormcell.workspace import new_folder

@@ -6,11 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stormcell.functions.times import on_days
 from stormcell.plans.inputs import LOAD_DAYS, cell_periods, load_inputs, relation_periods
 from stormcell.plans.masters import merges, upkeep
 from stormcell.plans.masters.compaction import store_compacted
 from stormcell.plans.measurements.keys import CELL_TABLE, RELATION_TABLE
-from stormcell.plans.measurements.load import decode_days, on_days, stage_batch
+from stormcell.plans.measurements.load import decode_days, stage_batch
 from stormcell.plans.measurements.wide import wide_rows
 from stormcell.sinks.parquet import write_dataset
 from stormcell.sinks.versioned import VersionedTable

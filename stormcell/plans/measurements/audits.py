@@ -6,12 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from stormcell.functions.sql import literal, named, with_columns
+from stormcell.functions.sql import literal, literals, named, with_columns
 from stormcell.functions.text import tokens
 from stormcell.functions.times import day_text
 from stormcell.operators.running import over_preceding, with_sorted_slices
 from stormcell.plans.measurements.documents import list_groups, parse_files
-from stormcell.plans.measurements.wide import counter_names
 from stormcell.sources.record_schema import RecordSchema
 from stormcell.workspace import materialize
 
@@ -37,7 +36,7 @@ def file_audit(files: DataFrame, current_day: str, previous_day: str) -> DataFra
 
 def group_inventory(files: DataFrame, tables: DataFrame) -> DataFrame:
     """Per sender and group: the table it feeds, if any, and how many value lists are short or long."""
-    lengths = f"transform(objects.measResults, results -> size({tokens('results')}))"
+    lengths = f"transform(info.measValue.measResults, results -> size({tokens('results')}))"
     groups = with_columns(
         list_groups(files), surplus=f"transform(coalesce({lengths}, array()), n -> n - size(layout))"
     )
@@ -64,9 +63,9 @@ def counter_coverage(
     Files are counted per distinct set of layouts before the sets are taken apart, because nearly all
     files share one of a few.
     """
-    in_scope = f"table_name IN ({', '.join(map(literal, schemas))})"
+    in_scope = f"table_name IN ({literals(schemas)})"
     reported = (
-        list_groups(files)
+        list_groups(files, with_objects=False)
         .join(tables.where(in_scope), "meas_info_id")
         .groupBy("file_path", "table_name")
         .agg(*named(layouts="sort_array(collect_set(array_join(layout, ' ')))"))
@@ -80,7 +79,7 @@ def counter_coverage(
     fields = ", ".join(
         f"({literal(table)}, {literal(name)}, true)"
         for table, schema in schemas.items()
-        for name in counter_names(schema)
+        for name in schema.counters
     )
     declared = files.sparkSession.sql(f"VALUES {fields} AS declared(table_name, counter, in_schema)")
     coverage = (
@@ -135,7 +134,7 @@ def merge_conflicts(values: DataFrame) -> DataFrame:
 def layout_changes(files: DataFrame) -> DataFrame:
     """The groups whose counter list differs from the one their sender used for that group before."""
     series, order = ("sender", "meas_info_id"), ("begintime", "file_path", "group_pos")
-    groups = materialize(list_groups(files).select(*series, *order, "layout"), "layouts")
+    groups = materialize(list_groups(files, with_objects=False).select(*series, *order, "layout"), "layouts")
     compared = over_preceding(
         with_sorted_slices(groups, [*series, *order]),
         series,

@@ -13,10 +13,10 @@ from stormcell.plans.measurements import quarantine
 from stormcell.plans.measurements.documents import parse_files
 from stormcell.plans.measurements.lookups import Lookups
 from stormcell.plans.measurements.objects import decode
-from stormcell.plans.measurements.wide import count_values, counter_names, wide_rows
+from stormcell.plans.measurements.wide import count_values, wide_rows
 from stormcell.sinks.parquet import write_dataset, write_report
 from stormcell.sources.record_schema import RecordSchema
-from stormcell.workspace import cached, run_together
+from stormcell.workspace import materialize, run_together, scratch_space
 
 
 def backfill(
@@ -32,10 +32,13 @@ def backfill(
         rows = with_columns(wide_rows(decoded, table, schemas[table]), load_day=day_folder("begintime"))
         return write_dataset(rows, f"{output_dir}/{table}", "load_day", mode="overwrite").drop("load_day")
 
-    counters = {table: counter_names(schema) for table, schema in schemas.items()}
-    with cached(decode(parse_files(files.select("file_path", "xml_text")), lookups, counters)) as decoded:
-        write_report(quarantine.faults(decoded), f"{output_dir}/quarantine", "overwrite")
-        stored = run_together(files.sparkSession, *(partial(store, decoded, table) for table in schemas))
+    with scratch_space(files.sparkSession):
+        decoded = materialize(decode(parse_files(files.select("file_path", "xml_text")), lookups, schemas), "objects")
+        *stored, _ = run_together(
+            files.sparkSession,
+            *(partial(store, decoded, table) for table in schemas),
+            lambda: write_report(quarantine.faults(decoded), f"{output_dir}/quarantine", "overwrite"),
+        )
     return dict(zip(schemas, stored, strict=True))
 
 

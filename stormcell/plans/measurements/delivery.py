@@ -16,12 +16,12 @@ from stormcell.functions.times import (
     clock_text,
     day_text,
     is_wall_clock,
+    on_days,
     zoned_instant,
 )
 from stormcell.operators.joins import with_group_totals
 from stormcell.operators.running import exact_median
 from stormcell.plans.measurements.documents import parse_files
-from stormcell.plans.measurements.load import on_days
 from stormcell.workspace import materialize
 
 
@@ -55,7 +55,7 @@ def delivery_delays(files: DataFrame, late_after: int = HOUR_SECONDS) -> DataFra
     key = ["sender", "load_day"]
     period_end = f"unix_seconds({zoned_instant('header_time')}) + {PERIOD_SECONDS}"
     delays = materialize(
-        parse_files(files)
+        parse_files(files, with_objects=False)
         .where("status = 'ok'")
         .groupBy(
             "sender",

@@ -9,12 +9,10 @@ from stormcell.functions.text import int32, tokens
 
 # The parts of a file that are read; attributes start with an underscore. Everything is text, so that
 # no time is shifted by its offset. The column for unreadable input has to come last.
-DOCUMENT_TYPE = """
+_OBJECTS_TYPE = "measValue: array<struct<_measObjLdn: string, measResults: string>>"
+_DOCUMENT_TYPE = """
     fileHeader struct<measCollec: struct<_beginTime: string>>,
-    measData array<struct<measInfo: array<struct<
-        _measInfoId: string,
-        measTypes: string,
-        measValue: array<struct<_measObjLdn: string, measResults: string>>>>>>,
+    measData array<struct<measInfo: array<struct<_measInfoId: string, measTypes: string{objects}>>>>,
     _unread string"""
 
 _XML_OPTIONS = """map(
@@ -25,11 +23,11 @@ _XML_OPTIONS = """map(
 # from_xml neither checks the name of the root element nor reads past its end.
 _ROOT = r"(?:[^\s<>:]++:)?measCollecFile"
 _IGNORABLE = r"\s++|<\?.*?\?>|<!--.*?-->"
-_STARTS_WITH_ROOT = rf"(?s)^﻿?(?>{_IGNORABLE}|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)*+<{_ROOT}[\s/>]"
+_STARTS_WITH_ROOT = rf"(?s)^\uFEFF?(?>{_IGNORABLE}|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)*+<{_ROOT}[\s/>]"
 _CONTENT_AFTER_ROOT = rf"(?s)measCollecFile(?<=</(?:[^\s<>:]{{1,64}}:)?measCollecFile)\s*+>(?>{_IGNORABLE})*+."
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, with_objects: bool = True) -> DataFrame:
     """Parse ``xml_text``, once per file and without a shuffle. Adds:
 
     - ``header_time``: the header's begin time as written, and ``begintime``: the same as local
@@ -38,10 +36,12 @@ def parse_files(files: DataFrame) -> DataFrame:
     - ``status``: ``malformed``, ``bad_begintime``, ``bad_group_id`` or ``ok``.
 
     Line feeds are deleted first, so that a list wrapped in the middle of an id reads as one line.
+    Without objects a file is checked just as strictly, in little more than half the time.
     """
+    document_type = _DOCUMENT_TYPE.format(objects=f", {_OBJECTS_TYPE}" if with_objects else "")
     parsed = with_costly_columns(
         with_columns(files, _text=r"replace(xml_text, '\n', '')"),
-        _document=f"from_xml(_text, {literal(DOCUMENT_TYPE)}, {_XML_OPTIONS})",
+        _document=f"from_xml(_text, {literal(document_type)}, {_XML_OPTIONS})",
         _has_root=f"_text RLIKE {literal(_STARTS_WITH_ROOT)}",
         _has_trailer=f"_text RLIKE {literal(_CONTENT_AFTER_ROOT)}",
     )
@@ -65,23 +65,17 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 
 def explode_groups(parsed: DataFrame) -> DataFrame:
-    """One row per group of a sound file: ``group_pos``, ``meas_info_id``, ``layout``, ``objects``.
+    """One row per group of a sound file: ``group_pos``, ``meas_info_id``, ``layout`` and ``info``.
 
-    ``layout`` is the group's list of counter ids. A faulty file, or one without groups, keeps one
-    row with a null ``group_pos``.
+    ``layout`` is the group's list of counter ids, and ``info`` the group as it was parsed. A faulty
+    file, or one without groups, keeps one row with a null ``group_pos``.
     """
-    exploded = parsed.selectExpr(
-        "*", "posexplode_outer(if(status = 'ok', groups, NULL)) AS (_index, _group)"
-    )
+    exploded = parsed.selectExpr("*", "posexplode_outer(if(status = 'ok', groups, NULL)) AS (_index, info)")
     return with_columns(
-        exploded,
-        group_pos="_index + 1",
-        meas_info_id=int32("_group._measInfoId"),
-        layout=tokens("_group.measTypes"),
-        objects="_group.measValue",
-    ).drop("groups", "_index", "_group")
+        exploded, group_pos="_index + 1", meas_info_id=int32("info._measInfoId"), layout=tokens("info.measTypes")
+    ).drop("groups", "_index")
 
 
-def list_groups(files: DataFrame) -> DataFrame:
+def list_groups(files: DataFrame, with_objects: bool = True) -> DataFrame:
     """The groups of all sound files, whether or not a lookup knows them."""
-    return explode_groups(parse_files(files).drop("xml_text")).where("group_pos IS NOT NULL")
+    return explode_groups(parse_files(files, with_objects).drop("xml_text")).where("group_pos IS NOT NULL")

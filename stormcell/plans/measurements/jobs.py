@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import closing
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +13,10 @@ from stormcell.plans.inputs import LOAD_DAYS, load_inputs, stored_lookups
 from stormcell.plans.measurements import audits, delivery, lookups, objects
 from stormcell.plans.measurements.backfill import backfill, control_totals
 from stormcell.plans.measurements.keys import CELL_TABLE, RELATION_TABLE
-from stormcell.plans.measurements.load import DayOutcome, LoadSettings, run_load, store_days
+from stormcell.plans.measurements.load import DayOutcome, LoadSettings, run_load
 from stormcell.plans.measurements.strict import load_by_sender
 from stormcell.plans.measurements.wide import count_values
-from stormcell.sinks.parquet import write_dataset, write_report
+from stormcell.sinks.parquet import read_back, write_dataset, write_report
 from stormcell.sources.record_schema import RecordSchema, read_stored_schema
 from stormcell.sources.tables import read_measurement_files, read_table
 from stormcell.workspace import new_folder, small_table
@@ -62,6 +62,10 @@ def pm_load_umtscell(
     return _daily_load(spark, data_dir, RELATION_TABLE, output_dir, days)
 
 
+def _interrupt(outcome: DayOutcome) -> None:
+    raise InterruptedError(f"stopped after {outcome.load_day}")
+
+
 def pm_load_restart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days: Sequence[str] = LOAD_DAYS
 ) -> DataFrame:
@@ -69,8 +73,8 @@ def pm_load_restart(
     files, both_lookups, schema = load_inputs(spark, data_dir, RELATION_TABLE)
     folder = output_dir or new_folder(spark, "restarted-load")
     settings = _settings(RELATION_TABLE, days, folder, run_id=f"{RELATION_TABLE}-{days[0]}")
-    with closing(store_days(files, both_lookups, schema, settings)) as first_attempt:
-        next(first_attempt)
+    with suppress(InterruptedError):
+        run_load(files, both_lookups, schema, settings, on_outcome=_interrupt)
     return (
         _stored_days(spark, run_load(files, both_lookups, schema, settings), schema)
         .groupBy(*named(load_day=day_text("begintime")), "rnc_id")
@@ -155,7 +159,8 @@ def pm_object_quarantine(spark: SparkSession, data_dir: str, output_dir: str | N
     found = objects.list_objects(read_measurement_files(spark, data_dir), stored_lookups(spark, data_dir))
     folder = output_dir or new_folder(spark, "object-quarantine")
     faulty = found.where("reason IS NOT NULL").select(*objects.FAULT_COLUMNS)
-    return write_report(faulty, f"{folder}/quarantine")
+    write_report(faulty, f"{folder}/quarantine")
+    return read_back(spark, f"{folder}/quarantine", faulty.schema)
 
 
 def pm_group_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

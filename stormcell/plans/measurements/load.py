@@ -3,25 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import closing
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from stormcell.functions.sql import literal, named
+from stormcell.functions.times import on_days
 from stormcell.plans.measurements import quarantine
 from stormcell.plans.measurements.documents import parse_files
 from stormcell.plans.measurements.lookups import Lookups, rejected_counter_lines, rejected_group_lines
 from stormcell.plans.measurements.objects import IS_ACCEPTED, IS_FIRST_OF_FILE, decode
-from stormcell.plans.measurements.wide import counter_names, require_key_fields, wide_rows
+from stormcell.plans.measurements.wide import require_key_fields, wide_rows
 from stormcell.sinks.parquet import completion_record, create_dataset, write_report
 from stormcell.sources.files import read_numbered_lines, read_whole_files
 from stormcell.sources.filesystem import Location
 from stormcell.sources.record_schema import RecordSchema, read_schema_file
-from stormcell.workspace import cached, materialize, new_folder, run_together
+from stormcell.workspace import materialize, materialize_measured, new_folder, run_together, scratch_space
 
 logger = logging.getLogger(__name__)
 
@@ -71,65 +70,80 @@ class LoadSettings:
             if date.fromisoformat(day).isoformat() != day:
                 raise ValueError(f"a day is written yyyy-MM-dd, not {day}")
 
+    @property
+    def targets(self) -> list[tuple[str, str, str]]:
+        """The role, day and output of both datasets, in the order in which they are written."""
+        return [
+            ("current", self.current_day, self.current_output),
+            ("previous", self.previous_day, self.previous_output),
+        ]
+
+    def record(self, day: str) -> dict[str, str | None]:
+        """What a day's dataset remembers of the run that wrote it."""
+        return {"table": self.table, "load_day": day, "run_id": self.run_id}
+
 
 def _require(**parameters: str | None) -> None:
     if missing := [name for name, value in parameters.items() if not value]:
         raise ValueError(f"missing parameters: {', '.join(missing)}")
 
 
-def on_days(*days: str) -> str:
-    """SQL condition, in a form that reaches a Parquet scan: ``begintime`` starts with one of the days."""
-    return "(" + " OR ".join(f"startswith(begintime, {literal(day)})" for day in days) + ")"
-
-
 def decode_days(
-    files: DataFrame, lookups: Lookups, table: str, schema: RecordSchema, days: Sequence[str]
+    files: DataFrame, lookups: Lookups, table: str, schema: RecordSchema, days: Collection[str]
 ) -> DataFrame:
     """The decoded objects of one table from the files that begin on one of ``days``."""
-    return decode(parse_files(files), lookups, {table: counter_names(schema)}, on_days(*days))
+    return decode(parse_files(files), lookups, {table: schema}, on_days(*days))
 
 
 def stage_batch(
-    files: DataFrame,
-    lookups: Lookups,
-    table: str,
-    schema: RecordSchema,
-    days: Sequence[str],
-    quarantine_dir: str,
+    files: DataFrame, lookups: Lookups, table: str, schema: RecordSchema, days: Sequence[str], quarantine_dir: str
 ) -> DataFrame:
     """The wide rows of ``days``, stored in the shared folder for a merge; faults are quarantined."""
-    with cached(decode_days(files.select("file_path", "xml_text"), lookups, table, schema, days)) as decoded:
-        write_report(quarantine.faults(decoded), quarantine_dir, "overwrite")
-        return materialize(wide_rows(decoded, table, schema), "batch")
+    decoded = materialize(decode_days(files.select("file_path", "xml_text"), lookups, table, schema, days), "objects")
+    batch, _ = run_together(
+        files.sparkSession,
+        lambda: materialize(wide_rows(decoded, table, schema), "batch"),
+        lambda: write_report(quarantine.faults(decoded), quarantine_dir, "overwrite"),
+    )
+    return batch
 
 
-def store_days(
-    files: DataFrame, lookups: Lookups, schema: RecordSchema, settings: LoadSettings
-) -> Iterator[DayOutcome]:
-    """Carry out a load step by step, yielding as each day is settled, the current one first."""
-    require_key_fields(schema, settings.table)
-    targets = (
-        ("current", settings.current_day, settings.current_output),
-        ("previous", settings.previous_day, settings.previous_output),
-    )
-    days = [day for _, day, _ in targets]
-    texts = files.select("file_path", "xml_text")
-    with cached(decode_days(texts, lookups, settings.table, schema, days)) as decoded:
-        n_objects = _report_files(decoded, days, settings)
-        for role, day, path in targets:
-            if n_objects[day] == 0:
-                yield DayOutcome(role, day, 0, "empty", path)
-            else:
-                rows = wide_rows(decoded.where(on_days(day)), settings.table, schema)
-                yield DayOutcome(role, day, *_store_day(rows, day, path, settings), path)
+def _log_outcome(outcome: DayOutcome) -> None:
+    logger.info("%s", outcome)
 
 
 def run_load(
-    files: DataFrame, lookups: Lookups, schema: RecordSchema, settings: LoadSettings
+    files: DataFrame,
+    lookups: Lookups,
+    schema: RecordSchema,
+    settings: LoadSettings,
+    on_outcome: Callable[[DayOutcome], None] = _log_outcome,
 ) -> list[DayOutcome]:
-    """Load ``files`` (``file_path``, ``xml_text``); raise :class:`LoadFailed` if a day was refused."""
-    with closing(store_days(files, lookups, schema, settings)) as steps:
-        outcomes = list(steps)
+    """Load ``files`` (``file_path``, ``xml_text``), calling ``on_outcome`` as each day is settled.
+
+    The files are parsed once, into a scratch table from which the reports and both days are written.
+    :class:`LoadFailed` is raised for a fault in a strict load, or at the end if a day was refused.
+    """
+    spark = files.sparkSession
+    require_key_fields(schema, settings.table)
+    finished = _finished_earlier(spark, settings)
+    if len(finished) == len(settings.targets):
+        return list(finished.values())
+
+    outcomes = []
+    with scratch_space(spark):
+        days = {day for role, day, _ in settings.targets if role not in finished}
+        decoded, n_objects = _read_files(files, lookups, schema, settings, days, report=not finished)
+        for role, day, path in settings.targets:
+            if role in finished:
+                outcome = finished[role]
+            elif n_objects[day] == 0:
+                outcome = DayOutcome(role, day, 0, "empty", path)
+            else:
+                rows = wide_rows(decoded.where(on_days(day)), settings.table, schema)
+                outcome = DayOutcome(role, day, *_store_day(rows, day, path, settings), path)
+            outcomes.append(outcome)
+            on_outcome(outcome)
     if refused := [outcome.path for outcome in outcomes if outcome.outcome == "refused"]:
         raise LoadFailed(f"dataset already exists: {', '.join(refused)}", outcomes)
     return outcomes
@@ -143,8 +157,12 @@ def load_folder(
     schema_file: str,
     group_lookup_file: str,
     allow_list_file: str,
+    input_partitions: int | None = None,
 ) -> list[DayOutcome]:
-    """Run the load from plain files: a folder of XML, an ``.avsc`` schema and the two lookups."""
+    """Run the load from plain files: a folder of XML, an ``.avsc`` schema and the two lookups.
+
+    ``input_partitions`` is the least number of tasks into which small files are packed.
+    """
     _require(
         input_dir=input_dir,
         schema_file=schema_file,
@@ -161,46 +179,59 @@ def load_folder(
         ):
             if line := rejected.first():
                 raise LoadFailed(f"line {line.line_no} of {path} is not valid")
-    files = read_whole_files(spark, input_dir, "xml_text")
-    return run_load(files, Lookups.from_lines(group_lines, counter_lines), schema, settings)
-
-
-def _report_files(decoded: DataFrame, days: Sequence[str], settings: LoadSettings) -> dict[str, int]:
-    """Write the file log and the quarantine, and return the number of accepted objects per day."""
-    spark = decoded.sparkSession
-    report_dir = settings.report_dir or new_folder(spark, "load-report")
-    is_fatal = quarantine.is_fatal(on_days(*days))
-    summary = Observation()
-    observed = decoded.observe(
-        summary,
-        *named(
-            n_files=f"count_if({IS_FIRST_OF_FILE})",
-            first_begintime="min(if(status = 'ok', begintime, NULL))",
-            last_begintime="max(if(status = 'ok', begintime, NULL))",
-            n_faults="count(reason)",
-            first_fatal=f"min(if({is_fatal}, concat(file_path, ': ', reason), NULL))",
-            **{day: f"count_if({IS_ACCEPTED} AND {on_days(day)})" for day in days},
-        ),
-    )
-    run_together(
-        spark,
-        lambda: write_report(quarantine.file_log(observed), f"{report_dir}/files", "overwrite"),
-        lambda: write_report(quarantine.faults(decoded), f"{report_dir}/quarantine", "overwrite"),
+    with scratch_space(spark):
+        files = read_whole_files(spark, input_dir, "xml_text", input_partitions)
+        return run_load(files, Lookups.from_lines(group_lines, counter_lines), schema, settings)
+
+
+def _finished_earlier(spark: SparkSession, settings: LoadSettings) -> dict[str, DayOutcome]:
+    """By role, the datasets that an earlier attempt with the same ``run_id`` completed."""
+    finished = {}
+    for role, day, path in settings.targets if settings.run_id else ():
+        earlier = completion_record(spark, path) or {}
+        if settings.record(day).items() <= earlier.items():
+            finished[role] = DayOutcome(role, day, earlier["n_rows"], "kept", path)
+    return finished
+
+
+def _read_files(
+    files: DataFrame,
+    lookups: Lookups,
+    schema: RecordSchema,
+    settings: LoadSettings,
+    days: Collection[str],
+    report: bool,
+) -> tuple[DataFrame, dict[str, int]]:
+    """The stored objects of ``days``, and how many were accepted per day.
+
+    The file log and the quarantine are written before any dataset, so a restart need not ``report`` again.
+    """
+    spark = files.sparkSession
+    decoded, found = materialize_measured(
+        decode_days(files.select("file_path", "xml_text"), lookups, settings.table, schema, days),
+        "objects",
+        n_files=f"count_if({IS_FIRST_OF_FILE})",
+        first_begintime="min(if(status = 'ok', begintime, NULL))",
+        last_begintime="max(if(status = 'ok', begintime, NULL))",
+        n_faults="count(reason)",
+        first_fatal=f"min(if({quarantine.is_fatal(days)}, concat(file_path, ': ', reason), NULL))",
+        **{day: f"count_if({IS_ACCEPTED} AND {on_days(day)})" for day in days},
     )
-    found = summary.get
-    logger.info("load of %s, reported in %s: %s", settings.table, report_dir, found)
+    if report:
+        folder = settings.report_dir or new_folder(spark, "load-report")
+        run_together(
+            spark,
+            lambda: write_report(quarantine.file_log(decoded), f"{folder}/files", "overwrite"),
+            lambda: write_report(quarantine.faults(decoded), f"{folder}/quarantine", "overwrite"),
+        )
+        logger.info("load of %s, reported in %s: %s", settings.table, folder, found)
     if settings.strict and found["first_fatal"]:
-        raise LoadFailed(f"faulty input, such as {found['first_fatal']}; see {report_dir}/quarantine")
-    return {day: found[day] for day in days}
+        raise LoadFailed(f"faulty input, such as {found['first_fatal']}")
+    return decoded, {day: found[day] for day in days}
 
 
 def _store_day(rows: DataFrame, day: str, path: str, settings: LoadSettings) -> tuple[int, str]:
-    spark = rows.sparkSession
-    record = {"table": settings.table, "load_day": day, "run_id": settings.run_id}
-    if not Location(spark, path).exists():
-        shaped = rows.repartition(settings.reducers) if settings.reducers else rows
-        return create_dataset(shaped, path, record), "written"
-    earlier = completion_record(spark, path) or {}
-    if settings.run_id and record.items() <= earlier.items():
-        return earlier["n_rows"], "kept"
-    return rows.count(), "refused"
+    if Location(rows.sparkSession, path).exists():
+        return rows.count(), "refused"
+    shaped = rows.repartition(settings.reducers) if settings.reducers else rows
+    return create_dataset(shaped, path, settings.record(day)), "written"

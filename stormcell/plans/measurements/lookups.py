@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -71,22 +72,29 @@ class Lookups:
 
 def tables_by_group(lines: DataFrame) -> DataFrame:
     """``meas_info_id`` and ``table_name``, as the small side of a join."""
-    tables = group_lookup(lines).select("meas_info_id", "table_name")
-    return _as_join_side(tables, lines, _IS_GROUP_LINE, "group lookup")
+
+    def build(source: DataFrame) -> DataFrame:
+        return group_lookup(source).select("meas_info_id", "table_name")
+
+    return _as_join_side(build, lines, _IS_GROUP_LINE, "group lookup")
 
 
 def counters_by_table(lines: DataFrame) -> DataFrame:
-    """``table_name`` and the array of its ``allowed`` counters, as the small side of a join."""
-    allowed = allow_list(lines).groupBy("table_name").agg(*named(allowed="collect_list(counter)"))
-    return _as_join_side(allowed, lines, _IS_COUNTER_LINE, "allow-list")
+    """``table_name`` and the array of its ``allowed_ids``, as the small side of a join."""
+
+    def build(source: DataFrame) -> DataFrame:
+        counters = allow_list(source).where("startswith(counter, 'C')")
+        return counters.groupBy("table_name").agg(*named(allowed_ids="collect_list(substr(counter, 2))"))
+
+    return _as_join_side(build, lines, _IS_COUNTER_LINE, "allow-list")
 
 
-def _as_join_side(lookup: DataFrame, lines: DataFrame, is_valid: str, title: str) -> DataFrame:
-    """Broadcast ``lookup`` if its file is measured to be small; a larger one is joined by shuffle."""
+def _as_join_side(build: Callable[[DataFrame], DataFrame], lines: DataFrame, is_valid: str, title: str) -> DataFrame:
+    """Broadcast a lookup if its file is measured to be small; a larger one is joined by shuffle."""
     measured = lines.select("line_no", *named(n_bytes="octet_length(line_text)", valid=is_valid))
     seen = measured.take(MAX_BROADCAST_LINES + 1)
     if rejected := sorted(line.line_no for line in seen if not line.valid):
         logger.warning("%s: rejected lines %s", title, rejected)
     if len(seen) > MAX_BROADCAST_LINES or sum(line.n_bytes for line in seen) > MAX_BROADCAST_BYTES:
-        return lookup
-    return F.broadcast(lookup)
+        return build(lines)
+    return F.broadcast(build(lines.coalesce(1)))

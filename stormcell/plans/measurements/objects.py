@@ -1,106 +1,103 @@
 """From groups to measured objects with their keys and counter values.
 
 All of it happens within the task that parsed the file. Which list positions hold a wanted counter is
-worked out once per group; an object then only looks at those positions of its value list.
+worked out once per group, so an object costs one match of its value list, one split and one cast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
-from stormcell.functions.sql import literal, with_columns, with_costly_columns
+from stormcell.functions.sql import let, literal, literals, with_columns, with_costly_columns
 from stormcell.functions.text import DECIMAL, matches, tokens
 from stormcell.plans.measurements import keys
 from stormcell.plans.measurements.documents import explode_groups, list_groups
 from stormcell.plans.measurements.lookups import Lookups
+from stormcell.sources.record_schema import RecordSchema
 
 # The entries of a value list that mean "not measured".
 NULL_TOKENS = ("NIL", "null")
 
 OBJECT_PLACE = ("file_path", "group_pos", "object_pos")
-FAULT_COLUMNS = (
-    *OBJECT_PLACE, "table_name", "begintime", "object_name", "reason", "counter", "bad_token",
-)
+FAULT_COLUMNS = (*OBJECT_PLACE, "table_name", "begintime", "object_name", "reason", "counter", "bad_token")
 
 IS_ACCEPTED = "(object_pos IS NOT NULL AND reason IS NULL)"
 IS_FIRST_OF_FILE = "(coalesce(group_pos, 1) = 1 AND coalesce(object_pos, 1) = 1)"
 
+_READABLE = "|".join((DECIMAL, *NULL_TOKENS))
+_ALL_READABLE = rf"(?:(?:{_READABLE})(?: |\z))++ *"
 
-def _token_value(token: str) -> str:
-    null_tokens = ", ".join(map(literal, NULL_TOKENS))
-    return f"if({token} IN ({null_tokens}), NULL, try_cast({token} AS double))"
 
+def _numbers(results: str) -> str:
+    """A value list as doubles, with NaN for "not measured". No readable entry spells NaN itself."""
+    for token in NULL_TOKENS:
+        results = f"replace({results}, {literal(token)}, 'NaN')"
+    return f"try_cast(split(rtrim({results}), ' ') AS array<double>)"
 
-def _positions(condition: str) -> str:
-    """The positions (from 0) in ``layout`` of the ids for which ``condition`` on ``id`` holds."""
-    return f"array_compact(transform(layout, (id, at) -> if({condition}, at, NULL)))"
+
+def _value_at(position: str) -> str:
+    return f"nanvl(get(numbers, {position}), NULL)"
 
 
 def _explode_objects(groups: DataFrame) -> DataFrame:
-    """One row per object with its ids; a group without objects keeps one row."""
-    exploded = with_columns(groups, **keys.file_ids()).selectExpr(
-        "*", "posexplode_outer(objects) AS (_index, _object)"
-    )
+    """One row per object with its ids and ``results`` text; a group without objects keeps one row."""
+    exploded = with_columns(groups, **keys.file_ids()).selectExpr("*", "posexplode_outer(objects) AS (_index, _object)")
     described = with_columns(
-        exploded,
-        object_pos="_index + 1",
-        object_name="_object._measObjLdn",
-        entries=tokens("_object.measResults"),
+        exploded, object_pos="_index + 1", object_name="_object._measObjLdn", results="_object.measResults"
     )
-    return with_columns(described, **keys.object_ids()).drop("objects", "_index", "_object")
+    return with_costly_columns(described, **keys.object_ids()).drop("objects", "_index", "_object")
+
+
+def _known_groups(files: DataFrame, tables: DataFrame) -> DataFrame:
+    return with_columns(list_groups(files).join(tables, "meas_info_id"), objects="info.measValue").drop("info")
 
 
 def _with_kept_positions(groups: DataFrame, lookups: Lookups) -> DataFrame:
-    """Add ``kept``, the list positions of the counters that the group's table allows."""
-    allowed = groups.join(lookups.allowed, "table_name", "left")
-    kept = _positions("array_contains(allowed, concat('C', id))")
-    return with_columns(allowed, kept=kept).drop("allowed")
+    """Add ``kept``: the list positions, from 0, of the counters that the group's table allows."""
+    kept = "array_compact(transform(layout, (id, at) -> if(array_contains(allowed_ids, id), at, NULL)))"
+    return with_columns(groups.join(lookups.allowed, "table_name", "left"), kept=kept).drop("allowed_ids")
 
 
 def _checked_objects(groups: DataFrame) -> DataFrame:
-    """The objects of ``groups``, with a ``reason`` where one cannot be loaded.
+    """The objects of ``groups`` with their ``numbers``, and a ``reason`` where one cannot be loaded.
 
-    Entries beyond the end of either list, and entries of counters that are not allowed, are never
-    looked at.
+    Entries beyond the end of either list, and entries of counters that are not allowed, are no fault.
+    One match settles nearly every value list; only the others are gone through entry by entry.
     """
-    is_readable = matches("get(entries, at)", "|".join((DECIMAL, *NULL_TOKENS)))
-    checked = with_costly_columns(
-        _explode_objects(groups),
-        _has_key=keys.has_whole_key(),
-        _first_bad=f"get(filter(kept, at -> NOT {is_readable}), 0)",
+    unreadable = f"filter(kept, at -> NOT {matches('get(entries, at)', _READABLE)})"
+    first_bad = f"if({matches('text', _ALL_READABLE)}, NULL, get({let('entries', tokens('text'), unreadable)}, 0))"
+    found = with_columns(
+        _explode_objects(with_columns(groups, _bad_at=f"transform(objects.measResults, text -> {first_bad})")),
+        _bad_at=f"if({keys.has_whole_key()}, get(_bad_at, object_pos - 1), NULL)",
     )
     return with_columns(
-        checked,
-        reason="""
+        found,
+        reason=f"""
             CASE WHEN status != 'ok' THEN status
                  WHEN object_pos IS NULL THEN NULL
-                 WHEN NOT _has_key THEN 'bad_key'
-                 WHEN _first_bad IS NOT NULL THEN 'bad_value' END""",
-        counter="if(_has_key, concat('C', get(layout, _first_bad)), NULL)",
-        bad_token="if(_has_key, get(entries, _first_bad), NULL)",
-    ).drop("_has_key", "_first_bad")
+                 WHEN NOT {keys.has_whole_key()} THEN 'bad_key'
+                 WHEN _bad_at IS NOT NULL THEN 'bad_value' END""",
+        counter="concat('C', get(layout, _bad_at))",
+        bad_token=f"if(_bad_at IS NULL, NULL, get({tokens('results')}, _bad_at))",
+        numbers=_numbers("results"),
+    ).drop("_bad_at", "results")
 
 
 def list_objects(files: DataFrame, lookups: Lookups) -> DataFrame:
     """The checked objects of all known groups of sound files."""
-    groups = list_groups(files).join(lookups.tables, "meas_info_id")
-    return _checked_objects(_with_kept_positions(groups, lookups)).where("object_pos IS NOT NULL")
+    groups = _with_kept_positions(_known_groups(files, lookups.tables), lookups)
+    return _checked_objects(groups).where("object_pos IS NOT NULL")
 
 
 def object_keys(files: DataFrame, tables: DataFrame) -> DataFrame:
     """The table, typed ids and composite key of every object in a group that ``tables`` knows."""
+    record_key = f"{keys.object_record_key()} AS record_key"
     return (
-        _explode_objects(list_groups(files).join(tables, "meas_info_id"))
+        _explode_objects(_known_groups(files, tables))
         .where("object_pos IS NOT NULL")
-        .selectExpr(
-            *OBJECT_PLACE,
-            "table_name",
-            *keys.CELL_KEY,
-            *keys.TARGET,
-            f"{keys.object_record_key()} AS record_key",
-        )
+        .selectExpr(*OBJECT_PLACE, "table_name", *keys.CELL_KEY, *keys.TARGET, record_key)
     )
 
 
@@ -109,50 +106,58 @@ def counter_values(objects: DataFrame) -> DataFrame:
     pairs = (
         with_columns(objects.where(IS_ACCEPTED), record_key=keys.object_record_key())
         .selectExpr("*", "explode_outer(kept) AS _at")
-        .where("_at < size(entries)")
+        .where("get(numbers, _at) IS NOT NULL")
     )
     return with_columns(
-        pairs,
-        list_pos="_at + 1",
-        counter="concat('C', get(layout, _at))",
-        counter_value=_token_value("get(entries, _at)"),
-    ).drop("_at", "kept", "layout", "entries")
+        pairs, list_pos="_at + 1", counter="concat('C', get(layout, _at))", counter_value=_value_at("_at")
+    ).drop("_at", "kept", "layout", "numbers")
+
+
+def _with_sources(groups: DataFrame, counter_ids: Collection[str]) -> DataFrame:
+    """Add ``sources``: the list position from which each of ``counter_ids`` takes its value.
+
+    A list that names a counter twice gives its last measured value, which is not the same position for
+    every object. Such a group has one array per object; all others have a single one.
+    """
+    ids = f"array({literals(counter_ids)})"
+    shared = f"transform({ids}, id -> get(kept, int(array_position(kept_ids, id)) - 1))"
+    last_measured = f"array_max(filter(kept, at -> layout[at] = id AND {_value_at('at')} IS NOT NULL))"
+    own = let("numbers", _numbers("text"), f"transform({ids}, id -> {last_measured})")
+    return with_columns(
+        with_columns(groups, kept_ids="transform(kept, at -> layout[at])"),
+        sources=f"""if(size(array_distinct(kept_ids)) = size(kept_ids),
+                       array({shared}), transform(objects.measResults, text -> {own}))""",
+    ).drop("kept_ids")
 
 
 def decode(
     parsed: DataFrame,
     lookups: Lookups,
-    counters: Mapping[str, Sequence[str]],
+    schemas: Mapping[str, RecordSchema],
     wanted: str = "true",
     keep_text: str = "status != 'ok'",
 ) -> DataFrame:
     """Everything a load needs from parsed files, in one frame, so that no file is parsed twice.
 
-    There is one row per object of the tables named in ``counters``, taken from the files for which
-    ``wanted`` holds. ``readings`` lists the object's last non-null value for each of its table's
-    counters. Every file keeps a row for which ``IS_FIRST_OF_FILE`` holds, and a faulty file or object
-    has a ``reason``. ``xml_text`` is kept only where ``keep_text`` holds.
+    There is one row per object of the tables in ``schemas``, taken from the files for which ``wanted``
+    holds, with one column per counter of those schemas. Every file keeps a row for which
+    ``IS_FIRST_OF_FILE`` holds. A faulty file or object has a ``reason``; ``object_name`` is kept only
+    there, and ``xml_text`` only where ``keep_text`` holds.
     """
-    narrowed = with_columns(
-        parsed, groups=f"if({wanted}, groups, NULL)", xml_text=f"if({keep_text}, xml_text, NULL)"
-    )
-    tables = lookups.tables.where(f"table_name IN ({', '.join(map(literal, counters))})")
-    groups = (
+    counters = {name.lower(): name[1:] for schema in schemas.values() for name in schema.counters}
+    narrowed = with_columns(parsed, groups=f"if({wanted}, groups, NULL)", xml_text=f"if({keep_text}, xml_text, NULL)")
+    groups = with_columns(
         explode_groups(narrowed)
-        .join(tables, "meas_info_id", "left")
-        .where("table_name IS NOT NULL OR coalesce(group_pos, 1) = 1")
+        .join(lookups.tables.where(f"table_name IN ({literals(schemas)})"), "meas_info_id", "left")
+        .where("table_name IS NOT NULL OR coalesce(group_pos, 1) = 1"),
+        objects="if(table_name IS NOT NULL, info.measValue, NULL)",
     )
-    ids_by_table = " ".join(
-        f"WHEN {literal(table)} THEN array({', '.join(literal(name[1:]) for name in names)})"
-        for table, names in counters.items()
+    found = with_columns(
+        _checked_objects(_with_sources(_with_kept_positions(groups, lookups), counters.values())),
+        readings=f"transform(get(sources, least(object_pos, size(sources)) - 1), at -> {_value_at('at')})",
+        object_name="if(reason IS NOT NULL, object_name, NULL)",
     )
-    planned = with_columns(
-        _with_kept_positions(groups, lookups),
-        objects="if(table_name IS NOT NULL, objects, NULL)",
-        _sources=f"transform(CASE table_name {ids_by_table} END, id -> filter(kept, at -> layout[at] = id))",
+    values = {column: f"get(readings, {i})" for i, column in enumerate(counters)}
+    return with_columns(found, **values).drop(
+        "info", "meas_info_id", "header_time", "layout", "kept", "sources", "numbers", "readings"
     )
-    latest = f"(earlier, at) -> coalesce({_token_value('get(entries, at)')}, earlier)"
-    return with_columns(
-        _checked_objects(planned),
-        readings=f"transform(_sources, positions -> aggregate(positions, double(NULL), {latest}))",
-    ).drop("_sources", "kept", "layout", "entries", "header_time", "meas_info_id")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
+from stormcell.functions.times import on_days
 from stormcell.plans.measurements.objects import FAULT_COLUMNS, IS_FIRST_OF_FILE
 
 
@@ -19,10 +22,10 @@ def faults(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NOT NULL").select(*FAULT_COLUMNS, "xml_text")
 
 
-def is_fatal(on_load_day: str) -> str:
-    """SQL condition: the row's fault stops a strict load.
+def is_fatal(days: Collection[str]) -> str:
+    """SQL condition: the row's fault stops a strict load of ``days``.
 
     A file whose begin time cannot be read might belong to any day. One with a bad group id counts
     only if it would have been loaded.
     """
-    return f"(reason IS NOT NULL AND (reason != 'bad_group_id' OR {on_load_day}))"
+    return f"(reason IS NOT NULL AND (reason != 'bad_group_id' OR {on_days(*days)}))"

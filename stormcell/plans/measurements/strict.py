@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from stormcell.functions.sql import named, with_columns
 from stormcell.functions.times import day_text
 from stormcell.plans.measurements import quarantine
-from stormcell.plans.measurements.load import decode_days, on_days
+from stormcell.plans.measurements.load import decode_days
 from stormcell.plans.measurements.lookups import Lookups
 from stormcell.plans.measurements.objects import IS_FIRST_OF_FILE
 from stormcell.plans.measurements.wide import wide_rows
 from stormcell.sinks.parquet import write_dataset
 from stormcell.sources.record_schema import RecordSchema
-from stormcell.workspace import cached
+from stormcell.workspace import materialize, scratch_space
 
 
 def load_by_sender(
@@ -32,9 +32,10 @@ def load_by_sender(
     sender. Only then do the rows of the others go to ``<output_dir>/rows``, split by day, with the
     sender in each row. Rows of different senders are never merged.
     """
-    is_fatal = quarantine.is_fatal(on_days(*days))
+    is_fatal = quarantine.is_fatal(days)
     texts = files.select("file_path", "sender", "xml_text")
-    with cached(decode_days(texts, lookups, table, schema, days)) as decoded:
+    with scratch_space(files.sparkSession):
+        decoded = materialize(decode_days(texts, lookups, table, schema, days), "objects")
         findings = decoded.groupBy("sender").agg(
             *named(
                 n_files=f"count_if({IS_FIRST_OF_FILE})",

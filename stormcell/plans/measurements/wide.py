@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from stormcell.functions.sql import literal, named
+from stormcell.functions.sql import literal, named, quoted
 from stormcell.plans.measurements.keys import key_columns
 from stormcell.plans.measurements.objects import IS_ACCEPTED
 from stormcell.sources.record_schema import RecordSchema, SchemaError
@@ -14,11 +14,6 @@ from stormcell.sources.record_schema import RecordSchema, SchemaError
 _PLACE_IN_FILE = "shiftleft(bigint(group_pos), 32) + object_pos"
 
 
-def counter_names(schema: RecordSchema) -> list[str]:
-    """The schema's counter fields, which are named ``C`` and the counter id."""
-    return [field.name for field in schema.fields if field.name.startswith("C")]
-
-
 def require_key_fields(schema: RecordSchema, table: str) -> None:
     """Refuse a schema that would drop part of the table's key."""
     columns = {field.column for field in schema.fields}
@@ -39,9 +34,7 @@ def accepted_objects(decoded: DataFrame, table: str) -> DataFrame:
     )
 
 
-def wide_rows(
-    decoded: DataFrame, table: str, schema: RecordSchema, within: Sequence[str] = ()
-) -> DataFrame:
+def wide_rows(decoded: DataFrame, table: str, schema: RecordSchema, within: Sequence[str] = ()) -> DataFrame:
     """One row per key of ``table``, in the shape of ``schema``, each counter at its last value.
 
     A key holds one value per counter however often it is reported, and is merged on the map side
@@ -50,8 +43,8 @@ def wide_rows(
     """
     require_key_fields(schema, table)
     latest = {
-        name: f"max_by(readings[{i}], if(readings[{i}] IS NOT NULL, precedence, NULL))"
-        for i, name in enumerate(counter_names(schema))
+        counter: f"max_by({quoted(counter)}, if({quoted(counter)} IS NOT NULL, precedence, NULL))"
+        for counter in map(str.lower, schema.counters)
     }
     merged = (
         accepted_objects(decoded, table)
@@ -63,5 +56,4 @@ def wide_rows(
 
 def count_values(schema: RecordSchema) -> str:
     """SQL for the number of non-null counters in a wide row."""
-    present = (f"int({name.lower()} IS NOT NULL)" for name in counter_names(schema))
-    return "(" + " + ".join(("0", *present)) + ")"
+    return f"size(array_compact(array({', '.join(map(quoted, schema.counters))})))"

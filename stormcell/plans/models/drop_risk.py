@@ -25,7 +25,9 @@ from stormcell.plans.measurements.keys import CELL, CELL_KEY
 MIN_RELEASES = 20
 RELEASES_PER_DROP = 20
 
-_IN_TIME = f"PARTITION BY {', '.join(CELL)} ORDER BY second"
+# A cell's history is worked on a week at a time, so that a long one is shared out among tasks.
+_WEEK_SECONDS = 7 * DAY_SECONDS
+_IN_TIME = f"PARTITION BY {', '.join(CELL)}, week ORDER BY second"
 
 
 def _log_odds(drops: str, normal: str) -> str:
@@ -33,10 +35,14 @@ def _log_odds(drops: str, normal: str) -> str:
     return f"ln((greatest({drops}, 0) + 0.5D) / (greatest({normal}, 0) + 25))"
 
 
+def _over_last(seconds: int) -> str:
+    """The window of as many of the latest periods as a cell reports in that time."""
+    return f"OVER ({_IN_TIME} ROWS BETWEEN {seconds // PERIOD_SECONDS - 1} PRECEDING AND CURRENT ROW)"
+
+
 def _recent_log_odds(seconds: int) -> str:
-    window = f"OVER ({_IN_TIME} RANGE BETWEEN {seconds - 1} PRECEDING AND CURRENT ROW)"
     drops, normal = sum_alongside(c.DROPS, c.NORMAL_RELEASES), sum_alongside(c.NORMAL_RELEASES, c.DROPS)
-    return _log_odds(f"{drops} {window}", f"{normal} {window}")
+    return _log_odds(f"{drops} {_over_last(seconds)}", f"{normal} {_over_last(seconds)}")
 
 
 FEATURES = {
@@ -51,14 +57,23 @@ FEATURES = {
 
 
 def examples(periods: DataFrame) -> DataFrame:
-    """The periods whose next half hour can be judged, with features from the past and ``high_drop``."""
+    """The periods whose next half hour can be judged, with features from the past and ``high_drop``.
+
+    Each week also gets the day before it and the half hour after it, for its first and last periods.
+    """
+
+    def week_of(offset: int) -> str:
+        return f"floor((second + {offset}) / {_WEEK_SECONDS})"
+
     following = f"OVER ({_IN_TIME} RANGE BETWEEN {PERIOD_SECONDS} FOLLOWING AND {PERIOD_SECONDS} FOLLOWING)"
     is_bad = f"if({c.RELEASES} >= {MIN_RELEASES}, {RELEASES_PER_DROP} * {c.DROPS} > {c.RELEASES}, NULL)"
-    described = with_columns(periods, second=clock_seconds("begintime")).select(
-        *CELL_KEY, "second", *named(high_drop=f"max({is_bad}) {following}", **FEATURES)
+    described = (
+        with_columns(periods, second=clock_seconds("begintime"))
+        .selectExpr("*", f"explode(sequence({week_of(-PERIOD_SECONDS)}, {week_of(DAY_SECONDS)})) AS week")
+        .select(*CELL_KEY, "second", "week", *named(high_drop=f"max({is_bad}) {following}", **FEATURES))
     )
     return with_columns(
-        described.where("high_drop IS NOT NULL"),
+        described.where(f"high_drop IS NOT NULL AND week = {week_of(0)}").drop("week"),
         label="double(high_drop)",
         **{name: f"coalesce({finite(name)}, 0)" for name in FEATURES},
     )

@@ -17,6 +17,7 @@ logger = logging.getLogger(__name__)
 
 COMPRESSION = "snappy"
 COMPLETION_RECORD = "_COMPLETE.json"
+FEW_FOLDERS = 3
 
 
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -26,17 +27,23 @@ def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
-def write_parts(frame: DataFrame, path: str, *split_by: str, mode: str = "error") -> None:
+def gathered(frame: DataFrame, *split_by: str, n_folders: int | None = None) -> DataFrame:
+    """Bring the rows of each folder together, or every task would leave a file in every folder.
+
+    The ``rebalance`` hint lets Spark cut a large folder into many tasks. Where ``n_folders`` is known
+    to be small, the extra files cost less than this shuffle.
+    """
+    is_cheap = not split_by or (n_folders is not None and n_folders <= FEW_FOLDERS)
+    return frame if is_cheap else frame.hint("rebalance", *split_by)
+
+
+def write_parts(frame: DataFrame, path: str, *split_by: str, mode: str = "error", n_folders: int | None = None) -> None:
     """Write a dataset, in one folder per value of ``split_by``.
 
-    Rows are first gathered by folder, or every task would leave a file in every folder. The
-    ``rebalance`` hint lets Spark cut a large folder into many tasks. With ``mode="overwrite"`` a
-    split dataset has only those folders replaced for which ``frame`` has rows.
+    With ``mode="overwrite"`` a split dataset has only those folders replaced for which ``frame`` has rows.
     """
-    gathered = frame.hint("rebalance", *split_by) if split_by else frame
-    gathered.write.option("partitionOverwriteMode", "dynamic").parquet(
-        path, mode=mode, partitionBy=list(split_by) or None, compression=COMPRESSION
-    )
+    writer = gathered(frame, *split_by, n_folders=n_folders).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode=mode, partitionBy=list(split_by) or None, compression=COMPRESSION)
 
 
 def write_dataset(frame: DataFrame, path: str, *split_by: str, mode: str = "error") -> DataFrame:
@@ -45,9 +52,9 @@ def write_dataset(frame: DataFrame, path: str, *split_by: str, mode: str = "erro
     return read_back(frame.sparkSession, path, frame.schema)
 
 
-def write_report(rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
+def write_report(rows: DataFrame, path: str, mode: str = "error") -> None:
     """Write rows that lie thinly over many tasks, such as a quarantine, into few files."""
-    return write_dataset(rows.hint("rebalance"), path, mode=mode)
+    write_parts(rows.hint("rebalance"), path, mode=mode)
 
 
 def create_dataset(frame: DataFrame, path: str, record: dict[str, Any]) -> int:
@@ -60,11 +67,12 @@ def create_dataset(frame: DataFrame, path: str, record: dict[str, Any]) -> int:
     target = Location(spark, path)
     if target.exists():
         raise FileExistsError(path)
-    draft = target.hidden_sibling()
     written = Observation()
-    frame.observe(written, *named(n_rows="count(1)")).write.parquet(draft.path, compression=COMPRESSION)
-    Location(spark, f"{draft.path}/{COMPLETION_RECORD}").write_text(json.dumps(record | written.get))
-    draft.move_to(target)
+    with target.parent().temporary_child("_draft") as hidden:
+        draft = f"{hidden}/dataset"
+        frame.observe(written, *named(n_rows="count(1)")).write.parquet(draft, compression=COMPRESSION)
+        Location(spark, f"{draft}/{COMPLETION_RECORD}").write_text(json.dumps(record | written.get))
+        Location(spark, draft).move_to(target)
     return written.get["n_rows"]
 
 

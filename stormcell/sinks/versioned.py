@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stormcell.functions.sql import with_columns
-from stormcell.sinks.parquet import COMPRESSION
+from stormcell.sinks.parquet import write_parts
 from stormcell.sources.filesystem import Location
 from stormcell.workspace import small_table
 
@@ -72,11 +72,8 @@ class VersionedTable:
         """Make ``rows`` the content of ``parts``, or of the whole table, in one step."""
         manifest = self._manifest()
         folder = f"data/{uuid.uuid4().hex}"
-        (
-            with_columns(rows, **{self.part_name: self.part_of})
-            .hint("rebalance", self.part_name)
-            .write.parquet(f"{self.root}/{folder}", partitionBy=self.part_name, compression=COMPRESSION)
-        )
+        placed = with_columns(rows, **{self.part_name: self.part_of})
+        write_parts(placed, f"{self.root}/{folder}", self.part_name, n_folders=None if parts is None else len(parts))
         untouched = {
             part: old_folder
             for part, old_folder in manifest["parts"].items()
@@ -87,10 +84,9 @@ class VersionedTable:
             "schema": rows.schema.jsonValue(),
             "parts": untouched | dict.fromkeys(self._parts_in(folder), folder),
         }
-        target = Location(self.spark, f"{self.root}/manifests/{updated['version']:08d}.json")
-        draft = target.hidden_sibling()
+        draft = Location(self.spark, f"{self.root}/{folder}/_manifest.json")
         draft.write_text(json.dumps(updated))
-        draft.move_to(target)
+        draft.move_to(Location(self.spark, f"{self.root}/manifests/{updated['version']:08d}.json"))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads. Removing them is left to the retention policy."""

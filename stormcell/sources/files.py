@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stormcell.functions.sql import named
 from stormcell.functions.text import matches
 from stormcell.sources.filesystem import Location, listed_files
+from stormcell.workspace import materialize_measured, run_together
+
+BYTES_PER_TASK = 64 * 2**20
 
 _GLOB_PARTS = re.compile(r"\[[^\]]+\]|\{[^{}]*\}|.", re.DOTALL)
 _GLOB_WILDCARD = re.compile(r"[*?\[{]")
@@ -56,24 +59,33 @@ def _split_at_wildcard(pattern: str) -> tuple[str, str]:
     return head.rpartition("/")[0] or ".", head + tail.partition("/")[0]
 
 
-def read_whole_files(spark: SparkSession, folder: str, column: str) -> DataFrame:
+def read_whole_files(spark: SparkSession, folder: str, column: str, min_tasks: int | None = None) -> DataFrame:
     """One row per file below ``folder``: ``file_path`` and the whole text, unpacked if compressed.
 
-    ``folder`` may be a glob; paths then start at the folder before the first wildcard. Spark plans
-    no task for a zero-length file, so those rows come from the listing: a failed upload should be
-    reported, not overlooked.
+    ``folder`` may be a glob; paths then start at the folder before the first wildcard. Spark counts every
+    file as 4 MB when it cuts tasks, so small files are packed again by their true size, into no fewer
+    than ``min_tasks``. It plans no task for a zero-length file, so those rows come from the listing: a
+    failed upload should be reported, not overlooked.
     """
     root = Location(spark, _split_at_wildcard(folder)[0])
     scanned_path = _path_below("_metadata.file_path", root)
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    filled = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    empty = (
-        listed_files(texts)
-        .select(*named(file_path=_path_below("uri", root), text="''"))
-        .join(filled.select(*named(file_path=scanned_path)), "file_path", "left_anti")
+    min_tasks = min_tasks or spark.sparkContext.defaultParallelism
+
+    def list_sizes() -> tuple[DataFrame, dict[str, int]]:
+        sizes = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+        sizes = sizes.select("length", *named(file_path=scanned_path)).coalesce(min_tasks)
+        return materialize_measured(sizes, "file-sizes", n_bytes="coalesce(sum(length), 0)")
+
+    texts, (sizes, found) = run_together(
+        spark, lambda: spark.read.text(folder, wholetext=True, recursiveFileLookup=True), list_sizes
+    )
+    listed = listed_files(texts).select(*named(file_path=_path_below("uri", root), text="''"))
+    filled = texts.select(*named(file_path=scanned_path, text="value"))
+    return (
+        filled.coalesce(max(min_tasks, found["n_bytes"] // BYTES_PER_TASK))
+        .unionByName(listed.join(sizes, "file_path", "left_anti"))
+        .withColumnRenamed("text", column)
     )
-    files = texts.select(*named(file_path=scanned_path, text="value")).unionByName(empty)
-    return files.withColumnRenamed("text", column)
 
 
 def read_matching_lines(spark: SparkSession, root: str, pattern: str, column: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,20 +43,27 @@ class Location:
         """Whether the path, taken as a glob, matches anything."""
         return bool(self._system.globStatus(self._path))
 
-    def hidden_sibling(self) -> Location:
-        """A new path beside this one that Spark, Hive and Hadoop readers skip."""
-        name = f"_{self._path.getName().replace('=', '-')}.{uuid.uuid4().hex}"
-        parent = self._system.makeQualified(self._path).getParent().toString()
-        return Location(self._spark, f"{parent}/{name}")
+    def parent(self) -> Location:
+        return Location(self._spark, self._system.makeQualified(self._path).getParent().toString())
 
     def move_to(self, target: Location) -> None:
         """Rename to ``target``, which must not exist. On HDFS and local disks this is atomic."""
         if target.exists():
             raise FileExistsError(target.path)
-        self._system.mkdirs(self._system.makeQualified(target._path).getParent())
+        target.parent().make_folder()
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    @contextmanager
+    def temporary_child(self, label: str) -> Iterator[str]:
+        """Make a new folder in this one for the length of the block, and then remove it."""
+        child = Location(self._spark, f"{self.path}/{label}-{uuid.uuid4().hex}")
+        child.make_folder()
+        try:
+            yield child.path
+        finally:
+            child._system.delete(child._path, True)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)

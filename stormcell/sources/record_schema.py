@@ -84,6 +84,11 @@ class RecordSchema:
             raise SchemaError("two fields have the same name, ignoring case")
         return cls(fields)
 
+    @property
+    def counters(self) -> list[str]:
+        """The names of the counter fields, which are ``C`` and the counter id."""
+        return [field.name for field in self.fields if field.name.startswith("C")]
+
     @property
     def struct(self) -> StructType:
         """The Spark schema of a table in this shape."""

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormcell.functions.sql import named, with_columns
+from stormcell.functions.sql import named, with_columns, with_costly_columns
 from stormcell.functions.times import HOUR_SECONDS, MICROS, feed_instant, utc_day
 from stormcell.operators.spans import merge_spans
 from stormcell.plans.alerts.features import typed_features
 from stormcell.plans.alerts.feed import POLYGON_COLUMNS, explode_features, parse_lines
 from stormcell.sinks.versioned import VersionedTable
 from stormcell.streaming.base import DayLog, StreamJob
-from stormcell.workspace import cached, materialize, run_together
+from stormcell.workspace import cached, materialize, materialize_measured, run_together
 
 
 class FeatureStore(StreamJob):
@@ -29,14 +29,19 @@ class FeatureStore(StreamJob):
         self.features = DayLog(spark, f"{folder}/features", "issue_day", issue_day)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        columns = ", ".join(POLYGON_COLUMNS)
+        values = ", ".join(POLYGON_COLUMNS)
+        digest = f"if(coalesce({values}) IS NULL, NULL, unhex(sha2(to_json(array({values})), 256)))"
         with cached(with_columns(parse_lines(batch), json_text="if(well_formed, NULL, json_text)")) as parsed:
-            features = explode_features(parsed).where(f"coalesce({columns}) IS NOT NULL").selectExpr(*POLYGON_COLUMNS)
-            seen = self.features.read("digest binary", self.features.days_touched_by(features), before=batch_id)
-            distinct = with_columns(features.distinct(), digest=f"unhex(sha2(to_json(array({columns})), 256))")
+            distinct = explode_features(parsed).selectExpr(*POLYGON_COLUMNS).distinct()
+            features, found = materialize_measured(
+                with_costly_columns(distinct, digest=digest).where("digest IS NOT NULL"),
+                "features",
+                days=f"collect_set({self.features.day_of})",
+            )
+            seen = self.features.read("digest binary", found["days"], before=batch_id)
             run_together(
                 batch.sparkSession,
-                lambda: self.features.append(distinct.join(seen, "digest", "left_anti"), batch_id),
+                lambda: self.features.append(features.join(seen, "digest", "left_anti"), batch_id, len(found["days"])),
                 lambda: self.set_aside(parsed.where("NOT well_formed").select(*batch.columns), "quarantine", batch_id),
             )
 
@@ -61,12 +66,12 @@ class ClientEpisodes(StreamJob):
         self.episodes = VersionedTable(spark, f"{folder}/episodes")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(typed_features(batch).select(*self.NOTICE).dropna().distinct()) as notices:
-            _, episodes = run_together(
-                batch.sparkSession,
-                lambda: self.notices.append(notices, batch_id),
-                lambda: materialize(self._extended_by(notices), "episodes"),
-            )
+        notices = materialize(typed_features(batch).select(*self.NOTICE).dropna().distinct(), "notices")
+        _, episodes = run_together(
+            batch.sparkSession,
+            lambda: self.notices.append(notices, batch_id),
+            lambda: materialize(self._extended_by(notices), "episodes"),
+        )
         changed = episodes.where("changed").selectExpr(
             "client_id",
             "first_issued",

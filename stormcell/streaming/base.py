@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from stormcell.functions.sql import with_columns
 from stormcell.sinks.parquet import write_parts, write_report
 from stormcell.sources.filesystem import Location
-from stormcell.workspace import small_table
+from stormcell.workspace import scratch_space, small_table
 
 MAX_BATCH_BYTES = 256 * 2**30
 
@@ -47,7 +47,12 @@ class StreamJob(ABC):
 
     def start(self, *sources: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job: at an interval such as ``"5 minutes"``, else until it has caught up."""
-        writer = self.combine(*sources).writeStream.foreachBatch(self.process)
+
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_space(self.spark):
+                self.process(batch, batch_id)
+
+        writer = self.combine(*sources).writeStream.foreachBatch(run_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=f"{self.folder}/progress")
 
@@ -72,13 +77,10 @@ class DayLog:
         """The days that have rows."""
         return Location(self.spark, self.root).partition_values(self.day_name)
 
-    def days_touched_by(self, rows: DataFrame) -> list[str]:
-        """The days that ``rows`` belong to."""
-        return [row[0] for row in rows.selectExpr(self.day_of).distinct().collect()]
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int, n_days: int | None = None) -> None:
+        """Store the rows of a batch; knowing their number of days can save a shuffle."""
         placed = with_columns(rows, **{self.day_name: self.day_of}, batch_id=str(batch_id))
-        write_parts(placed, self.root, self.day_name, "batch_id", mode="overwrite")
+        write_parts(placed, self.root, self.day_name, "batch_id", mode="overwrite", n_folders=n_days)
 
     def read(
         self, schema: StructType | str, days: Collection[str] | None = None, before: int | None = None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +15,12 @@ from stormcell.plans.measurements import quarantine
 from stormcell.plans.measurements.documents import parse_files
 from stormcell.plans.measurements.keys import CELL_KEY, CELL_TABLE, RELATION_TABLE
 from stormcell.plans.measurements.lookups import Lookups
-from stormcell.plans.measurements.objects import decode
-from stormcell.plans.measurements.wide import accepted_objects, counter_names, wide_rows
+from stormcell.plans.measurements.objects import IS_ACCEPTED, decode
+from stormcell.plans.measurements.wide import accepted_objects, wide_rows
 from stormcell.sinks.versioned import VersionedTable
 from stormcell.sources.record_schema import RecordSchema
 from stormcell.streaming.base import DayLog, StreamJob
-from stormcell.workspace import cached, run_together
+from stormcell.workspace import materialize_measured, run_together
 
 # The processing day turns over at midnight in the network's home zone, five hours behind UTC.
 _PROCESSING_DAY = utc_day("timestamp_seconds(unix_seconds(arrived_at) - 5 * 3600)")
@@ -40,20 +41,24 @@ class MeasurementStream(StreamJob):
         self.schema = schema
 
     @abstractmethod
-    def store(self, decoded: DataFrame, batch_id: int) -> None:
-        """Work the decoded objects of the timely files into the tables."""
+    def store(self, decoded: DataFrame, days: Collection[str], batch_id: int) -> None:
+        """Work the decoded objects of the timely files, which begin on ``days``, into the tables."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = with_columns(parse_files(batch), is_timely=_IS_TIMELY)
-        counters = {self.table_name: counter_names(self.schema)}
-        with cached(decode(parsed, self.lookups, counters, "is_timely", "status != 'ok' OR NOT is_timely")) as decoded:
-            untimely = decoded.where("status = 'ok' AND NOT is_timely").select(*batch.columns)
-            run_together(
-                batch.sparkSession,
-                lambda: self.store(decoded, batch_id),
-                lambda: self.set_aside(quarantine.faults(decoded), "quarantine", batch_id),
-                lambda: self.set_aside(untimely, "untimely", batch_id),
-            )
+        schemas = {self.table_name: self.schema}
+        decoded, found = materialize_measured(
+            decode(parsed, self.lookups, schemas, wanted="is_timely", keep_text="status != 'ok' OR NOT is_timely"),
+            "objects",
+            days=f"collect_set(if({IS_ACCEPTED}, {day_text('begintime')}, NULL))",
+        )
+        untimely = decoded.where("status = 'ok' AND NOT is_timely").select(*batch.columns)
+        run_together(
+            batch.sparkSession,
+            lambda: self.store(decoded, found["days"], batch_id),
+            lambda: self.set_aside(quarantine.faults(decoded), "quarantine", batch_id),
+            lambda: self.set_aside(untimely, "untimely", batch_id),
+        )
 
 
 class RelationAppend(MeasurementStream):
@@ -65,8 +70,8 @@ class RelationAppend(MeasurementStream):
     def rows(self) -> DayLog:
         return DayLog(self.spark, f"{self.folder}/relations", "load_day", day_folder("begintime"))
 
-    def store(self, decoded: DataFrame, batch_id: int) -> None:
-        self.rows.append(wide_rows(decoded, self.table_name, self.schema), batch_id)
+    def store(self, decoded: DataFrame, days: Collection[str], batch_id: int) -> None:
+        self.rows.append(wide_rows(decoded, self.table_name, self.schema), batch_id, len(days))
 
     def result(self) -> DataFrame:
         return self.rows.read(self.schema.struct)
@@ -85,16 +90,10 @@ class CellUpsert(MeasurementStream):
     def cells(self) -> VersionedTable:
         return table_by_day(self.spark, f"{self.folder}/cells")
 
-    def store(self, decoded: DataFrame, batch_id: int) -> None:
-        self.merge(decoded)
-
-    def merge(self, decoded: DataFrame) -> list[str]:
-        """Merge the objects into the stored cells, and return the days that they touched."""
-        counters = [name.lower() for name in counter_names(self.schema)]
-        values = {counter: f"readings[{i}]" for i, counter in enumerate(counters)}
-        origins = {f"{counter}_origin": f"if({value} IS NOT NULL, precedence, NULL)" for counter, value in values.items()}
-        fresh = accepted_objects(decoded, self.table_name).select(*CELL_KEY, *named(**values, **origins))
-        days = self.cells.parts_touched_by(fresh)
+    def store(self, decoded: DataFrame, days: Collection[str], batch_id: int) -> None:
+        counters = [name.lower() for name in self.schema.counters]
+        origins = {f"{counter}_origin": f"if({counter} IS NOT NULL, precedence, NULL)" for counter in counters}
+        fresh = accepted_objects(decoded, self.table_name).select(*CELL_KEY, *counters, *named(**origins))
         winners = {counter: f"max_by({counter}, {counter}_origin)" for counter in counters}
         merged = (
             fresh.unionByName(self.cells.read(days, fresh.schema))
@@ -102,7 +101,6 @@ class CellUpsert(MeasurementStream):
             .agg(*named(**winners, **{origin: f"max({origin})" for origin in origins}))
         )
         self.cells.replace(merged, days)
-        return days
 
     def result(self) -> DataFrame:
         cells = self.cells.read(schema_if_new=self.schema.struct)
@@ -124,8 +122,8 @@ class HourlyTraffic(CellUpsert):
         super().__init__(spark, folder, lookups, RecordSchema(needed))
         self.totals = VersionedTable(spark, f"{folder}/totals", "load_day", day_folder("local_hour"))
 
-    def store(self, decoded: DataFrame, batch_id: int) -> None:
-        days = self.merge(decoded)
+    def store(self, decoded: DataFrame, days: Collection[str], batch_id: int) -> None:
+        super().store(decoded, days, batch_id)
         sums = {name: f"sum({counter})" for name, counter in self.SUMS.items()}
         totals = (
             self.cells.read(days)

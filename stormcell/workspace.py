@@ -7,18 +7,22 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stormcell.functions.sql import named
+from stormcell.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the cluster names it.
@@ -40,19 +44,33 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/stormcell/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables that :func:`materialize` stores within it.
+
+    Whatever is computed from them has to be written or collected before then.
+    """
+    with Location(spark, f"{shared_folder(spark)}/stormcell").temporary_child("scratch") as folder:
+        outer = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(outer)
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once into a table in the shared folder, and return that table.
 
-    The table outlives lost executors, ends the lineage, and tells the optimizer its true size.
+    Unlike a cache, the table outlives lost executors, ends the lineage, and tells the optimizer its
+    true size.
     """
-    path = new_folder(frame.sparkSession, label)
+    spark, scratch = frame.sparkSession, _scratch_folder.get()
+    path = f"{scratch}/{label}-{uuid.uuid4().hex}" if scratch else new_folder(spark, label)
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_measured(
-    frame: DataFrame, label: str, **metrics: str
-) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(frame: DataFrame, label: str, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate the aggregates ``metrics`` in the same pass."""
     observation = Observation()
     return materialize(frame.observe(observation, *named(**metrics)), label), observation.get
@@ -60,8 +78,8 @@ def materialize_measured(
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors for the length of the block; lost parts are recomputed."""
-    frame.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    """Keep a frame that is read over and over on the executors, for the length of the block."""
+    frame.persist()
     try:
         yield frame
     finally:
@@ -71,7 +89,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that a small one does not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 
