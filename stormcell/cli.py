@@ -16,15 +16,34 @@ from stormcell.plans.cells import jobs as cell_jobs
 from stormcell.plans.handovers import jobs as handover_jobs
 from stormcell.plans.masters import jobs as master_jobs
 from stormcell.plans.measurements import jobs as measurement_jobs
+from stormcell.plans.measurements.documents import Dialect
 from stormcell.plans.measurements.load import DayOutcome, LoadFailed, LoadSettings, load_folder
 from stormcell.plans.models import jobs as model_jobs
 from stormcell.session import build_session
 from stormcell.sinks.parquet import write_parts
+from stormcell.sources.filesystem import Location
+from stormcell.sources.record_schema import SchemaError
+from stormcell.sources.tables import TABLE_SCHEMAS
 from stormcell.streaming import jobs as stream_jobs
+from stormcell.streaming.alerts import ClientEpisodes, FeatureStore
+from stormcell.streaming.base import StreamJob, read_inbox
+from stormcell.streaming.measurements import CellUpsert, HourlyTraffic, RelationAppend
+from stormcell.streaming.silences import SilentSenders
+from stormcell.streaming.warned_cells import WarnedCells
+from stormcell.workspace import scratch_space
 
 logger = logging.getLogger(__name__)
 
 JOB_MODULES = (measurement_jobs, master_jobs, cell_jobs, handover_jobs, alert_jobs, model_jobs, stream_jobs)
+STREAMS: dict[str, type[StreamJob]] = {
+    "cells": CellUpsert,
+    "relations": RelationAppend,
+    "hourly-traffic": HourlyTraffic,
+    "silent-senders": SilentSenders,
+    "alert-features": FeatureStore,
+    "client-episodes": ClientEpisodes,
+    "warned-cells": WarnedCells,
+}
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -69,6 +88,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--run-id", help="lets a restart with the same id keep the datasets it finished")
     load.add_argument("--input-partitions", type=int, help="the least number of tasks that parse files")
     load.add_argument("--reducers", type=int, help="the number of files per dataset")
+    load.add_argument("--line-feed-separates", action="store_true", help="read a line feed in a list as a space")
+    load.add_argument("--controller-from-name", action="store_true", help="seek 'RNC' in file names, not in folders")
 
     alerts = commands.add_parser("load-alerts", help="flatten alert feed files into delimited text")
     alerts.set_defaults(command=_load_alerts)
@@ -81,17 +102,26 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run_job)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name that 'list' prints")
     run.add_argument("--data", required=True, help="the folder of the input tables")
-    run.add_argument("--output", required=True, help="gets the job's own tables, and its result in 'result'")
+    run.add_argument("--output", required=True, help="the folder for the tables that the job keeps")
+    run.add_argument("--result", help="a new dataset for the job's result; <output>/result unless given")
     run.add_argument("--days", nargs=2, metavar=("CURRENT", "PREVIOUS"), help="for jobs that load two days")
     run.add_argument("--day", help="for jobs that look at one day")
     run.add_argument("--pattern", help="for jobs that pick feed files")
 
+    stream = commands.add_parser("stream", help="start or resume a stream job on arriving Parquet files")
+    stream.set_defaults(command=_run_stream)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--inbox", required=True, help="holds a folder 'pm_files' or 'alert_lines' for each feed")
+    stream.add_argument("--data", required=True, help="the folder of the lookups, schemas and site inventory")
+    stream.add_argument("--output", required=True, help="keeps the job's progress and tables")
+    stream.add_argument("--every", help="an interval such as '5 minutes'; without it the job stops once caught up")
+
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
 
 
-def _session(title: str, **settings: str) -> SparkSession:
-    return build_session(f"stormcell {title}", settings=settings)
+def _session(title: str) -> SparkSession:
+    return build_session(f"stormcell {title}")
 
 
 def _print_outcomes(outcomes: Sequence[DayOutcome]) -> None:
@@ -100,20 +130,23 @@ def _print_outcomes(outcomes: Sequence[DayOutcome]) -> None:
 
 
 def _load_measurements(options: argparse.Namespace, parser: argparse.ArgumentParser) -> int:
+    options.dialect = Dialect(options.line_feed_separates, options.controller_from_name)
     try:
         settings = LoadSettings(**{name: getattr(options, name) for name in inspect.signature(LoadSettings).parameters})
     except ValueError as error:
         parser.error(str(error))
-    tuning = {"spark.sql.files.minPartitionNum": str(options.input_partitions)} if options.input_partitions else {}
     try:
         outcomes = load_folder(
-            _session(f"load {options.table}", **tuning),
+            _session(f"load {options.table}"),
             settings,
             input_dir=options.input,
             schema_file=options.schema,
             group_lookup_file=options.group_lookup,
             allow_list_file=options.allow_list,
+            input_partitions=options.input_partitions,
         )
+    except SchemaError as error:
+        parser.error(str(error))
     except LoadFailed as failure:
         _print_outcomes(failure.outcomes)
         logger.error("%s", failure)
@@ -140,7 +173,22 @@ def _run_job(options: argparse.Namespace, parser: argparse.ArgumentParser) -> in
         parser.error(f"{options.job} takes no {', '.join(unknown)}")
     if "output_dir" in accepted:
         given["output_dir"] = options.output
-    write_parts(job(_session(options.job), options.data, **given), f"{options.output}/result", mode="overwrite")
+    if "runs" in accepted:
+        given["runs"] = 1
+    spark = _session(options.job)
+    result = options.result or f"{options.output}/result"
+    if Location(spark, result).exists():
+        parser.error(f"{result} exists; name a new place with --result")
+    with scratch_space(spark):
+        write_parts(job(spark, options.data, **given), result)
+    return 0
+
+
+def _run_stream(options: argparse.Namespace, parser: argparse.ArgumentParser) -> int:
+    spark = _session(f"stream {options.job}")
+    job = STREAMS[options.job].from_tables(spark, options.output, options.data)
+    sources = [read_inbox(spark, f"{options.inbox}/{feed}", TABLE_SCHEMAS[feed]) for feed in job.feeds]
+    job.start(*sources, every=options.every).awaitTermination()
     return 0
 
 

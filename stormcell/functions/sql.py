@@ -14,8 +14,8 @@ def quoted(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """``text`` as a string constant."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a string constant, in which Spark substitutes no ``${variable}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def literals(texts: Iterable[str]) -> str:

@@ -20,12 +20,30 @@ from stormcell.operators.graph.numbering import block_of
 from stormcell.operators.joins import with_group_totals
 from stormcell.workspace import materialize_measured
 
-_CROSSES_BORDER = f"{block_of('src')} != {block_of('dst')}"
+EDGES_PER_BLOCK = 5_000_000
+
+_WITHIN_BLOCK = f"{block_of('src')} = {block_of('dst')}"
+
+
+def _split_edges(edges: DataFrame, edges_per_block: int) -> tuple[DataFrame, DataFrame | None]:
+    """The edges that tasks hold in memory, and those, if any, that are followed by a join.
+
+    The latter are the edges between blocks, and as many others as keep the densest block within its limit.
+    """
+    edges, found = materialize_measured(edges, "block-edges", n_all="count(1)", n_within=f"count_if({_WITHIN_BLOCK})")
+    stride = 1
+    if found["n_within"] > edges_per_block:
+        sizes = edges.where(_WITHIN_BLOCK).groupBy(*named(block=block_of("src"))).count()
+        stride = sizes.selectExpr(f"ceil(max(count) / {edges_per_block})").first()[0]
+    is_inner = f"{_WITHIN_BLOCK} AND pmod(xxhash64(src, dst), {stride}) = 0"
+    all_inner = stride == 1 and found["n_within"] == found["n_all"]
+    return edges.where(is_inner), None if all_inner else edges.where(f"NOT ({is_inner})")
 
 
 def _iterate(
     state: DataFrame,
     edges: DataFrame,
+    edges_per_block: int,
     settle: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
     send: Callable[[DataFrame], DataFrame],
     is_settled: str,
@@ -37,21 +55,24 @@ def _iterate(
     edges, and returns one row per vertex. ``send`` gets the border edges joined with the state of
     their source. The aggregate ``is_settled`` over the state ends the loop.
     """
-    edges, found = materialize_measured(edges, "block-edges", n_crossing=f"count_if({_CROSSES_BORDER})")
-    inner = with_columns(edges.where(f"NOT ({_CROSSES_BORDER})"), block=block_of("src"))
-    border = edges.where(_CROSSES_BORDER).withColumnRenamed("src", "vertex")
+    inner, border = _split_edges(edges, edges_per_block)
+    inner = with_columns(inner, block=block_of("src"))
     pending = state
     while True:
         blocks = with_columns(pending, block=block_of("vertex")).groupBy("block")
         settled = blocks.cogroup(inner.groupBy("block")).applyInPandas(settle, state.schema)
         state, measured = materialize_measured(settled, "block-state", is_settled=is_settled, **metrics)
-        if found["n_crossing"] == 0 or measured["is_settled"]:
+        if border is None or measured["is_settled"]:
             return state, measured
-        pending = state.unionByName(send(border.join(state, "vertex")))
+        pending = state.unionByName(send(border.withColumnRenamed("src", "vertex").join(state, "vertex")))
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-9,
+    edges_per_block: int = EDGES_PER_BLOCK,
 ) -> DataFrame:
     """The PageRank (``vertex``, ``rank``) under positive edge ``weight``, scaled to a mean of 1.
 
@@ -82,6 +103,7 @@ def page_rank(
     state, measured = _iterate(
         nodes.selectExpr("vertex", "0D AS total", "1D AS unsent", "0D AS gained"),
         shares,
+        edges_per_block,
         settle,
         send,
         is_settled=f"count_if(gained > {tolerance} * total) = 0",
@@ -90,7 +112,7 @@ def page_rank(
     return state.selectExpr("vertex", f"total / {measured['mean_total']!r}D AS rank")
 
 
-def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
+def nearest_sources(sources: DataFrame, edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """For each ``vertex`` that the edges lead to from ``sources``: the fewest ``hops``, and from which.
 
     Of equally near sources, ``origin`` is the least.
@@ -123,5 +145,5 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     start = sources.selectExpr(
         "vertex", "0 AS hops", "vertex AS origin", "true AS offered", "false AS improved"
     )
-    state, _ = _iterate(start, edges.select("src", "dst"), settle, send, "count_if(improved) = 0")
+    state, _ = _iterate(start, edges.select("src", "dst"), edges_per_block, settle, send, "count_if(improved) = 0")
     return state.select("vertex", "hops", "origin")

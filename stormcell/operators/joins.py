@@ -39,6 +39,16 @@ def with_group_totals(
     return salted.join(totals, [*keys, "_salt"]).drop("_salt")
 
 
+def crowded_keys(frame: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
+    """The non-null ``keys`` that have more than ``max_rows`` rows, ready to be joined; ``None`` if none has.
+
+    This lets a job treat the few groups that are too large for one task in another way than the rest.
+    """
+    counted = frame.groupBy(*keys).count()
+    crowded, n_crowded = _stored_per_key(counted.where(f"count > {max_rows}").select(*keys))
+    return crowded if n_crowded else None
+
+
 def blocked_join(
     left: DataFrame,
     right: DataFrame,

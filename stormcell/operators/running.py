@@ -19,8 +19,7 @@ def over_preceding(
 ) -> DataFrame:
     """Add, for each ``name=(function, value)``, that aggregate over the key's earlier rows.
 
-    The function is ``sum``, ``min`` or ``max``; the ``max`` of a struct that starts with the order
-    columns is the preceding row. ``bucket`` is an expression that never falls as ``order`` rises.
+    The function is ``sum``, ``min`` or ``max``. ``bucket`` is SQL that never falls as ``order`` rises.
     Each bucket is sorted in a task of its own, headed by one row that carries the total of all
     earlier buckets. ``frame`` is read twice, so it should be stored or cheap. Pass no bucket where
     the keys are known to be small.
@@ -48,6 +47,20 @@ def over_preceding(
     )
 
 
+def with_previous(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], bucket: str | None
+) -> DataFrame:
+    """Add the struct ``previous``: the ``order`` columns and ``values`` of the key's row before this one.
+
+    This is ``lag`` with the ``bucket`` of :func:`over_preceding`. No two rows of a key may tie in order.
+    """
+    row = f"struct({', '.join((*order, *values))})"
+    if bucket is None:
+        window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+        return with_columns(frame, previous=f"lag({row}) OVER ({window})")
+    return over_preceding(frame, keys, order, bucket, previous=("max", row))
+
+
 def with_sorted_slices(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``slice_no``, which cuts the rows, in the order of ``columns``, into slices of even size.
 

@@ -39,7 +39,7 @@ class CurrentAlerts:
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 8) -> None:
         self.folder = folder
-        self.table = VersionedTable(spark, f"{folder}/alerts", "bucket", f"pmod(xxhash64(alert_id), {buckets})")
+        self.table = VersionedTable(spark, f"{folder}/alerts", bucket=f"pmod(xxhash64(alert_id), {buckets})")
 
     def merge(self, lines: DataFrame, batch_name: str) -> None:
         """Merge feed lines, in any order and as often as need be, rewriting only the buckets they touch.

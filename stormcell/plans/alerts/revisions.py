@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from stormcell.functions.numbers import round_down
 from stormcell.functions.sql import named, with_columns
 from stormcell.functions.times import DAY_SECONDS, MICROS
-from stormcell.operators.running import over_preceding
+from stormcell.operators.running import over_preceding, with_previous
 from stormcell.operators.spans import explode_range, merge_spans
 from stormcell.plans.alerts.features import severity_name, severity_rank
 from stormcell.workspace import materialize_measured
@@ -55,14 +55,12 @@ def revisions_in_force(features: DataFrame) -> DataFrame:
 def revision_history(features: DataFrame) -> DataFrame:
     """Revisions with their lead time, and whether each raised the severity of the one before."""
     revisions, bucket = _in_force(features)
-    compared = over_preceding(
-        revisions, ["alert_id"], ["sequence_number"], bucket, before=("max", "struct(sequence_number, severity)")
-    )
+    compared = with_previous(revisions, ["alert_id"], ["sequence_number"], ["severity"], bucket)
     return compared.selectExpr(
         *REVISION,
         *RECONCILED,
         f"(unix_micros(starts_at) - unix_micros(issued_at)) / {MICROS} AS lead_seconds",
-        f"coalesce({severity_rank('severity')} > {severity_rank('before.severity')}, false) AS escalated",
+        f"coalesce({severity_rank('severity')} > {severity_rank('previous.severity')}, false) AS escalated",
         "active_until",
     )
 

@@ -1,59 +1,100 @@
-"""A cell's traffic as a time series: outliers against its own habit, and a grid without holes."""
+"""A cell's traffic as a time series: outliers against its own habit, and a grid without holes.
+
+A cell has one row per begin time, so its series normally fits a window. That is checked first, and
+series that might not fit are worked on across tasks.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from stormcell.functions.sql import named, with_columns
 from stormcell.functions.times import PERIOD_SECONDS, clock_seconds, clock_text, hour_of_day
+from stormcell.operators.joins import crowded_keys
+from stormcell.operators.running import exact_median, with_previous
 from stormcell.operators.spans import explode_range
 from stormcell.plans.masters.counters import DOWNLINK_MB, SETUP_ATTEMPTS
-from stormcell.plans.measurements.keys import CELL, CELL_KEY
+from stormcell.plans.measurements.keys import CELL, CELL_KEY, sorting_order
+from stormcell.workspace import materialize
+
+# Nearly three years of half hours.
+MAX_WINDOW_ROWS = 50_000
+
+_SERIES = sorting_order(CELL)
+_HABIT = [*_SERIES, "hour"]
+
+
+def _all_fit(periods: DataFrame, max_rows: int) -> bool:
+    return periods.selectExpr("count(DISTINCT begintime)").first()[0] <= max_rows
+
 
+def _median_in_window(rows: DataFrame, value: str) -> DataFrame:
+    habit = f"OVER (PARTITION BY {', '.join(_HABIT)})"
+    return with_columns(rows, median=f"median({value}) {habit}", n_rows=f"count(1) {habit}")
 
-def traffic_anomalies(periods: DataFrame, threshold: float = 8, min_rows: int = 8) -> DataFrame:
+
+def _median_across_tasks(rows: DataFrame, value: str) -> DataFrame:
+    counts = materialize(rows.groupBy(*_HABIT, *named(value=value)).count(), "value-counts")
+    sizes = counts.groupBy(*_HABIT).agg(*named(n_rows="sum(count)"))
+    medians = materialize(exact_median(counts, _HABIT, "value", "count").join(sizes, _HABIT), "medians")
+    return rows.drop("median", "n_rows").join(medians, _HABIT)
+
+
+def traffic_anomalies(
+    periods: DataFrame, threshold: float = 8, min_rows: int = 8, max_window_rows: int = MAX_WINDOW_ROWS
+) -> DataFrame:
     """Periods whose setup attempts lie far from the cell's median for that hour of day.
 
-    The yardstick is the median absolute deviation, at least 1, which the outliers themselves hardly
-    move. A group gains two rows a day, and both medians share one shuffle.
+    The yardstick is the median absolute deviation, at least 1, which the outliers themselves hardly move.
     """
-    group = f"OVER (PARTITION BY {', '.join(CELL)}, hour)"
-    measured = with_columns(periods, attempts=SETUP_ATTEMPTS, hour=hour_of_day("begintime"))
-    centred = with_columns(
-        measured.where("attempts IS NOT NULL"), usual=f"median(attempts) {group}", n_rows=f"count(1) {group}"
-    ).where(f"n_rows >= {min_rows}")
-    return (
-        with_columns(centred, spread=f"greatest(median(abs(attempts - usual)) {group}, 1)")
-        .selectExpr(*CELL_KEY, "attempts", "usual", "spread", "(attempts - usual) / spread AS score")
-        .where(f"abs(score) > {threshold}")
+
+    def outliers(rows: DataFrame, with_median: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+        centred = with_columns(with_median(rows, "attempts"), usual="median").where(f"n_rows >= {min_rows}")
+        return (
+            with_columns(with_median(centred, "abs(attempts - usual)"), spread="greatest(median, 1)")
+            .selectExpr(*CELL_KEY, "attempts", "usual", "spread", "(attempts - usual) / spread AS score")
+            .where(f"abs(score) > {threshold}")
+        )
+
+    measured = periods.where(f"{SETUP_ATTEMPTS} IS NOT NULL").select(
+        *CELL_KEY, *named(attempts=SETUP_ATTEMPTS, hour=hour_of_day("begintime"))
+    )
+    if _all_fit(periods, max_window_rows):
+        return outliers(measured, _median_in_window)
+    stored = materialize(measured, "attempts")
+    if (crowded := crowded_keys(stored, _HABIT, max_window_rows)) is None:
+        return outliers(stored, _median_in_window)
+    return outliers(stored.join(crowded, _HABIT, "left_anti"), _median_in_window).unionByName(
+        outliers(stored.join(crowded, _HABIT, "left_semi"), _median_across_tasks)
     )
 
 
-def fill_gaps(periods: DataFrame, max_gap: int = 4) -> DataFrame:
+def fill_gaps(periods: DataFrame, max_gap: int = 4, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
     """Downlink volume on the half-hour grid from each cell's first measured slot to its last.
 
     Runs of up to ``max_gap`` empty slots are interpolated; longer ones are marked ``missing``. Every
-    measured slot produces the rows up to the next one, so no calendar is joined, and a cell's window
-    holds at most 48 rows a day.
+    measured slot produces the rows since the one before it, so no calendar is joined.
     """
     measured = (
         periods.where(f"{DOWNLINK_MB} IS NOT NULL")
         .groupBy(*CELL, *named(slot_no=f"floor({clock_seconds('begintime')} / {PERIOD_SECONDS})"))
         .agg(*named(value=f"avg({DOWNLINK_MB})"))
     )
-    in_time = f"OVER (PARTITION BY {', '.join(CELL)} ORDER BY slot_no)"
-    linked = with_columns(
-        measured,
-        n_steps=f"coalesce(lead(slot_no) {in_time} - slot_no, 1)",
-        next_value=f"lead(value) {in_time}",
-    )
+    if _all_fit(periods, max_window_rows):
+        linked = with_previous(measured, _SERIES, ["slot_no"], ["value"], bucket=None)
+    else:
+        bucket = f"floor(slot_no / {max_window_rows})"
+        linked = with_previous(materialize(measured, "slots"), _SERIES, ["slot_no"], ["value"], bucket)
+    spaced = with_columns(linked, n_steps="coalesce(slot_no - previous.slot_no, 1)")
     is_short = f"n_steps <= {max_gap + 1}"
-    return explode_range(linked, "0L", "n_steps - 1", "step").select(
+    return explode_range(spaced, "1L", "n_steps", "step").select(
         *CELL,
         *named(
-            slot=clock_text(f"(slot_no + step) * {PERIOD_SECONDS}"),
-            downlink_mb=f"""CASE WHEN step = 0 THEN value
-                                 WHEN {is_short} THEN value + (next_value - value) * step / n_steps END""",
-            origin=f"CASE WHEN step = 0 THEN 'measured' WHEN {is_short} THEN 'filled' ELSE 'missing' END",
+            slot=clock_text(f"(slot_no - n_steps + step) * {PERIOD_SECONDS}"),
+            downlink_mb=f"""CASE WHEN step = n_steps THEN value
+                                 WHEN {is_short} THEN previous.value + (value - previous.value) * step / n_steps END""",
+            origin=f"CASE WHEN step = n_steps THEN 'measured' WHEN {is_short} THEN 'filled' ELSE 'missing' END",
         ),
     )

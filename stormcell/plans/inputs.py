@@ -8,6 +8,7 @@ from stormcell.plans.masters.compaction import compact_cells, compact_relations
 from stormcell.plans.measurements.lookups import Lookups
 from stormcell.sources.record_schema import RecordSchema, read_stored_schema
 from stormcell.sources.tables import read_measurement_files, read_table, spread
+from stormcell.workspace import run_together
 
 # The current and the previous day of a load, where the caller names no others.
 LOAD_DAYS = ("2015-07-21", "2015-07-20")
@@ -22,11 +23,13 @@ def stored_lookups(spark: SparkSession, data_dir: str) -> Lookups:
 
 def load_inputs(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, Lookups, RecordSchema]:
     """The files, the lookups and the schema from which ``table`` is loaded."""
-    return (
-        read_measurement_files(spark, data_dir),
-        stored_lookups(spark, data_dir),
-        read_stored_schema(spark, data_dir, table),
+    files, lookups, schema = run_together(
+        spark,
+        lambda: read_measurement_files(spark, data_dir),
+        lambda: stored_lookups(spark, data_dir),
+        lambda: read_stored_schema(spark, data_dir, table),
     )
+    return files, lookups, schema
 
 
 def cell_periods(spark: SparkSession, data_dir: str) -> DataFrame:

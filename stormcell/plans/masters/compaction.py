@@ -13,13 +13,10 @@ from stormcell.functions.numbers import is_finite
 from stormcell.functions.sql import named, with_columns
 from stormcell.functions.times import day_text, is_wall_clock
 from stormcell.plans.masters.counters import counter_columns
-from stormcell.plans.measurements.keys import CELL_KEY, TARGET
+from stormcell.plans.measurements.keys import CELL_KEY, TARGET, sorting_order
 from stormcell.sinks.parquet import write_dataset, write_report
 from stormcell.workspace import run_together
 
-# Spark sorts by a prefix of the first grouping column, on which all begin times of a month tie.
-_GROUPING = ("nodeb_id", "cell_id", "rnc_id", "begintime")
-
 
 def _latest_values(master: DataFrame, precedence: str) -> dict[str, str]:
     return {
@@ -35,7 +32,7 @@ def compact_cells(master: DataFrame) -> DataFrame:
     """
     values = _latest_values(master, "loaded_at") | {"loaded_at": "max(loaded_at)"}
     valid = master.where(is_wall_clock("begintime"))
-    return valid.groupBy(*_GROUPING).agg(*named(**values)).selectExpr(*CELL_KEY, *values)
+    return valid.groupBy(*sorting_order(CELL_KEY)).agg(*named(**values)).selectExpr(*CELL_KEY, *values)
 
 
 def compact_relations(master: DataFrame) -> DataFrame:
@@ -49,7 +46,8 @@ def compact_relations(master: DataFrame) -> DataFrame:
         "loaded_at": "max(loaded_at)",
     }
     valid = master.where(is_wall_clock("begintime"))
-    return valid.groupBy(*_GROUPING, *TARGET).agg(*named(**values)).selectExpr(*CELL_KEY, *TARGET, *values)
+    key = (*CELL_KEY, *TARGET)
+    return valid.groupBy(*sorting_order(key)).agg(*named(**values)).selectExpr(*key, *values)
 
 
 def store_compacted(master: DataFrame, compacted: DataFrame, output_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ from stormcell.functions.times import on_days
 from stormcell.plans.inputs import LOAD_DAYS, cell_periods, load_inputs, relation_periods
 from stormcell.plans.masters import merges, upkeep
 from stormcell.plans.masters.compaction import store_compacted
+from stormcell.plans.measurements import quarantine
 from stormcell.plans.measurements.keys import CELL_TABLE, RELATION_TABLE
-from stormcell.plans.measurements.load import decode_days, stage_batch
+from stormcell.plans.measurements.load import stage_objects
 from stormcell.plans.measurements.wide import wide_rows
-from stormcell.sinks.parquet import write_dataset
+from stormcell.sinks.parquet import append_report, write_dataset
 from stormcell.sinks.versioned import VersionedTable
 from stormcell.sources.record_schema import read_stored_schema
 from stormcell.sources.tables import read_table
@@ -35,8 +36,8 @@ def umtscell_master_compact(spark: SparkSession, data_dir: str, output_dir: str
 
 def _table_and_batch(
     seed: DataFrame, data_dir: str, table_name: str, output_dir: str | None, days: Sequence[str]
-) -> tuple[VersionedTable, DataFrame]:
-    """The stored master, started from ``seed`` if it is new, and a fresh load to merge into it."""
+) -> tuple[VersionedTable, DataFrame, list[str]]:
+    """The stored master, started from ``seed`` if it is new, a fresh load to merge into it, and its days."""
     spark = seed.sparkSession
     folder = output_dir or new_folder(spark, "master")
     table = merges.table_by_day(spark, f"{folder}/master")
@@ -45,11 +46,17 @@ def _table_and_batch(
         if not table.exists():
             table.replace(seed.drop("loaded_at"))
 
-    def load() -> DataFrame:
+    def load() -> tuple[DataFrame, list[str]]:
         files, lookups, schema = load_inputs(spark, data_dir, table_name)
-        return stage_batch(files, lookups, table_name, schema, days, f"{folder}/quarantine")
+        decoded, found = stage_objects(files, lookups, table_name, schema, days)
+        batch, _ = run_together(
+            spark,
+            lambda: wide_rows(decoded, table_name, schema),
+            lambda: append_report(quarantine.faults(decoded), f"{folder}/quarantine"),
+        )
+        return batch, found["filled_days"]
 
-    return table, run_together(spark, load, start_table)[0]
+    return table, *run_together(spark, load, start_table)[0]
 
 
 def hspa_master_upsert(
@@ -71,8 +78,9 @@ def umtscell_master_upsert(
 def hspa_master_changes(spark: SparkSession, data_dir: str, days: Sequence[str] = LOAD_DAYS) -> DataFrame:
     """List, before a merge, every counter on which a two-day load and the cell master disagree."""
     files, lookups, schema = load_inputs(spark, data_dir, CELL_TABLE)
-    batch = wide_rows(decode_days(files, lookups, CELL_TABLE, schema, days), CELL_TABLE, schema)
-    return merges.cell_changes(cell_periods(spark, data_dir).where(on_days(*days)), batch)
+    decoded, _ = stage_objects(files, lookups, CELL_TABLE, schema, days)
+    stored = cell_periods(spark, data_dir).where(on_days(*days))
+    return merges.cell_changes(stored, wide_rows(decoded, CELL_TABLE, schema))
 
 
 def hspa_master_migrate(

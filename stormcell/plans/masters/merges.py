@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +17,7 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 def table_by_day(spark: SparkSession, root: str) -> VersionedTable:
     """A stored table of measurements, split by the day of ``begintime``."""
-    return VersionedTable(spark, root, "load_day", day_folder("begintime"))
+    return VersionedTable(spark, root, load_day=day_folder("begintime"))
 
 
 def _with_master_ids(rows: DataFrame) -> DataFrame:
@@ -62,18 +62,23 @@ def merge_relations(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return with_columns(kept, merge_action="'kept'").unionByName(loaded, allowMissingColumns=True)
 
 
-def upsert_cells(table: VersionedTable, batch: DataFrame) -> DataFrame:
-    """Apply :func:`merge_cells` to a stored table, and return the whole table. It can be repeated."""
-    return _upsert(table, batch, merge_cells, "unchanged")
+def upsert_cells(table: VersionedTable, batch: DataFrame, days: Collection[str] | None = None) -> DataFrame:
+    """Apply :func:`merge_cells` to a stored table, and return the whole table. It can be repeated.
+
+    Naming all the ``days`` that the batch has saves a pass over it.
+    """
+    return _upsert(table, batch, days, merge_cells, "unchanged")
 
 
-def upsert_relations(table: VersionedTable, batch: DataFrame) -> DataFrame:
-    """Apply :func:`merge_relations` to a stored table, and return the whole table. It can be repeated."""
-    return _upsert(table, batch, merge_relations, "kept")
+def upsert_relations(table: VersionedTable, batch: DataFrame, days: Collection[str] | None = None) -> DataFrame:
+    """Like :func:`upsert_cells`, with :func:`merge_relations`."""
+    return _upsert(table, batch, days, merge_relations, "kept")
 
 
-def _upsert(table: VersionedTable, batch: DataFrame, merge: Merge, untouched_action: str) -> DataFrame:
-    days = table.parts_touched_by(batch)
+def _upsert(
+    table: VersionedTable, batch: DataFrame, days: Collection[str] | None, merge: Merge, untouched_action: str
+) -> DataFrame:
+    days = table.parts_touched_by(batch) if days is None else days
     table.replace(merge(table.read(days, batch.schema), batch), days)
     other_days = table.read([day for day in table.parts() if day not in days])
     return table.read(days).unionByName(with_columns(other_days, merge_action=literal(untouched_action)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from stormcell.functions.sql import literal, literals, named, with_columns
 from stormcell.functions.text import tokens
 from stormcell.functions.times import day_text
-from stormcell.operators.running import over_preceding, with_sorted_slices
+from stormcell.operators.running import with_previous, with_sorted_slices
 from stormcell.plans.measurements.documents import list_groups, parse_files
 from stormcell.sources.record_schema import RecordSchema
 from stormcell.workspace import materialize
@@ -105,9 +105,16 @@ def counter_coverage(
 
 
 def merge_conflicts(values: DataFrame) -> DataFrame:
-    """The counters that get different values for one key, and the value that a load keeps."""
+    """The counters that get different values for one key, and the value that a load keeps.
+
+    Conflicts are rare. They are first tracked down by a hash of the key, which is cheap to shuffle, and
+    only the values under a suspect hash are then compared by their full keys.
+    """
     key = ("table_name", "record_key", "counter")
-    per_file = values.groupBy(*key, "file_path").agg(
+    stored = with_columns(materialize(values, "values"), key_hash=f"xxhash64({', '.join(key)})")
+    ranges = stored.groupBy("key_hash").agg(*named(differ="min(counter_value) < max(counter_value)"))
+    suspects = stored.join(materialize(ranges.where("differ"), "suspects"), "key_hash", "left_semi")
+    per_file = suspects.groupBy("key_hash", *key, "file_path").agg(
         *named(
             n_values="count(1)",
             min_value="min(counter_value)",
@@ -116,7 +123,7 @@ def merge_conflicts(values: DataFrame) -> DataFrame:
         )
     )
     return (
-        per_file.groupBy(*key)
+        per_file.groupBy("key_hash", *key)
         .agg(
             *named(
                 n_values="sum(n_values)",
@@ -128,6 +135,7 @@ def merge_conflicts(values: DataFrame) -> DataFrame:
             )
         )
         .where("min_value < max_value")
+        .drop("key_hash")
     )
 
 
@@ -135,18 +143,12 @@ def layout_changes(files: DataFrame) -> DataFrame:
     """The groups whose counter list differs from the one their sender used for that group before."""
     series, order = ("sender", "meas_info_id"), ("begintime", "file_path", "group_pos")
     groups = materialize(list_groups(files, with_objects=False).select(*series, *order, "layout"), "layouts")
-    compared = over_preceding(
-        with_sorted_slices(groups, [*series, *order]),
-        series,
-        order,
-        "slice_no",
-        before=("max", f"struct({', '.join(order)}, layout)"),
-    )
-    return compared.where("layout != before.layout").selectExpr(
+    compared = with_previous(with_sorted_slices(groups, [*series, *order]), series, order, ["layout"], "slice_no")
+    return compared.where("layout != previous.layout").selectExpr(
         "file_path",
         "group_pos",
         *series,
         "begintime",
-        "sort_array(array_except(layout, before.layout)) AS added",
-        "sort_array(array_except(before.layout, layout)) AS removed",
+        "sort_array(array_except(layout, previous.layout)) AS added",
+        "sort_array(array_except(previous.layout, layout)) AS removed",
     )

@@ -14,7 +14,7 @@ from stormcell.plans.measurements.documents import parse_files
 from stormcell.plans.measurements.lookups import Lookups
 from stormcell.plans.measurements.objects import decode
 from stormcell.plans.measurements.wide import count_values, wide_rows
-from stormcell.sinks.parquet import write_dataset, write_report
+from stormcell.sinks.parquet import append_report, write_dataset
 from stormcell.sources.record_schema import RecordSchema
 from stormcell.workspace import materialize, run_together, scratch_space
 
@@ -37,7 +37,7 @@ def backfill(
         *stored, _ = run_together(
             files.sparkSession,
             *(partial(store, decoded, table) for table in schemas),
-            lambda: write_report(quarantine.faults(decoded), f"{output_dir}/quarantine", "overwrite"),
+            lambda: append_report(quarantine.faults(decoded), f"{output_dir}/quarantine"),
         )
     return dict(zip(schemas, stored, strict=True))
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from stormcell.functions.sql import literal, with_columns, with_costly_columns
 from stormcell.functions.text import int32, tokens
+from stormcell.plans.measurements.keys import file_ids
 
 # The parts of a file that are read; attributes start with an underscore. Everything is text, so that
 # no time is shifted by its offset. The column for unreadable input has to come last.
 _OBJECTS_TYPE = "measValue: array<struct<_measObjLdn: string, measResults: string>>"
 _DOCUMENT_TYPE = """
     fileHeader struct<measCollec: struct<_beginTime: string>>,
-    measData array<struct<measInfo: array<struct<_measInfoId: string, measTypes: string{objects}>>>>,
+    measData array<struct<measInfo: array<struct<_measInfoId: string, measTypes: array<string>{objects}>>>>,
     _unread string"""
 
 _XML_OPTIONS = """map(
@@ -27,20 +30,34 @@ _STARTS_WITH_ROOT = rf"(?s)^\uFEFF?(?>{_IGNORABLE}|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s
 _CONTENT_AFTER_ROOT = rf"(?s)measCollecFile(?<=</(?:[^\s<>:]{{1,64}}:)?measCollecFile)\s*+>(?>{_IGNORABLE})*+."
 
 
-def parse_files(files: DataFrame, with_objects: bool = True) -> DataFrame:
+@dataclass(frozen=True)
+class Dialect:
+    """Where a sender's files depart from the usual.
+
+    Line feeds are normally deleted, so that a list wrapped in the middle of an id reads as one line. With
+    ``line_feed_separates`` they stand for a space. The controller is normally sought in the whole path;
+    ``controller_from_name`` leaves out the folders, for a landing area that has one named ``RNC...``.
+    """
+
+    line_feed_separates: bool = False
+    controller_from_name: bool = False
+
+
+def parse_files(files: DataFrame, with_objects: bool = True, dialect: Dialect = Dialect()) -> DataFrame:
     """Parse ``xml_text``, once per file and without a shuffle. Adds:
 
     - ``header_time``: the header's begin time as written, and ``begintime``: the same as local
       wall-clock text, with fraction and offset cut off;
+    - ``rnc_id`` and ``source_file``, from the path;
     - ``groups``: the file's groups in document order;
     - ``status``: ``malformed``, ``bad_begintime``, ``bad_group_id`` or ``ok``.
 
-    Line feeds are deleted first, so that a list wrapped in the middle of an id reads as one line.
     Without objects a file is checked just as strictly, in little more than half the time.
     """
     document_type = _DOCUMENT_TYPE.format(objects=f", {_OBJECTS_TYPE}" if with_objects else "")
+    line_feed = literal(" " if dialect.line_feed_separates else "")
     parsed = with_costly_columns(
-        with_columns(files, _text=r"replace(xml_text, '\n', '')"),
+        with_columns(files, _text=rf"replace(xml_text, '\n', {line_feed})"),
         _document=f"from_xml(_text, {literal(document_type)}, {_XML_OPTIONS})",
         _has_root=f"_text RLIKE {literal(_STARTS_WITH_ROOT)}",
         _has_trailer=f"_text RLIKE {literal(_CONTENT_AFTER_ROOT)}",
@@ -61,6 +78,7 @@ def parse_files(files: DataFrame, with_objects: bool = True) -> DataFrame:
                  WHEN exists(groups, info -> {int32("info._measInfoId")} IS NULL)
                      THEN 'bad_group_id'
                  ELSE 'ok' END""",
+        **file_ids(dialect.controller_from_name),
     ).drop("_text", "_document", "_has_root", "_has_trailer")
 
 
@@ -72,7 +90,10 @@ def explode_groups(parsed: DataFrame) -> DataFrame:
     """
     exploded = parsed.selectExpr("*", "posexplode_outer(if(status = 'ok', groups, NULL)) AS (_index, info)")
     return with_columns(
-        exploded, group_pos="_index + 1", meas_info_id=int32("info._measInfoId"), layout=tokens("info.measTypes")
+        exploded,
+        group_pos="_index + 1",
+        meas_info_id=int32("info._measInfoId"),
+        layout=tokens("array_join(info.measTypes, '')"),
     ).drop("groups", "_index")
 
 

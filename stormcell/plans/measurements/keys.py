@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from stormcell.functions.sql import literal
 from stormcell.functions.text import number_after
 
@@ -23,6 +25,7 @@ ID_ANCHORS = {
 }
 KEY_SEPARATOR = "|"
 
+_MOST_TELLING_FIRST = ("nodeb_id", "cell_id", "dest_cellid", "begintime", "rnc_id", "dest_rnc", "source_file")
 _IS_CELL = f"table_name = {literal(CELL_TABLE)}"
 
 
@@ -37,9 +40,19 @@ def record_key(table: str) -> str:
     return "concat(" + f", {literal(KEY_SEPARATOR)}, ".join(parts) + ")"
 
 
-def file_ids() -> dict[str, str]:
-    """SQL for the key columns that come from ``file_path``."""
-    return {"rnc_id": number_after("file_path", ID_ANCHORS["rnc_id"]), "source_file": "file_path"}
+def sorting_order(key: Sequence[str]) -> list[str]:
+    """The columns of a key in the order in which to group by them.
+
+    Spark sorts by eight bytes of the first column before it compares whole rows. All begin times of a
+    month tie on those, and site ids rarely do.
+    """
+    return sorted(key, key=_MOST_TELLING_FIRST.index)
+
+
+def file_ids(controller_from_name: bool = False) -> dict[str, str]:
+    """SQL for the key columns that come from ``file_path``, whose folders may be left out of the search."""
+    searched = "substring_index(file_path, '/', -1)" if controller_from_name else "file_path"
+    return {"rnc_id": number_after(searched, ID_ANCHORS["rnc_id"]), "source_file": "file_path"}
 
 
 def object_ids() -> dict[str, str]:

@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
-from typing import Literal, NamedTuple
+from functools import partial
+from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormcell.functions.times import on_days
+from stormcell.functions.times import day_text, on_days
 from stormcell.plans.measurements import quarantine
-from stormcell.plans.measurements.documents import parse_files
+from stormcell.plans.measurements.documents import Dialect, parse_files
 from stormcell.plans.measurements.lookups import Lookups, rejected_counter_lines, rejected_group_lines
 from stormcell.plans.measurements.objects import IS_ACCEPTED, IS_FIRST_OF_FILE, decode
 from stormcell.plans.measurements.wide import require_key_fields, wide_rows
-from stormcell.sinks.parquet import completion_record, create_dataset, write_report
+from stormcell.sinks.parquet import append_report, completion_record, draft_dataset
 from stormcell.sources.files import read_numbered_lines, read_whole_files
 from stormcell.sources.filesystem import Location
 from stormcell.sources.record_schema import RecordSchema, read_schema_file
-from stormcell.workspace import materialize, materialize_measured, new_folder, run_together, scratch_space
+from stormcell.workspace import materialize_measured, new_folder, run_together, scratch_space
 
 logger = logging.getLogger(__name__)
 
@@ -62,6 +64,7 @@ class LoadSettings:
     strict: bool = False
     run_id: str | None = None
     reducers: int | None = None
+    dialect: Dialect = Dialect()
 
     def __post_init__(self) -> None:
         required = ("table", "current_day", "previous_day", "current_output", "previous_output")
@@ -69,6 +72,8 @@ class LoadSettings:
         for day in (self.current_day, self.previous_day):
             if date.fromisoformat(day).isoformat() != day:
                 raise ValueError(f"a day is written yyyy-MM-dd, not {day}")
+        if self.current_output == self.previous_output:
+            raise ValueError("each day needs an output of its own")
 
     @property
     def targets(self) -> list[tuple[str, str, str]]:
@@ -89,23 +94,41 @@ def _require(**parameters: str | None) -> None:
 
 
 def decode_days(
-    files: DataFrame, lookups: Lookups, table: str, schema: RecordSchema, days: Collection[str]
+    files: DataFrame,
+    lookups: Lookups,
+    table: str,
+    schema: RecordSchema,
+    days: Collection[str],
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """The decoded objects of one table from the files that begin on one of ``days``."""
-    return decode(parse_files(files), lookups, {table: schema}, on_days(*days))
+    return decode(parse_files(files, dialect=dialect), lookups, {table: schema}, on_days(*days))
 
 
-def stage_batch(
-    files: DataFrame, lookups: Lookups, table: str, schema: RecordSchema, days: Sequence[str], quarantine_dir: str
-) -> DataFrame:
-    """The wide rows of ``days``, stored in the shared folder for a merge; faults are quarantined."""
-    decoded = materialize(decode_days(files.select("file_path", "xml_text"), lookups, table, schema, days), "objects")
-    batch, _ = run_together(
-        files.sparkSession,
-        lambda: materialize(wide_rows(decoded, table, schema), "batch"),
-        lambda: write_report(quarantine.faults(decoded), quarantine_dir, "overwrite"),
+def stage_objects(
+    files: DataFrame,
+    lookups: Lookups,
+    table: str,
+    schema: RecordSchema,
+    days: Collection[str],
+    dialect: Dialect = Dialect(),
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Parse ``files`` once into a table of the decoded objects of ``days``, and sum up what was found.
+
+    ``filled_days`` are those of the days that have an accepted object.
+    """
+    decoded, found = materialize_measured(
+        decode_days(files.select("file_path", "xml_text"), lookups, table, schema, days, dialect),
+        "objects",
+        n_files=f"count_if({IS_FIRST_OF_FILE})",
+        first_begintime="min(if(status = 'ok', begintime, NULL))",
+        last_begintime="max(if(status = 'ok', begintime, NULL))",
+        n_faults="count(reason)",
+        first_fatal=f"min(if({quarantine.is_fatal(days)}, concat(file_path, ': ', reason), NULL))",
+        filled_days=f"collect_set(if({IS_ACCEPTED}, {day_text('begintime')}, NULL))",
     )
-    return batch
+    logger.info("files read for %s: %s", table, found)
+    return decoded, found
 
 
 def _log_outcome(outcome: DayOutcome) -> None:
@@ -130,20 +153,15 @@ def run_load(
     if len(finished) == len(settings.targets):
         return list(finished.values())
 
-    outcomes = []
     with scratch_space(spark):
         days = {day for role, day, _ in settings.targets if role not in finished}
-        decoded, n_objects = _read_files(files, lookups, schema, settings, days, report=not finished)
-        for role, day, path in settings.targets:
-            if role in finished:
-                outcome = finished[role]
-            elif n_objects[day] == 0:
-                outcome = DayOutcome(role, day, 0, "empty", path)
-            else:
-                rows = wide_rows(decoded.where(on_days(day)), settings.table, schema)
-                outcome = DayOutcome(role, day, *_store_day(rows, day, path, settings), path)
-            outcomes.append(outcome)
-            on_outcome(outcome)
+        decoded, found = stage_objects(files, lookups, settings.table, schema, days, settings.dialect)
+        reports = [] if finished else _report_writers(decoded, settings)
+        if settings.strict and found["first_fatal"]:
+            run_together(spark, *reports)
+            raise LoadFailed(f"faulty input, such as {found['first_fatal']}")
+        rows = wide_rows(decoded, settings.table, schema)
+        outcomes = _store_days(rows, found["filled_days"], settings, finished, reports, on_outcome)
     if refused := [outcome.path for outcome in outcomes if outcome.outcome == "refused"]:
         raise LoadFailed(f"dataset already exists: {', '.join(refused)}", outcomes)
     return outcomes
@@ -179,9 +197,12 @@ def load_folder(
         ):
             if line := rejected.first():
                 raise LoadFailed(f"line {line.line_no} of {path} is not valid")
-    with scratch_space(spark):
-        files = read_whole_files(spark, input_dir, "xml_text", input_partitions)
-        return run_load(files, Lookups.from_lines(group_lines, counter_lines), schema, settings)
+    files, lookups = run_together(
+        spark,
+        lambda: read_whole_files(spark, input_dir, "xml_text", input_partitions),
+        lambda: Lookups.from_lines(group_lines, counter_lines),
+    )
+    return run_load(files, lookups, schema, settings)
 
 
 def _finished_earlier(spark: SparkSession, settings: LoadSettings) -> dict[str, DayOutcome]:
@@ -194,44 +215,46 @@ def _finished_earlier(spark: SparkSession, settings: LoadSettings) -> dict[str,
     return finished
 
 
-def _read_files(
-    files: DataFrame,
-    lookups: Lookups,
-    schema: RecordSchema,
+def _report_writers(decoded: DataFrame, settings: LoadSettings) -> list[Callable[[], None]]:
+    """The actions that write the file log and the quarantine."""
+    folder = settings.report_dir or new_folder(decoded.sparkSession, "load-report")
+    logger.info("the load of %s is reported in %s", settings.table, folder)
+    reports = {"files": quarantine.file_log(decoded), "quarantine": quarantine.faults(decoded)}
+    return [partial(append_report, rows, f"{folder}/{name}") for name, rows in reports.items()]
+
+
+def _store_days(
+    rows: DataFrame,
+    filled_days: Collection[str],
     settings: LoadSettings,
-    days: Collection[str],
-    report: bool,
-) -> tuple[DataFrame, dict[str, int]]:
-    """The stored objects of ``days``, and how many were accepted per day.
+    finished: Mapping[str, DayOutcome],
+    reports: Sequence[Callable[[], None]],
+    on_outcome: Callable[[DayOutcome], None],
+) -> list[DayOutcome]:
+    """Write the reports and a draft of each missing dataset side by side, then publish day by day.
 
-    The file log and the quarantine are written before any dataset, so a restart need not ``report`` again.
+    A published dataset therefore proves that the reports are complete, and a restart need not repeat them.
     """
-    spark = files.sparkSession
-    decoded, found = materialize_measured(
-        decode_days(files.select("file_path", "xml_text"), lookups, settings.table, schema, days),
-        "objects",
-        n_files=f"count_if({IS_FIRST_OF_FILE})",
-        first_begintime="min(if(status = 'ok', begintime, NULL))",
-        last_begintime="max(if(status = 'ok', begintime, NULL))",
-        n_faults="count(reason)",
-        first_fatal=f"min(if({quarantine.is_fatal(days)}, concat(file_path, ': ', reason), NULL))",
-        **{day: f"count_if({IS_ACCEPTED} AND {on_days(day)})" for day in days},
-    )
-    if report:
-        folder = settings.report_dir or new_folder(spark, "load-report")
-        run_together(
-            spark,
-            lambda: write_report(quarantine.file_log(decoded), f"{folder}/files", "overwrite"),
-            lambda: write_report(quarantine.faults(decoded), f"{folder}/quarantine", "overwrite"),
-        )
-        logger.info("load of %s, reported in %s: %s", settings.table, folder, found)
-    if settings.strict and found["first_fatal"]:
-        raise LoadFailed(f"faulty input, such as {found['first_fatal']}")
-    return decoded, {day: found[day] for day in days}
-
-
-def _store_day(rows: DataFrame, day: str, path: str, settings: LoadSettings) -> tuple[int, str]:
-    if Location(rows.sparkSession, path).exists():
-        return rows.count(), "refused"
-    shaped = rows.repartition(settings.reducers) if settings.reducers else rows
-    return create_dataset(shaped, path, settings.record(day)), "written"
+    spark = rows.sparkSession
+    with ExitStack() as unpublished:
+        drafts, counting = {}, {}
+        for role, day, path in settings.targets:
+            if role in finished or day not in filled_days:
+                continue
+            day_rows = rows.where(on_days(day))
+            if Location(spark, path).exists():
+                counting[role] = day_rows.count
+            else:
+                drafts[role] = unpublished.enter_context(draft_dataset(spark, path))
+                shaped = day_rows.repartition(settings.reducers) if settings.reducers else day_rows
+                counting[role] = partial(drafts[role].write, shaped, settings.record(day))
+        n_rows = dict(zip(counting, run_together(spark, *counting.values(), *reports)))
+
+        outcomes = []
+        for role, day, path in settings.targets:
+            if role in drafts:
+                drafts[role].publish()
+            verdict = "written" if role in drafts else "refused" if role in n_rows else "empty"
+            outcomes.append(finished.get(role) or DayOutcome(role, day, n_rows.get(role, 0), verdict, path))
+            on_outcome(outcomes[-1])
+    return outcomes

@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormcell.functions.sql import named
 from stormcell.functions.text import int32
+from stormcell.workspace import run_together
 
 logger = logging.getLogger(__name__)
 
@@ -67,7 +69,8 @@ class Lookups:
 
     @classmethod
     def from_lines(cls, group_lines: DataFrame, counter_lines: DataFrame) -> Lookups:
-        return cls(tables_by_group(group_lines), counters_by_table(counter_lines))
+        both = partial(tables_by_group, group_lines), partial(counters_by_table, counter_lines)
+        return cls(*run_together(group_lines.sparkSession, *both))
 
 
 def tables_by_group(lines: DataFrame) -> DataFrame:

@@ -1,15 +1,17 @@
 """From groups to measured objects with their keys and counter values.
 
-All of it happens within the task that parsed the file. Which list positions hold a wanted counter is
-worked out once per group, so an object costs one match of its value list, one split and one cast.
+All of it happens within the task that parsed the file. Which list positions hold an allowed counter is
+worked out once per group, so an object costs one match of its value list, one split, and one cast per
+value that is kept. Nothing here grows with the width of the output schema.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from stormcell.functions.arrays import scatter
 from stormcell.functions.sql import let, literal, literals, with_columns, with_costly_columns
 from stormcell.functions.text import DECIMAL, matches, tokens
 from stormcell.plans.measurements import keys
@@ -27,68 +29,103 @@ IS_ACCEPTED = "(object_pos IS NOT NULL AND reason IS NULL)"
 IS_FIRST_OF_FILE = "(coalesce(group_pos, 1) = 1 AND coalesce(object_pos, 1) = 1)"
 
 _READABLE = "|".join((DECIMAL, *NULL_TOKENS))
-_ALL_READABLE = rf"(?:(?:{_READABLE})(?: |\z))++ *"
+_ALL_READABLE = rf"(?:[0-9]++ |(?:{_READABLE})(?: |\z))++ *"
 
 
-def _numbers(results: str) -> str:
-    """A value list as doubles, with NaN for "not measured". No readable entry spells NaN itself."""
-    for token in NULL_TOKENS:
-        results = f"replace({results}, {literal(token)}, 'NaN')"
-    return f"try_cast(split(rtrim({results}), ' ') AS array<double>)"
+def _numbers(text: str, positions: str) -> str:
+    """SQL for a value list's entries at ``positions``.
 
+    They are NaN where nothing was measured, which no readable entry spells, and null past the list's end.
+    """
+    for token in NULL_TOKENS:
+        text = f"replace({text}, {literal(token)}, 'NaN')"
+    picked = f"transform({positions}, at -> try_cast(get(entries, at) AS double))"
+    return let("entries", f"split(rtrim({text}), ' ')", picked)
 
-def _value_at(position: str) -> str:
-    return f"nanvl(get(numbers, {position}), NULL)"
 
+def _first_unreadable(text: str) -> str:
+    """SQL for the ``counter`` and ``bad_token`` of the first kept entry that is no number, if any.
 
-def _explode_objects(groups: DataFrame) -> DataFrame:
-    """One row per object with its ids and ``results`` text; a group without objects keeps one row."""
-    exploded = with_columns(groups, **keys.file_ids()).selectExpr("*", "posexplode_outer(objects) AS (_index, _object)")
-    described = with_columns(
-        exploded, object_pos="_index + 1", object_name="_object._measObjLdn", results="_object.measResults"
-    )
-    return with_costly_columns(described, **keys.object_ids()).drop("objects", "_index", "_object")
+    One match settles nearly every value list; only the others are gone through entry by entry.
+    """
+    unreadable = f"""transform(
+        filter(kept, at -> NOT {matches("get(entries, at)", _READABLE)}),
+        at -> struct(concat('C', layout[at]) AS counter, entries[at] AS bad_token))"""
+    return f"if({matches(text, _ALL_READABLE)}, NULL, get({let('entries', tokens(text), unreadable)}, 0))"
 
 
 def _known_groups(files: DataFrame, tables: DataFrame) -> DataFrame:
-    return with_columns(list_groups(files).join(tables, "meas_info_id"), objects="info.measValue").drop("info")
+    return with_columns(list_groups(files).join(tables, "meas_info_id"), objects="info.measValue")
 
 
 def _with_kept_positions(groups: DataFrame, lookups: Lookups) -> DataFrame:
     """Add ``kept``: the list positions, from 0, of the counters that the group's table allows."""
     kept = "array_compact(transform(layout, (id, at) -> if(array_contains(allowed_ids, id), at, NULL)))"
-    return with_columns(groups.join(lookups.allowed, "table_name", "left"), kept=kept).drop("allowed_ids")
+    return with_columns(groups.join(lookups.allowed, "table_name", "left"), kept=kept)
 
 
-def _checked_objects(groups: DataFrame) -> DataFrame:
-    """The objects of ``groups`` with their ``numbers``, and a ``reason`` where one cannot be loaded.
+def _explode_objects(groups: DataFrame) -> DataFrame:
+    """One row per object with its name and ids; a group without objects keeps one row."""
+    exploded = groups.selectExpr("*", "posexplode_outer(objects._measObjLdn) AS (_index, object_name)")
+    return with_costly_columns(exploded, object_pos="_index + 1", **keys.object_ids())
+
+
+def _with_readings(groups: DataFrame, positions: str) -> DataFrame:
+    """Add two arrays with an entry per object: its ``_numbers`` at ``positions``, and its ``_faults``.
 
     Entries beyond the end of either list, and entries of counters that are not allowed, are no fault.
-    One match settles nearly every value list; only the others are gone through entry by entry.
     """
-    unreadable = f"filter(kept, at -> NOT {matches('get(entries, at)', _READABLE)})"
-    first_bad = f"if({matches('text', _ALL_READABLE)}, NULL, get({let('entries', tokens('text'), unreadable)}, 0))"
-    found = with_columns(
-        _explode_objects(with_columns(groups, _bad_at=f"transform(objects.measResults, text -> {first_bad})")),
-        _bad_at=f"if({keys.has_whole_key()}, get(_bad_at, object_pos - 1), NULL)",
+    return with_columns(
+        groups,
+        _numbers=f"transform(objects.measResults, text -> {_numbers('text', positions)})",
+        _faults=f"transform(objects.measResults, text -> {_first_unreadable('text')})",
     )
+
+
+def _with_slotted_readings(groups: DataFrame, schemas: Mapping[str, RecordSchema]) -> DataFrame:
+    """Add the readings of the counters that the table's schema has, and their distinct ``slots`` in it.
+
+    A list that names a counter twice gives each object's last measured value for it.
+    """
+    counter_ids = " ".join(
+        f"WHEN {literal(table)} THEN cast(array({literals(name[1:] for name in schema.counters)}) AS array<string>)"
+        for table, schema in schemas.items()
+    )
+    places = f"transform(kept, at -> int(array_position(CASE table_name {counter_ids} END, layout[at])))"
+    placed = with_costly_columns(
+        with_columns(groups, places=places),
+        slots="array_remove(places, 0)",
+        positions="filter(kept, (at, i) -> places[i] > 0)",
+    )
+    width = max(1, *(len(schema.counters) for schema in schemas.values()))
+    repeats = "size(array_distinct(slots)) < size(slots)"
+    return with_columns(
+        _with_readings(placed, "positions"),
+        slots=f"if({repeats}, sequence(1, {width}), slots)",
+        _numbers=f"if({repeats}, transform(_numbers, listed -> {scatter('slots', 'listed', width)}), _numbers)",
+    ).drop("places", "positions")
+
+
+def _checked_objects(groups: DataFrame) -> DataFrame:
+    """The objects of groups with readings: their ``numbers``, and a ``reason`` where one cannot be loaded."""
+    fault = f"if({keys.has_whole_key()}, get(_faults, _index), NULL)"
     return with_columns(
-        found,
+        _explode_objects(groups),
         reason=f"""
             CASE WHEN status != 'ok' THEN status
                  WHEN object_pos IS NULL THEN NULL
                  WHEN NOT {keys.has_whole_key()} THEN 'bad_key'
-                 WHEN _bad_at IS NOT NULL THEN 'bad_value' END""",
-        counter="concat('C', get(layout, _bad_at))",
-        bad_token=f"if(_bad_at IS NULL, NULL, get({tokens('results')}, _bad_at))",
-        numbers=_numbers("results"),
-    ).drop("_bad_at", "results")
+                 WHEN get(_faults, _index) IS NOT NULL THEN 'bad_value' END""",
+        counter=f"{fault}.counter",
+        bad_token=f"{fault}.bad_token",
+        numbers="get(_numbers, _index)",
+    ).drop("info", "objects", "allowed_ids", "_numbers", "_faults", "_index")
 
 
 def list_objects(files: DataFrame, lookups: Lookups) -> DataFrame:
     """The checked objects of all known groups of sound files."""
     groups = _with_kept_positions(_known_groups(files, lookups.tables), lookups)
-    return _checked_objects(groups).where("object_pos IS NOT NULL")
+    return _checked_objects(_with_readings(groups, "kept")).where("object_pos IS NOT NULL")
 
 
 def object_keys(files: DataFrame, tables: DataFrame) -> DataFrame:
@@ -104,30 +141,16 @@ def object_keys(files: DataFrame, tables: DataFrame) -> DataFrame:
 def counter_values(objects: DataFrame) -> DataFrame:
     """One row per allowed counter of each accepted object: ``list_pos``, ``counter``, its value."""
     pairs = (
-        with_columns(objects.where(IS_ACCEPTED), record_key=keys.object_record_key())
-        .selectExpr("*", "explode_outer(kept) AS _at")
-        .where("get(numbers, _at) IS NOT NULL")
+        with_costly_columns(objects.where(IS_ACCEPTED), record_key=keys.object_record_key())
+        .selectExpr("*", "posexplode_outer(numbers) AS (_index, _number)")
+        .where("_number IS NOT NULL")
     )
     return with_columns(
-        pairs, list_pos="_at + 1", counter="concat('C', get(layout, _at))", counter_value=_value_at("_at")
-    ).drop("_at", "kept", "layout", "numbers")
-
-
-def _with_sources(groups: DataFrame, counter_ids: Collection[str]) -> DataFrame:
-    """Add ``sources``: the list position from which each of ``counter_ids`` takes its value.
-
-    A list that names a counter twice gives its last measured value, which is not the same position for
-    every object. Such a group has one array per object; all others have a single one.
-    """
-    ids = f"array({literals(counter_ids)})"
-    shared = f"transform({ids}, id -> get(kept, int(array_position(kept_ids, id)) - 1))"
-    last_measured = f"array_max(filter(kept, at -> layout[at] = id AND {_value_at('at')} IS NOT NULL))"
-    own = let("numbers", _numbers("text"), f"transform({ids}, id -> {last_measured})")
-    return with_columns(
-        with_columns(groups, kept_ids="transform(kept, at -> layout[at])"),
-        sources=f"""if(size(array_distinct(kept_ids)) = size(kept_ids),
-                       array({shared}), transform(objects.measResults, text -> {own}))""",
-    ).drop("kept_ids")
+        pairs,
+        list_pos="get(kept, _index) + 1",
+        counter="concat('C', get(layout, get(kept, _index)))",
+        counter_value="nanvl(_number, NULL)",
+    ).drop("_index", "_number", "kept", "layout", "numbers")
 
 
 def decode(
@@ -140,11 +163,12 @@ def decode(
     """Everything a load needs from parsed files, in one frame, so that no file is parsed twice.
 
     There is one row per object of the tables in ``schemas``, taken from the files for which ``wanted``
-    holds, with one column per counter of those schemas. Every file keeps a row for which
-    ``IS_FIRST_OF_FILE`` holds. A faulty file or object has a ``reason``; ``object_name`` is kept only
-    there, and ``xml_text`` only where ``keep_text`` holds.
+    holds. Beside each of its ``numbers`` stands an entry of ``slots``: the place, from 1, of that counter
+    among those of the table's schema. Counters that the schema lacks are checked, and then left out.
+
+    Every file keeps a row for which ``IS_FIRST_OF_FILE`` holds. A faulty file or object has a ``reason``;
+    ``object_name`` is kept only there, and ``xml_text`` only where ``keep_text`` holds.
     """
-    counters = {name.lower(): name[1:] for schema in schemas.values() for name in schema.counters}
     narrowed = with_columns(parsed, groups=f"if({wanted}, groups, NULL)", xml_text=f"if({keep_text}, xml_text, NULL)")
     groups = with_columns(
         explode_groups(narrowed)
@@ -152,12 +176,6 @@ def decode(
         .where("table_name IS NOT NULL OR coalesce(group_pos, 1) = 1"),
         objects="if(table_name IS NOT NULL, info.measValue, NULL)",
     )
-    found = with_columns(
-        _checked_objects(_with_sources(_with_kept_positions(groups, lookups), counters.values())),
-        readings=f"transform(get(sources, least(object_pos, size(sources)) - 1), at -> {_value_at('at')})",
-        object_name="if(reason IS NOT NULL, object_name, NULL)",
-    )
-    values = {column: f"get(readings, {i})" for i, column in enumerate(counters)}
-    return with_columns(found, **values).drop(
-        "info", "meas_info_id", "header_time", "layout", "kept", "sources", "numbers", "readings"
-    )
+    found = _checked_objects(_with_slotted_readings(_with_kept_positions(groups, lookups), schemas))
+    named_if_faulty = with_columns(found, object_name="if(reason IS NOT NULL, object_name, NULL)")
+    return named_if_faulty.drop("meas_info_id", "header_time", "layout", "kept")

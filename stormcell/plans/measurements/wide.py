@@ -1,4 +1,9 @@
-"""Merge decoded objects into one wide row per key."""
+"""Merge decoded objects into one wide row per key.
+
+A narrow table is merged with one aggregate per counter. That costs objects times counters, though, and a
+schema may have hundreds of counters of which each object reports a few dozen. For such a table the objects
+go through the shuffle as short arrays, and columns are made only once per key.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +11,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from stormcell.functions.arrays import scatter
 from stormcell.functions.sql import literal, named, quoted
-from stormcell.plans.measurements.keys import key_columns
+from stormcell.operators.joins import crowded_keys
+from stormcell.plans.measurements.keys import key_columns, sorting_order
 from stormcell.plans.measurements.objects import IS_ACCEPTED
 from stormcell.sources.record_schema import RecordSchema, SchemaError
 
-_PLACE_IN_FILE = "shiftleft(bigint(group_pos), 32) + object_pos"
+MAX_NARROW_COUNTERS = 24
+MAX_REPORTS_PER_KEY = 4096
 
 
 def require_key_fields(schema: RecordSchema, table: str) -> None:
@@ -21,37 +29,83 @@ def require_key_fields(schema: RecordSchema, table: str) -> None:
         raise SchemaError(f"the schema of {table} lacks the key fields {', '.join(missing)}")
 
 
-def accepted_objects(decoded: DataFrame, table: str) -> DataFrame:
-    """The table's accepted objects, with ``precedence``: of two values, that of the greater wins.
+def _is_within_one_file(table: str) -> bool:
+    return "source_file" in key_columns(table)
+
+
+def list_reports(decoded: DataFrame, table: str, within: Sequence[str] = ()) -> DataFrame:
+    """The table's accepted objects, as their key, ``slots``, ``numbers`` and ``precedence``.
 
-    It is the file path, then the place in the file. Where the file is part of the key the place is
-    enough, and a plain number lets Spark merge in a hash table instead of sorting.
+    Of two values the one with the greater precedence wins: by file path, then by place in the file.
     """
-    in_one_file = "source_file" in key_columns(table)
-    precedence = _PLACE_IN_FILE if in_one_file else f"struct(file_path, {_PLACE_IN_FILE} AS place)"
+    place = "shiftleft(bigint(group_pos), 32) + object_pos"
+    precedence = place if _is_within_one_file(table) else f"struct(file_path, {place} AS place)"
     return decoded.where(f"{IS_ACCEPTED} AND table_name = {literal(table)}").selectExpr(
-        "*", f"{precedence} AS precedence"
+        *within, *key_columns(table), "slots", "numbers", f"{precedence} AS precedence"
     )
 
 
-def wide_rows(decoded: DataFrame, table: str, schema: RecordSchema, within: Sequence[str] = ()) -> DataFrame:
-    """One row per key of ``table``, in the shape of ``schema``, each counter at its last value.
+def merge_reports(reports: DataFrame, table: str, schema: RecordSchema, within: Sequence[str] = ()) -> DataFrame:
+    """One row per key of ``table``, in the shape of ``schema``, each counter at its last measured value.
 
-    A key holds one value per counter however often it is reported, and is merged on the map side
-    first, so a measurement that is resent a million times costs the shuffle one row per task.
-    Objects that differ in the columns ``within`` are kept apart; those columns lead the result.
+    Reports that differ in the columns ``within`` are kept apart; those columns lead the result.
+    ``reports`` may be read twice, so it should be stored.
     """
     require_key_fields(schema, table)
-    latest = {
-        counter: f"max_by({quoted(counter)}, if({quoted(counter)} IS NOT NULL, precedence, NULL))"
-        for counter in map(str.lower, schema.counters)
+    key = [*sorting_order(key_columns(table)), *within]
+    if len(schema.counters) <= MAX_NARROW_COUNTERS:
+        merged = _merge_columns(reports, key, schema.counters)
+    else:
+        bounded = reports if _is_within_one_file(table) else _thin_crowded_keys(reports, key)
+        merged = _merge_arrays(bounded, key, schema.counters)
+    return merged.selectExpr(*within, *schema.columns(merged, key_columns(table), cast=True))
+
+
+def _merge_columns(reports: DataFrame, key: Sequence[str], counters: Sequence[str]) -> DataFrame:
+    """Keep one value per key and counter, so a key that is resent a million times is one row per task."""
+    values = {
+        name: f"nanvl(get(numbers, int(array_position(slots, {slot})) - 1), NULL)"
+        for slot, name in enumerate(counters, start=1)
     }
-    merged = (
-        accepted_objects(decoded, table)
-        .groupBy(*reversed(key_columns(table)), *within)
-        .agg(*named(_n_objects="count(1)", **latest))
+    latest = {name: f"max_by({quoted(name)}, if({quoted(name)} IS NOT NULL, precedence, NULL))" for name in counters}
+    return reports.select(*key, "precedence", *named(**values)).groupBy(*key).agg(*named(_n="count(1)", **latest))
+
+
+def _merge_arrays(reports: DataFrame, key: Sequence[str], counters: Sequence[str]) -> DataFrame:
+    """Gather each key's reports, which must be few, and lay their values out side by side."""
+    return (
+        reports.groupBy(*key)
+        .agg(*named(reports="sort_array(collect_list(struct(precedence, slots, numbers)))"))
+        .selectExpr(*key, "flatten(reports.slots) AS slots", "flatten(reports.numbers) AS numbers")
+        .selectExpr(*key, f"{scatter('slots', 'numbers', len(counters))} AS latest")
+        .selectExpr(*key, *(f"nanvl(get(latest, {at}), NULL) AS {quoted(name)}" for at, name in enumerate(counters)))
     )
-    return merged.selectExpr(*within, *schema.columns(merged, key_columns(table), cast=True))
+
+
+def _thin_crowded_keys(reports: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Reports with the same outcome, of which no key has more than fit one task."""
+    crowded = crowded_keys(reports, key, MAX_REPORTS_PER_KEY)
+    if crowded is None:
+        return reports
+    winners = _winning_values(reports.join(crowded, list(key), "left_semi"), key)
+    return reports.join(crowded, list(key), "left_anti").unionByName(winners)
+
+
+def _winning_values(reports: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Boil any number of reports down to one per key and counter, combining on the map side."""
+    rank = "struct(coalesce(number != double('NaN'), false) AS is_measured, precedence, at, number)"
+    return (
+        reports.selectExpr(*key, "precedence", "slots", "posexplode_outer(numbers) AS (at, number)")
+        .groupBy(*named(slot="get(slots, at)"), *key)
+        .agg(*named(winner=f"max({rank})"))
+        .selectExpr(*key, "array_compact(array(slot)) AS slots", "winner.number", "winner.precedence")
+        .selectExpr(*key, "slots", "array_repeat(number, size(slots)) AS numbers", "precedence")
+    )
+
+
+def wide_rows(decoded: DataFrame, table: str, schema: RecordSchema, within: Sequence[str] = ()) -> DataFrame:
+    """The wide rows of ``table`` from stored decoded objects."""
+    return merge_reports(list_reports(decoded, table, within), table, schema, within)
 
 
 def count_values(schema: RecordSchema) -> str:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -57,27 +60,40 @@ def write_report(rows: DataFrame, path: str, mode: str = "error") -> None:
     write_parts(rows.hint("rebalance"), path, mode=mode)
 
 
-def create_dataset(frame: DataFrame, path: str, record: dict[str, Any]) -> int:
-    """Create a dataset that appears complete or not at all, and return its number of rows.
+def append_report(rows: DataFrame, path: str) -> None:
+    """Add to a report that earlier runs have written to; ``reported_at`` tells the runs apart."""
+    write_report(rows.selectExpr("*", "current_timestamp() AS reported_at"), path, "append")
 
-    It is written to a hidden folder, given ``record`` with the row count as its completion record,
-    and then renamed. An existing dataset is a ``FileExistsError``.
-    """
-    spark = frame.sparkSession
-    target = Location(spark, path)
-    if target.exists():
-        raise FileExistsError(path)
-    written = Observation()
-    with target.parent().temporary_child("_draft") as hidden:
-        draft = f"{hidden}/dataset"
-        frame.observe(written, *named(n_rows="count(1)")).write.parquet(draft, compression=COMPRESSION)
-        Location(spark, f"{draft}/{COMPLETION_RECORD}").write_text(json.dumps(record | written.get))
-        Location(spark, draft).move_to(target)
-    return written.get["n_rows"]
+
+@dataclass(frozen=True)
+class Draft:
+    """A dataset in the making, in a hidden folder beside the place where it is to appear."""
+
+    spark: SparkSession
+    hidden: str
+    target: str
+
+    def write(self, frame: DataFrame, record: dict[str, Any]) -> int:
+        """Write the rows, with ``record`` and their number as the completion record; return that number."""
+        written = Observation()
+        frame.observe(written, *named(n_rows="count(1)")).write.parquet(self.hidden, compression=COMPRESSION)
+        Location(self.spark, f"{self.hidden}/{COMPLETION_RECORD}").write_text(json.dumps(record | written.get))
+        return written.get["n_rows"]
+
+    def publish(self) -> None:
+        """Make the dataset appear whole, by one rename. An existing dataset is a ``FileExistsError``."""
+        Location(self.spark, self.hidden).move_to(Location(self.spark, self.target))
+
+
+@contextmanager
+def draft_dataset(spark: SparkSession, path: str) -> Iterator[Draft]:
+    """A draft of the dataset ``path``, which is discarded unless it is published within the block."""
+    with Location(spark, path).parent().temporary_child("_draft") as hidden:
+        yield Draft(spark, f"{hidden}/dataset", path)
 
 
 def completion_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
-    """The record that :func:`create_dataset` left in a dataset, if any."""
+    """The record that :meth:`Draft.write` left in a dataset, if any."""
     record = Location(spark, f"{path}/{COMPLETION_RECORD}")
     return json.loads(record.read_text()) if record.exists() else None
 

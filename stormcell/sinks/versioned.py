@@ -25,18 +25,17 @@ from stormcell.workspace import small_table
 
 
 class VersionedTable:
-    """A table with one writer, split by the SQL expression ``part_of`` into folders ``<part_name>=``.
+    """A table with one writer, split into one level of folders per ``name=expression`` of ``split_by``.
 
-    ``part_of`` must give few values (days, hash buckets), made of letters, digits and dashes.
+    The expressions must give few values (days, hours, hash buckets), made of letters, digits and dashes.
+    A part is named by its values with slashes between them; ``part_of`` is the SQL for a row's part.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, part_name: str = "part", part_of: str = "'all'"
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, **split_by: str) -> None:
         self.spark = spark
         self.root = root
-        self.part_name = part_name
-        self.part_of = f"string({part_of})"
+        self.split_by = {name: f"string({value})" for name, value in (split_by or {"part": "'all'"}).items()}
+        self.part_of = f"concat_ws('/', {', '.join(self.split_by.values())})"
 
     def exists(self) -> bool:
         return self._manifest()["version"] > 0
@@ -72,8 +71,8 @@ class VersionedTable:
         """Make ``rows`` the content of ``parts``, or of the whole table, in one step."""
         manifest = self._manifest()
         folder = f"data/{uuid.uuid4().hex}"
-        placed = with_columns(rows, **{self.part_name: self.part_of})
-        write_parts(placed, f"{self.root}/{folder}", self.part_name, n_folders=None if parts is None else len(parts))
+        placed = with_columns(rows, **self.split_by)
+        write_parts(placed, f"{self.root}/{folder}", *self.split_by, n_folders=None if parts is None else len(parts))
         untouched = {
             part: old_folder
             for part, old_folder in manifest["parts"].items()
@@ -100,10 +99,19 @@ class VersionedTable:
         ]
 
     def _part_folder(self, folder: str, part: str) -> str:
-        return f"{self.root}/{folder}/{self.part_name}={part}"
+        levels = (f"{name}={value}" for name, value in zip(self.split_by, part.split("/")))
+        return "/".join((self.root, folder, *levels))
 
     def _parts_in(self, folder: str) -> list[str]:
-        return Location(self.spark, f"{self.root}/{folder}").partition_values(self.part_name)
+        top, *lower = self.split_by
+        parts = Location(self.spark, f"{self.root}/{folder}").partition_values(top)
+        for name in lower:
+            parts = [
+                f"{part}/{value}"
+                for part in parts
+                for value in Location(self.spark, self._part_folder(folder, part)).partition_values(name)
+            ]
+        return parts
 
     def _manifest(self) -> dict[str, Any]:
         names = Location(self.spark, f"{self.root}/manifests").child_names()

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stormcell.functions.sql import named
 from stormcell.functions.text import matches
 from stormcell.sources.filesystem import Location, listed_files
-from stormcell.workspace import materialize_measured, run_together
 
 BYTES_PER_TASK = 64 * 2**20
+# The endings of files that Spark unpacks as it reads them.
+PACKED_SUFFIXES = ("gz", "bz2", "deflate", "lz4", "snappy", "zst")
 
 _GLOB_PARTS = re.compile(r"\[[^\]]+\]|\{[^{}]*\}|.", re.DOTALL)
 _GLOB_WILDCARD = re.compile(r"[*?\[{]")
@@ -68,24 +69,29 @@ def read_whole_files(spark: SparkSession, folder: str, column: str, min_tasks: i
     failed upload should be reported, not overlooked.
     """
     root = Location(spark, _split_at_wildcard(folder)[0])
-    scanned_path = _path_below("_metadata.file_path", root)
+    file_path = f"{_path_below('_metadata.file_path', root)} AS file_path"
+    is_packed = matches("_metadata.file_path", rf".*\.({'|'.join(PACKED_SUFFIXES)})")
     min_tasks = min_tasks or spark.sparkContext.defaultParallelism
 
-    def list_sizes() -> tuple[DataFrame, dict[str, int]]:
-        sizes = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-        sizes = sizes.select("length", *named(file_path=scanned_path)).coalesce(min_tasks)
-        return materialize_measured(sizes, "file-sizes", n_bytes="coalesce(sum(length), 0)")
-
-    texts, (sizes, found) = run_together(
-        spark, lambda: spark.read.text(folder, wholetext=True, recursiveFileLookup=True), list_sizes
-    )
-    listed = listed_files(texts).select(*named(file_path=_path_below("uri", root), text="''"))
-    filled = texts.select(*named(file_path=scanned_path, text="value"))
-    return (
-        filled.coalesce(max(min_tasks, found["n_bytes"] // BYTES_PER_TASK))
-        .unionByName(listed.join(sizes, "file_path", "left_anti"))
-        .withColumnRenamed("text", column)
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    found = (
+        files.selectExpr("length", f"{is_packed} AS is_packed")
+        .coalesce(min_tasks)
+        .agg(*named(n_files="count(1)", n_packed="count_if(is_packed)", n_bytes="coalesce(sum(length), 0)"))
+        .first()
     )
+    plain = files.where(f"NOT {is_packed}").selectExpr(file_path, "make_valid_utf8(string(content))")
+    texts = plain.coalesce(max(min_tasks, found.n_bytes // BYTES_PER_TASK))
+    if found.n_packed:
+        packed_names = "*.{" + ",".join(PACKED_SUFFIXES) + "}"
+        unpacked = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=packed_names)
+        texts = texts.union(unpacked.selectExpr(file_path, "make_valid_utf8(value)"))
+    listed, n_listed = listed_files(files)
+    if n_listed > found.n_files:
+        filled = files.selectExpr(file_path).coalesce(min_tasks)
+        empty = listed.selectExpr(f"{_path_below('uri', root)} AS file_path").join(filled, "file_path", "left_anti")
+        texts = texts.union(empty.selectExpr("file_path", "''"))
+    return texts.toDF("file_path", column)
 
 
 def read_matching_lines(spark: SparkSession, root: str, pattern: str, column: str) -> DataFrame:

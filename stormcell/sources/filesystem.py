@@ -81,9 +81,12 @@ class Location:
             stream.close()
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The URIs (column ``uri``) of all files that Spark listed for a scan, empty ones included."""
+def listed_files(scan: DataFrame) -> tuple[DataFrame, int]:
+    """The URIs (column ``uri``) and number of all files that Spark listed for a scan, empty ones included.
+
+    This is ``scan.inputFiles()``, which would fetch the names into Python one call at a time.
+    """
     spark = scan.sparkSession
     uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
     encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark).toDF("uri")
+    return DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark).toDF("uri"), uris.size()

@@ -21,6 +21,7 @@ class FeatureStore(StreamJob):
     against the SHA-256 digests of just the days that it mentions, not against all history.
     """
 
+    feeds = ("alert_lines",)
     SCHEMA = ", ".join(f"{column} string" for column in POLYGON_COLUMNS)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -56,6 +57,7 @@ class ClientEpisodes(StreamJob):
     Only the episodes that changed are counted again, from the stored notices of their own days.
     """
 
+    feeds = ("alert_lines",)
     NOTICE = ("client_id", "alert_id", "sequence_number", "issued_at")
     SCHEMA = "client_id bigint, first_issued timestamp, last_issued timestamp, n_notices bigint, n_alerts bigint"
 

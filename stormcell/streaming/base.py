@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -26,12 +27,22 @@ def read_inbox(
 
 
 class StreamJob(ABC):
-    """A stream job that keeps its progress and its tables under ``folder``."""
+    """A stream job that keeps its progress and its tables under ``folder``.
+
+    ``feeds`` names the input tables whose rows it expects, one source each.
+    """
+
+    feeds: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, folder: str, data_dir: str) -> Self:
+        """The job, with whatever lookups, schema or inventory it needs taken from ``data_dir``."""
+        return cls(spark, folder)
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Work one batch into the tables. Doing so again, in whole or in part, changes nothing."""

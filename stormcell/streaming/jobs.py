@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormcell.plans.inputs import load_inputs, stored_lookups
 from stormcell.sources.tables import read_alert_lines, read_measurement_files, read_table
 from stormcell.streaming.alerts import ClientEpisodes, FeatureStore
 from stormcell.streaming.measurements import CellUpsert, HourlyTraffic, MeasurementStream, RelationAppend
@@ -17,8 +16,8 @@ from stormcell.workspace import new_folder
 def _replay_files(
     stream: type[MeasurementStream], spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> DataFrame:
-    files, lookups, schema = load_inputs(spark, data_dir, stream.table_name)
-    return replay(stream(spark, output_dir or new_folder(spark, "stream"), lookups, schema), files)
+    job = stream.from_tables(spark, output_dir or new_folder(spark, "stream"), data_dir)
+    return replay(job, read_measurement_files(spark, data_dir))
 
 
 def stream_hspa_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,6 +53,5 @@ def stream_client_episodes(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_warned_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flag the cells that drop calls or are unavailable while under a hail alert."""
-    folder = output_dir or new_folder(spark, "stream")
-    job = WarnedCells(spark, folder, stored_lookups(spark, data_dir), read_table(spark, data_dir, "cell_sites"))
+    job = WarnedCells.from_tables(spark, output_dir or new_folder(spark, "stream"), data_dir)
     return replay(job, read_measurement_files(spark, data_dir), read_alert_lines(spark, data_dir))

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Collection
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormcell.functions.sql import named, with_columns
-from stormcell.functions.times import day_folder, day_text, local_hour, utc_day
+from stormcell.functions.sql import literals, named, with_columns
+from stormcell.functions.times import day_folder, day_text, hour_of_day, local_hour, utc_day
+from stormcell.plans.inputs import stored_lookups
 from stormcell.plans.masters import counters as c
-from stormcell.plans.masters.merges import table_by_day
 from stormcell.plans.measurements import quarantine
 from stormcell.plans.measurements.documents import parse_files
-from stormcell.plans.measurements.keys import CELL_KEY, CELL_TABLE, RELATION_TABLE
+from stormcell.plans.measurements.keys import CELL_TABLE, RELATION_TABLE
 from stormcell.plans.measurements.lookups import Lookups
 from stormcell.plans.measurements.objects import IS_ACCEPTED, decode
-from stormcell.plans.measurements.wide import accepted_objects, wide_rows
+from stormcell.plans.measurements.wide import list_reports, merge_reports, wide_rows
 from stormcell.sinks.versioned import VersionedTable
-from stormcell.sources.record_schema import RecordSchema
+from stormcell.sources.record_schema import RecordSchema, read_stored_schema
 from stormcell.streaming.base import DayLog, StreamJob
 from stormcell.workspace import materialize_measured, run_together
 
@@ -27,12 +28,20 @@ _PROCESSING_DAY = utc_day("timestamp_seconds(unix_seconds(arrived_at) - 5 * 3600
 _IS_TIMELY = f"{day_text('begintime')} IN (string({_PROCESSING_DAY}), string(date_sub({_PROCESSING_DAY}, 1)))"
 
 
+def _day_and_hour(time: str) -> dict[str, str]:
+    return {"load_day": day_text(time), "hour": f"coalesce({hour_of_day(time)}, -1)"}
+
+
+_LOAD_HOUR = "concat({load_day}, '/', {hour})".format(**_day_and_hour("begintime"))
+
+
 class MeasurementStream(StreamJob):
     """Decodes arriving files once. Faults go to ``quarantine``, files of other days to ``untimely``.
 
     The ``untimely`` folder has the columns of the landing table, ready to be handed to a backfill.
     """
 
+    feeds = ("pm_files",)
     table_name: str
 
     def __init__(self, spark: SparkSession, folder: str, lookups: Lookups, schema: RecordSchema) -> None:
@@ -40,9 +49,13 @@ class MeasurementStream(StreamJob):
         self.lookups = lookups
         self.schema = schema
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, folder: str, data_dir: str) -> Self:
+        return cls(spark, folder, stored_lookups(spark, data_dir), read_stored_schema(spark, data_dir, cls.table_name))
+
     @abstractmethod
-    def store(self, decoded: DataFrame, days: Collection[str], batch_id: int) -> None:
-        """Work the decoded objects of the timely files, which begin on ``days``, into the tables."""
+    def store(self, decoded: DataFrame, days: Collection[str], hours: Collection[str], batch_id: int) -> None:
+        """Work the objects of the timely files into the tables. ``hours`` are written ``yyyy-MM-dd/H``."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = with_columns(parse_files(batch), is_timely=_IS_TIMELY)
@@ -51,11 +64,12 @@ class MeasurementStream(StreamJob):
             decode(parsed, self.lookups, schemas, wanted="is_timely", keep_text="status != 'ok' OR NOT is_timely"),
             "objects",
             days=f"collect_set(if({IS_ACCEPTED}, {day_text('begintime')}, NULL))",
+            hours=f"collect_set(if({IS_ACCEPTED}, {_LOAD_HOUR}, NULL))",
         )
         untimely = decoded.where("status = 'ok' AND NOT is_timely").select(*batch.columns)
         run_together(
             batch.sparkSession,
-            lambda: self.store(decoded, found["days"], batch_id),
+            lambda: self.store(decoded, found["days"], found["hours"], batch_id),
             lambda: self.set_aside(quarantine.faults(decoded), "quarantine", batch_id),
             lambda: self.set_aside(untimely, "untimely", batch_id),
         )
@@ -70,67 +84,71 @@ class RelationAppend(MeasurementStream):
     def rows(self) -> DayLog:
         return DayLog(self.spark, f"{self.folder}/relations", "load_day", day_folder("begintime"))
 
-    def store(self, decoded: DataFrame, days: Collection[str], batch_id: int) -> None:
+    def store(self, decoded: DataFrame, days: Collection[str], hours: Collection[str], batch_id: int) -> None:
         self.rows.append(wide_rows(decoded, self.table_name, self.schema), batch_id, len(days))
 
     def result(self) -> DataFrame:
         return self.rows.read(self.schema.struct)
 
 
-class CellUpsert(MeasurementStream):
-    """Merges cell rows into a table by day.
+class CellStream(MeasurementStream):
+    """Keeps a table that follows from the wide cell rows, split by day and hour.
 
-    Each counter is stored with the file and place it came from. Merging is then a ``max``, and gives
-    what a single load of all the files would, in whatever order they arrive.
+    Which value wins depends on file paths, not on the order of arrival, so the reports behind the rows
+    are kept too. A batch merges its own with the earlier ones of the same hours, and replaces just those
+    hours. That gives what a single load of all the files would.
     """
 
     table_name = CELL_TABLE
 
+    @abstractmethod
+    def publish(self, cells: DataFrame, hours: Collection[str]) -> None:
+        """Replace ``hours`` in the job's table, given all their wide rows."""
+
+    def store(self, decoded: DataFrame, days: Collection[str], hours: Collection[str], batch_id: int) -> None:
+        if not hours:
+            return
+        log = DayLog(self.spark, f"{self.folder}/reports", "load_day", day_folder("begintime"))
+        fresh = with_columns(list_reports(decoded, self.table_name), load_hour=_LOAD_HOUR)
+        earlier = log.read(fresh.schema, days, before=batch_id).where(f"load_hour IN ({literals(hours)})")
+        run_together(
+            decoded.sparkSession,
+            lambda: self.publish(merge_reports(fresh.unionByName(earlier), self.table_name, self.schema), hours),
+            lambda: log.append(fresh, batch_id, len(days)),
+        )
+
+
+class CellUpsert(CellStream):
+    """Keeps the wide cell table."""
+
     @property
     def cells(self) -> VersionedTable:
-        return table_by_day(self.spark, f"{self.folder}/cells")
-
-    def store(self, decoded: DataFrame, days: Collection[str], batch_id: int) -> None:
-        counters = [name.lower() for name in self.schema.counters]
-        origins = {f"{counter}_origin": f"if({counter} IS NOT NULL, precedence, NULL)" for counter in counters}
-        fresh = accepted_objects(decoded, self.table_name).select(*CELL_KEY, *counters, *named(**origins))
-        winners = {counter: f"max_by({counter}, {counter}_origin)" for counter in counters}
-        merged = (
-            fresh.unionByName(self.cells.read(days, fresh.schema))
-            .groupBy(*reversed(CELL_KEY))
-            .agg(*named(**winners, **{origin: f"max({origin})" for origin in origins}))
-        )
-        self.cells.replace(merged, days)
+        return VersionedTable(self.spark, f"{self.folder}/cells", **_day_and_hour("begintime"))
+
+    def publish(self, cells: DataFrame, hours: Collection[str]) -> None:
+        self.cells.replace(cells, hours)
 
     def result(self) -> DataFrame:
-        cells = self.cells.read(schema_if_new=self.schema.struct)
-        return cells.selectExpr(*self.schema.columns(cells, CELL_KEY, cast=True))
+        return self.cells.read(schema_if_new=self.schema.struct)
 
 
-class HourlyTraffic(CellUpsert):
+class HourlyTraffic(CellStream):
     """Keeps hourly totals per controller.
 
-    They are summed afresh from the winning values of the days that a batch touches, so a value that a
-    resent file replaces leaves no trace. Only the counters in the totals are kept per cell.
+    They are summed afresh from the winning values, so one that a resent file replaces leaves no trace.
     """
 
     SUMS = {"attempts": c.SETUP_ATTEMPTS, "drops": c.DROPS, "downlink_mb": c.DOWNLINK_MB}
     SCHEMA = "rnc_id int, local_hour string, n_cell_periods bigint, attempts double, drops double, downlink_mb double"
 
-    def __init__(self, spark: SparkSession, folder: str, lookups: Lookups, schema: RecordSchema) -> None:
-        needed = tuple(field for field in schema.fields if field.column in (*CELL_KEY, *self.SUMS.values()))
-        super().__init__(spark, folder, lookups, RecordSchema(needed))
-        self.totals = VersionedTable(spark, f"{folder}/totals", "load_day", day_folder("local_hour"))
+    @property
+    def totals(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/totals", **_day_and_hour("local_hour"))
 
-    def store(self, decoded: DataFrame, days: Collection[str], batch_id: int) -> None:
-        super().store(decoded, days, batch_id)
+    def publish(self, cells: DataFrame, hours: Collection[str]) -> None:
         sums = {name: f"sum({counter})" for name, counter in self.SUMS.items()}
-        totals = (
-            self.cells.read(days)
-            .groupBy("rnc_id", *named(local_hour=local_hour("begintime")))
-            .agg(*named(n_cell_periods="count(1)", **sums))
-        )
-        self.totals.replace(totals, days)
+        by_hour = cells.groupBy("rnc_id", *named(local_hour=local_hour("begintime")))
+        self.totals.replace(by_hour.agg(*named(n_cell_periods="count(1)", **sums)), hours)
 
     def result(self) -> DataFrame:
         return self.totals.read(schema_if_new=self.SCHEMA)

@@ -2,37 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from stormcell.functions.sql import with_columns
 from stormcell.sources.filesystem import Location
 from stormcell.streaming.base import StreamJob, read_inbox
+from stormcell.workspace import run_together
 
 
 def replay(job: StreamJob, *tables: DataFrame, n_batches: int = 3) -> DataFrame:
     """Deliver each table in ``n_batches`` portions by ``arrived_at``, and return the job's result.
 
-    The stream stops after every portion and resumes from its saved progress, as it does when a
-    scheduler runs it. The job's folder must be new.
+    The stream is stopped after the first portion and resumes from its saved progress, so a folder that
+    could not carry a restart shows early. The job's folder must be new.
     """
     spark = job.spark
     feeds = {f"{job.folder}/replay/{number}": table for number, table in enumerate(tables)}
-    for feed, table in feeds.items():
-        _write_portions(table, n_batches, f"{feed}/waiting")
-        Location(spark, f"{feed}/inbox").make_folder()
+    run_together(spark, *(partial(_write_portions, table, n_batches, feed) for feed, table in feeds.items()))
     sources = [read_inbox(spark, f"{feed}/inbox", table.schema) for feed, table in feeds.items()]
-    for portion in range(n_batches):
-        for feed in feeds:
-            waiting = Location(spark, f"{feed}/waiting/portion={portion}")
-            if waiting.exists():
-                waiting.move_to(Location(spark, f"{feed}/inbox/{portion}"))
-        job.start(*sources).awaitTermination()
+    for portions in (range(1), range(1, n_batches)):
+        stream = job.start(*sources, every="0 seconds")
+        try:
+            for portion in portions:
+                _deliver(spark, feeds, portion)
+                stream.processAllAvailable()
+        finally:
+            stream.stop()
     return job.result()
 
 
-def _write_portions(table: DataFrame, n_portions: int, path: str) -> None:
+def _deliver(spark: SparkSession, feeds: Iterable[str], portion: int) -> None:
+    for feed in feeds:
+        waiting = Location(spark, f"{feed}/waiting/portion={portion}")
+        if waiting.exists():
+            waiting.move_to(Location(spark, f"{feed}/inbox/{portion}"))
+
+
+def _write_portions(table: DataFrame, n_portions: int, feed: str) -> None:
     second = "unix_seconds(arrived_at)"
     shares = [portion / n_portions for portion in range(1, n_portions)]
     cuts = table.selectExpr(f"{second} AS second").approxQuantile("second", shares, 0.01)
     portion = " + ".join(["0", *(f"int({second} > {int(cut)})" for cut in cuts)])
-    with_columns(table, portion=portion).write.parquet(path, partitionBy="portion")
+    with_columns(table, portion=portion).write.parquet(f"{feed}/waiting", partitionBy="portion")
+    Location(table.sparkSession, f"{feed}/inbox").make_folder()

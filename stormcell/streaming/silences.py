@@ -19,6 +19,7 @@ class SilentSenders(StreamJob):
     in. The silence after a sender's last file runs up to the latest arrival from anyone.
     """
 
+    feeds = ("pm_files",)
     SCHEMA = "sender string, silent_since timestamp, resumed_at timestamp, silent_seconds double"
 
     def __init__(self, spark: SparkSession, folder: str, limit_seconds: int = 4500) -> None:

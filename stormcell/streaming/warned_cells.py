@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stormcell.functions.sql import literal, named, with_columns
+from stormcell.functions.sql import literal, literals, named, with_columns
 from stormcell.functions.times import is_wall_clock, utc_day
 from stormcell.operators.box_join import Grid, box_join
 from stormcell.plans.alerts.features import typed_features
@@ -12,11 +14,13 @@ from stormcell.plans.alerts.overlaps import GRID_MICROS
 from stormcell.plans.alerts.revisions import RECONCILED
 from stormcell.plans.alerts.sites import PERIOD_MICROS, points_in_polygons, with_site_and_start
 from stormcell.plans.alerts.zones import with_shapes
+from stormcell.plans.inputs import stored_lookups
 from stormcell.plans.masters.counters import DROPS, SECONDS_UNAVAILABLE
 from stormcell.plans.masters.merges import table_by_day
 from stormcell.plans.measurements.keys import CELL_KEY, CELL_TABLE
 from stormcell.plans.measurements.lookups import Lookups
 from stormcell.plans.measurements.objects import counter_values, list_objects
+from stormcell.sources.tables import read_table
 from stormcell.streaming.base import DayLog, StreamJob
 from stormcell.workspace import materialize, materialize_measured, run_together
 
@@ -35,6 +39,7 @@ class WarnedCells(StreamJob):
     with those days of the other side that can reach them. Nothing is ever withdrawn.
     """
 
+    feeds = ("pm_files", "alert_lines")
     SCHEMA = "begintime string, rnc_id int, nodeb_id int, cell_id int, alert_id bigint, severity string"
 
     def __init__(self, spark: SparkSession, folder: str, lookups: Lookups, sites: DataFrame) -> None:
@@ -45,6 +50,10 @@ class WarnedCells(StreamJob):
         self.warnings = DayLog(spark, f"{folder}/warnings", "end_day", utc_day("ends_at"))
         self.matches = table_by_day(spark, f"{folder}/matches")
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, folder: str, data_dir: str) -> Self:
+        return cls(spark, folder, stored_lookups(spark, data_dir), read_table(spark, data_dir, "cell_sites"))
+
     def combine(self, *sources: DataFrame) -> DataFrame:
         """One stream of measurement files and alert lines, so that one writer sees both feeds."""
         files, lines = sources
@@ -64,17 +73,14 @@ class WarnedCells(StreamJob):
                 last=f"string(max({utc_day('ends_at')}))",
             ),
         )
-        warning_days = [day for day in self.warnings.days() if troubled["first"] and day >= troubled["first"]]
-        trouble_days = [day for day in self.troubles.days() if warned["first"] and warned["first"] <= day <= warned["last"]]
+        warning_days = [day for day in self.warnings.days() if troubled["first"] and troubled["first"] <= day]
+        first, last = warned["first"], warned["last"]
+        trouble_days = [day for day in self.troubles.days() if first and first <= day <= last]
         earlier_warnings = self.warnings.read(warnings.schema, warning_days, before=batch_id)
         earlier_troubles = self.troubles.read(troubles.schema, trouble_days, before=batch_id)
         run_together(
             batch.sparkSession,
-            lambda: self._add_matches(
-                _overlapping(troubles, warnings.unionByName(earlier_warnings)).unionByName(
-                    _overlapping(earlier_troubles, warnings)
-                )
-            ),
+            lambda: self._add_matches(_new_matches(troubles, earlier_troubles, warnings, earlier_warnings)),
             lambda: self.troubles.append(troubles, batch_id),
             lambda: self.warnings.append(warnings, batch_id),
         )
@@ -86,7 +92,7 @@ class WarnedCells(StreamJob):
         periods = (
             counter_values(list_objects(files, self.lookups))
             .where(f"table_name = {literal(CELL_TABLE)} AND {is_wall_clock('begintime')}")
-            .where(f"counter IN ({', '.join(map(literal, TROUBLE_COUNTERS))}) AND counter_value > 0")
+            .where(f"counter IN ({literals(TROUBLE_COUNTERS)}) AND counter_value > 0")
             .select(*CELL_KEY)
             .distinct()
         )
@@ -113,11 +119,21 @@ class WarnedCells(StreamJob):
             self.matches.replace(known.groupBy(*_MATCH).agg(*named(**_WORST)), touched["days"])
 
 
-def _overlapping(troubles: DataFrame, warnings: DataFrame) -> DataFrame:
+def _new_matches(
+    troubles: DataFrame, earlier_troubles: DataFrame, warnings: DataFrame, earlier_warnings: DataFrame
+) -> DataFrame:
+    """New troubles under any warning, and earlier troubles under a new one, found by a single join."""
+
+    def stacked(for_new_troubles: DataFrame, for_earlier_troubles: DataFrame) -> DataFrame:
+        return with_columns(for_new_troubles, is_new="true").unionByName(
+            with_columns(for_earlier_troubles, is_new="false")
+        )
+
     time = Grid(
         [("period_start", f"period_start + {PERIOD_MICROS - 1}")],
         [("unix_micros(starts_at)", "unix_micros(ends_at) - 1")],
         GRID_MICROS,
     )
-    pairs = box_join(troubles, warnings, [time], keys=["nodeb_id"])
+    sides = stacked(troubles, earlier_troubles), stacked(warnings.unionByName(earlier_warnings), warnings)
+    pairs = box_join(*sides, [time], keys=["nodeb_id", "is_new"])
     return with_columns(pairs, nodeb_id="int(nodeb_id)").select(*_MATCH, "severity")
