@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections import defaultdict
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -89,3 +91,9 @@ def assert_matches_sql(frame, data_dir, sql):
     expected = sql_rows(data_dir, sql)
     assert not expected or list(vars(expected[0])) == frame.columns
     assert_rows(frame, expected)
+
+
+def physical_plan(frame):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()

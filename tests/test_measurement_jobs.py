@@ -44,7 +44,8 @@ def test_cell_load_stores_rows_and_accounts_for_every_file_and_fault(spark, data
 
     files = expected.files(data_dir)
     assert_rows(
-        spark.read.parquet(f"{tmp_path}/report/files"), [(f.file_path, f.status, f.begintime or None) for f in files]
+        spark.read.parquet(f"{tmp_path}/report/files").drop("reported_at"),
+        [(f.file_path, f.status, f.begintime or None) for f in files],
     )
     bad_objects = [o for o in expected.objects(data_dir) if o.fault and o.table == "HSPA" and expected.on_load_days(o.file)]
     assert_rows(

@@ -1,7 +1,5 @@
 import pytest
 
-from stormcell.plans.inputs import stored_lookups
-from stormcell.sources.record_schema import read_stored_schema
 from stormcell.sources.tables import read_table
 from stormcell.streaming import jobs
 from stormcell.streaming.alerts import ClientEpisodes, FeatureStore
@@ -14,13 +12,13 @@ from tests.brute_force import streams as expected
 from tests.support import assert_rows, frame_rows
 
 STREAMS = {
-    "stream_hspa_upsert": (CellUpsert, ["pm_files"]),
-    "stream_umtscell_append": (RelationAppend, ["pm_files"]),
-    "stream_hourly_traffic": (HourlyTraffic, ["pm_files"]),
-    "stream_silent_senders": (SilentSenders, ["pm_files"]),
-    "stream_alert_features": (FeatureStore, ["alert_lines"]),
-    "stream_client_episodes": (ClientEpisodes, ["alert_lines"]),
-    "stream_warned_cells": (WarnedCells, ["pm_files", "alert_lines"]),
+    "stream_hspa_upsert": CellUpsert,
+    "stream_umtscell_append": RelationAppend,
+    "stream_hourly_traffic": HourlyTraffic,
+    "stream_silent_senders": SilentSenders,
+    "stream_alert_features": FeatureStore,
+    "stream_client_episodes": ClientEpisodes,
+    "stream_warned_cells": WarnedCells,
 }
 
 
@@ -31,14 +29,6 @@ def assert_final_table(frame, name, data_dir):
     assert_rows(rows, getattr(expected, name)(data_dir))
 
 
-def new_job(stream, spark, data_dir, folder):
-    if issubclass(stream, MeasurementStream):
-        return stream(spark, folder, stored_lookups(spark, data_dir), read_stored_schema(spark, data_dir, stream.table_name))
-    if stream is WarnedCells:
-        return stream(spark, folder, stored_lookups(spark, data_dir), read_table(spark, data_dir, "cell_sites"))
-    return stream(spark, folder)
-
-
 @pytest.mark.parametrize("name", STREAMS)
 def test_final_table_matches_brute_force(spark, data_dir, name):
     assert_final_table(getattr(jobs, name)(spark, data_dir), name, data_dir)
@@ -46,10 +36,10 @@ def test_final_table_matches_brute_force(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_disorder_and_a_crash_before_the_commit_change_nothing(spark, odd_dir, tmp_path, name):
-    stream, tables = STREAMS[name]
+    stream = STREAMS[name]
 
     def deliver(half):
-        for table in tables:
+        for table in stream.feeds:
             rows = read_table(spark, odd_dir, table)
             rows.where(f"pmod(hash(*), 2) = {half}").write.parquet(f"{tmp_path}/{table}/{half}")
             yield read_inbox(spark, f"{tmp_path}/{table}", rows.schema)
@@ -58,7 +48,7 @@ def test_disorder_and_a_crash_before_the_commit_change_nothing(spark, odd_dir, t
         stream.process(crashing, batch, batch_id)
         raise RuntimeError("stopped by the test")
 
-    first, crashing, resumed = (new_job(stream, spark, odd_dir, f"{tmp_path}/job") for _ in range(3))
+    first, crashing, resumed = (stream.from_tables(spark, f"{tmp_path}/job", odd_dir) for _ in range(3))
     first.start(*deliver(0)).awaitTermination()
     sources = list(deliver(1))
     crashing.process = process_and_crash
