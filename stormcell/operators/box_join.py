@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from stormcell.functions.sql import named, with_columns
-from stormcell.operators.joins import BLOCK_ROWS, blocked_join
+from stormcell.operators.joins import BLOCK_ROWS, blocked_join, fanning_join
 
 LEVEL_RATIO = 4
 PILE_RATIO = 16
@@ -88,7 +88,7 @@ def box_join(
             conditions.append(f"{low} <= {high} AND {grid.cell(low, level)} = {cell}")
 
     if max(in_left.n_rows, in_right.n_rows) <= block_rows:
-        candidates = left.join(right, cell_keys).where(" != ".join(labels) if labels else "true")
+        candidates = fanning_join(left, right, cell_keys).where(" != ".join(labels) if labels else "true")
     else:
         candidates = blocked_join(left, right, cell_keys, block_rows, labels)
     return candidates.where(" AND ".join(conditions)).selectExpr(*columns)

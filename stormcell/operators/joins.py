@@ -49,6 +49,11 @@ def crowded_keys(frame: DataFrame, keys: Sequence[str], max_rows: int) -> DataFr
     return crowded if n_crowded else None
 
 
+def fanning_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner equi-join that yields far more than it reads, and so must not be packed into few tasks."""
+    return left.repartition(shuffle_tasks(left.sparkSession), *keys).join(right, list(keys))
+
+
 def blocked_join(
     left: DataFrame,
     right: DataFrame,
@@ -78,7 +83,7 @@ def blocked_join(
         .where("(_left_blocks > 1 OR _right_blocks > 1) AND least(_left_blocks, _right_blocks) > 0")
     )
     if n_crowded == 0:
-        return left.join(right, list(keys)).where(differ)
+        return fanning_join(left, right, keys).where(differ)
     if labels:
         left, right = _with_pairing(left, right, keys, labels, crowded)
         return blocked_join(left, right, [*keys, "_pairing"], block_rows).drop("_pairing").where(differ)

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from stormcell.functions.json import member, object_elements, read_json, read_whole
-from stormcell.functions.sql import let, literal, with_columns, with_costly_columns
+from stormcell.functions.sql import let, literal, literals, named, with_columns, with_costly_columns
 from stormcell.sources.files import path_matches
 
 # The members of a feature's attributes that are kept, in the order of the polygon table.
@@ -51,9 +51,8 @@ def _feature_columns(attributes: Sequence[str]) -> list[str]:
     return ["feature.geometry.rings", *(f"feature.attributes.{name} AS {name.lower()}" for name in attributes)]
 
 
-def _read_features(text: str, attributes: Sequence[str]) -> str:
+def _read_features(text: str, feature_type: str) -> str:
     """The features in the JSON text of an array; null if it is no array."""
-    feature_type = _feature_type(attributes)
     one_by_one = f"transform({object_elements(text)}, item -> {read_json('item', feature_type)})"
     features = let("all", read_whole(text, f"array<{feature_type}>"), f"if(all.fits, all.value, {one_by_one})")
     return f"if(startswith({text}, '['), {features}, NULL)"
@@ -83,10 +82,13 @@ def _with_layers(
     return with_costly_columns(lines, _content=content).selectExpr(*lines.columns, "_content.*")
 
 
+def _with_features(lines: DataFrame, feature_type: str) -> DataFrame:
+    return _with_layers(lines, f"array<{feature_type}>", lambda text: _read_features(text, feature_type))
+
+
 def parse_lines(lines: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Add ``well_formed`` and ``layers``, an array of feature arrays with the given attributes."""
-    features_type = f"array<{_feature_type(attributes)}>"
-    return _with_layers(lines, features_type, lambda text: _read_features(text, attributes))
+    return _with_features(lines, _feature_type(attributes))
 
 
 def explode_features(parsed: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
@@ -125,8 +127,9 @@ def list_polygons(layers: DataFrame) -> DataFrame:
 
     The explode is an outer one because Spark guards an inner one with a filter that parses again.
     """
+    features = _read_features("features", _feature_type(ATTRIBUTES))
     return (
-        layers.selectExpr(f"posexplode_outer({_read_features('features', ATTRIBUTES)}) AS (at, feature)")
+        layers.selectExpr(f"posexplode_outer({features}) AS (at, feature)")
         .where("at IS NOT NULL")
         .selectExpr(*_feature_columns(ATTRIBUTES))
     )
@@ -151,3 +154,26 @@ def line_audit(lines: DataFrame, pattern: str) -> DataFrame:
         "n_features",
         "if(layers IS NULL, json_text, NULL) AS json_text",
     )
+
+
+def attribute_coverage(lines: DataFrame) -> DataFrame:
+    """Every attribute name that the feed uses or the polygon table expects, and what becomes of it.
+
+    The polygon table takes a fixed list of names, so a new or misspelt one is otherwise lost unnoticed.
+    ``first_file`` and ``last_file`` date the name's use, since feed paths start with the time of arrival.
+    """
+    members = "transform(flatten(array_compact(layers)), feature -> array_distinct(map_keys(feature.attributes)))"
+    used = (
+        _with_features(lines, "struct<attributes: map<string, string>>")
+        .selectExpr("file_path", f"explode_outer(flatten(array_compact({members}))) AS attribute")
+        .where("attribute IS NOT NULL")
+    )
+    expected = lines.sparkSession.sql(f"SELECT explode(array({literals(ATTRIBUTES)})) AS attribute")
+    finding = f"""
+        CASE WHEN count(file_path) = 0 THEN 'never_sent'
+             WHEN attribute IN ({literals(ATTRIBUTES)}) THEN 'loaded'
+             WHEN upper(trim(attribute)) IN ({literals(ATTRIBUTES)}) THEN 'misspelt'
+             ELSE 'not_loaded' END"""
+    usage = {"n_features": "count(file_path)", "first_file": "min(file_path)", "last_file": "max(file_path)"}
+    names = used.unionByName(expected, allowMissingColumns=True)
+    return names.groupBy("attribute").agg(*named(finding=finding, **usage))

@@ -77,6 +77,11 @@ def alert_line_audit(
     return _store_audit(audit, ("file_path", "line_no"), "json_text", output_dir or new_folder(spark, "line-audit"))
 
 
+def alert_attribute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find attributes that the feed sends but the polygon table drops, and those it no longer sends."""
+    return feed.attribute_coverage(read_alert_lines(spark, data_dir))
+
+
 def alert_typed_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the whole feed as typed features, counting the values that could not be converted."""
     return store_typed_features(read_alert_lines(spark, data_dir), output_dir or new_folder(spark, "features"))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormcell.plans.cells import faults, kpis, series
+from stormcell.plans.cells import faults, inventory, kpis, series
 from stormcell.plans.inputs import cell_periods
 from stormcell.sinks.parquet import write_dataset
+from stormcell.sources.tables import read_table
 from stormcell.workspace import new_folder
 
 
@@ -54,3 +55,8 @@ def cell_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each cell's downlink volume on a regular grid, filling short gaps."""
     return series.fill_gaps(cell_periods(spark, data_dir))
+
+
+def site_inventory_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find sites that the inventory lacks, misplaces or puts under the wrong controller."""
+    return inventory.inventory_findings(cell_periods(spark, data_dir), read_table(spark, data_dir, "cell_sites"))

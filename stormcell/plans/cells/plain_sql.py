@@ -89,7 +89,8 @@ WITH {PERIODS},
 measured AS (
     SELECT {_CELL}, time_bucket(INTERVAL 30 MINUTE, t) AS s, avg(c41005) AS v
     FROM periods WHERE c41005 IS NOT NULL GROUP BY ALL),
-grid AS (SELECT {_CELL}, unnest(generate_series(min(s), max(s), INTERVAL 30 MINUTE)) AS s FROM measured GROUP BY {_CELL}),
+grid AS (SELECT {_CELL}, unnest(generate_series(min(s), max(s), INTERVAL 30 MINUTE)) AS s
+         FROM measured GROUP BY {_CELL}),
 framed AS (
     SELECT {_CELL}, s, v,
            max(if(v IS NULL, NULL, [epoch(s), v])) OVER (PARTITION BY {_CELL} ORDER BY s) AS a,
@@ -97,7 +98,25 @@ framed AS (
     FROM grid LEFT JOIN measured USING ({_CELL}, s))
 SELECT {_CELL}, s::VARCHAR AS slot,
        CASE WHEN v IS NOT NULL THEN v
-            WHEN b[1] - a[1] <= 5 * 1800 THEN a[2] + (b[2] - a[2]) * (epoch(s) - a[1]) / (b[1] - a[1]) END AS downlink_mb,
+            WHEN b[1] - a[1] <= 5 * 1800 THEN a[2] + (b[2] - a[2]) * (epoch(s) - a[1]) / (b[1] - a[1])
+       END AS downlink_mb,
        CASE WHEN v IS NOT NULL THEN 'measured' WHEN b[1] - a[1] <= 5 * 1800 THEN 'filled' ELSE 'missing' END AS origin
 FROM framed
 """
+
+INVENTORY_FINDINGS_SQL = f"""
+WITH {PERIODS},
+measured AS (SELECT nodeb_id, last(rnc_id ORDER BY t, rnc_id) AS measured_rnc, max(begintime) AS last_period
+             FROM periods GROUP BY nodeb_id),
+findings AS (
+    SELECT nodeb_id, 'unlisted' AS finding FROM measured ANTI JOIN cell_sites USING (nodeb_id)
+    UNION ALL SELECT nodeb_id, 'never_measured' FROM cell_sites ANTI JOIN measured USING (nodeb_id)
+              WHERE rnc_id IS NOT NULL
+    UNION ALL SELECT nodeb_id, if(rnc_id IS NULL, 'planned_but_live', 'other_controller')
+              FROM cell_sites JOIN measured USING (nodeb_id) WHERE rnc_id IS DISTINCT FROM measured_rnc
+    UNION ALL SELECT nodeb_id, 'no_position' FROM cell_sites
+              WHERE lon IS NULL OR lat IS NULL OR abs(lon) > 180 OR abs(lat) > 90 OR (lon = 0 AND lat = 0)
+    UNION ALL SELECT nodeb_id, 'no_offset' FROM cell_sites WHERE utc_offset_min IS NULL)
+SELECT nodeb_id, finding, rnc_id AS listed_rnc, measured_rnc, last_period
+FROM findings LEFT JOIN cell_sites USING (nodeb_id) LEFT JOIN measured USING (nodeb_id)
+"""

@@ -128,7 +128,11 @@ def _granted(wishes: DataFrame, ties: DataFrame) -> DataFrame:
         "stack(2, rnc_id, 'out', spare, to_rnc, 'in', room) AS (controller, direction, allowance)",
     )
     queued = over_preceding(
-        claims, ["controller", "direction"], ["gain DESC", "nodeb_id"], "-floor(16 * log2(gain))", taken=("sum", "load_mb")
+        claims,
+        ["controller", "direction"],
+        ["gain DESC", "nodeb_id"],
+        "-floor(16 * log2(gain))",
+        taken=("sum", "load_mb"),
     )
     return (
         queued.groupBy("nodeb_id", "to_rnc")

@@ -168,6 +168,11 @@ def pm_group_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.group_inventory(read_measurement_files(spark, data_dir), _group_tables(spark, data_dir))
 
 
+def pm_value_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every delivered value: accepted, or dropped by which step of the load."""
+    return audits.value_accounting(read_measurement_files(spark, data_dir), stored_lookups(spark, data_dir))
+
+
 def pm_counter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find new, dead and unloadable counters by comparing files, allow-list and schemas."""
     return audits.counter_coverage(

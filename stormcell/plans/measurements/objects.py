@@ -55,7 +55,7 @@ def _first_unreadable(text: str) -> str:
 
 
 def _known_groups(files: DataFrame, tables: DataFrame) -> DataFrame:
-    return with_columns(list_groups(files).join(tables, "meas_info_id"), objects="info.measValue")
+    return list_groups(files).join(tables, "meas_info_id").selectExpr("*", "info.measValue AS objects")
 
 
 def _with_kept_positions(groups: DataFrame, lookups: Lookups) -> DataFrame:
@@ -122,10 +122,15 @@ def _checked_objects(groups: DataFrame) -> DataFrame:
     ).drop("info", "objects", "allowed_ids", "_numbers", "_faults", "_index")
 
 
+def check_objects(groups: DataFrame, lookups: Lookups) -> DataFrame:
+    """One row per entry of the groups' ``objects``, with the ``numbers`` that ``table_name`` allows."""
+    read = _with_readings(_with_kept_positions(groups, lookups), "kept")
+    return _checked_objects(read).where("object_pos IS NOT NULL")
+
+
 def list_objects(files: DataFrame, lookups: Lookups) -> DataFrame:
     """The checked objects of all known groups of sound files."""
-    groups = _with_kept_positions(_known_groups(files, lookups.tables), lookups)
-    return _checked_objects(_with_readings(groups, "kept")).where("object_pos IS NOT NULL")
+    return check_objects(_known_groups(files, lookups.tables), lookups)
 
 
 def object_keys(files: DataFrame, tables: DataFrame) -> DataFrame:

@@ -26,13 +26,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(scan: DataFrame, *keys: str, max_tasks: int | None = None) -> DataFrame:
     """Shuffle a scan over all cores by ``keys`` if it would leave half of them or more idle.
 
-    A large input has enough splits and is returned as it is. Where ``keys`` may be skewed, pass
-    ``max_tasks`` to limit the shuffle to inputs of that many splits.
+    A large input has enough splits and is returned as it is. In one of middling size, only the splits in
+    which a row group starts have rows; those are counted, which reads no column. Where ``keys`` may be
+    skewed, pass ``max_tasks`` to limit the shuffle to inputs that keep so few tasks busy.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() > min(cores // 2, max_tasks or cores):
-        return scan
-    return scan.repartition(cores, *keys)
+    too_few = min(cores // 2, max_tasks or cores)
+    busy = scan.rdd.getNumPartitions()
+    if too_few < busy <= 2 * cores:
+        busy = scan.selectExpr("spark_partition_id()").distinct().count()
+    return scan.repartition(cores, *keys) if busy <= too_few else scan
 
 
 def read_measurement_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,12 @@ def lines(data_dir):
         except ValueError:
             line.layers, line.is_json = None, False
         line.features = [
-            (i, j, _text(_member(_member(f, "geometry"), "rings")), *(_text(_member(_member(f, "attributes"), n)) for n in NAMES))
+            (
+                i,
+                j,
+                _text(_member(_member(f, "geometry"), "rings")),
+                *(_text(_member(_member(f, "attributes"), n)) for n in NAMES),
+            )
             for i, layer in enumerate(line.layers or [], start=1)
             for j, f in enumerate(_member(layer, "features", list) or [], start=1)
         ]
@@ -81,7 +86,12 @@ def alert_layer_view(data_dir):
 
 def alert_line_audit(data_dir):
     for line in lines(data_dir):
-        status = "ok" if line.features else "no_features" if line.layers is not None else "no_layers" if line.is_json else "not_json"
+        status = (
+            "ok" if line.features
+            else "no_features" if line.layers is not None
+            else "no_layers" if line.is_json
+            else "not_json"
+        )
         yield line.file_path, line.line_no, line.in_load, status, len(line.layers or []), len(line.features)
 
 
@@ -98,7 +108,9 @@ def alert_typed_features(data_dir):
                     line_no=line.line_no,
                     layer_pos=layer_pos,
                     feature_pos=feature_pos,
-                    **{name: int(text[name]) if re.fullmatch("[0-9]{1,18}", text[name] or "") else None for name in IDS},
+                    **{
+                        name: int(text[name]) if re.fullmatch("[0-9]{1,18}", text[name] or "") else None for name in IDS
+                    },
                     issued_at=_instant(text["issue_date_time"]),
                     starts_at=_instant(text["start_date_time"]),
                     ends_at=_instant(text["end_date_time"]),
@@ -194,7 +206,9 @@ def alert_polygon_shapes(data_dir):
             yield *key, shape_status(rings), *[None] * 6
             continue
         west, south, east, north = box(rings)
-        doubled = sum((p[0] - west) * (q[1] - south) - (q[0] - west) * (p[1] - south) for r in rings for p, q in pairwise(r))
+        doubled = sum(
+            (p[0] - west) * (q[1] - south) - (q[0] - west) * (p[1] - south) for r in rings for p, q in pairwise(r)
+        )
         area = abs(doubled) / 2 * 111.32**2 * math.cos(math.radians((south + north) / 2))
         yield *key, "valid", sum(map(len, rings)), west, south, east, north, area
 
@@ -258,12 +272,16 @@ def union_km2(polygons, step=0.0003):
 
 
 def share_ground(a, b):
-    first, second = (np.array([[complex(*p), complex(*q)] for ring in rings for p, q in pairwise(ring)]) for rings in (a, b))
+    first, second = (
+        np.array([[complex(*p), complex(*q)] for ring in rings for p, q in pairwise(ring)]) for rings in (a, b)
+    )
     start, along, across = second[:, 0] - first[:, :1], first[:, 1:] - first[:, :1], second[:, 1] - second[:, 0]
     with np.errstate(all="ignore"):
         s, t = ((start.conj() * direction).imag / (along.conj() * across).imag for direction in (across, along))
     crossing = ((s >= 0) & (s <= 1) & (t >= 0) & (t <= 1)).any()
-    return crossing or any(covers(outer, *np.array(ring).T).any() for outer, inner in ((a, b), (b, a)) for ring in inner)
+    return (
+        crossing or any(covers(outer, *np.array(ring).T).any() for outer, inner in ((a, b), (b, a)) for ring in inner)
+    )
 
 
 @cache
@@ -284,12 +302,16 @@ def storm_systems(data_dir):
     for system_id, members in grouped(zones, lambda zone: system[zone.alert_id]).items():
         alerts = {zone.alert_id for zone in members}
         for alert in alerts:
-            yield alert, system_id, len(alerts), min(z.active_from for z in members), max(z.active_until for z in members)
+            yield (
+                alert, system_id, len(alerts), min(z.active_from for z in members), max(z.active_until for z in members)
+            )
 
 
 def located_sites(data_dir):
     sites = table_rows(data_dir, "cell_sites")
-    return {s.nodeb_id: s for s in sites if None not in (s.lon, s.lat) and math.isfinite(s.lon) and math.isfinite(s.lat)}
+    return {
+        s.nodeb_id: s for s in sites if None not in (s.lon, s.lat) and math.isfinite(s.lon) and math.isfinite(s.lat)
+    }
 
 
 @cache
@@ -304,7 +326,15 @@ def sites_under_alert(data_dir):
     for nodeb_id, covering in zones_by_site(data_dir).items():
         for alert, zones in grouped(covering, lambda zone: zone.alert_id).items():
             spans = [(zone.active_from, zone.active_until) for zone in zones]
-            yield nodeb_id, alert, len(zones), min(spans)[0], max(end for _, end in spans), union_seconds(spans), worst(zones)
+            yield (
+                nodeb_id,
+                alert,
+                len(zones),
+                min(spans)[0],
+                max(end for _, end in spans),
+                union_seconds(spans),
+                worst(zones),
+            )
 
 
 def utc_period(begintime, site):
@@ -326,3 +356,15 @@ def storm_cell_impact(data_dir, periods):
         drop_rate = sum(row.c41003 for row in both) / releases if releases else None
         n_cells = len({(row.nodeb_id, row.cell_id) for row in rows})
         yield *key, len(rows), n_cells, drop_rate, sum(unavailable) / len(unavailable) if unavailable else None
+
+
+def alert_attribute_coverage(data_dir):
+    uses = {name: [] for name in NAMES}
+    for line in lines(data_dir):
+        for layer in line.layers or []:
+            for feature in _member(layer, "features", list) or []:
+                for name in _member(feature, "attributes", dict) or {}:
+                    uses.setdefault(name, []).append(line.file_path)
+    for name, paths in uses.items():
+        finding = "loaded" if name in NAMES else "misspelt" if name.strip(" ").upper() in NAMES else "not_loaded"
+        yield name, finding if paths else "never_sent", len(paths), min(paths, default=None), max(paths, default=None)

@@ -43,7 +43,10 @@ def _id_after(text, anchor):
 
 @cache
 def tables_by_group(data_dir):
-    lines = (row.line_text.split(",") + [""] for row in sorted(table_rows(data_dir, "pm_group_lines"), key=lambda r: r.line_no))
+    lines = (
+        row.line_text.split(",") + [""]
+        for row in sorted(table_rows(data_dir, "pm_group_lines"), key=lambda r: r.line_no)
+    )
     return {as_int32(fields[0]): fields[1] for fields in lines if as_int32(fields[0]) is not None and fields[1]}
 
 
@@ -75,7 +78,9 @@ def _parse(file):
             pos=pos,
             id=as_int32(info.get("measInfoId")),
             ids=_tokens(info.findtext("{*}measTypes")),
-            objects=[(v.get("measObjLdn"), _tokens(v.findtext("{*}measResults"))) for v in info.findall("{*}measValue")],
+            objects=[
+                (v.get("measObjLdn"), _tokens(v.findtext("{*}measResults"))) for v in info.findall("{*}measValue")
+            ],
         )
         for pos, info in enumerate(root.findall("{*}measData/{*}measInfo"), start=1)
     ]
@@ -109,7 +114,11 @@ def objects(data_dir):
             key = (file.begintime, *ids) if table == "HSPA" else (file.begintime, *ids, *target, file.file_path)
             pairs = [(at, f"C{i}", entry) for at, (i, entry) in enumerate(zip(group.ids, entries), start=1)]
             pairs = [pair for pair in pairs if (table, pair[1]) in allowed(data_dir)]
-            bad = [p[1:] for p in pairs if not re.fullmatch(r"NIL|null|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", p[2], re.ASCII)]
+            bad = [
+                p[1:]
+                for p in pairs
+                if not re.fullmatch(r"NIL|null|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", p[2], re.ASCII)
+            ]
             fault = ("bad_key", None, None) if None in key else ("bad_value", *bad[0]) if bad else None
             found.append(
                 SimpleNamespace(
@@ -121,7 +130,9 @@ def objects(data_dir):
                     key=key,
                     record_key=None if None in key else "|".join(map(str, key)),
                     fault=fault,
-                    values=[(at, c, None if v in ("NIL", "null") else float(v)) for at, c, v in ([] if fault else pairs)],
+                    values=[
+                        (at, c, None if v in ("NIL", "null") else float(v)) for at, c, v in ([] if fault else pairs)
+                    ],
                 )
             )
     return found
@@ -155,11 +166,20 @@ def pm_load_umtscell(data_dir):
 def pm_load_restart(data_dir):
     for key, rows in grouped(pm_load_umtscell(data_dir), lambda row: (row[0][:10], row[1])).items():
         soft = known(row[7] for row in rows)
-        yield *key, len(rows), len({r[6] for r in rows}), sum(len(known(r[7:])) for r in rows), sum(soft) if soft else None
+        yield (
+            *key,
+            len(rows),
+            len({r[6] for r in rows}),
+            sum(len(known(r[7:])) for r in rows),
+            sum(soft) if soft else None,
+        )
 
 
 def pm_load_strict(data_dir):
-    faults = grouped((o for o in objects(data_dir) if o.fault and o.table == "HSPA" and on_load_days(o.file)), lambda o: o.file.sender)
+    faults = grouped(
+        (o for o in objects(data_dir) if o.fault and o.table == "HSPA" and on_load_days(o.file)),
+        lambda o: o.file.sender,
+    )
     for sender, sent in grouped(files(data_dir), lambda file: file.sender).items():
         bad_files = sum(f.status != "ok" and (f.status != "bad_group_id" or on_load_days(f)) for f in sent)
         if bad_files or faults[sender]:
@@ -173,7 +193,9 @@ def pm_backfill_days(data_dir):
     for table, n_keys in (("HSPA", 4), ("UMTSCELL", 7)):
         for day, rows in grouped(wide_rows(data_dir, table, lambda file: True), lambda row: row[0][:10]).items():
             sizes = [len(known(row[n_keys:])) for row in rows]
-            yield table, day, len(rows), len({r[0] for r in rows}), len({r[1] for r in rows}), sizes.count(0), sum(sizes)
+            yield (
+                table, day, len(rows), len({r[0] for r in rows}), len({r[1] for r in rows}), sizes.count(0), sum(sizes)
+            )
 
 
 def pm_file_audit(data_dir):
@@ -214,7 +236,14 @@ def pm_counter_coverage(data_dir):
                 "not_allowed": counter not in listed,
                 "loaded": True,
             }
-            yield table, counter, counter in listed, counter in fields, len(reports[counter]), next(filter(findings.get, findings))
+            yield (
+                table,
+                counter,
+                counter in listed,
+                counter in fields,
+                len(reports[counter]),
+                next(filter(findings.get, findings)),
+            )
 
 
 def pm_merge_conflicts(data_dir):
@@ -244,13 +273,43 @@ def pm_delivery_delays(data_dir):
             math.floor(f.arrived_at.timestamp()) - math.floor(datetime.fromisoformat(f.header_time).timestamp()) - 1800
             for f in sent
         ]
-        yield *key, len(sent), sum(d < 0 for d in delays), sum(d > 3600 for d in delays), float(statistics.median(delays)), max(delays)
+        yield (
+            *key,
+            len(sent),
+            sum(d < 0 for d in delays),
+            sum(d > 3600 for d in delays),
+            float(statistics.median(delays)),
+            max(delays),
+        )
 
 
 def pm_missing_periods(data_dir):
-    usable = [f for f in files(data_dir) if on_load_days(f) and wall_clock(f.begintime) and any(g.objects for g in f.groups)]
+    usable = [
+        f for f in files(data_dir) if on_load_days(f) and wall_clock(f.begintime) and any(g.objects for g in f.groups)
+    ]
     for sender, sent in grouped(usable, lambda file: file.sender).items():
-        slots = {time.replace(minute=time.minute // 30 * 30, second=0) for time in (wall_clock(f.begintime) for f in sent)}
+        slots = {
+            time.replace(minute=time.minute // 30 * 30, second=0) for time in (wall_clock(f.begintime) for f in sent)
+        }
         for slot, following in pairwise(sorted(slots)):
             if following - slot > HALF_HOUR:
                 yield sender, str(slot + HALF_HOUR), str(following), (following - slot) // HALF_HOUR - 1
+
+
+def pm_value_accounting(data_dir):
+    checked = {found.place: found for found in objects(data_dir)}
+    fates = {}
+    for group in groups(data_dir):
+        table, file = tables_by_group(data_dir).get(group.id), group.file
+        for pos, (_, entries) in enumerate(group.objects, start=1):
+            counts = fates.setdefault((file.sender, file.begintime[:10], table), [0] * 6)
+            for at, entry in enumerate(entries):
+                dropped_by = (
+                    table is None,
+                    table is not None and checked[file.file_path, group.pos, pos].fault is not None,
+                    at >= len(group.ids),
+                    at < len(group.ids) and (table, f"C{group.ids[at]}") not in allowed(data_dir),
+                    entry in ("NIL", "null"),
+                )
+                counts[(*dropped_by, True).index(True)] += 1
+    return [(*key, sum(counts), *counts) for key, counts in fates.items()]

@@ -110,9 +110,21 @@ def document(begin, *groups):
 
 def _measurement_files(rng):
     noon = "2015-07-21T12:00:00-05:00"
-    sound = document(noon, group(1, "41001 41003 ", (cell(10, 1), "5 1 ")), group(2, "52001", (relation(10, 1, 7, 2), "3")))
+    sound = document(
+        noon, group(1, "41001 41003 ", (cell(10, 1), "5 1 ")), group(2, "52001", (relation(10, 1, 7, 2), "3"))
+    )
     lists = [
-        "1 2 3 4 ", "1 2", "1 2 3 4 x y", "NIL null 3 NIL", "1 2 3 word", " 1 2 3", "1  3", "", "   ", None, "1e3 -.5 +5. 1E-2",
+        "1 2 3 4 ",
+        "1 2",
+        "1 2 3 4 x y",
+        "NIL null 3 NIL",
+        "1 2 3 word",
+        " 1 2 3",
+        "1  3",
+        "",
+        "   ",
+        None,
+        "1e3 -.5 +5. 1E-2",
         "nil", "NILL", "1,5", "1d", "NaN", "0x1p3", "１", "1\t2", "1 <!-- note -->2 <![CDATA[3]]> &#52;",
     ]
     names = [
@@ -122,15 +134,21 @@ def _measurement_files(rng):
     texts = [
         sound, sound, sound.replace("\n", "\r\n"), "﻿" + sound, sound + "<!-- end --> ", sound.replace("5 1", "6 NIL"),
         sound.replace("<", "<p:").replace("<p:/", "</p:").replace("<p:?", "<?").replace("xmlns", "xmlns:p"),
-        sound.replace("<measData>", "<measData/><measData>").replace("</measInfo><", "</measInfo></measData><measData><"),
+        sound.replace("<measData>", "<measData/><measData>").replace(
+            "</measInfo><", "</measInfo></measData><measData><"
+        ),
         "", "", " ", sound[:-30], sound + "junk", sound + sound, sound + "<x/>", sound.replace("AB", "A&B"),
         sound.replace("measCollecFile", "otherFile"), "<measCollecFile/>", sound.replace(f' beginTime="{noon}"', ""),
         document(noon), document(noon, group(1, "41001")), document(noon, group(1, None, (cell(16, 1), "1"))),
         document(noon, group(1, "41001 41002 41001 77 ", *((cell(20, i), text) for i, text in enumerate(lists)))),
         document(noon, group(3, "41002 99", *((name, "1 2") for name in names), (cell(17, 1), "1 bad"))),
         document(noon, group(1, "410\n01 41002\n41003  41004", (cell(18, 1), "1 2 3 4"), (cell(18, 1), "9 9 9 NIL"))),
-        document(noon, *(group(n, "41001 1", (relation(19, 1, 7, 1), "1 2"), (cell(19, 1), "1")) for n in (99, 2, 4, 5, -6))),
-        document(noon, group(-6, "", (relation(19, 1, 7, 1), ""), (relation(19, 2, 7, 1), "8"), (relation(19, 3, 7, 1), " "))),
+        document(
+            noon, *(group(n, "41001 1", (relation(19, 1, 7, 1), "1 2"), (cell(19, 1), "1")) for n in (99, 2, 4, 5, -6))
+        ),
+        document(
+            noon, group(-6, "", (relation(19, 1, 7, 1), ""), (relation(19, 2, 7, 1), "8"), (relation(19, 3, 7, 1), " "))
+        ),
         *(sound.replace('Id="2"', f'Id="{bad}"') for bad in ("G-2", " 2", "", "2147483648")),
         document("2015-07-01T00:00:00Z", group(None, "1")),
         *(
@@ -149,7 +167,9 @@ def _measurement_files(rng):
     ]
     files += [
         (path, "paths", start + timedelta(seconds=4500 * i), sound)
-        for i, path in enumerate(["/in/rnc7/a.xml", "/in/RNC_relay8/RNC7/a|b.xml", "/in/RNC7/\U0001f327.xml", "/in/RNC7/ｚ.xml"])
+        for i, path in enumerate(
+            ["/in/rnc7/a.xml", "/in/RNC_relay8/RNC7/a|b.xml", "/in/RNC7/\U0001f327.xml", "/in/RNC7/ｚ.xml"]
+        )
     ]
     for i in range(90):
         rnc = rng.choice([7, 7, 8, 9])
@@ -161,11 +181,20 @@ def _measurement_files(rng):
 
         text = document(
             f"{begin:%Y-%m-%dT%H:%M:%S}-05:00",
-            group(rng.choice([1, 3]), ids, *((cell(rng.randrange(1, 7), rng.randrange(1, 3)), values()) for _ in range(6))),
+            group(
+                rng.choice([1, 3]), ids, *((cell(rng.randrange(1, 7), rng.randrange(1, 3)), values()) for _ in range(6))
+            ),
             group(2, "52001 52002 52001 52009", *((relation(1, 1, 7, rng.randrange(3)), values()) for _ in range(3))),
         )
         delay = timedelta(hours=5, minutes=rng.choice([20, 35, 40, 90, 95, 3000]), seconds=rng.randrange(3))
-        files.append((f"/in/RNC{rnc}/{rng.random():.6f}.xml" if i > 2 else f"/in/RNC7/{i}.xml", f"S{rnc}", utc(str(begin)) + delay, text))
+        files.append(
+            (
+                f"/in/RNC{rnc}/{rng.random():.6f}.xml" if i > 2 else f"/in/RNC7/{i}.xml",
+                f"S{rnc}",
+                utc(str(begin)) + delay,
+                text,
+            )
+        )
     return files
 
 
@@ -178,10 +207,15 @@ def _spoiled(rng, value):
 
 def _cell_master(rng):
     rows = []
-    cells = [(7, 1, n) for n in range(1, 8)] + [(7, 2, 1), (7, 2, 8), (8, 3, 1), (8, 4, 2), (8, 5, 3), (9, 6, 1), (2**40, 99, -1)]
+    cells = (
+        [(7, 1, n) for n in range(1, 8)]
+        + [(7, 2, 1), (7, 2, 8), (8, 3, 1), (8, 4, 2), (8, 5, 3), (9, 6, 1), (2**40, 99, -1)]
+    )
     for rnc, site, number in cells:
         state = "up"
-        times = [datetime(2015, 7, 16) + timedelta(minutes=30 * slot) for slot in range(5 * 48 + 4) if rng.random() > 0.04]
+        times = [
+            datetime(2015, 7, 16) + timedelta(minutes=30 * slot) for slot in range(5 * 48 + 4) if rng.random() > 0.04
+        ]
         times = [time for time in times if not (time.day == 17 and time.hour < number)]
         times += [time + timedelta(seconds=rng.choice([1, 900])) for time in times if rng.random() < 0.05]
         if number == 8:
@@ -193,34 +227,60 @@ def _cell_master(rng):
             attempts = (rng.randrange(30, 40) * rng.choice([1] * 30 + [9]) + 0.1) * bool(working)
             users = 3 if number == 2 else rng.randrange(20)
             for _ in range(rng.choice([1, 1, 1, 1, 3])):
-                values = [attempts, attempts // 2, rng.randrange(3) * bool(working), attempts // 1, rng.randrange(4) * time.hour]
+                values = [
+                    attempts,
+                    attempts // 2,
+                    rng.randrange(3) * bool(working),
+                    attempts // 1,
+                    rng.randrange(4) * time.hour,
+                ]
                 values += [1, users, users + rng.randrange(3), 40 if number == 3 else 30 + users / 3 + rng.random()]
                 values += [1800 * (state == "down"), -100, rng.randrange(2), 0, 0, 4294967295]
                 loaded_at = utc("2015-07-21") + timedelta(hours=rng.randrange(2))
-                rows.append((str(time), rnc, site, number, *(_spoiled(rng, value) for value in values), None, loaded_at))
+                rows.append(
+                    (str(time), rnc, site, number, *(_spoiled(rng, value) for value in values), None, loaded_at)
+                )
     rows += [(text, *rows[0][1:]) for text in _BAD_TIMES]
     return [*rows, *rows[:20], ("2015-07-18 00:00:00", 9, 77, 77, *[None] * 16, utc("2015-07-21"))]
 
 
 def _relation_master(rng):
-    cells = [(7, 1, n) for n in range(1, 8)] + [(7, 2, 1), (7, 2, 8), (8, 3, 1), (8, 4, 2), (8, 5, 3), (9, 6, 1), (2**40, 99, -1)]
+    cells = (
+        [(7, 1, n) for n in range(1, 8)]
+        + [(7, 2, 1), (7, 2, 8), (8, 3, 1), (8, 4, 2), (8, 5, 3), (9, 6, 1), (2**40, 99, -1)]
+    )
     cells += [(10, 50, n) for n in range(8)]
     rows = []
     for source in cells:
-        for dest_rnc, _, dest_cell in [*rng.sample(cells, 2), rng.choice([source, cells[0], (11, 0, rng.randrange(3))])]:
+        for dest_rnc, _, dest_cell in [
+            *rng.sample(cells, 2), rng.choice([source, cells[0], (11, 0, rng.randrange(3))])
+        ]:
             scale = rng.choice([0, 3, 30])
             for _ in range(12):
                 begintime = str(datetime(2015, 7, 20, 22) + timedelta(minutes=30 * rng.randrange(8)))
                 values = [_spoiled(rng, scale * rng.choice([0, 1, 1, 2, -1]) + 0) for _ in range(11)]
                 loaded_at = utc("2015-07-21") + timedelta(hours=rng.randrange(2))
-                rows.append((begintime, *source, dest_rnc, dest_cell, f"/in/RNC7/{rng.randrange(3)}.xml", *values, None, loaded_at))
+                rows.append(
+                    (
+                        begintime,
+                        *source,
+                        dest_rnc,
+                        dest_cell,
+                        f"/in/RNC7/{rng.randrange(3)}.xml",
+                        *values,
+                        None,
+                        loaded_at,
+                    )
+                )
     rows += 2 * [("2015-07-21 12:00:00", 7, 10, 1, 7, 2, "/in/RNC7/odd 00+%.xml", *[1.0] * 12, utc("2015-07-21"))]
     return [*rows, *rows[:20], *((text, *rows[0][1:]) for text in _BAD_TIMES)]
 
 
 SITES = [
     (1, 7, "One", 0.013, 0.017, -300), (2, 7, None, 0.013, 0.017, 60), (3, 8, "Three", -0.111, 0.093, -330),
-    (4, 8, "No offset", 0.051, -0.047, None), (5, None, "No position", None, 0.1, -300), (10, 7, "Ten", 0.151, 0.149, -300),
+    (4, 8, "No offset", 0.051, -0.047, None),
+    (5, None, "No position", None, 0.1, -300),
+    (10, 7, "Ten", 0.151, 0.149, -300),
     (97, 7, "Not a number", math.nan, 0.0, 0), (98, 7, "Far", 1e300, -1e300, 0), (99, 7, "Infinite", math.inf, 0.0, 0),
 ]
 
@@ -232,13 +292,23 @@ def square(west, south, width, height=None):
 
 def blob(rng, lon, lat, radius, corners=7):
     angles = sorted((rng.uniform(0, math.tau) for _ in range(corners)), reverse=True)
-    ring = [[round(lon + radius * math.cos(a), 6), round(lat + radius * rng.uniform(0.5, 1) * math.sin(a), 6)] for a in angles]
+    ring = [
+        [round(lon + radius * math.cos(a), 6), round(lat + radius * rng.uniform(0.5, 1) * math.sin(a), 6)]
+        for a in angles
+    ]
     return [*ring, ring[0]]
 
 
 def feature(alert, sequence, polygon, rings, start, minutes=90, **attributes):
     millis = int(start.timestamp() * 1000)
-    ids = {"OBJECTID": 1, "ALERT_ID": alert, "SEQUENCE_NUMBER": sequence, "POLYGON_NUMBER": polygon, "CLIENT_ID": 1, "RECIPIENT_ID": 1}
+    ids = {
+        "OBJECTID": 1,
+        "ALERT_ID": alert,
+        "SEQUENCE_NUMBER": sequence,
+        "POLYGON_NUMBER": polygon,
+        "CLIENT_ID": 1,
+        "RECIPIENT_ID": 1,
+    }
     times = {"ISSUE_DATE_TIME": millis - 60_500, "START_DATE_TIME": millis, "END_DATE_TIME": millis + minutes * 60_000}
     return {"attributes": {**ids, **times, "SEVERITY": "MINOR", **attributes}, "geometry": {"rings": rings}}
 
@@ -253,28 +323,87 @@ def _alert_lines(rng):
     plain = feature(1, 1, 1, box, start)
     one = json.dumps(plain)
     texts = [
-        "", " ", "null", "5", '"text"', "[]", f"[{feed_line(plain)}]", "<html>", "{}", feed_line(plain)[:-9], feed_line(plain) + " x",
-        feed_line(plain) + "}", 2 * feed_line(plain), f"{feed_line(plain)},{feed_line(plain)}", f" {feed_line(plain)}\t",
-        "{'layers':[{}]}", '{"layers":[NaN]}', '{"a": x, "layers":[{}]}', '{"Layers":[{}]}', '{"layers":null}', '{"layers":[]}',
-        '{"layers":""}', json.dumps({"layers": {"features": [plain]}}), json.dumps({"layers": "[{}]"}), json.dumps(feed_line(plain)),
+        "",
+        " ",
+        "null",
+        "5",
+        '"text"',
+        "[]",
+        f"[{feed_line(plain)}]",
+        "<html>",
+        "{}",
+        feed_line(plain)[:-9],
+        feed_line(plain) + " x",
+        feed_line(plain) + "}",
+        2 * feed_line(plain),
+        f"{feed_line(plain)},{feed_line(plain)}",
+        f" {feed_line(plain)}\t",
+        "{'layers':[{}]}",
+        '{"layers":[NaN]}',
+        '{"a": x, "layers":[{}]}',
+        '{"Layers":[{}]}',
+        '{"layers":null}',
+        '{"layers":[]}',
+        '{"layers":""}',
+        json.dumps({"layers": {"features": [plain]}}),
+        json.dumps({"layers": "[{}]"}),
+        json.dumps(feed_line(plain)),
         f'{{"layers":[{{}}],"layers":[{{"features":[{one}]}}]}}',
-        json.dumps({"layers": [None, 1, [{"features": [plain]}], json.dumps({"features": [plain]}), {"features": [plain]}]}),
-        json.dumps({"layers": [{"features": kind} for kind in (None, [], plain, "none", "", json.dumps([plain]), 2.5, True, [plain])]}),
+        json.dumps(
+            {"layers": [None, 1, [{"features": [plain]}], json.dumps({"features": [plain]}), {"features": [plain]}]}
+        ),
+        json.dumps(
+            {
+                "layers": [
+                    {"features": kind}
+                    for kind in (None, [], plain, "none", "", json.dumps([plain]), 2.5, True, [plain])
+                ]
+            }
+        ),
         feed_line(None, {}, {"geometry": None}, {"attributes": plain["attributes"]}, {"geometry": plain["geometry"]}),
         feed_line(7, "text", one, [plain], {**plain, "geometry": [1]}, {**plain, "attributes": "x"}, plain),
         feed_line(plain).replace('"SEVERITY"', '"SEVERITY": "EXTREME", "severity": "SEVERE", "SEVERITY"'),
     ]
-    awkward = ["a\nb\r\nc\x01d\\n\\N\\\\001\t\U0001f327/é\"", "\\N", "\\", "", None, 1.5, 10**30, True, {"a": [1, None]}]
+    awkward = [
+        "a\nb\r\nc\x01d\\n\\N\\\\001\t\U0001f327/é\"", "\\N", "\\", "", None, 1.5, 10**30, True, {"a": [1, None]}
+    ]
     texts += [feed_line(feature(2, 1, 1, box, start, TEXT=text)) for text in awkward]
-    texts += [feed_line(feature(alert, 1, 1, box, start)) for alert in ("003", -4, 5.0, " 6", 10**18 - 1, 10**18, "٧", None)]
-    times = ["2015-07-20T23:00:00Z", "2015-07-20T24:00:00Z", "2015-02-30T00:00:00Z", "2015-07-20T23:00:00", "1437433200000", 1437433200]
+    texts += [
+        feed_line(feature(alert, 1, 1, box, start)) for alert in ("003", -4, 5.0, " 6", 10**18 - 1, 10**18, "٧", None)
+    ]
+    times = [
+        "2015-07-20T23:00:00Z",
+        "2015-07-20T24:00:00Z",
+        "2015-02-30T00:00:00Z",
+        "2015-07-20T23:00:00",
+        "1437433200000",
+        1437433200,
+    ]
     texts += [feed_line(feature(10 + i, 1, 1, box, start, START_DATE_TIME=time)) for i, time in enumerate(times)]
     severities = [" Severe ", None, "mınor", "extreme", "\tMINOR", "MINOR", "MODERATE"]
-    texts += [feed_line(feature(20, i * 40_000, 1, box, start + timedelta(minutes=7 * i), SEVERITY=s)) for i, s in enumerate(severities)]
+    texts += [
+        feed_line(feature(20, i * 40_000, 1, box, start + timedelta(minutes=7 * i), SEVERITY=s))
+        for i, s in enumerate(severities)
+    ]
     shapes = [
-        [], [[]], [None], [[None]], box[0], {"x": 1}, 3, [[*box[0][:2], [1], *box[0][2:]]], [[*box[0][:2], [1, None], *box[0][2:]]],
-        [[[*point, 0] for point in box[0]]], [[[str(x), y] for x, y in box[0]]], [[["NaN", 1]] * 4], [box[0][:3]], [box[0][:4]],
-        [square(179.5, 0, 1)], [box[0][::-1]], [[[1, 1], [1.25, 1.3], [1.25, 1], [1, 1.3], [1, 1]]], [[[7.001, 7.001]] * 4],
+        [],
+        [[]],
+        [None],
+        [[None]],
+        box[0],
+        {"x": 1},
+        3,
+        [[*box[0][:2], [1], *box[0][2:]]],
+        [[*box[0][:2], [1, None], *box[0][2:]]],
+        [[[*point, 0] for point in box[0]]],
+        [[[str(x), y] for x, y in box[0]]],
+        [[["NaN", 1]] * 4],
+        [box[0][:3]],
+        [box[0][:4]],
+        [square(179.5, 0, 1)],
+        [box[0][::-1]],
+        [[[1, 1], [1.25, 1.3], [1.25, 1], [1, 1.3], [1, 1]]],
+        [[[7.001, 7.001]] * 4],
     ]
     texts.append(feed_line(*(feature(21, 1, i, rings, start) for i, rings in enumerate(shapes))))
     texts.append(
@@ -291,13 +420,27 @@ def _alert_lines(rng):
         for sequence in rng.sample(range(1, 5), rng.randrange(1, 4)):
             for polygon in range(rng.randrange(1, 3)):
                 rings = [blob(rng, rng.uniform(-0.25, 0.25), rng.uniform(-0.25, 0.25), rng.choice([0.02, 0.1, 0.3]))]
-                details = {"CLIENT_ID": rng.choice([1, 1, 2, alert, None]), "SEVERITY": rng.choice([*severities, "SEVERE"])}
+                details = {
+                    "CLIENT_ID": rng.choice([1, 1, 2, alert, None]), "SEVERITY": rng.choice([*severities, "SEVERE"])
+                }
                 moved = begin + timedelta(minutes=rng.choice([-20, 30, 60]) * sequence)
-                sent = [feature(alert, sequence, polygon, rings, moved, rng.choice([-5, 45, 200]), RECIPIENT_ID=r, **details) for r in (1, 2)]
+                sent = [
+                    feature(
+                        alert, sequence, polygon, rings, moved, rng.choice([-5, 45, 200]), RECIPIENT_ID=r, **details
+                    )
+                    for r in (1, 2)
+                ]
                 texts += [feed_line(*sent)] * rng.randrange(1, 3)
-    folders = ["15-07-20/22/00/poll"] * 5 + ["15-07-21/01/30/poll 1.tmp", "15-07-21/recovered/poll", "15-06-30/01/00/poll"]
+    folders = (
+        ["15-07-20/22/00/poll"] * 5 + ["15-07-21/01/30/poll 1.tmp", "15-07-21/recovered/poll", "15-06-30/01/00/poll"]
+    )
     return [
-        (f"/feeds/alerts/{folders[0] if i < 70 else rng.choice(folders)}", i + 1, utc("2015-07-16") + timedelta(hours=rng.randrange(96)), text)
+        (
+            f"/feeds/alerts/{folders[0] if i < 70 else rng.choice(folders)}",
+            i + 1,
+            utc("2015-07-16") + timedelta(hours=rng.randrange(96)),
+            text,
+        )
         for i, text in enumerate(texts)
     ]
 

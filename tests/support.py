@@ -77,7 +77,10 @@ def _close(a, b, tolerance):
 def assert_rows(actual, expected, tolerance=1e-9):
     """The frame or list ``actual`` has the ``expected`` rows, each as often, in any order."""
     actual, expected = (
-        sorted((tuple(vars(row).values()) if isinstance(row, SimpleNamespace) else tuple(row) for row in rows), key=_sort_key)
+        sorted(
+            (tuple(vars(row).values()) if isinstance(row, SimpleNamespace) else tuple(row) for row in rows),
+            key=_sort_key,
+        )
         for rows in (frame_rows(actual) if hasattr(actual, "toArrow") else actual, expected)
     )
     for got, wanted in zip(actual, expected):

@@ -19,7 +19,16 @@ def rows_respelled(frame, column="rings"):
 
 @pytest.mark.parametrize(
     "name",
-    ["alert_revisions", "alert_client_daily", "alert_zones", "alert_grid_exposure", "alert_overlaps", "storm_systems", "sites_under_alert"],
+    [
+        "alert_attribute_coverage",
+        "alert_revisions",
+        "alert_client_daily",
+        "alert_zones",
+        "alert_grid_exposure",
+        "alert_overlaps",
+        "storm_systems",
+        "sites_under_alert",
+    ],
 )
 def test_job_matches_brute_force(spark, data_dir, name):
     assert_rows(getattr(jobs, name)(spark, data_dir), getattr(expected, name)(data_dir))
@@ -63,7 +72,11 @@ def test_typed_features_count_what_they_cannot_convert(spark, data_dir, tmp_path
     assert_rows(rows_respelled(jobs.alert_typed_features(spark, data_dir, str(tmp_path))), features)
     lost = json.loads((tmp_path / "unconverted.json").read_text())
     for column, attribute in {"alert_id": "ALERT_ID", "starts_at": "START_DATE_TIME", "severity": "SEVERITY"}.items():
-        texts = [feature[3 + expected.NAMES.index(attribute)] for line in expected.lines(data_dir) for feature in line.features]
+        texts = [
+            feature[3 + expected.NAMES.index(attribute)]
+            for line in expected.lines(data_dir)
+            for feature in line.features
+        ]
         assert lost[column] == sum(getattr(feature, column) is None for feature in features) - texts.count(None)
 
 

@@ -16,6 +16,7 @@ from tests.support import assert_matches_sql, frame_rows, grouped, known, sql_ro
         (jobs.sleeping_cells, plain_sql.SLEEPING_CELLS_SQL),
         (jobs.cell_traffic_anomalies, plain_sql.TRAFFIC_ANOMALIES_SQL),
         (jobs.cell_gap_fill, plain_sql.FILLED_GAPS_SQL),
+        (jobs.site_inventory_audit, plain_sql.INVENTORY_FINDINGS_SQL),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )

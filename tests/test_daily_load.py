@@ -149,7 +149,8 @@ def test_counter_list_in_several_elements_reads_as_one(spark, landing):
 
 
 @pytest.mark.parametrize(
-    ("table", "n_counters", "max_reports"), [("HSPA", 20, 10), ("HSPA", 150, 999), ("HSPA", 40, 10), ("UMTSCELL", 40, 10)]
+    ("table", "n_counters", "max_reports"),
+    [("HSPA", 20, 10), ("HSPA", 150, 999), ("HSPA", 40, 10), ("UMTSCELL", 40, 10)],
 )
 def test_last_measured_value_wins_in_narrow_wide_and_crowded_tables(
     spark, landing, monkeypatch, table, n_counters, max_reports

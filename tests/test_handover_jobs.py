@@ -74,7 +74,10 @@ def test_many_active_relations_are_estimated_closely_whatever_their_order_and_re
         "0D AS c52003",
     )
     once, repeated = (
-        {row.load_day: row.n_relations for row in relations.active_relations(relations.daily_relation_sketches(rows)).collect()}
+        {
+            row.load_day: row.n_relations
+            for row in relations.active_relations(relations.daily_relation_sketches(rows)).collect()
+        }
         for rows in (master, master.union(master).repartition(3))
     )
     assert once == repeated == pytest.approx({"2015-07-10": 100_000, "2015-07-11": 100_000, None: 200_000}, rel=0.03)
@@ -82,9 +85,12 @@ def test_many_active_relations_are_estimated_closely_whatever_their_order_and_re
 
 def test_rehoming_lowers_border_traffic_and_keeps_loads_in_their_band(spark, data_dir):
     plan = {row.nodeb_id: row for row in frame_rows(jobs.rnc_rehoming_plan(spark, data_dir))}
-    homes = f"WITH {PERIODS} SELECT rnc_id, cell_id, last(nodeb_id ORDER BY t, nodeb_id) AS site FROM periods GROUP BY ALL"
+    homes = f"""WITH {PERIODS}
+        SELECT rnc_id, cell_id, last(nodeb_id ORDER BY t, nodeb_id) AS site FROM periods GROUP BY ALL"""
     site_of = {(row.rnc_id, row.cell_id): plan[row.site] for row in sql_rows(data_dir, homes)}
-    ties = [(site_of[a], site_of[b], row.attempts) for a, b, row in cells_and_edges(data_dir)[1] if {a, b} <= site_of.keys()]
+    ties = [
+        (site_of[a], site_of[b], row.attempts) for a, b, row in cells_and_edges(data_dir)[1] if {a, b} <= site_of.keys()
+    ]
     before = sum(attempts for a, b, attempts in ties if a.current_rnc != b.current_rnc)
     after = sum(attempts for a, b, attempts in ties if a.proposed_rnc != b.proposed_rnc)
     moved = {site for site, row in plan.items() if row.moved}

@@ -35,7 +35,9 @@ def test_cell_upsert(spark, data_dir):
     for key in {*stored, *loaded}:
         pairs = zip(stored.get(key, [None] * 16), loaded.get(key, [None] * 16))
         values = tuple(old if new is None else new for old, new in pairs)
-        rows.append((*key, *values, "inserted" if key not in stored else "unchanged" if values == stored[key] else "updated"))
+        rows.append(
+            (*key, *values, "inserted" if key not in stored else "unchanged" if values == stored[key] else "updated")
+        )
     assert_rows(jobs.hspa_master_upsert(spark, data_dir), rows)
 
 
@@ -60,7 +62,8 @@ def test_relation_upsert(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("job", "second_actions"), [(jobs.hspa_master_upsert, {"unchanged"}), (jobs.umtscell_master_upsert, {"kept", "replaced"})]
+    ("job", "second_actions"),
+    [(jobs.hspa_master_upsert, {"unchanged"}), (jobs.umtscell_master_upsert, {"kept", "replaced"})],
 )
 def test_upsert_can_be_repeated_and_rewrites_only_its_days(spark, odd_dir, tmp_path, job, second_actions):
     first = frame_rows(job(spark, odd_dir, str(tmp_path)).drop("merge_action"))
@@ -76,7 +79,9 @@ def test_compaction_quarantines_invalid_begin_times_and_splits_by_day(spark, odd
     jobs.umtscell_master_compact(spark, odd_dir, str(tmp_path))
     invalid = sql_rows(odd_dir, f"SELECT * FROM umtscell_master WHERE NOT ({plain_sql.VALID_BEGINTIME})")
     assert_rows(spark.read.parquet(f"{tmp_path}/quarantine").drop("reason"), invalid)
-    assert {folder.name for folder in tmp_path.glob("master/load_day=*")} == {"load_day=2015-07-20", "load_day=2015-07-21"}
+    assert {
+        folder.name for folder in tmp_path.glob("master/load_day=*")
+    } == {"load_day=2015-07-20", "load_day=2015-07-21"}
 
 
 def test_rekeyed_records_are_unchanged_and_share_the_keys_of_fresh_ones(spark, odd_dir, tmp_path):

@@ -15,6 +15,7 @@ from tests.support import assert_matches_sql, assert_rows
         "pm_counter_values",
         "pm_object_quarantine",
         "pm_group_inventory",
+        "pm_value_accounting",
         "pm_counter_coverage",
         "pm_merge_conflicts",
         "pm_layout_changes",
@@ -47,7 +48,9 @@ def test_cell_load_stores_rows_and_accounts_for_every_file_and_fault(spark, data
         spark.read.parquet(f"{tmp_path}/report/files").drop("reported_at"),
         [(f.file_path, f.status, f.begintime or None) for f in files],
     )
-    bad_objects = [o for o in expected.objects(data_dir) if o.fault and o.table == "HSPA" and expected.on_load_days(o.file)]
+    bad_objects = [
+        o for o in expected.objects(data_dir) if o.fault and o.table == "HSPA" and expected.on_load_days(o.file)
+    ]
     assert_rows(
         spark.read.parquet(f"{tmp_path}/report/quarantine").select("file_path", "reason", "xml_text"),
         [(f.file_path, f.status, f.xml_text) for f in files if f.status != "ok"]
@@ -73,5 +76,5 @@ def test_strict_load_names_a_fault_for_each_failed_sender(spark, data_dir, tmp_p
 def test_rejected_lookup_lines_are_stored_with_their_numbers(spark, odd_dir, tmp_path):
     jobs.pm_group_lookup(spark, odd_dir, f"{tmp_path}/groups")
     jobs.pm_allow_list(spark, odd_dir, f"{tmp_path}/counters")
-    assert sorted(row.line_no for row in spark.read.parquet(f"{tmp_path}/groups/rejected").collect()) == [*range(8, 15)]
-    assert sorted(row.line_no for row in spark.read.parquet(f"{tmp_path}/counters/rejected").collect()) == [21, 22, 23, 24, 29]
+    for lookup, numbers in (("groups", [*range(8, 15)]), ("counters", [21, 22, 23, 24, 29])):
+        assert sorted(row.line_no for row in spark.read.parquet(f"{tmp_path}/{lookup}/rejected").collect()) == numbers

@@ -31,7 +31,13 @@ def test_components_match_a_singular_value_decomposition(spark, data_dir):
     values = np.array([[getattr(row, name) for name in names] for row in complete])
     _, sizes, axes = np.linalg.svd((values - values.mean(0)) / values.std(0), full_matrices=False)
     rows = [
-        (i + 1, name.upper(), float(weight * np.sign(max(axes[i], key=abs))), float(sizes[i] ** 2 / values.size), len(values))
+        (
+            i + 1,
+            name.upper(),
+            float(weight * np.sign(max(axes[i], key=abs))),
+            float(sizes[i] ** 2 / values.size),
+            len(values),
+        )
         for i in range(3)
         for name, weight in zip(names, axes[i])
     ]
@@ -51,7 +57,9 @@ def test_forecast_has_a_row_per_cell_and_half_hour(spark, data_dir):
     slots = [str(HELD_OUT + timedelta(minutes=30 * slot)) for slot in range(48)]
     rows = [
         (slot, *cell, sum(row.c41005 for row in history) / len(history), actual.get((slot, *cell)))
-        for cell, history in grouped(periods(data_dir, "local_day < '2015-07-20' AND c41005 IS NOT NULL"), cell_of).items()
+        for cell, history in grouped(
+            periods(data_dir, "local_day < '2015-07-20' AND c41005 IS NOT NULL"), cell_of
+        ).items()
         for slot in slots
     ]
     predicted = jobs.cell_traffic_forecast(spark, data_dir)
@@ -60,7 +68,10 @@ def test_forecast_has_a_row_per_cell_and_half_hour(spark, data_dir):
 
 def test_forecast_beats_the_mean_on_the_held_out_day(spark, sample_dir, tmp_path):
     rows = frame_rows(jobs.cell_traffic_forecast(spark, sample_dir, str(tmp_path)).where("actual_mb IS NOT NULL"))
-    errors = {f"{name}_mae": np.mean([abs(getattr(r, f"{name}_mb") - r.actual_mb) for r in rows]) for name in ("forecast", "baseline")}
+    errors = {
+        f"{name}_mae": np.mean([abs(getattr(r, f"{name}_mb") - r.actual_mb) for r in rows])
+        for name in ("forecast", "baseline")
+    }
     assert errors["forecast_mae"] <= 0.6 * errors["baseline_mae"]
     assert json.loads((tmp_path / "quality.json").read_text()) == pytest.approx({"n_compared": len(rows), **errors})
 
@@ -79,7 +90,9 @@ def test_drop_risk_scores_every_example_of_the_held_out_days(spark, data_dir):
         SELECT a.begintime, rnc_id, nodeb_id, cell_id, 20 * b.c41003 > b.c41003 + b.c41004 AS high_drop
         FROM periods a JOIN periods b USING (rnc_id, nodeb_id, cell_id)
         WHERE b.t = a.t + INTERVAL 30 MINUTE AND b.c41003 + b.c41004 >= 20 AND a.local_day >= '2015-07-20'"""
-    assert_matches_sql(jobs.cell_drop_risk(spark, data_dir).where("risk BETWEEN 0 AND 1").drop("risk"), data_dir, outcomes)
+    assert_matches_sql(
+        jobs.cell_drop_risk(spark, data_dir).where("risk BETWEEN 0 AND 1").drop("risk"), data_dir, outcomes
+    )
 
 
 def test_drop_risk_is_accurate_and_repeatable(spark, sample_dir, tmp_path):
@@ -94,16 +107,23 @@ def test_drop_risk_is_accurate_and_repeatable(spark, sample_dir, tmp_path):
 def test_profile_clusters_give_peak_hours_and_distances(spark, data_dir):
     shapes = {}
     for cell, rows in grouped(periods(data_dir, "c41005 IS NOT NULL"), cell_of).items():
-        means = np.array([np.mean([r.c41005 for r in hour]) for _, hour in sorted(grouped(rows, lambda r: r.t.hour).items())])
+        means = np.array(
+            [np.mean([r.c41005 for r in hour]) for _, hour in sorted(grouped(rows, lambda r: r.t.hour).items())]
+        )
         if len(means) == 24 and means.sum() > 0:
             shapes[cell] = means / means.sum()
     found = frame_rows(jobs.cell_profile_clusters(spark, data_dir))
     cluster_of = {cell_of(row): row.cluster_no for row in found}
-    centres = {number: np.mean([shapes[c] for c in cells], axis=0) for number, cells in grouped(shapes, cluster_of.get).items()}
+    centres = {
+        number: np.mean([shapes[c] for c in cells], axis=0) for number, cells in grouped(shapes, cluster_of.get).items()
+    }
     assert sorted(centres) == [0, 1, 2, 3]
     assert_rows(
         found,
-        [(*c, int(s.argmax()), cluster_of[c], float(np.linalg.norm(s - centres[cluster_of[c]]))) for c, s in shapes.items()],
+        [
+            (*c, int(s.argmax()), cluster_of[c], float(np.linalg.norm(s - centres[cluster_of[c]])))
+            for c, s in shapes.items()
+        ],
     )
 
 
@@ -119,7 +139,9 @@ def test_profile_clusters_are_tight_and_do_not_depend_on_partitioning(spark, sam
 
 
 def test_few_distinct_profiles_each_get_their_own_cluster(spark):
-    shapes = spark.createDataFrame([(i, [i % 3 / 2, 1 - i % 3 / 2]) for i in range(7)], "cell_id int, profile array<double>")
+    shapes = spark.createDataFrame(
+        [(i, [i % 3 / 2, 1 - i % 3 / 2]) for i in range(7)], "cell_id int, profile array<double>"
+    )
     clusters = grouped(frame_rows(profiles.assign_clusters(shapes)), lambda row: row.cluster_no)
     assert sorted(clusters) == [0, 1, 2]
     assert all(len({row.cell_id % 3 for row in rows}) == 1 for rows in clusters.values())

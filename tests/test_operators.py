@@ -123,7 +123,9 @@ def test_components_of_a_long_chain_and_a_hub_that_no_task_holds(spark, rng):
 def test_graphs_larger_than_a_block(spark, rng, nodes_per_block, edges_per_block):
     pairs = {(0, 1), (1, 0), *((node, rng.randrange(node)) for node in 2 * [*range(2, 14)])}
     edges = [(*pair, float(rng.randint(1, 9))) for pair in pairs if nodes_per_block == 5 or pair != (0, 1)]
-    graph = number_graph(small_table(spark, edges, "node int, to int, weight double"), ["node"], ["to"], nodes_per_block)
+    graph = number_graph(
+        small_table(spark, edges, "node int, to int, weight double"), ["node"], ["to"], nodes_per_block
+    )
     names = {row.vertex: row.node for row in graph.nodes.collect()}
     assert graph.nodes.selectExpr(block_of("vertex")).distinct().count() == (3 if nodes_per_block == 5 else 1)
 
@@ -141,7 +143,9 @@ def test_dissolve_leaves_a_hole_and_merges_a_pile(spark, with_settings):
     pile = [square(10.0, 10.0, 1 + step / 16, 1) for step in range(17)]
     shapes = [(number, [ring]) for number, ring in enumerate(frame + pile)]
     with with_settings({"spark.sql.shuffle.partitions": "2"}):
-        members, outlines = dissolve(small_table(spark, shapes, "shape bigint, rings array<array<array<double>>>"), [], 4)
+        members, outlines = dissolve(
+            small_table(spark, shapes, "shape bigint, rings array<array<array<double>>>"), [], 4
+        )
         assert_rows(members, [(number, 0 if number < 4 else 4) for number, _ in shapes])
         corners = {row.component: [set(map(tuple, ring)) for ring in row.rings] for row in outlines.collect()}
     wanted = {0: [square(0, 0, 3), square(1, 1, 1)], 4: [square(10, 10, 2, 1)]}

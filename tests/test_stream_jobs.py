@@ -61,7 +61,11 @@ def test_disorder_and_a_crash_before_the_commit_change_nothing(spark, odd_dir, t
         files = measurements.files(odd_dir)
         assert_rows(
             spark.read.parquet(f"{tmp_path}/job/untimely").drop("batch_id"),
-            [(f.file_path, f.sender, f.arrived_at, f.xml_text) for f in files if f.status == "ok" and not measurements.is_timely(f)],
+            [
+                (f.file_path, f.sender, f.arrived_at, f.xml_text)
+                for f in files
+                if f.status == "ok" and not measurements.is_timely(f)
+            ],
         )
         assert_rows(
             spark.read.parquet(f"{tmp_path}/job/quarantine").where("object_pos IS NULL").select("file_path", "reason"),
