@@ -88,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--run-id", help="lets a restart with the same id keep the datasets it finished")
     load.add_argument("--input-partitions", type=int, help="the least number of tasks that parse files")
     load.add_argument("--reducers", type=int, help="the number of files per dataset")
+    load.add_argument("--skip-other-days", action="store_true", help="leave files of other days unparsed and unchecked")
     load.add_argument("--line-feed-separates", action="store_true", help="read a line feed in a list as a space")
     load.add_argument("--controller-from-name", action="store_true", help="seek 'RNC' in file names, not in folders")
 

@@ -17,8 +17,6 @@ from stormcell.plans.measurements.objects import check_objects
 from stormcell.sources.record_schema import RecordSchema
 from stormcell.workspace import materialize
 
-_LIST_LENGTHS = f"transform(info.measValue.measResults, results -> size({tokens('results')}))"
-
 
 def file_audit(files: DataFrame, current_day: str, previous_day: str) -> DataFrame:
     """Each file's status; begin time, day and size if it is sound, and its ``xml_text`` if not."""
@@ -41,8 +39,9 @@ def file_audit(files: DataFrame, current_day: str, previous_day: str) -> DataFra
 
 def group_inventory(files: DataFrame, tables: DataFrame) -> DataFrame:
     """Per sender and group: the table it feeds, if any, and how many value lists are short or long."""
+    lengths = f"transform(info.measValue.measResults, results -> size({tokens('results')}))"
     groups = with_columns(
-        list_groups(files), surplus=f"transform(coalesce({_LIST_LENGTHS}, array()), n -> n - size(layout))"
+        list_groups(files), surplus=f"transform(coalesce({lengths}, array()), n -> n - size(layout))"
     )
     totals = {
         "n_files": "count(DISTINCT file_path)",
@@ -65,22 +64,19 @@ def value_accounting(files: DataFrame, lookups: Lookups) -> DataFrame:
     Each entry is counted under the first step of the load that drops it, or else as accepted, so the
     counts add up to ``n_entries``. Groups that the lookup does not know have no table.
     """
-    groups = with_columns(
-        list_groups(files).join(lookups.tables, "meas_info_id", "left"), objects="info.measValue", lengths=_LIST_LENGTHS
-    )
+    groups = with_columns(list_groups(files).join(lookups.tables, "meas_info_id", "left"), objects="info.measValue")
     is_accepted = "table_name IS NOT NULL AND reason IS NULL"
-    entries = "get(lengths, object_pos - 1)"
     left_after = {
-        "n_unknown_group": f"if(table_name IS NOT NULL, {entries}, 0)",
-        "n_quarantined": f"if({is_accepted}, {entries}, 0)",
-        "n_unpaired": f"if({is_accepted}, least({entries}, size(layout)), 0)",
+        "n_unknown_group": "if(table_name IS NOT NULL, length, 0)",
+        "n_quarantined": f"if({is_accepted}, length, 0)",
+        "n_unpaired": f"if({is_accepted}, least(length, size(layout)), 0)",
         "n_not_allowed": f"if({is_accepted}, size(array_compact(numbers)), 0)",
         "n_not_measured": f"if({is_accepted}, size(filter(numbers, number -> number != double('NaN'))), 0)",
     }
-    totals = [f"sum({count})" for count in (entries, *left_after.values())]
+    totals = [f"sum({count})" for count in ("length", *left_after.values())]
     dropped = {step: f"{before} - {after}" for step, (before, after) in zip(left_after, pairwise(totals), strict=True)}
     return (
-        check_objects(groups, lookups)
+        check_objects(groups, lookups, length=f"size({tokens('text')})")
         .groupBy("sender", *named(load_day=day_text("begintime")), "table_name")
         .agg(*named(n_entries=totals[0], **dropped, n_accepted=totals[-1]))
     )

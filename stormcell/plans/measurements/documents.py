@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from stormcell.functions.sql import literal, with_columns, with_costly_columns
+from stormcell.functions.sql import let, literal, with_columns, with_costly_columns
 from stormcell.functions.text import int32, tokens
 from stormcell.plans.measurements.keys import file_ids
 
@@ -82,6 +83,15 @@ def parse_files(files: DataFrame, with_objects: bool = True, dialect: Dialect =
     ).drop("_text", "_document", "_has_root", "_has_trailer")
 
 
+def may_begin_on(days: Collection[str]) -> str:
+    """SQL condition that is false only for files that cannot begin on one of ``days``, without parsing them.
+
+    A file that does spells the day out somewhere, unless it uses character references or entities of its own.
+    """
+    mentions = " OR ".join(f"contains(text, {literal(sign)})" for sign in (*days, "&#", "<!ENTITY"))
+    return let("text", r"replace(xml_text, '\n', '')", mentions)
+
+
 def explode_groups(parsed: DataFrame) -> DataFrame:
     """One row per group of a sound file: ``group_pos``, ``meas_info_id``, ``layout`` and ``info``.
 

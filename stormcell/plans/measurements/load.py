@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormcell.functions.times import day_text, on_days
 from stormcell.plans.measurements import quarantine
-from stormcell.plans.measurements.documents import Dialect, parse_files
+from stormcell.plans.measurements.documents import Dialect, may_begin_on, parse_files
 from stormcell.plans.measurements.lookups import Lookups, rejected_counter_lines, rejected_group_lines
 from stormcell.plans.measurements.objects import IS_ACCEPTED, IS_FIRST_OF_FILE, decode
 from stormcell.plans.measurements.wide import require_key_fields, wide_rows
@@ -53,6 +53,9 @@ class LoadSettings:
     before anything is stored. A ``run_id`` makes the run restartable: datasets that carry the same id
     are its own finished work, whereas any other existing dataset is refused. ``reducers`` fixes the
     number of files per dataset, which Spark otherwise chooses by size.
+
+    ``skip_other_days`` is for a folder that holds a long history: files that mention neither day are then
+    not parsed, and so are neither logged nor checked. The stored rows are the same.
     """
 
     table: str
@@ -64,6 +67,7 @@ class LoadSettings:
     strict: bool = False
     run_id: str | None = None
     reducers: int | None = None
+    skip_other_days: bool = False
     dialect: Dialect = Dialect()
 
     def __post_init__(self) -> None:
@@ -155,7 +159,8 @@ def run_load(
 
     with scratch_space(spark):
         days = {day for role, day, _ in settings.targets if role not in finished}
-        decoded, found = stage_objects(files, lookups, settings.table, schema, days, settings.dialect)
+        wanted = files.where(may_begin_on(days)) if settings.skip_other_days else files
+        decoded, found = stage_objects(wanted, lookups, settings.table, schema, days, settings.dialect)
         reports = [] if finished else _report_writers(decoded, settings)
         if settings.strict and found["first_fatal"]:
             run_together(spark, *reports)

@@ -64,26 +64,41 @@ def _with_kept_positions(groups: DataFrame, lookups: Lookups) -> DataFrame:
     return with_columns(groups.join(lookups.allowed, "table_name", "left"), kept=kept)
 
 
-def _explode_objects(groups: DataFrame) -> DataFrame:
-    """One row per object with its name and ids; a group without objects keeps one row."""
-    exploded = groups.selectExpr("*", "posexplode_outer(objects._measObjLdn) AS (_index, object_name)")
-    return with_costly_columns(exploded, object_pos="_index + 1", **keys.object_ids())
+def _explode_objects(groups: DataFrame, **readings: str) -> DataFrame:
+    """One row per object with its name, its ids, and the ``readings``, which are SQL over its value list ``text``.
 
+    A group without objects keeps one row. The lists are read before the group is exploded: Spark
+    generates no code for array functions with a lambda, nor for the steps around them.
+    """
+    fields = ", ".join(("object_name", *(f"{reading} AS {name}" for name, reading in readings.items())))
+    read = f"zip_with(objects._measObjLdn, objects.measResults, (object_name, text) -> struct({fields}))"
+    exploded = (
+        with_columns(groups, objects=read)
+        .selectExpr("*", "posexplode_outer(objects) AS (_index, _object)")
+        .selectExpr("* EXCEPT (info, objects, _index, _object)", "_index + 1 AS object_pos", "_object.*")
+    )
+    return with_costly_columns(exploded, **keys.object_ids())
 
-def _with_readings(groups: DataFrame, positions: str) -> DataFrame:
-    """Add two arrays with an entry per object: its ``_numbers`` at ``positions``, and its ``_faults``.
+
+def _checked_objects(groups: DataFrame, **readings: str) -> DataFrame:
+    """Like :func:`_explode_objects`, with a ``reason`` where a file or object cannot be loaded.
 
     Entries beyond the end of either list, and entries of counters that are not allowed, are no fault.
     """
     return with_columns(
-        groups,
-        _numbers=f"transform(objects.measResults, text -> {_numbers('text', positions)})",
-        _faults=f"transform(objects.measResults, text -> {_first_unreadable('text')})",
-    )
+        _explode_objects(groups, _fault=_first_unreadable("text"), **readings),
+        reason=f"""
+            CASE WHEN status != 'ok' THEN status
+                 WHEN object_pos IS NULL THEN NULL
+                 WHEN NOT {keys.has_whole_key()} THEN 'bad_key'
+                 WHEN _fault IS NOT NULL THEN 'bad_value' END""",
+        counter=f"if({keys.has_whole_key()}, _fault.counter, NULL)",
+        bad_token=f"if({keys.has_whole_key()}, _fault.bad_token, NULL)",
+    ).drop("allowed_ids", "_fault")
 
 
-def _with_slotted_readings(groups: DataFrame, schemas: Mapping[str, RecordSchema]) -> DataFrame:
-    """Add the readings of the counters that the table's schema has, and their distinct ``slots`` in it.
+def _slotted_objects(groups: DataFrame, schemas: Mapping[str, RecordSchema]) -> DataFrame:
+    """Checked objects with the ``numbers`` that their table's schema has, and the distinct ``slots`` of those.
 
     A list that names a counter twice gives each object's last measured value for it.
     """
@@ -94,38 +109,25 @@ def _with_slotted_readings(groups: DataFrame, schemas: Mapping[str, RecordSchema
     places = f"transform(kept, at -> int(array_position(CASE table_name {counter_ids} END, layout[at])))"
     placed = with_costly_columns(
         with_columns(groups, places=places),
-        slots="array_remove(places, 0)",
         positions="filter(kept, (at, i) -> places[i] > 0)",
+        listed="array_remove(places, 0)",
+        repeats="size(array_except(places, array(0))) < size(array_remove(places, 0))",
     )
     width = max(1, *(len(schema.counters) for schema in schemas.values()))
-    repeats = "size(array_distinct(slots)) < size(slots)"
-    return with_columns(
-        _with_readings(placed, "positions"),
-        slots=f"if({repeats}, sequence(1, {width}), slots)",
-        _numbers=f"if({repeats}, transform(_numbers, listed -> {scatter('slots', 'listed', width)}), _numbers)",
-    ).drop("places", "positions")
-
+    as_listed = _numbers("text", "positions")
+    return _checked_objects(
+        with_columns(placed, slots=f"if(repeats, sequence(1, {width}), listed)"),
+        numbers=f"if(repeats, {let('read', as_listed, scatter('listed', 'read', width))}, {as_listed})",
+    ).drop("layout", "kept", "places", "positions", "listed", "repeats")
 
-def _checked_objects(groups: DataFrame) -> DataFrame:
-    """The objects of groups with readings: their ``numbers``, and a ``reason`` where one cannot be loaded."""
-    fault = f"if({keys.has_whole_key()}, get(_faults, _index), NULL)"
-    return with_columns(
-        _explode_objects(groups),
-        reason=f"""
-            CASE WHEN status != 'ok' THEN status
-                 WHEN object_pos IS NULL THEN NULL
-                 WHEN NOT {keys.has_whole_key()} THEN 'bad_key'
-                 WHEN get(_faults, _index) IS NOT NULL THEN 'bad_value' END""",
-        counter=f"{fault}.counter",
-        bad_token=f"{fault}.bad_token",
-        numbers="get(_numbers, _index)",
-    ).drop("info", "objects", "allowed_ids", "_numbers", "_faults", "_index")
 
+def check_objects(groups: DataFrame, lookups: Lookups, **readings: str) -> DataFrame:
+    """One row per entry of the groups' ``objects``, with the ``numbers`` that ``table_name`` allows.
 
-def check_objects(groups: DataFrame, lookups: Lookups) -> DataFrame:
-    """One row per entry of the groups' ``objects``, with the ``numbers`` that ``table_name`` allows."""
-    read = _with_readings(_with_kept_positions(groups, lookups), "kept")
-    return _checked_objects(read).where("object_pos IS NOT NULL")
+    ``readings`` adds columns, as SQL over the object's value list ``text``.
+    """
+    found = _checked_objects(_with_kept_positions(groups, lookups), numbers=_numbers("text", "kept"), **readings)
+    return found.where("object_pos IS NOT NULL")
 
 
 def list_objects(files: DataFrame, lookups: Lookups) -> DataFrame:
@@ -181,6 +183,5 @@ def decode(
         .where("table_name IS NOT NULL OR coalesce(group_pos, 1) = 1"),
         objects="if(table_name IS NOT NULL, info.measValue, NULL)",
     )
-    found = _checked_objects(_with_slotted_readings(_with_kept_positions(groups, lookups), schemas))
-    named_if_faulty = with_columns(found, object_name="if(reason IS NOT NULL, object_name, NULL)")
-    return named_if_faulty.drop("meas_info_id", "header_time", "layout", "kept")
+    found = _slotted_objects(_with_kept_positions(groups, lookups), schemas).drop("meas_info_id", "header_time")
+    return with_columns(found, object_name="if(reason IS NOT NULL, object_name, NULL)")

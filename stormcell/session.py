@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A row can be a whole file, and the usual 4096 of those at a time do not fit a task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A stream runs the same few hundred generated classes in every batch; Spark would keep only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

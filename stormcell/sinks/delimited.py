@@ -28,7 +28,9 @@ def _unescaped(field: str) -> str:
     for character, written in ESCAPES.items():
         piece = f"replace({piece}, {literal(written)}, {literal(character)})"
     pieces = f"transform(split({field}, {literal(4 * BACKSLASH)}), piece -> {piece})"
-    return f"if({field} = {literal(NULL_MARK)}, NULL, array_join({pieces}, {literal(BACKSLASH)}))"
+    return f"""
+        CASE WHEN NOT contains({field}, {literal(BACKSLASH)}) THEN {field}
+             WHEN {field} != {literal(NULL_MARK)} THEN array_join({pieces}, {literal(BACKSLASH)}) END"""
 
 
 def write_delimited(frame: DataFrame, folder: str) -> None:

@@ -33,7 +33,7 @@ def spark(tmp_path_factory):
         # No result may depend on the session's zone, so the tests run in one with daylight saving.
         "spark.sql.session.timeZone": "America/Chicago",
     }
-    return build_session("stormcell tests", "local[*]", settings)
+    return build_session("stormcell tests", "local[*, 2]", settings)
 
 
 @pytest.fixture(scope="session")

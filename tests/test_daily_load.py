@@ -69,6 +69,13 @@ def test_one_day_in_both_roles_goes_to_both_outputs(spark, landing):
     assert landing.stored(spark, "previous").collect() == landing.stored(spark).collect()
 
 
+def test_skipping_other_days_loses_no_row(spark, landing):
+    for number, day in enumerate([TODAY, "2015-07\n-03", "2015&#45;07-03", "2014-01-01"]):
+        landing.add(f"RNC{number}.xml", one_cell(3, day))
+    assert verdicts(landing.load(spark, skip_other_days=True)) == [("written", 3), ("empty", 0)]
+    assert landing.report(spark, "files").count() == 3
+
+
 def test_existing_dataset_is_refused_and_untouched_while_the_other_is_written(spark, landing):
     landing.add("RNC1.xml", one_cell(3))
     landing.load(spark)

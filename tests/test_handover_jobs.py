@@ -106,4 +106,3 @@ def test_rehoming_lowers_border_traffic_and_keeps_loads_in_their_band(spark, dat
         new[row.proposed_rnc] += row.load_mb
     mean = old.total() / len(old)
     assert all(min(old[rnc], 0.75 * mean) - 1e-6 <= new[rnc] <= max(old[rnc], 1.25 * mean) + 1e-6 for rnc in old)
-    print("REHOME", len(moved), len(plan), before, after)

@@ -1,6 +1,9 @@
 import pytest
+from pyspark import TaskContext
 
+from stormcell.plans.inputs import load_inputs
 from stormcell.plans.measurements import jobs, plain_sql
+from stormcell.plans.measurements.load import LoadSettings, run_load
 from tests.brute_force import measurements as expected
 from tests.support import assert_matches_sql, assert_rows
 
@@ -58,6 +61,20 @@ def test_cell_load_stores_rows_and_accounts_for_every_file_and_fault(spark, data
     )
 
 
+def test_tasks_that_fail_halfway_and_are_retried_change_nothing(spark, odd_dir, tmp_path):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost by the test")
+
+    files, lookups, schema = load_inputs(spark, odd_dir, "UMTSCELL")
+    outputs = f"{tmp_path}/current", f"{tmp_path}/previous"
+    settings = LoadSettings("UMTSCELL", *expected.DAYS, *outputs, report_dir=str(tmp_path))
+    run_load(files.mapInArrow(fail_at_first, files.schema), lookups, schema, settings)
+    assert_rows(spark.read.parquet(*outputs), expected.pm_load_umtscell(odd_dir))
+    assert spark.read.parquet(f"{tmp_path}/files").count() == len(expected.files(odd_dir))
+
+
 def test_file_audit_quarantines_faulty_files_with_their_text(spark, data_dir, tmp_path):
     assert_rows(jobs.pm_file_audit(spark, data_dir, str(tmp_path)), expected.pm_file_audit(data_dir))
     assert_rows(
