@@ -1,4 +1,4 @@
-"""Parse measurement files and judge each one as a whole."""
+"""Parse measurement files and check each one as a whole."""
 
 from __future__ import annotations
 

@@ -6,27 +6,30 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where that costs the following aggregation a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A row can be a whole file, and the usual 4096 of those at a time do not fit a task.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
+STARTUP_SETTINGS = {
     # A stream runs the same few hundred generated classes in every batch; Spark would keep only 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a hot join key even where that costs the following aggregation a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A row can be a whole file, and the usual 4096 of those at a time do not fit a task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
 
+def build_session(app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session. The jobs also run on any session that the caller brings.
 
-def build_session(
-    app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Get or create a session. The jobs also run on any session that the caller brings."""
-    builder = SparkSession.builder.appName(app_name)
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    What ``spark-submit`` or the cluster sets for SQL takes precedence over ``SQL_DEFAULTS``.
+    """
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
