@@ -27,6 +27,7 @@ from stormcell.sources.tables import TABLE_SCHEMAS
 from stormcell.streaming import jobs as stream_jobs
 from stormcell.streaming.alerts import ClientEpisodes, FeatureStore
 from stormcell.streaming.base import StreamJob, read_inbox
+from stormcell.streaming.ingest import RAW_FEEDS, ingest
 from stormcell.streaming.measurements import CellUpsert, HourlyTraffic, RelationAppend
 from stormcell.streaming.silences import SilentSenders
 from stormcell.streaming.warned_cells import WarnedCells
@@ -44,6 +45,7 @@ STREAMS: dict[str, type[StreamJob]] = {
     "client-episodes": ClientEpisodes,
     "warned-cells": WarnedCells,
 }
+_EVERY_HELP = "an interval such as '5 minutes'; without it the command stops once it has caught up"
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -99,6 +101,13 @@ def _parser() -> argparse.ArgumentParser:
     alerts.add_argument("--output", required=True, help="the folder to overwrite")
     alerts.add_argument("--raw-dir", help="also keep the raw lines here, as Parquet")
 
+    collect = commands.add_parser("ingest", help="append newly landed files to an input table")
+    collect.set_defaults(command=_ingest)
+    collect.add_argument("table", choices=RAW_FEEDS)
+    collect.add_argument("--input", required=True, help="the folder below which the files land")
+    collect.add_argument("--data", required=True, help="the folder of the input tables")
+    collect.add_argument("--every", help=_EVERY_HELP)
+
     run = commands.add_parser("run", help="run a job over the stored tables")
     run.set_defaults(command=_run_job)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name that 'list' prints")
@@ -109,13 +118,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--day", help="for jobs that look at one day")
     run.add_argument("--pattern", help="for jobs that pick feed files")
 
-    stream = commands.add_parser("stream", help="start or resume a stream job on arriving Parquet files")
+    stream = commands.add_parser("stream", help="start or resume a stream job that follows the input tables")
     stream.set_defaults(command=_run_stream)
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--inbox", required=True, help="holds a folder 'pm_files' or 'alert_lines' for each feed")
-    stream.add_argument("--data", required=True, help="the folder of the lookups, schemas and site inventory")
+    stream.add_argument("--data", required=True, help="the folder of the input tables")
     stream.add_argument("--output", required=True, help="keeps the job's progress and tables")
-    stream.add_argument("--every", help="an interval such as '5 minutes'; without it the job stops once caught up")
+    stream.add_argument("--every", help=_EVERY_HELP)
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
@@ -166,6 +174,12 @@ def _load_alerts(options: argparse.Namespace, parser: argparse.ArgumentParser) -
     return 0
 
 
+def _ingest(options: argparse.Namespace, parser: argparse.ArgumentParser) -> int:
+    spark = _session(f"ingest {options.table}")
+    ingest(spark, options.table, options.input, options.data, options.every).awaitTermination()
+    return 0
+
+
 def _run_job(options: argparse.Namespace, parser: argparse.ArgumentParser) -> int:
     job = all_jobs()[options.job]
     accepted = inspect.signature(job).parameters
@@ -188,7 +202,7 @@ def _run_job(options: argparse.Namespace, parser: argparse.ArgumentParser) -> in
 def _run_stream(options: argparse.Namespace, parser: argparse.ArgumentParser) -> int:
     spark = _session(f"stream {options.job}")
     job = STREAMS[options.job].from_tables(spark, options.output, options.data)
-    sources = [read_inbox(spark, f"{options.inbox}/{feed}", TABLE_SCHEMAS[feed]) for feed in job.feeds]
+    sources = [read_inbox(spark, f"{options.data}/{feed}.parquet", TABLE_SCHEMAS[feed]) for feed in job.feeds]
     job.start(*sources, every=options.every).awaitTermination()
     return 0
 

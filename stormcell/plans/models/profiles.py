@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,7 +13,7 @@ from stormcell.functions.sql import named, with_columns
 from stormcell.functions.times import hour_of_day
 from stormcell.plans.masters.counters import DOWNLINK_MB
 from stormcell.plans.measurements.keys import CELL
-from stormcell.workspace import cached
+from stormcell.workspace import cached, run_together
 
 HOURS = 24
 PROFILES_PER_TASK = 50_000
@@ -48,9 +50,10 @@ def assign_clusters(profiles: DataFrame, n_clusters: int = 4, restarts: int = 3)
             return profiles.join(numbered.drop("n_cells"), "profile")
         arranged = shapes.repartition(n_shapes // PROFILES_PER_TASK + 1, "profile").sortWithinPartitions("profile")
         with cached(arranged.withColumn("features", array_to_vector("profile"))) as training:
-            search = KMeans(k=n_clusters, weightCol="n_cells", predictionCol="cluster_no", initSteps=3, maxIter=50)
-            models = [search.setSeed(seed).fit(training) for seed in range(restarts)]
-    best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
+            search = {"k": n_clusters, "weightCol": "n_cells", "initSteps": 3, "maxIter": 50}
+            fits = (partial(KMeans(seed=seed, **search).fit, training) for seed in range(restarts))
+            models = run_together(profiles.sparkSession, *fits)
+    best = min(models, key=lambda model: round(model.summary.trainingCost, 9)).setPredictionCol("cluster_no")
     return best.transform(profiles.withColumn("features", array_to_vector("profile"))).drop("features")
 
 

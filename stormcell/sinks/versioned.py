@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 from typing import Any
 
@@ -85,7 +86,7 @@ class VersionedTable:
         }
         draft = Location(self.spark, f"{self.root}/{folder}/_manifest.json")
         draft.write_text(json.dumps(updated))
-        draft.move_to(Location(self.spark, f"{self.root}/manifests/{updated['version']:08d}.json"))
+        draft.move_to(self._manifest_file(updated["version"]))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads. Removing them is left to the retention policy."""
@@ -113,9 +114,15 @@ class VersionedTable:
             ]
         return parts
 
+    def _manifest_file(self, version: int) -> Location:
+        return Location(self.spark, f"{self.root}/manifests/{version:08d}.json")
+
     def _manifest(self) -> dict[str, Any]:
-        names = Location(self.spark, f"{self.root}/manifests").child_names()
-        published = [name for name in names if name[0].isdigit()]
-        if not published:
+        """The latest manifest. Versions have no gaps, so it is found without listing thousands of them."""
+        bound = 1
+        while self._manifest_file(bound).exists():
+            bound *= 2
+        latest = bisect_left(range(1, bound), True, bound // 2, key=lambda n: not self._manifest_file(n).exists())
+        if latest == 0:
             return {"version": 0, "schema": None, "parts": {}}
-        return json.loads(Location(self.spark, f"{self.root}/manifests/{published[-1]}").read_text())
+        return json.loads(self._manifest_file(latest).read_text())

@@ -10,7 +10,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormcell.functions.sql import named
+from stormcell.functions.sql import named, with_columns
 from stormcell.functions.text import matches
 from stormcell.sources.filesystem import Location, listed_files
 
@@ -45,7 +45,7 @@ def path_matches(pattern: str) -> str:
     return matches("file_path", glob_regex(pattern))
 
 
-def _path_below(uri: str, root: Location) -> str:
+def path_below(uri: str, root: Location) -> str:
     """The decoded path of ``uri`` below ``root``. In a URI a plus sign stands for itself."""
     path = f"regexp_replace({uri}, '^[^:/]+:(//[^/]*)?', '')"
     return f"substr(url_decode(replace({path}, '+', '%2B')), {len(root.absolute_path()) + 1})"
@@ -69,7 +69,7 @@ def read_whole_files(spark: SparkSession, folder: str, column: str, min_tasks: i
     failed upload should be reported, not overlooked.
     """
     root = Location(spark, _split_at_wildcard(folder)[0])
-    file_path = f"{_path_below('_metadata.file_path', root)} AS file_path"
+    file_path = f"{path_below('_metadata.file_path', root)} AS file_path"
     is_packed = matches("_metadata.file_path", rf".*\.({'|'.join(PACKED_SUFFIXES)})")
     min_tasks = min_tasks or spark.sparkContext.defaultParallelism
 
@@ -89,7 +89,7 @@ def read_whole_files(spark: SparkSession, folder: str, column: str, min_tasks: i
     listed, n_listed = listed_files(files)
     if n_listed > found.n_files:
         filled = files.selectExpr(file_path).coalesce(min_tasks)
-        empty = listed.selectExpr(f"{_path_below('uri', root)} AS file_path").join(filled, "file_path", "left_anti")
+        empty = listed.selectExpr(f"{path_below('uri', root)} AS file_path").join(filled, "file_path", "left_anti")
         texts = texts.union(empty.selectExpr("file_path", "''"))
     return texts.toDF("file_path", column)
 
@@ -107,17 +107,19 @@ def read_matching_lines(spark: SparkSession, root: str, pattern: str, column: st
         return spark.createDataFrame([], f"file_path string, line_no bigint, {column} string")
     return (
         spark.read.text(top_folders, lineSep="\n", recursiveFileLookup=True)
-        .select(*named(file_path=_path_below("_metadata.file_path", Location(spark, root))), "value")
+        .select(*named(file_path=path_below("_metadata.file_path", Location(spark, root))), "value")
         .where(path_matches(pattern))
         .selectExpr("file_path", "monotonically_increasing_id() AS line_no", f"value AS {column}")
     )
 
 
+def explode_lines(files: DataFrame, text: str) -> DataFrame:
+    """One row per line of the column ``text``, which gives way to ``line_no`` (from 1) and ``line_text``."""
+    lines = rf"split(regexp_replace({text}, r'(\r\n|\r|\n)\z', ''), r'\r\n|\r|\n')"
+    exploded = files.selectExpr("*", f"posexplode({lines}) AS (line_no, line_text)")
+    return with_columns(exploded, line_no="bigint(line_no + 1)").drop(text)
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of one configuration file, as ``line_no`` (from 1) and ``line_text``."""
-    lines = r"split(regexp_replace(value, r'(\r\n|\r|\n)\z', ''), r'\r\n|\r|\n')"
-    return (
-        spark.read.text(path, wholetext=True)
-        .selectExpr(f"posexplode({lines}) AS (position, line_text)")
-        .selectExpr("bigint(position + 1) AS line_no", "line_text")
-    )
+    """The lines of one configuration file, as ``line_no`` and ``line_text``."""
+    return explode_lines(spark.read.text(path, wholetext=True), "value")

@@ -122,7 +122,9 @@ def read_schema_file(spark: SparkSession, path: str) -> RecordSchema:
 
 
 def read_stored_schema(spark: SparkSession, data_dir: str, name: str) -> RecordSchema:
-    """The schema called ``name`` in the table ``pm_schemas``."""
+    """The schema in the file ``<name>.avsc``, or else the one called ``name`` in the table ``pm_schemas``."""
+    if Location(spark, f"{data_dir}/{name}.avsc").exists():
+        return read_schema_file(spark, f"{data_dir}/{name}.avsc")
     stored = read_table(spark, data_dir, "pm_schemas").where(f"schema_name = {literal(name)}").first()
     if stored is None:
         raise SchemaError(f"no schema is stored under the name {name}")

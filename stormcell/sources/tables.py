@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stormcell.sources.files import read_numbered_lines
+from stormcell.sources.filesystem import Location
+
 # The two masters are not listed: their counter columns follow the external schemas.
 TABLE_SCHEMAS = {
     "pm_files": "file_path string, sender string, arrived_at timestamp, xml_text string",
@@ -11,14 +14,16 @@ TABLE_SCHEMAS = {
     "pm_counter_lines": "line_no bigint, line_text string",
     "pm_schemas": "schema_name string, schema_text string",
     "alert_lines": "file_path string, line_no bigint, arrived_at timestamp, json_text string",
-    "cell_sites": (
-        "nodeb_id bigint, rnc_id bigint, site_name string, lon double, lat double, utc_offset_min int"
-    ),
+    "cell_sites": "nodeb_id bigint, rnc_id bigint, site_name string, lon double, lat double, utc_offset_min int",
 }
+# The lookups are edited by hand, so a plain file may stand in for their tables.
+LOOKUP_FILES = {"pm_group_lines": "groups.csv", "pm_counter_lines": "counters.csv"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, under its declared schema if it has one."""
+    if name in LOOKUP_FILES and Location(spark, f"{data_dir}/{LOOKUP_FILES[name]}").exists():
+        return read_numbered_lines(spark, f"{data_dir}/{LOOKUP_FILES[name]}")
     reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 

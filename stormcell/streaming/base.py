@@ -7,7 +7,7 @@ from collections.abc import Collection
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from stormcell.functions.sql import with_columns
@@ -26,6 +26,11 @@ def read_inbox(
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
+def with_trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
+    """Run at an interval such as ``"5 minutes"``; without one, until the stream has caught up."""
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+
+
 class StreamJob(ABC):
     """A stream job that keeps its progress and its tables under ``folder``.
 
@@ -64,8 +69,7 @@ class StreamJob(ABC):
                 self.process(batch, batch_id)
 
         writer = self.combine(*sources).writeStream.foreachBatch(run_batch)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=f"{self.folder}/progress")
+        return with_trigger(writer, every).start(checkpointLocation=f"{self.folder}/progress")
 
     def set_aside(self, rows: DataFrame, name: str, batch_id: int) -> None:
         """Store the rows of a batch that the job does not use under ``<folder>/<name>``."""

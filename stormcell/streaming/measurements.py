@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Collection
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,18 +61,23 @@ class MeasurementStream(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = with_columns(parse_files(batch), is_timely=_IS_TIMELY)
         schemas = {self.table_name: self.schema}
+        is_untimely = "status = 'ok' AND NOT is_timely"
         decoded, found = materialize_measured(
             decode(parsed, self.lookups, schemas, wanted="is_timely", keep_text="status != 'ok' OR NOT is_timely"),
             "objects",
             days=f"collect_set(if({IS_ACCEPTED}, {day_text('begintime')}, NULL))",
             hours=f"collect_set(if({IS_ACCEPTED}, {_LOAD_HOUR}, NULL))",
+            quarantine="count(reason)",
+            untimely=f"count_if({is_untimely})",
         )
-        untimely = decoded.where("status = 'ok' AND NOT is_timely").select(*batch.columns)
+        unused = {
+            "quarantine": quarantine.faults(decoded),
+            "untimely": decoded.where(is_untimely).select(*batch.columns),
+        }
         run_together(
             batch.sparkSession,
             lambda: self.store(decoded, found["days"], found["hours"], batch_id),
-            lambda: self.set_aside(quarantine.faults(decoded), "quarantine", batch_id),
-            lambda: self.set_aside(untimely, "untimely", batch_id),
+            *(partial(self.set_aside, rows, name, batch_id) for name, rows in unused.items() if found[name]),
         )
 
 

@@ -1,17 +1,18 @@
 """The command line. The measurement and feed files are made up for the tests."""
 
 import json
+import os
 import shutil
 
 import pytest
 
 from stormcell.cli import all_jobs, main
 from stormcell.plans.cells import plain_sql as cell_sql
-from stormcell.streaming import plain_sql as stream_sql
-from stormcell.streaming.silences import SilentSenders
+from stormcell.sources.tables import read_table
+from stormcell.streaming.measurements import CellUpsert
 from tests.landing import NOON, TODAY, YESTERDAY, Landing
 from tests.odd_tables import cell, document, feed_line, group
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, utc
 
 
 @pytest.fixture(autouse=True)
@@ -70,11 +71,30 @@ def test_a_job_writes_its_result_and_never_over_an_earlier_one(spark, odd_dir, t
             run("run", "cell_outages", data=odd_dir, output=tmp_path, **options)
 
 
-def test_a_stream_catches_up_with_its_inbox(spark, odd_dir, tmp_path):
-    (tmp_path / "inbox/pm_files").mkdir(parents=True)
-    shutil.copy(f"{odd_dir}/pm_files.parquet", tmp_path / "inbox/pm_files")
-    assert run("stream", "silent-senders", inbox=tmp_path / "inbox", data=odd_dir, output=tmp_path / "job") == 0
-    assert_matches_sql(SilentSenders(spark, f"{tmp_path}/job").result(), odd_dir, stream_sql.SILENCES_SQL)
+def test_landed_files_reach_the_live_cell_table_once(spark, tmp_path):
+    landing = Landing(tmp_path)
+    shutil.copy(tmp_path / "schema.avsc", tmp_path / "HSPA.avsc")
+    for name, values in (("north/RNC1 b.xml", "3 NIL"), ("north/late/RNC1.xml", "5 NIL"), ("RNC1.xml", "7 4")):
+        landing.add(name, document(f"{TODAY}T12:00:00Z", group(1, "1 2", (cell(5, 6), values))))
+        os.utime(tmp_path / "input" / name, 2 * (utc(NOON).timestamp(),))
+        assert run("ingest", "pm_files", input=tmp_path / "input", data=tmp_path) == 0
+        assert run("stream", "cells", data=tmp_path, output=landing.output) == 0
+    live = CellUpsert.from_tables(spark, str(landing.output), str(tmp_path))
+    assert_rows(live.result(), [(NOON, 1, 5, 6, 5.0, 4.0)])
+    assert_rows(
+        read_table(spark, str(tmp_path), "pm_files").select("sender", "arrived_at"),
+        [(sender, utc(NOON)) for sender in ("north", "north", "")],
+    )
+
+
+def test_feed_files_are_ingested_as_numbered_lines(spark, tmp_path):
+    (tmp_path / "feed/15-07-01").mkdir(parents=True)
+    (tmp_path / "feed/15-07-01/poll").write_text("{}\r\n\n[]\n")
+    assert run("ingest", "alert_lines", input=tmp_path / "feed", data=tmp_path) == 0
+    assert_rows(
+        read_table(spark, str(tmp_path), "alert_lines").drop("arrived_at"),
+        [("/15-07-01/poll", number, text) for number, text in enumerate(["{}", "", "[]"], start=1)],
+    )
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

@@ -64,6 +64,14 @@ def test_parts_are_replaced_all_at_once_or_not_at_all(spark, tmp_path):
     assert_rows(spark.read.parquet(*table.superseded_folders()), [(1,), (2,)])
 
 
+def test_the_latest_of_many_versions_is_read(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    assert not table.exists()
+    for version in range(1, 8):
+        table.replace(small_table(spark, [(version,)], "n int"), ["all"])
+        assert_rows(table.read(), [(version,)])
+
+
 def test_scratch_tables_last_as_long_as_their_block(spark):
     with scratch_space(spark):
         (part,) = materialize(spark.range(0, 3, numPartitions=1), "numbers").inputFiles()
