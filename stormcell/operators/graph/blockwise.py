@@ -119,10 +119,12 @@ def nearest_sources(sources: DataFrame, edges: DataFrame, edges_per_block: int =
     """
 
     def settle(rows: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
+        known, offers = rows[~rows.offered], rows[rows.offered]
+        if offers.empty:
+            return known.drop(columns="block").assign(improved=False)
         successors = defaultdict(list)
         for src, dst in zip(inner.src, inner.dst):
             successors[src].append(dst)
-        known, offers = rows[~rows.offered], rows[rows.offered]
         best = dict(zip(known.vertex, zip(known.hops, known.origin)))
         queue = sorted(zip(offers.hops, offers.origin, offers.vertex))
         improved = set()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from stormcell.functions.sql import named, with_columns
 from stormcell.functions.times import DAY_SECONDS, PERIOD_SECONDS, clock_seconds, clock_text, day_number
+from stormcell.operators.box_join import Grid, box_join
 from stormcell.operators.spans import merge_spans
 from stormcell.plans.masters.counters import SECONDS_UNAVAILABLE, SETUP_ATTEMPTS
 from stormcell.plans.measurements.keys import CELL
@@ -32,20 +33,22 @@ def _on_each_day(spans: DataFrame) -> DataFrame:
 def outages(periods: DataFrame) -> DataFrame:
     """Each cell's outages, with the number of its site's cells that were down at some time during it.
 
-    Cells that fail together have the same span, so spans are compared as distinct times with a
-    weight: the work depends on how many different times a site has in a day, not on its cells. A cell
-    is counted through the first of its outages that overlaps, which makes the count a plain sum.
+    Cells that fail together have the same span, so a site's spans are taken as distinct times with a
+    weight, however many cells it has, and only those that overlap meet. A cell is counted through the
+    first of its outages that overlaps, which makes the count a plain sum.
     """
     down = with_columns(periods.where(IS_DOWN), second=clock_seconds("begintime"))
     previous_end = f"lag(span_end) OVER (PARTITION BY {', '.join(CELL)} ORDER BY span_start)"
     episodes = materialize(with_columns(_episodes(down), previous_end=previous_end), "outages")
-    others = _on_each_day(episodes.groupBy(*_SITE_SPAN, "previous_end").agg(*named(n_cells="count(1)")))
+    others = (
+        episodes.groupBy(*_SITE_SPAN, "previous_end")
+        .agg(*named(n_cells="count(1)"))
+        .withColumnsRenamed({"span_start": "other_start", "span_end": "other_end"})
+    )
+    time = Grid([("span_start", "span_end - 1")], [("other_start", "other_end - 1")], PERIOD_SECONDS)
     cells_down = (
-        _on_each_day(episodes.select(*_SITE_SPAN).distinct())
-        .join(others.withColumnsRenamed({"span_start": "other_start", "span_end": "other_end"}), [*_SITE, "day"])
-        .where("other_start < span_end AND other_end > span_start")
+        box_join(episodes.select(*_SITE_SPAN).distinct(), others, [time], keys=_SITE)
         .where("previous_end IS NULL OR previous_end <= span_start")
-        .where(f"day = {day_number('greatest(span_start, other_start)')}")
         .groupBy(*_SITE_SPAN)
         .agg(*named(site_cells_down="sum(n_cells)"))
     )
