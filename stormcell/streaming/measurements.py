@@ -29,11 +29,12 @@ _PROCESSING_DAY = utc_day("timestamp_seconds(unix_seconds(arrived_at) - 5 * 3600
 _IS_TIMELY = f"{day_text('begintime')} IN (string({_PROCESSING_DAY}), string(date_sub({_PROCESSING_DAY}, 1)))"
 
 
-def _day_and_hour(time: str) -> dict[str, str]:
-    return {"load_day": day_text(time), "hour": f"coalesce({hour_of_day(time)}, -1)"}
+def _hour_folder(time: str) -> str:
+    return f"coalesce({hour_of_day(time)}, -1)"
 
 
-_LOAD_HOUR = "concat({load_day}, '/', {hour})".format(**_day_and_hour("begintime"))
+def _load_hour(time: str) -> str:
+    return f"concat({day_text(time)}, '/', {_hour_folder(time)})"
 
 
 class MeasurementStream(StreamJob):
@@ -66,7 +67,7 @@ class MeasurementStream(StreamJob):
             decode(parsed, self.lookups, schemas, wanted="is_timely", keep_text="status != 'ok' OR NOT is_timely"),
             "objects",
             days=f"collect_set(if({IS_ACCEPTED}, {day_text('begintime')}, NULL))",
-            hours=f"collect_set(if({IS_ACCEPTED}, {_LOAD_HOUR}, NULL))",
+            hours=f"collect_set(if({IS_ACCEPTED}, {_load_hour('begintime')}, NULL))",
             quarantine="count(reason)",
             untimely=f"count_if({is_untimely})",
         )
@@ -98,7 +99,7 @@ class RelationAppend(MeasurementStream):
 
 
 class CellStream(MeasurementStream):
-    """Keeps a table that follows from the wide cell rows, split by day and hour.
+    """Keeps a table that follows from the wide cell rows.
 
     Which value wins depends on file paths, not on the order of arrival, so the reports behind the rows
     are kept too. A batch merges its own with the earlier ones of the same hours, and replaces just those
@@ -115,7 +116,7 @@ class CellStream(MeasurementStream):
         if not hours:
             return
         log = DayLog(self.spark, f"{self.folder}/reports", "load_day", day_folder("begintime"))
-        fresh = with_columns(list_reports(decoded, self.table_name), load_hour=_LOAD_HOUR)
+        fresh = with_columns(list_reports(decoded, self.table_name), load_hour=_load_hour("begintime"))
         earlier = log.read(fresh.schema, days, before=batch_id).where(f"load_hour IN ({literals(hours)})")
         run_together(
             decoded.sparkSession,
@@ -125,11 +126,12 @@ class CellStream(MeasurementStream):
 
 
 class CellUpsert(CellStream):
-    """Keeps the wide cell table."""
+    """Keeps the wide cell table, split by day and hour so that a batch never rewrites a whole day."""
 
     @property
     def cells(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/cells", **_day_and_hour("begintime"))
+        folders = {"load_day": day_folder("begintime"), "hour": _hour_folder("begintime")}
+        return VersionedTable(self.spark, f"{self.folder}/cells", **folders)
 
     def publish(self, cells: DataFrame, hours: Collection[str]) -> None:
         self.cells.replace(cells, hours)
@@ -149,12 +151,15 @@ class HourlyTraffic(CellStream):
 
     @property
     def totals(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/totals", **_day_and_hour("local_hour"))
+        return VersionedTable(self.spark, f"{self.folder}/totals", load_day=day_folder("local_hour"))
 
     def publish(self, cells: DataFrame, hours: Collection[str]) -> None:
         sums = {name: f"sum({counter})" for name, counter in self.SUMS.items()}
         by_hour = cells.groupBy("rnc_id", *named(local_hour=local_hour("begintime")))
-        self.totals.replace(by_hour.agg(*named(n_cell_periods="count(1)", **sums)), hours)
+        fresh = by_hour.agg(*named(n_cell_periods="count(1)", **sums))
+        days = {hour.partition("/")[0] for hour in hours}
+        others = self.totals.read(days, self.SCHEMA).where(f"{_load_hour('local_hour')} NOT IN ({literals(hours)})")
+        self.totals.replace(fresh.unionByName(others).hint("rebalance"), days)
 
     def result(self) -> DataFrame:
         return self.totals.read(schema_if_new=self.SCHEMA)
