@@ -29,17 +29,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame, *keys: str, max_tasks: int | None = None) -> DataFrame:
-    """Shuffle a scan over all cores by ``keys`` if it would leave half of them or more idle.
+    """Shuffle a scan over all cores by ``keys`` if its largest split would leave half of them idle.
 
-    A large input has enough splits and is returned as it is. In one of middling size, only the splits in
-    which a row group starts have rows; those are counted, which reads no column. Where ``keys`` may be
-    skewed, pass ``max_tasks`` to limit the shuffle to inputs that keep so few tasks busy.
+    Spark cuts splits by compressed size, so one of them can hold a large share of the rows: a single row
+    group, or countless copies of one file. Counting the rows per split reads no column.
+
+    Where ``keys`` may be skewed themselves, ``max_tasks`` limits the shuffle to small inputs that keep no
+    more than so many tasks busy.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     too_few = min(cores // 2, max_tasks or cores)
     busy = scan.rdd.getNumPartitions()
-    if too_few < busy <= 2 * cores:
-        busy = scan.selectExpr("spark_partition_id()").distinct().count()
+    if busy > too_few and (max_tasks is None or busy <= 2 * cores):
+        splits = scan.selectExpr("spark_partition_id() AS split").groupBy("split").count()
+        busy = splits.selectExpr("coalesce(sum(count) / max(count), 0)").first()[0]
     return scan.repartition(cores, *keys) if busy <= too_few else scan
 
 

@@ -7,12 +7,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkContext
 
 from stormcell.sinks.delimited import read_delimited, write_delimited
 from stormcell.sinks.parquet import write_dataset
 from stormcell.sinks.versioned import VersionedTable
 from stormcell.sources.files import glob_regex, read_whole_files
 from stormcell.sources.record_schema import RecordSchema, SchemaError
+from stormcell.sources.tables import spread
 from stormcell.workspace import materialize, scratch_space, shared_folder, small_table
 from tests.support import assert_rows
 
@@ -36,6 +38,14 @@ def test_whole_files_by_glob(spark, tmp_path):
     assert_rows(found, [("/day1/a", "one\r\ntwo\n"), ("/day1/empty", ""), ("/day2/deep/b", "é")])
 
 
+def test_only_a_lopsided_scan_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    even = spark.range(0, 200, numPartitions=20)
+    assert spread(even, "id") is even
+    sizes = spread(even.union(spark.range(200, 300, numPartitions=1)), "id").selectExpr("spark_partition_id() AS task")
+    assert sizes.groupBy("task").count().selectExpr("sum(count) = 300 AND max(count) < 60").first()[0]
+
+
 def test_delimited_text_round_trip(spark, tmp_path):
     rng = random.Random(1)
     pieces = ["\\", "N", "n", "r", "001", "\n", "\r", "\x01", "\t", '"', "🌩"]
