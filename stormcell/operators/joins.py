@@ -12,6 +12,7 @@ from stormcell.workspace import materialize_measured, shuffle_tasks
 
 SALTS = 512
 MAX_BROADCAST_KEYS = 100_000
+MAX_BROADCAST_BYTES = 32 << 20
 BLOCK_ROWS = 4096
 
 
@@ -19,6 +20,31 @@ def _salted(frame: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return with_columns(frame, _salt=f"pmod(xxhash64({', '.join(spread_by)}), {SALTS})")
 
 
+class Lookup:
+    """A stored table that is joined to rows of which any share may have the same key.
+
+    The table is measured as it is stored, with ``row_bytes`` as the SQL for the size of one row. Up to
+    ``MAX_BROADCAST_BYTES`` it is broadcast. Beyond that the rows are salted, and each entry is copied
+    only to the salts under which some row asks for it.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], label: str, row_bytes: str = "64") -> None:
+        self.keys = list(keys)
+        self.table, found = materialize_measured(table, label, n_bytes=f"coalesce(sum(bigint({row_bytes})), 0)")
+        self.is_small = found["n_bytes"] <= MAX_BROADCAST_BYTES
+
+    def join(self, rows: DataFrame, spread_by: Sequence[str] = (), how: str = "inner") -> DataFrame:
+        """``rows`` joined to the table. Salting is by the columns ``spread_by``, and reads ``rows`` twice.
+
+        Leave ``spread_by`` out where no key can be frequent among the rows.
+        """
+        if self.is_small or not spread_by:
+            return rows.join(F.broadcast(self.table) if self.is_small else self.table, self.keys, how)
+        salted, salted_keys = _salted(rows, spread_by), [*self.keys, "_salt"]
+        asked = salted.select(*salted_keys).distinct().join(self.table, self.keys)
+        return salted.join(asked, salted_keys, how).drop("_salt")
+
+
 def with_group_totals(
     frame: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **aggregates: tuple[str, str]
 ) -> DataFrame:
