@@ -10,21 +10,129 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import warnings
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormcell.llm import decontamination, mixing
+from stormcell.llm import decontamination, html_extraction, mixing, near_duplicates, pii, repeats, toxicity, url_filter
+from stormcell.llm.columns import fold_of
+from stormcell.llm.labelled_pages import labelled_pages
+from stormcell.llm.language_model import ClassModel
+from stormcell.llm.minhash import Likeness
 from stormcell.sources.tables import read_table, spread
 
 MIX_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MIX_MAX_REPEATS = 2
+# Verdict, host and path of the listed URL rules.
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+# A page's path ends in the number of the document that it shows.
+DOCUMENT_IN_PATH = r"/(\d+)(?:\.html|/)?$"
+SURROGATE_KEY_SETTING = "spark.stormcell.surrogates.secret"
+TRIAL_KEY = "not secret"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. Without one, a public key is used that is fit for trials only."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if key is None:
+        warnings.warn(f"{SURROGATE_KEY_SETTING} is not set, so surrogates are made with a public key", stacklevel=2)
+    return key or TRIAL_KEY
+
+
+def _is_in_fold(fold: int, n_folds: int) -> Column:
+    return fold_of("doc_id", n_folds).eqNullSafe(fold)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a classifier of the built-in labelled pages."""
+    pages = spread(read_table(spark, data_dir, "pages"), "page_id")
+    classifier = html_extraction.fit_block_classifier(labelled_pages())
+    return html_extraction.extract_main_text(pages, classifier).select("page_id", "url", "text", "n_chars")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL: by ``URL_RULES``, or else by what the URLs of labelled documents teach.
+
+    A page is an example of ``block`` if its document is toxic or of low quality.
+    """
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    doc_id = F.regexp_extract(url_filter.path_of(F.col("url")), DOCUMENT_IN_PATH, 1).try_cast("bigint")
+    is_bad = F.expr("toxic = 1 OR quality = 0")
+    verdict = F.when(is_bad, url_filter.BLOCK).when(~is_bad, url_filter.ALLOW)
+    labels = read_table(spark, data_dir, "labels").select("doc_id", verdict.alias("verdict"))
+    mined = url_filter.mine_rules(pages.withColumn("doc_id", doc_id).join(labels, "doc_id"))
+    listed = spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, URL_RULES))} AS rules(verdict, host, path)")
+    return url_filter.judge_urls(pages, listed, mined).drop("url")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from the labels of two folds in three, so that the third can test it.
+
+    ``predicted`` applies the default threshold to all languages, and ``rejected`` each language's own.
+    """
+    is_held_out = _is_in_fold(1, 3)
+    docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels").where(~is_held_out)
+    return toxicity.judge_toxicity(docs, toxicity.fit_classifier(docs, labels), labels).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a class model of nine folds in ten, and under its unigram counts."""
+    is_held_out, docs = _is_in_fold(0, 10), read_documents(spark, data_dir)
+    model = ClassModel.fit(docs.where(~is_held_out))
+    return model.score(docs).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates for its personal data, and the kinds of what was replaced."""
+    replaced = pii.replace_entities(read_documents(spark, data_dir), surrogate_key(spark))
+    return replaced.select("doc_id", "text", "n_chars", F.size("kinds").cast("bigint").alias("n_replaced"), "kinds")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what goes and what stays once the 50-byte strings of earlier documents are removed."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "spans",
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its group, among texts that have 85% of their three-word shingles in common."""
+    return near_duplicates.near_duplicate_groups(read_documents(spark, data_dir), Likeness(shingle_words=3, percent=85))
+
+
 def standard_mix(docs: DataFrame) -> mixing.Mix:
     """One and a half times the corpus, from sources that weigh 3, 1 and 2 in turn and repeat at most twice."""
     sizes = mixing.measure_documents(docs)
