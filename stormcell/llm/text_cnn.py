@@ -2,8 +2,8 @@
 
 Max pooling lets one phrase decide a text of any length. But gradients then reach only the winning
 positions, and would find a rare telling word by luck. So a noisy-OR model, which credits each positive text
-to its likeliest words, first picks the words that get an embedding of their own and seeds one dimension of
-it. All other words share a table of hash buckets.
+to its likeliest words, first picks the words that get an embedding of their own, and seeds it. All other
+words share a table of hash buckets.
 """
 
 from __future__ import annotations
@@ -15,17 +15,20 @@ import numpy as np
 
 from stormcell.llm.arrays import changes, positions_in
 
+DIMENSIONS = 16
 WIDTHS = (1, 2, 3)
-FILTERS_PER_WIDTH = 8
-DIMENSIONS = 8
+FILTERS_PER_WIDTH = (DIMENSIONS, 8, 8)
 SHARED_BUCKETS = 1 << 14
 PADDING_ROW = SHARED_BUCKETS
 MIN_EVIDENCE = 0.02
-EVIDENCE_ROUNDS = 60
+EVIDENCE_ROUNDS = 20
 STRIP_WORDS = 1 << 14
-BATCH_TEXTS = 16
-LEARNING_RATE = 0.02
-SHARED_ROW_SCALE = 0.05
+# Every batch has the same mix of labels, so that scores do not depend on how the texts were sampled.
+BATCH_POSITIVES, BATCH_NEGATIVES = 3, 13
+LEARNING_RATE = 0.01
+OWN_ROW_RATE = 0.1
+SHARED_ROW_SCALE = 0.002
+FIRST_GAIN, FIRST_OFFSET = 3.0, -3.5
 
 _FILTER_WIDTHS = np.repeat(WIDTHS, FILTERS_PER_WIDTH)
 _IS_TAP = (np.arange(max(WIDTHS))[:, None] < _FILTER_WIDTHS)[:, :, None]
@@ -50,29 +53,33 @@ class TextCnn:
 
     @classmethod
     def fit(cls, texts: Sequence[np.ndarray], labels: np.ndarray, n_steps: int) -> TextCnn:
-        """Train by gradient descent on batches with both labels alike. Given one label or none, predict that or 0."""
+        """Train by gradient descent on random batches. Given one label or none, predict that or 0."""
         random = np.random.default_rng(0)
-        positive, negative = np.flatnonzero(labels), np.flatnonzero(~labels)
         model = cls._seeded(*_telling_words(texts, labels), random)
-        if len(positive) == 0 or len(negative) == 0:
-            model.weights[:], model.offset = 0, 10.0 if len(positive) else -10.0
+        if labels.all() or not labels.any():
+            model.weights[:], model.offset = 0, 10.0 if labels.any() else -10.0
             return model
         rows = [model.rows_of(words) for words in texts]
+        positive, negative = np.flatnonzero(labels), np.flatnonzero(~labels)
         for _ in range(n_steps):
-            batch = np.concatenate([random.choice(side, BATCH_TEXTS // 2) for side in (positive, negative)])
+            batch = np.concatenate([random.choice(positive, BATCH_POSITIVES), random.choice(negative, BATCH_NEGATIVES)])
             model._descend([rows[text] for text in batch], labels[batch])
         return model
 
     @classmethod
     def _seeded(cls, words: np.ndarray, evidence: np.ndarray, random: np.random.Generator) -> TextCnn:
-        """Small random weights, except that the first filter passes on each word's ``evidence``."""
+        """Small random weights, except that each word's ``evidence`` reaches the output through one narrow filter.
+
+        The words take those filters in turn, so that the evidence of several words adds up despite the pooling.
+        """
         embeddings = random.normal(0, SHARED_ROW_SCALE, (PADDING_ROW + 1 + len(words), DIMENSIONS)).astype(np.float32)
-        embeddings[:, 0], embeddings[PADDING_ROW] = 0, 0
-        embeddings[PADDING_ROW + 1 :, 0] = np.sqrt(evidence)
-        taps = (random.normal(0, 0.3, (max(WIDTHS), len(_FILTER_WIDTHS), DIMENSIONS)) * _IS_TAP).astype(np.float32)
+        embeddings[PADDING_ROW] = 0
+        order, lifts = np.argsort(evidence), np.maximum(np.log(evidence / (1 - evidence)) - FIRST_OFFSET, 1)
+        embeddings[PADDING_ROW + 1 + order, np.arange(len(words)) % DIMENSIONS] = lifts[order] / FIRST_GAIN**2
+        taps = (random.normal(0, 0.1, (max(WIDTHS), len(_FILTER_WIDTHS), DIMENSIONS)) * _IS_TAP).astype(np.float32)
         weights = random.uniform(0, 0.3, len(_FILTER_WIDTHS))
-        taps[0, 0, 0], weights[0] = 3, 3
-        return cls(words, embeddings, taps, np.zeros(len(_FILTER_WIDTHS)), weights, -3.5)
+        taps[0, :DIMENSIONS], weights[:DIMENSIONS] = FIRST_GAIN * np.eye(DIMENSIONS), FIRST_GAIN
+        return cls(words, embeddings, taps, np.full(len(_FILTER_WIDTHS), -0.02), weights, FIRST_OFFSET)
 
     def rows_of(self, words: np.ndarray) -> np.ndarray:
         """The embedding row of each word hash."""
@@ -105,7 +112,8 @@ class TextCnn:
         to_filters = (errors[:, None] * self.weights * (pooled > 0))[:, None, :, None]
         windows = padded[winners[:, None, :] + np.arange(max(WIDTHS))[:, None]]
         to_taps = (to_filters * self.embeddings[windows]).sum(axis=0) * _IS_TAP
-        np.subtract.at(self.embeddings, windows, (to_filters * self.taps).astype(np.float32))
+        haste = np.where(windows > PADDING_ROW, OWN_ROW_RATE / LEARNING_RATE, 1)[..., None]
+        np.subtract.at(self.embeddings, windows, (haste * to_filters * self.taps).astype(np.float32))
         self.embeddings[PADDING_ROW] = 0
         self.taps -= to_taps
         self.biases -= to_filters.sum(axis=0).ravel()

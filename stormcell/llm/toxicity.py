@@ -27,7 +27,7 @@ from stormcell.workspace import materialize
 PUNCTUATION = r"[[^ a-z]&&[\p{P}\p{S}\p{Z}]]"
 SAMPLE_ROWS = 12_000
 SAMPLE_BYTES = 40 << 20
-TRAINING_STEPS = 600
+TRAINING_STEPS = 800
 DEFAULT_THRESHOLD = 0.7
 THRESHOLD_STEPS = 100
 # A threshold leaves the default only as far as that saves this many errors per unit of distance.
