@@ -60,6 +60,7 @@ FURNITURE_NAMES = COMMENT_NAMES | frozenset(
 )
 HEADER_NAMES = frozenset("header masthead".split())
 CONTENT_NAMES = frozenset("article content entry main post story".split())
+BYLINE_WORDS = 15
 
 
 @dataclass(slots=True)
@@ -107,7 +108,7 @@ class Page:
         """The ``FEATURES`` of each block. The last two are 1 inside, -1 outside, and 0 on a page without such a part."""
         prose = [n_words * (1 - link_density) for n_words, link_density in self._sizes]
         in_furniture = self._covered(self._furniture([0, *accumulate(prose)]))
-        in_header = self._covered([each for each in self._elements if each.tag == "header" or each.names & HEADER_NAMES])
+        in_header = self._covered(list(filter(_is_header, self._elements)))
         before = [0, *accumulate(0 if is_furniture else words for words, is_furniture in zip(prose, in_furniture))]
         free = [each for each in self._elements if before[each.end] > before[each.first]]
         in_article = self._sides(
@@ -207,12 +208,16 @@ def _described(tag: str, attributes: str) -> tuple[frozenset[str], bool]:
     return (names & COMMENT_NAMES if tag == "article" or tag in HEADING_TAGS else names), is_hidden
 
 
+def _is_header(element: _Element) -> bool:
+    return element.tag == "header" or bool(element.names & HEADER_NAMES)
+
+
 def _section_of(title: _Element, words_before: list[float]) -> _Element:
-    """Of the few elements around a title, the innermost that has more prose than the title and is no header."""
+    """Of the few elements around a title, the innermost that is an article, or has more after it than a byline."""
     section = title
     for _ in range(4):
         section = section.container or section
         n_more = words_before[section.end] - words_before[title.end]
-        if n_more > 0 and section.tag != "header" and not section.names & HEADER_NAMES:
+        if section.tag == "article" or n_more > BYLINE_WORDS and not _is_header(section):
             break
     return section

@@ -24,7 +24,7 @@ PARTS = {
 STYLES = (("element",), ("class",), ("element", "class"), ("bare",), ("element", "class", "bare"))
 
 
-def labelled_pages(n_pages: int = 600, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_pages(n_pages: int = 1000, seed: int = 0) -> list[tuple[str, str]]:
     """Rows of ``html`` and ``main_text``."""
     chance = random.Random(seed)
     return [_Layout(chance, STYLES[page % len(STYLES)]).page() for page in range(n_pages)]
@@ -33,47 +33,63 @@ def labelled_pages(n_pages: int = 600, seed: int = 0) -> list[tuple[str, str]]:
 class _Layout:
     def __init__(self, chance: random.Random, styles: tuple[str, ...]) -> None:
         self._chance, self._styles, self._n_texts = chance, styles, 0
+        self._named = tuple(style for style in styles if style != "bare")
         self._main_blocks: list[str] = []
 
     def page(self) -> tuple[str, str]:
-        logo = self._chance.choice(("<div>{}</div>", "<a href='/'>{}</a>", "<h1><a href='/'>{}</a></h1>"))
+        logo = self._chance.choice(("<div>{}</div>", "<a href='/'>{}</a>", "<h1><a href='/'>{}</a></h1>", "<h1>{}</h1>"))
         above = self._some(
             header=logo.format(self._words(1, 4)) + self._paragraphs(0, 1, 12),
             menu=self._links(),
-            notice=f"<p>{self._words(8, 40)} {self._link(2)}</p>",
-            advert=self._words(1, 25),
+            notice=self._aside(40) + self._link(2),
+            advert=self._aside(25),
         )
-        comments = "".join(f"<div><div>{self._words(1, 4)}</div>{self._paragraphs(1, 1, 60)}</div>" for _ in range(3))
+        comments = "".join(f"<div><div>{self._words(1, 4)}</div>{self._aside(60)}</div>" for _ in range(3))
         below = self._some(
             comments=f"<h3>{self._words(1, 3)}</h3>{comments}",
             sidebar=f"<h3>{self._words(1, 3)}</h3>{self._paragraphs(0, 1, 40)}{self._links()}",
-            form=f"{self._paragraphs(1, 1, 20)}<input><button>Send</button>",
+            form=f"{self._aside(20)}<input><button>Send</button>",
         )
-        middle = self._part("article", self._article()) + below
+        middle = self._article() + below
         middle = self._part("main", middle) if self._chance.random() < 0.4 else middle
-        footer = self._some(footer=self._words(2, 25) + self._links() * self._chance.randint(0, 1))
+        footer = self._some(footer=self._aside(25) + self._links() * self._chance.randint(0, 1))
         return f"<html><body>{above}{middle}{footer}</body></html>", "\n".join(self._main_blocks)
 
     def _article(self) -> str:
-        """A title and its text. Only markup sets an advert or a byline within an article apart from that text."""
-        named = tuple(style for style in self._styles if style != "bare")
-        parts = [self._main("h1", self._words(1, 14))] if self._chance.random() < 0.9 else []
-        if parts and named and self._chance.random() < 0.3:
-            parts = [self._part("header", parts[0] + self._paragraphs(0, 1, 8), named)]
+        """A title and its text: in one element, in two, or in none."""
+        has_title, level = self._chance.random() < 0.9, self._chance.choice(("h1", "h1", "h1", "h2"))
+        title = self._main(level, self._words(1, 14)) if has_title else ""
+        if has_title and self._named and self._chance.random() < 0.3:
+            title = self._part("header", title + self._paragraphs(0, 1, 8), self._named)
+            return self._part("article", title + self._body())
+        if has_title and self._chance.random() < 0.15:
+            return self._part("article", f"<div>{title}{self._paragraph()}</div><div>{self._body()}</div>")
+        body = self._body()
+        layouts = self._part("article", title + body), title + self._part("article", body), title + body
+        return self._chance.choices(layouts, (8, 1, 1))[0]
+
+    def _body(self) -> str:
+        """Only markup can set an advert within the text apart from it, so a page without any has none."""
+        parts = []
         for _ in range(self._chance.choice((1, 1, 2, 3, 5, 9))):
             kind = self._chance.random()
-            if kind < 0.1:
-                parts.append(self._main("h2", self._words(1, 8)))
-            parts.append(self._paragraph())
+            heading = self._main("h2", self._words(1, 8)) if kind < 0.1 else ""
+            wrapper = self._chance.choices(("{}", "<section>{}</section>", "<blockquote>{}</blockquote>"), (8, 1, 1))[0]
+            parts.append(wrapper.format(heading + self._paragraph()))
             if kind > 0.9:
                 parts.append(f"<ul>{''.join(self._main('li', self._words(1, 15)) for _ in range(3))}</ul>")
             elif kind > 0.85:
                 parts.append(self._part("menu", self._links()))
-            elif kind > 0.7 and named:
+            elif kind > 0.65 and self._named:
                 name = self._chance.choice(("advert", "form", "comments", "footer"))
-                parts.append(self._part(name, f"<h3>{self._words(1, 4)}</h3>{self._paragraphs(1, 2, 80)}", named))
+                parts.append(self._part(name, self._aside(80), self._named))
         return "".join(parts)
 
+    def _aside(self, max_words: int) -> str:
+        """Text that is no content: bare, as a paragraph, or under a heading."""
+        text = self._words(1, max_words)
+        return self._chance.choice((text, f"<p>{text}</p>", f"<h3>{self._words(1, 4)}</h3><p>{text}</p>"))
+
     def _paragraph(self) -> str:
         text = self._words(1, self._chance.choice((4, 20, 60, 200)))
         if self._chance.random() < 0.7 or text.count(" ") < 3:
