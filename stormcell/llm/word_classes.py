@@ -128,5 +128,6 @@ def _gains(counts: np.ndarray, before: np.ndarray, after: np.ndarray, repeats: f
 
     with_others = rise(counts, after) + rise(counts.T, before)
     within = rise(counts.diagonal(), before + after + repeats)
-    in_size = rise(counts.sum(1), after.sum() + repeats) + rise(counts.sum(0), before.sum() + repeats)
-    return with_others.sum(1) - with_others.diagonal() + within - in_size
+    as_first = rise(counts.sum(1) + before, after.sum() + repeats)
+    as_second = rise(counts.sum(0) + after, before.sum() + repeats)
+    return with_others.sum(1) - with_others.diagonal() + within - as_first - as_second
