@@ -8,9 +8,9 @@ from stormcell.functions.sql import named
 from stormcell.operators.graph.blockwise import nearest_sources, page_rank
 from stormcell.operators.graph.components import connected_components
 from stormcell.operators.graph.numbering import NODES_PER_BLOCK, Graph, number_graph
+from stormcell.operators.joins import Lookup
 from stormcell.plans.handovers.relations import SOURCE
 from stormcell.plans.measurements.keys import TARGET
-from stormcell.workspace import materialize
 
 
 def handover_graph(relations: DataFrame, cells_per_block: int = NODES_PER_BLOCK) -> Graph:
@@ -30,7 +30,7 @@ def clusters(graph: Graph, min_successes: float = 100) -> DataFrame:
             n_controllers="count(DISTINCT rnc_id)",
         )
     )
-    return members.join(materialize(summary, "clusters"), "component").drop("component", "vertex")
+    return Lookup(summary, ["component"], "clusters").join(members, ["vertex"]).drop("component", "vertex")
 
 
 def importance(graph: Graph) -> DataFrame:
@@ -43,7 +43,6 @@ def hops_to_failure(graph: Graph, failed_cells: DataFrame) -> DataFrame:
     """For each cell, the fewest attempted handovers that lead to a failed cell, and to which."""
     failed = graph.nodes.join(failed_cells.select(*SOURCE).distinct(), list(SOURCE))
     backwards = graph.edges.where("attempts > 0").selectExpr("dst AS src", "src AS dst")
-    reached = nearest_sources(failed, backwards).join(
-        graph.nodes.toDF("failed_rnc", "failed_cell", "origin"), "origin"
-    )
+    origins = Lookup(failed.toDF("failed_rnc", "failed_cell", "origin"), ["origin"], "failed-cells")
+    reached = origins.join(nearest_sources(origins.table.selectExpr("origin AS vertex"), backwards), ["vertex"])
     return graph.nodes.join(reached, "vertex", "left").select(*SOURCE, "hops", "failed_rnc", "failed_cell")

@@ -2,7 +2,8 @@
 
 The plan is improved in passes. In each, a site asks to join the neighbouring controller with which it
 has more handovers than with its own. Of two neighbouring sites only the one that gains more may move,
-which makes the gains add up exactly, so every pass lowers the border traffic.
+which makes the gains add up exactly, so every pass lowers the border traffic. The best wish of all is
+always granted, and the passes go on until no site has one left.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from stormcell.functions.geometry import KM_PER_DEGREE
 from stormcell.functions.sql import named, with_columns
+from stormcell.operators.joins import Lookup
 from stormcell.operators.running import over_preceding
 from stormcell.plans.handovers.relations import SOURCE
 from stormcell.plans.masters.counters import DOWNLINK_MB
@@ -24,7 +26,6 @@ def rehoming_plan(
     inventory: DataFrame,
     load_tolerance: float = 0.25,
     max_km: float = 50,
-    passes: int = 4,
 ) -> DataFrame:
     """One row per measured site, with its current and proposed controller and the effect of the plan.
 
@@ -45,8 +46,8 @@ def rehoming_plan(
     ties = materialize(_site_ties(relations, cells, sites, max_km), "site-ties")
 
     start = homes = sites.selectExpr("nodeb_id", "load_mb", "movable", "current_rnc AS rnc_id")
-    for _ in range(passes):
-        band = (1 - load_tolerance) * mean_load, (1 + load_tolerance) * mean_load
+    band = (1 - load_tolerance) * mean_load, (1 + load_tolerance) * mean_load
+    while True:
         wishes, found = materialize_measured(_wishes(homes, ties, *band), "wishes", n_wishes="count(1)")
         if found["n_wishes"] == 0:
             break
@@ -72,12 +73,12 @@ def rehoming_plan(
 def _site_ties(relations: DataFrame, cells: DataFrame, sites: DataFrame, max_km: float) -> DataFrame:
     """For each site and ``partner``: their ``handovers`` in both directions, and whether they are near."""
     site_of = cells.groupBy(*SOURCE).agg(*named(site="max(struct(last_seen, nodeb_id)).nodeb_id"))
+    for end, other_end, site in ((SOURCE, TARGET, "a"), (TARGET, SOURCE, "b")):
+        relations = Lookup(site_of.toDF(*end, site), end, "cell-sites").join(relations, other_end)
     positions = sites.select("nodeb_id", "lon", "lat")
     distance = f"{KM_PER_DEGREE} * hypot((lon - partner_lon) * cos(radians(lat)), lat - partner_lat)"
     return (
-        relations.join(site_of.toDF(*SOURCE, "a"), list(SOURCE))
-        .join(site_of.toDF(*TARGET, "b"), list(TARGET))
-        .where("a != b AND attempts > 0")
+        relations.where("a != b AND attempts > 0")
         .selectExpr("stack(2, a, b, b, a) AS (nodeb_id, partner)", "attempts")
         .groupBy("nodeb_id", "partner")
         .agg(*named(handovers="sum(attempts)"))
