@@ -2,150 +2,163 @@
 
 One Spark job per step along an edge would take a hundred jobs or more. Instead each task settles its
 block completely, and only what crosses block borders is shuffled between iterations. That traffic is
-aggregated per target on the map side, so a node that everything points to stays cheap.
+aggregated per target on the map side, so a node that everything points to stays cheap. The edges within
+blocks are partitioned once, and stay on the executors.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stormcell.functions.sql import named, with_columns
 from stormcell.operators.graph.numbering import block_of
 from stormcell.operators.joins import with_group_totals
-from stormcell.workspace import materialize_measured
+from stormcell.workspace import cached, materialize_measured, shuffle_tasks
 
 EDGES_PER_BLOCK = 5_000_000
+# PageRank extrapolates from the results of so many iterations.
+REMEMBERED = 8
 
 _WITHIN_BLOCK = f"{block_of('src')} = {block_of('dst')}"
 
 
-def _split_edges(edges: DataFrame, edges_per_block: int) -> tuple[DataFrame, DataFrame | None]:
-    """The edges that tasks hold in memory, and those, if any, that are followed by a join.
+@dataclass(frozen=True)
+class _Blocks:
+    """The ``inner`` edges, which a block's task holds in memory, and the ``border`` edges, which a join follows."""
 
-    The latter are the edges between blocks, and as many others as keep the densest block within its limit.
-    """
-    edges, found = materialize_measured(edges, "block-edges", n_all="count(1)", n_within=f"count_if({_WITHIN_BLOCK})")
+    inner: DataFrame
+    border: DataFrame
+
+    def settled(self, rows: DataFrame, settle: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """What ``settle`` makes of each block's ``rows``, which have a ``vertex``, and its inner edges."""
+        blocks = with_columns(rows, block=block_of("vertex")).groupBy("block")
+        return blocks.cogroup(self.inner.groupBy("block")).applyInArrow(settle, schema)
+
+    def leaving(self, state: DataFrame) -> DataFrame:
+        """The border edges, with the row that ``state`` has for their source."""
+        return self.border.withColumnRenamed("src", "vertex").join(state, "vertex")
+
+
+@contextmanager
+def _in_blocks(edges: DataFrame, edges_per_block: int) -> Iterator[_Blocks]:
+    """The border has the edges between blocks, and as many others as keep the densest block within its limit."""
+    edges, found = materialize_measured(edges, "block-edges", n_within=f"count_if({_WITHIN_BLOCK})")
     stride = 1
     if found["n_within"] > edges_per_block:
         sizes = edges.where(_WITHIN_BLOCK).groupBy(*named(block=block_of("src"))).count()
         stride = sizes.selectExpr(f"ceil(max(count) / {edges_per_block})").first()[0]
     is_inner = f"{_WITHIN_BLOCK} AND pmod(xxhash64(src, dst), {stride}) = 0"
-    all_inner = stride == 1 and found["n_within"] == found["n_all"]
-    return edges.where(is_inner), None if all_inner else edges.where(f"NOT ({is_inner})")
-
-
-def _iterate(
-    state: DataFrame,
-    edges: DataFrame,
-    edges_per_block: int,
-    settle: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
-    send: Callable[[DataFrame], DataFrame],
-    is_settled: str,
-    **metrics: str,
-) -> tuple[DataFrame, dict]:
-    """Alternate ``settle`` within the blocks and ``send`` across their borders.
-
-    ``settle`` gets a block's state rows, the messages to it (rows of the same shape) and its inner
-    edges, and returns one row per vertex. ``send`` gets the border edges joined with the state of
-    their source. The aggregate ``is_settled`` over the state ends the loop.
-    """
-    inner, border = _split_edges(edges, edges_per_block)
-    inner = with_columns(inner, block=block_of("src"))
-    pending = state
-    while True:
-        blocks = with_columns(pending, block=block_of("vertex")).groupBy("block")
-        settled = blocks.cogroup(inner.groupBy("block")).applyInPandas(settle, state.schema)
-        state, measured = materialize_measured(settled, "block-state", is_settled=is_settled, **metrics)
-        if border is None or measured["is_settled"]:
-            return state, measured
-        pending = state.unionByName(send(border.withColumnRenamed("src", "vertex").join(state, "vertex")))
+    inner = with_columns(edges.where(is_inner), block=block_of("src"))
+    with cached(inner.repartition(shuffle_tasks(edges.sparkSession), "block").sortWithinPartitions("block")) as inner:
+        yield _Blocks(inner, edges.where(f"NOT ({is_inner})"))
 
 
 def page_rank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-8,
     edges_per_block: int = EDGES_PER_BLOCK,
 ) -> DataFrame:
     """The PageRank (``vertex``, ``rank``) under positive edge ``weight``, scaled to a mean of 1.
 
-    Every node starts with one unit and passes ``damping`` of all it receives on along its edges.
-    Mass that reaches a dead end would be dealt out evenly again, which only scales all totals alike,
-    so one final division stands in for it. The loop ends when no node's total grows by more than
-    the share ``tolerance``.
+    A node's total is one unit plus what its edges bring, and it passes ``damping`` of that on. Mass that
+    reaches a dead end would be dealt out evenly again, which only scales all totals alike, so one final
+    division stands in for it.
+
+    Each iteration solves the blocks for a guess of the totals across their borders. The next guess is the
+    mix of the latest results whose errors cancel best (Anderson acceleration). The loop ends when no total
+    differs from its guess by more than the share ``tolerance``.
     """
 
-    def settle(rows: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
-        state = rows.groupby("vertex", as_index=False)[["total", "unsent"]].sum()
-        src, dst = (np.searchsorted(state.vertex, inner[end]) for end in ("src", "dst"))
-        share = inner.share.to_numpy()
-        moving = state.unsent.to_numpy()
-        gained = moving.copy()
-        while moving.max() > tolerance / 100:
-            moving = np.bincount(dst, weights=moving[src] * share, minlength=len(state))
-            gained += moving
-        return state.assign(total=state.total + gained, unsent=0.0, gained=gained)
-
-    def send(leaving: DataFrame) -> DataFrame:
-        inflow = leaving.groupBy("dst").agg(*named(unsent="sum(gained * share)"))
-        return inflow.selectExpr("dst AS vertex", "0D AS total", "unsent", "0D AS gained")
+    def settle(rows: pa.Table, inner: pa.Table) -> pa.Table:
+        state = rows.filter(rows["guess"].is_valid()).sort_by("vertex")
+        ends = rows["vertex"], inner["src"], inner["dst"]
+        receivers, src, dst = (np.searchsorted(state["vertex"].to_numpy(), end.to_numpy()) for end in ends)
+        moving, share = np.bincount(receivers, rows["inflow"].to_numpy()), inner["share"].to_numpy()
+        total = moving.copy()
+        while moving.max() > tolerance / 1000:
+            moving = np.bincount(dst, moving[src] * share, len(state))
+            total += moving
+        return state.drop_columns(["inflow", "block"]).append_column("total", pa.array(total))
 
     shares = with_group_totals(edges, ["src"], ["dst"], outgoing=("sum", "weight")).selectExpr(
         "src", "dst", f"{damping}D * weight / outgoing AS share"
     )
-    state, measured = _iterate(
-        nodes.selectExpr("vertex", "0D AS total", "1D AS unsent", "0D AS gained"),
-        shares,
-        edges_per_block,
-        settle,
-        send,
-        is_settled=f"count_if(gained > {tolerance} * total) = 0",
-        mean_total="coalesce(avg(total), 1)",
-    )
-    return state.selectExpr("vertex", f"total / {measured['mean_total']!r}D AS rank")
+    schema = "vertex bigint, guess double, totals array<double>, errors array<double>, total double"
+    none, products = "CAST(array() AS array<double>)", np.empty((0, 0))
+    rows = with_columns(nodes.select("vertex"), guess="1D", inflow="1D", totals=none, errors=none)
+    with _in_blocks(shares, edges_per_block) as blocks:
+        while True:
+            state, found = materialize_measured(
+                blocks.settled(rows, settle, schema).selectExpr(
+                    "vertex",
+                    f"slice(array_prepend(totals, total), 1, {REMEMBERED}) AS totals",
+                    f"slice(array_prepend(errors, total - guess), 1, {REMEMBERED}) AS errors",
+                ),
+                "block-state",
+                n_unsettled=f"count_if(abs(errors[0]) > {tolerance} * totals[0])",
+                mean_total="coalesce(avg(totals[0]), 1)",
+                **{f"product{age}": f"sum(errors[0] * get(errors, {age}))" for age in range(REMEMBERED)},
+            )
+            if not found["n_unsettled"]:
+                return state.selectExpr("vertex", f"totals[0] / {found['mean_total']!r}D AS rank")
+            products = np.pad(products, (1, 0))[:REMEMBERED, :REMEMBERED]
+            products[0] = products[:, 0] = [found[f"product{age}"] for age in range(len(products))]
+            guess = " + ".join(f"{weight!r}D * totals[{age}]" for age, weight in enumerate(_best_mix(products)))
+            guessed = with_columns(state, guess=guess, inflow="1D")
+            sent = blocks.leaving(guessed).groupBy(*named(vertex="dst")).agg(*named(inflow="sum(guess * share)"))
+            rows = guessed.unionByName(sent, allowMissingColumns=True)
+
+
+def _best_mix(products: np.ndarray) -> list[float]:
+    """The weights, summing to 1, of the shortest mix of vectors that have these inner ``products``."""
+    lengths = np.sqrt(products.diagonal())
+    cosines = products / np.outer(lengths, lengths) + 1e-12 * np.eye(len(lengths))
+    weights = np.linalg.solve(cosines, 1 / lengths) / lengths
+    return (weights / weights.sum()).tolist()
 
 
 def nearest_sources(sources: DataFrame, edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """For each ``vertex`` that the edges lead to from ``sources``: the fewest ``hops``, and from which.
 
-    Of equally near sources, ``origin`` is the least.
+    Of equally near sources, ``origin`` is the least. The vertices that have just improved are the frontier,
+    which a task follows through its block, and a join with a ``min`` aggregate across the borders.
     """
 
-    def settle(rows: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
-        known, offers = rows[~rows.offered], rows[rows.offered]
-        if offers.empty:
-            return known.drop(columns="block").assign(improved=False)
-        successors = defaultdict(list)
-        for src, dst in zip(inner.src, inner.dst):
-            successors[src].append(dst)
-        best = dict(zip(known.vertex, zip(known.hops, known.origin)))
-        queue = sorted(zip(offers.hops, offers.origin, offers.vertex))
-        improved = set()
-        while queue:
-            hops, origin, vertex = heapq.heappop(queue)
-            if vertex not in best or (hops, origin) < best[vertex]:
-                best[vertex] = hops, origin
-                improved.add(vertex)
-                for successor in successors[vertex]:
-                    heapq.heappush(queue, (hops + 1, origin, successor))
-        settled = [(vertex, *label, False, vertex in improved) for vertex, label in best.items()]
-        return pd.DataFrame(settled, columns=["vertex", "hops", "origin", "offered", "improved"])
-
-    def send(leaving: DataFrame) -> DataFrame:
-        offers = leaving.where("improved").groupBy("dst").agg(*named(best="min(struct(hops, origin))"))
-        return offers.selectExpr(
-            "dst AS vertex", "best.hops + 1 AS hops", "best.origin", "true AS offered", "false AS improved"
-        )
-
-    start = sources.selectExpr(
-        "vertex", "0 AS hops", "vertex AS origin", "true AS offered", "false AS improved"
-    )
-    state, _ = _iterate(start, edges.select("src", "dst"), edges_per_block, settle, send, "count_if(improved) = 0")
-    return state.select("vertex", "hops", "origin")
+    def settle(rows: pa.Table, inner: pa.Table) -> pa.Table:
+        ends = [end.to_numpy() for end in (rows["vertex"], *inner.sort_by("src").select(["src", "dst"]).columns)]
+        vertices = np.unique(np.concatenate(ends))
+        reached, src, dst = (np.searchsorted(vertices, end) for end in ends)
+        first_edge = np.searchsorted(src, np.arange(len(vertices) + 1))
+        # One number orders the offers by hops and then by origin.
+        origins, origin_no = np.unique(rows["origin"].to_numpy(), return_inverse=True)
+        offers, is_known = rows["hops"].to_numpy().astype(np.int64) << 32 | origin_no, ~rows["is_new"].to_numpy()
+        best = np.full(len(vertices), unreached := np.iinfo(np.int64).max)
+        best[reached[is_known]] = offers[is_known]
+        known = best.copy()
+        while len(frontier := np.unique(reached[offers < best[reached]])):
+            np.minimum.at(best, reached, offers)
+            degrees = first_edge[frontier + 1] - first_edge[frontier]
+            onward = np.repeat(first_edge[frontier + 1] - np.cumsum(degrees), degrees) + np.arange(degrees.sum())
+            reached, offers = dst[onward], np.repeat(best[frontier] + (1 << 32), degrees)
+        vertices, is_new, best = (values[best < unreached] for values in (vertices, best < known, best))
+        hops, origin = (best >> 32).astype(np.int32), origins[best.astype(np.int32)]
+        return pa.table({"vertex": vertices, "hops": hops, "origin": origin, "is_new": is_new})
+
+    rows = sources.selectExpr("vertex", "0 AS hops", "vertex AS origin", "true AS is_new")
+    with _in_blocks(edges.select("src", "dst"), edges_per_block) as blocks:
+        while True:
+            settled = blocks.settled(rows, settle, "vertex bigint, hops int, origin bigint, is_new boolean")
+            state, found = materialize_measured(settled, "block-state", n_new="count_if(is_new)")
+            if not found["n_new"]:
+                return state.drop("is_new")
+            offers = blocks.leaving(state.where("is_new")).groupBy("dst").agg(*named(best="min(struct(hops, origin))"))
+            offers = offers.selectExpr("dst", "best.hops + 1", "best.origin", "true")
+            rows = with_columns(state, is_new="false").union(offers)

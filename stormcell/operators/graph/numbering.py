@@ -1,4 +1,4 @@
-"""Number the nodes of a graph, and cut it into blocks that a single task can work on."""
+"""Number the nodes of a graph, and cut it into blocks that each fit a task."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from stormcell.operators.joins import Lookup
 from stormcell.workspace import materialize, materialize_measured
 
 NODES_PER_BLOCK = 100_000
+FEWEST_BLOCKS = 3
 
 # monotonically_increasing_id puts the partition above the lowest 33 bits and the row number in them.
 _ROW_BITS = 33
@@ -40,7 +42,7 @@ def number_graph(
 ) -> Graph:
     """The graph of ``edges``, whose ends are given by the columns ``source`` and ``target``.
 
-    Blocks are ranges of keys with about ``nodes_per_block`` nodes. Where neighbours have similar keys,
+    Blocks are ranges of keys of at most about ``nodes_per_block`` nodes. Where neighbours have similar keys,
     as the cells of one controller do, most edges stay within a block.
     """
     edges = materialize(edges, "edges")
@@ -48,14 +50,11 @@ def number_graph(
         edges.select(*source).union(edges.select(*target)).distinct(), "node-keys", n_nodes="count(1)"
     )
     nodes = materialize(
-        keys.repartitionByRange(max(1, math.ceil(found["n_nodes"] / nodes_per_block)), *source)
+        keys.repartitionByRange(max(FEWEST_BLOCKS, math.ceil(found["n_nodes"] / nodes_per_block)), *source)
         .sortWithinPartitions(*source)
         .selectExpr("*", "monotonically_increasing_id() AS vertex"),
         "nodes",
     )
-    numbered = (
-        edges.join(nodes.toDF(*source, "src"), list(source))
-        .join(nodes.toDF(*target, "dst"), list(target))
-        .drop(*source, *target)
-    )
-    return Graph(nodes, numbered)
+    for end, other_end, number in ((source, target, "src"), (target, source, "dst")):
+        edges = Lookup(nodes.toDF(*end, number), end, "numbers").join(edges, other_end)
+    return Graph(nodes, edges.drop(*source, *target))

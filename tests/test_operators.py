@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import pytest
 
+from stormcell.operators import joins
 from stormcell.operators.box_join import Grid, box_join
 from stormcell.operators.dissolve import dissolve
 from stormcell.operators.graph.blockwise import nearest_sources, page_rank
@@ -127,7 +128,7 @@ def test_graphs_larger_than_a_block(spark, rng, nodes_per_block, edges_per_block
         small_table(spark, edges, "node int, to int, weight double"), ["node"], ["to"], nodes_per_block
     )
     names = {row.vertex: row.node for row in graph.nodes.collect()}
-    assert graph.nodes.selectExpr(block_of("vertex")).distinct().count() == (3 if nodes_per_block == 5 else 1)
+    assert graph.nodes.selectExpr(block_of("vertex")).distinct().count() == 3
 
     ranks = page_rank(graph.nodes, graph.edges, edges_per_block=edges_per_block).collect()
     assert_rows([(names[row.vertex], row.rank) for row in ranks], graphs.page_rank(range(14), edges).items(), 1e-7)
@@ -138,6 +139,31 @@ def test_graphs_larger_than_a_block(spark, rng, nodes_per_block, edges_per_block
     )
 
 
+def test_a_graph_of_thousands_with_a_hub_and_a_long_chain(spark, rng):
+    pairs = {*pairwise(range(1500)), *((node, 0) for node in range(1499, 2500))}
+    pairs |= {(node, rng.randrange(1500, 2500)) for node in 2 * [*range(1499, 2500)]}
+    edges = [(*pair, float(rng.randint(1, 9))) for pair in pairs]
+    graph = number_graph(small_table(spark, edges, "node int, to int, weight double"), ["node"], ["to"], 500)
+    names = {row.vertex: row.node for row in graph.nodes.collect()}
+
+    ranks = [(names[row.vertex], row.rank) for row in page_rank(graph.nodes, graph.edges).collect()]
+    assert_rows(ranks, graphs.page_rank(range(2500), edges).items(), 1e-7)
+    reached = nearest_sources(graph.nodes.where("node IN (3, 700)"), graph.edges).collect()
+    assert {names[row.vertex]: (row.hops, names[row.origin]) for row in reached} == graphs.nearest_goal(
+        [3, 700], sorted((target, source) for source, target in pairs)
+    )
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_is_joined_by_salts(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    rows = spark.range(300).selectExpr("if(id % 2 = 0, 0, id % 20) AS key", "id")
+    table = spark.range(10).selectExpr("id AS key", "-id AS value")
+    lookup = joins.Lookup(table, ["key"], "lookup")
+    assert not lookup.is_small
+    assert_rows(lookup.join(rows, ["id"], how), rows.join(table, "key", how).collect())
+
+
 def test_dissolve_leaves_a_hole_and_merges_a_pile(spark, with_settings):
     frame = [square(0.0, 0.0, 3, 1), square(0.0, 2.0, 3, 1), square(0.0, 0.0, 1, 3), square(2.0, 0.0, 1, 3)]
     pile = [square(10.0, 10.0, 1 + step / 16, 1) for step in range(17)]
