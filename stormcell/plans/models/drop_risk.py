@@ -36,8 +36,8 @@ def _log_odds(drops: str, normal: str) -> str:
 
 
 def _over_last(seconds: int) -> str:
-    """The window of as many of the latest periods as a cell reports in that time."""
-    return f"OVER ({_IN_TIME} ROWS BETWEEN {seconds // PERIOD_SECONDS - 1} PRECEDING AND CURRENT ROW)"
+    """The window of the periods that began less than so many seconds before this one, which is among them."""
+    return f"OVER ({_IN_TIME} RANGE BETWEEN {seconds - 1} PRECEDING AND CURRENT ROW)"
 
 
 def _recent_log_odds(seconds: int) -> str:
@@ -52,7 +52,7 @@ FEATURES = {
     "is_bad_now": f"double({RELEASES_PER_DROP} * {c.DROPS} > {c.RELEASES})",
     "log_releases": f"log1p(greatest({c.RELEASES}, 0))",
     "log_refused": f"log1p(greatest({c.SETUPS_REFUSED}, 0))",
-    "noise_rise": f"asinh({c.NOISE_DBM} - avg({c.NOISE_DBM}) OVER ({_IN_TIME}))",
+    "noise_rise": f"asinh({c.NOISE_DBM} - avg({c.NOISE_DBM}) {_over_last(DAY_SECONDS)})",
 }
 
 

@@ -1,23 +1,27 @@
 """Forecast each cell's downlink volume for the half hours of a coming day.
 
-The model is a table with one row per cell and half hour: the median of recent days of the same kind
+The model is a table with one row per cell and half hour: the median of all earlier days of the same kind
 (working day or weekend), over that half hour and its two neighbours. Medians shrug off surges and
 outages, and the neighbours treble the sample.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from stormcell.functions.sql import literal, named, with_columns
 from stormcell.functions.times import DAY_SECONDS, PERIOD_SECONDS, clock_seconds, clock_text, local_day
+from stormcell.operators.joins import crowded_keys
+from stormcell.operators.running import exact_median
 from stormcell.plans.masters.counters import DOWNLINK_MB
 from stormcell.plans.measurements.keys import CELL, CELL_KEY
+from stormcell.workspace import materialize
 
 SLOTS = DAY_SECONDS // PERIOD_SECONDS
 SATURDAY = 5
+MAX_GROUP_ROWS = 100_000
 
 ERRORS = {
     "n_compared": "count(actual_mb)",
@@ -26,33 +30,37 @@ ERRORS = {
 }
 
 
-def train(periods: DataFrame, day: date, history_days: int = 28) -> DataFrame:
+def train(periods: DataFrame, day: date, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """The model for ``day`` from the periods before it: ``forecast_mb`` and ``baseline_mb`` per slot.
 
-    A slot without recent days of the right kind falls back on those of the other kind, and then on
-    the baseline, which is the mean of all the cell's earlier values.
+    A slot without days of the right kind falls back on those of the other kind, and then on
+    the baseline, which is the mean of all the cell's earlier values. The median of a cell with more than
+    ``max_group_rows`` values is found across tasks, with the same result.
     """
     history = periods.where(f"begintime < '{day}' AND {DOWNLINK_MB} IS NOT NULL").select(
         *CELL,
         *named(
             volume=DOWNLINK_MB,
             own_slot=f"pmod({clock_seconds('begintime')}, {DAY_SECONDS}) DIV {PERIOD_SECONDS}",
-            is_recent=f"begintime >= '{day - timedelta(days=history_days)}'",
             is_alike=f"(weekday({local_day('begintime')}) >= {SATURDAY}) = {day.weekday() >= SATURDAY}",
         ),
     )
-    typical = (
-        history.where("is_recent")
-        .selectExpr("*", "explode(array(-1, 0, 1)) AS shift")
-        .groupBy(*CELL, *named(slot=f"int(pmod(own_slot + shift, {SLOTS}))"))
-        .agg(*named(typical_mb="coalesce(median(volume) FILTER (WHERE is_alike), avg(volume))"))
-    )
+    history = materialize(history, "history")
+    key = [*CELL, "slot"]
+    samples = history.selectExpr("*", f"explode(transform(array(-1, 0, 1), n -> int(pmod(own_slot + n, {SLOTS})))) AS slot")
+    crowded = crowded_keys(history, CELL, max_group_rows)
+    ordinary = samples if crowded is None else samples.join(crowded, list(CELL), "left_anti")
+    typical = ordinary.groupBy(*key).agg(*named(mean="avg(volume)", median="median(volume) FILTER (WHERE is_alike)"))
+    if crowded is not None:
+        many = samples.join(crowded, list(CELL))
+        medians = exact_median(many.where("is_alike").groupBy(*key, "volume").count(), key, "volume", "count")
+        typical = typical.unionByName(many.groupBy(*key).agg(*named(mean="avg(volume)")).join(medians, key, "left"))
     return (
         history.groupBy(*CELL)
         .agg(*named(baseline_mb="avg(volume)"))
         .selectExpr("*", f"explode(sequence(0, {SLOTS - 1})) AS slot")
-        .join(typical, [*CELL, "slot"], "left")
-        .selectExpr(*CELL, "slot", "greatest(coalesce(typical_mb, baseline_mb), 0) AS forecast_mb", "baseline_mb")
+        .join(typical, key, "left")
+        .selectExpr(*CELL, "slot", "greatest(coalesce(median, mean, baseline_mb), 0) AS forecast_mb", "baseline_mb")
     )
 
 
