@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from stormcell.functions import geometry
 from stormcell.functions.sql import let, named, with_columns, with_costly_columns
 from stormcell.functions.times import utc_day
-from stormcell.operators.joins import with_group_totals
+from stormcell.operators.joins import Lookup, with_group_totals
 from stormcell.operators.spans import earlier_reach, explode_range
 from stormcell.plans.alerts.features import severity_name, severity_rank
 from stormcell.plans.alerts.zones import BOX
@@ -19,8 +19,10 @@ from stormcell.workspace import materialize, shuffle_tasks
 
 # Areas are measured in strips of one degree of longitude by this much latitude.
 STRIP_DEGREES = 1 / 32
-# At most this many parallels per strip, which puts them 3.4 m apart.
-MAX_PARALLELS = 1024
+# Latitudes are doubles, and no two of those near a pole lie closer than this.
+FINEST_DEGREES = 2.0**-46
+# A zone that fills less of its bounding box than this is slim.
+SLIM_SHARE = 0.01
 PARALLELS_PER_BUNDLE = 8
 
 
@@ -58,51 +60,74 @@ def grid_exposure(zones: DataFrame, degrees: float = 0.02) -> DataFrame:
     )
 
 
-def _parallels_needed(max_error: float) -> str:
-    """SQL for the number of parallels per strip that measures a zone to within the share ``max_error``.
+def _spacing_needed(allowed: str) -> str:
+    """SQL for the widest spacing of parallels, a power of two, that measures a zone to within the area ``allowed``.
 
     With parallels ``h`` apart, the midpoint rule is off by at most ``h / 2`` times the width of a flat
-    edge. Along a steep edge it is exact except at the two ends.
+    edge. Along a steep edge it is exact except at the two ends. The exponent is found by bisection.
     """
     error = """aggregate(edges, 0D, (total, edge) ->
         total + abs(edge.x2 - edge.x1) * h / 2 * h / greatest(h, 2 * abs(edge.y2 - edge.y1)))"""
-    choices = ", ".join(str(2**power) for power in range(MAX_PARALLELS.bit_length()))
-    enough = f"filter(array({choices}), n -> {let('h', f'{STRIP_DEGREES}D / n', error)} <= allowed)"
-    allowed = f"{max_error}D * abs({geometry.signed_area('edges', 'south')})"
-    return f"coalesce(get({let('allowed', allowed, enough)}, 0), {MAX_PARALLELS})"
+    narrowed = let("h", "too_wide / pow(2, halvings)", f"if({error} > {allowed}, h, too_wide)")
+    too_wide = f"aggregate(array(32, 16, 8, 4, 2, 1), {2 * STRIP_DEGREES}D, (too_wide, halvings) -> {narrowed})"
+    return f"greatest({too_wide} / 2, {FINEST_DEGREES}D)"
 
 
-def warned_area(zones: DataFrame, max_error: float = 0.01) -> DataFrame:
+def warned_area(zones: DataFrame, max_error: float = 0.01, slack_km2: float = 0.4) -> DataFrame:
     """Per UTC day, the zones that began on it and the ground they cover, overlaps counted once.
 
-    The covered length is exact on each parallel, and is integrated by the midpoint rule. A strip takes
-    the closest spacing that one of its zones needs. What is shuffled is a zone's few edges within a strip,
-    once per bundle of parallels; the many stretches cut from them stay in that task.
+    The covered length is exact on each parallel, and is integrated by the midpoint rule. Over its own latitudes
+    each zone gets parallels as close as it needs to be within ``max_error`` of its area, however thin it is.
+    A day's slim zones, whose area may be nothing at all, may also be off by ``slack_km2`` together.
+
+    What is shuffled is a zone's few edges within a strip, once per bundle of parallels; the many stretches cut
+    from them stay in that task.
     """
     dated = with_columns(zones, utc_day=utc_day("active_from"))
-    outlines = with_columns(dated.select("utc_day", "rings", *BOX).distinct(), edges=geometry.edges("rings"))
-    outlines = with_costly_columns(outlines.drop("rings"), wanted=_parallels_needed(max_error))
-    first, last = f"floor(south / {STRIP_DEGREES}D)", f"floor(north / {STRIP_DEGREES}D)"
-    band = "-180", f"strip_y * {STRIP_DEGREES}D", "180", f"(strip_y + 1) * {STRIP_DEGREES}D"
-    bands = with_columns(explode_range(outlines, first, last, "strip_y"), edges=geometry.edges_near("edges", *band))
-    strips = materialize(explode_range(bands, "floor(west)", "floor(east)", "strip_x"), "strips")
-
-    strip = ["utc_day", "strip_x", "strip_y"]
-    spaced = with_group_totals(strips, strip, BOX, n_parallels=("max", "wanted"))
-    bundles = spaced.selectExpr(
-        *strip, "n_parallels", "edges", f"explode(sequence(0, n_parallels - 1, {PARALLELS_PER_BUNDLE})) AS bundle"
-    ).repartition(shuffle_tasks(zones.sparkSession), *strip, "bundle")
-    parallels = with_columns(
-        explode_range(bundles, "bundle", f"least(bundle + {PARALLELS_PER_BUNDLE}, n_parallels) - 1", "parallel_no"),
-        lat=f"(strip_y + (parallel_no + 0.5D) / n_parallels) * {STRIP_DEGREES}D",
+    strips, strip = _in_strips(dated, max_error, slack_km2), ["utc_day", "strip_x", "strip_y"]
+    bundles = Lookup(_bundles(strips, strip), strip, "bundles", str(64 + 32 * PARALLELS_PER_BUNDLE))
+    parallels = (
+        bundles.join(strips, BOX)
+        .where("south <= array_max(parallels.lat) AND north >= array_min(parallels.lat)")
+        .select(*strip, "bundle", "parallels", "edges")
+        .repartition(shuffle_tasks(zones.sparkSession), *strip, "bundle")
+        .selectExpr(*strip, "bundle", "edges", "inline(parallels)")
     )
     spans = with_columns(
         _with_stretches(parallels, "lat"),
         span_start="greatest(from_lon, strip_x)",
         span_end="least(to_lon, strip_x + 1)",
     ).where("span_start < span_end")
-    newly_covered = f"greatest(span_end - greatest(span_start, {earlier_reach(['parallel_no', 'bundle', *strip])}), 0)"
-    km2 = f"width * {STRIP_DEGREES}D / n_parallels * {geometry.km2_per_square_degree('lat')}"
+    newly_covered = f"greatest(span_end - greatest(span_start, {earlier_reach(['lat', 'bundle', *strip])}), 0)"
+    km2 = f"width * height * {geometry.km2_per_square_degree('lat')}"
     areas = with_columns(spans, width=newly_covered).groupBy("utc_day").agg(*named(area_km2=f"sum({km2})"))
     counts = dated.groupBy("utc_day").agg(*named(n_zones="count(1)"))
     return counts.join(areas, "utc_day", "left").fillna({"area_km2": 0.0})
+
+
+def _in_strips(dated: DataFrame, max_error: float, slack_km2: float) -> DataFrame:
+    """Each distinct outline once per strip that its box reaches, with its ``edges`` there and its ``spacing``."""
+    outlines = with_columns(dated.select("utc_day", "rings", *BOX).distinct(), edges=geometry.edges("rings"))
+    outlines = with_costly_columns(outlines.drop("rings"), area=f"abs({geometry.signed_area('edges', 'south')})")
+    is_slim = f"area < {SLIM_SHARE}D * (east - west) * (north - south)"
+    outlines = with_group_totals(outlines, ["utc_day"], BOX, n_slim=("sum", f"int({is_slim})"))
+    slack = f"if({is_slim}, {slack_km2 / geometry.KM_PER_DEGREE**2}D / n_slim, 0)"
+    outlines = with_costly_columns(outlines, spacing=_spacing_needed(f"greatest({max_error}D * area, {slack})"))
+    first, last = f"floor(south / {STRIP_DEGREES}D)", f"floor(north / {STRIP_DEGREES}D)"
+    band = "-180", f"strip_y * {STRIP_DEGREES}D", "180", f"(strip_y + 1) * {STRIP_DEGREES}D"
+    bands = with_columns(explode_range(outlines, first, last, "strip_y"), edges=geometry.edges_near("edges", *band))
+    return materialize(explode_range(bands, "floor(west)", "floor(east)", "strip_x"), "strips")
+
+
+def _bundles(strips: DataFrame, strip: list[str]) -> DataFrame:
+    """Each strip cut wherever one of its zones asks for it, as bundles of ``parallels`` (``lat``, ``height``)."""
+    first = f"floor(greatest(south, strip_y * {STRIP_DEGREES}D) / spacing)"
+    last = f"ceil(least(north, (strip_y + 1) * {STRIP_DEGREES}D) / spacing)"
+    asked = strips.select(*strip, "spacing", *named(first=first, last=last)).distinct()
+    cuts = explode_range(asked, "first", "last", "step").select(*strip, *named(cut="step * spacing")).distinct()
+    northwards = f"OVER (PARTITION BY {', '.join(strip)} ORDER BY cut)"
+    bands = with_columns(
+        cuts, height=f"lead(cut) {northwards} - cut", bundle=f"(row_number() {northwards} - 1) DIV {PARALLELS_PER_BUNDLE}"
+    )
+    parallels = "collect_list(struct(cut + height / 2 AS lat, height))"
+    return bands.where("height > 0").groupBy(*strip, "bundle").agg(*named(parallels=parallels))
