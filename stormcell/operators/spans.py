@@ -53,7 +53,7 @@ def explode_range(
     """One row per integer ``name`` from ``first`` to ``last``, none if the range is empty.
 
     Ranges are expanded ``chunk`` integers at a time, so a very long one never becomes one huge array.
-    With ``shuffle`` the chunks are first dealt out over the cluster.
+    With ``shuffle`` the chunks are first dealt out over the cluster, so that no task expands it alone.
     """
     chunks = (
         with_columns(frame, _first=first, _last=last)

@@ -75,7 +75,7 @@ def client_days(revisions: DataFrame) -> DataFrame:
     )
     first_day, last_day = (f"{round_down(t, _DAY_MICROS)} DIV {_DAY_MICROS}" for t in ("span_start", "span_end - 1"))
     daily = with_columns(
-        explode_range(in_force, first_day, last_day, "day_no"),
+        explode_range(in_force, first_day, last_day, "day_no", shuffle=True),
         span_start=f"greatest(span_start, day_no * {_DAY_MICROS})",
         span_end=f"least(span_end, (day_no + 1) * {_DAY_MICROS})",
     )

@@ -89,7 +89,7 @@ def fill_gaps(periods: DataFrame, max_gap: int = 4, max_window_rows: int = MAX_W
         linked = with_previous(materialize(measured, "slots"), _SERIES, ["slot_no"], ["value"], bucket)
     spaced = with_columns(linked, n_steps="coalesce(slot_no - previous.slot_no, 1)")
     is_short = f"n_steps <= {max_gap + 1}"
-    return explode_range(spaced, "1L", "n_steps", "step").select(
+    return explode_range(spaced, "1L", "n_steps", "step", shuffle=True).select(
         *CELL,
         *named(
             slot=clock_text(f"(slot_no - n_steps + step) * {PERIOD_SECONDS}"),
