@@ -6,13 +6,17 @@ paths, and this keeps them independent of where the folder is mounted.
 
 from __future__ import annotations
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormcell.functions.sql import named, with_columns
+from stormcell.functions.sql import let, literal, named, with_columns
 from stormcell.functions.text import matches
 from stormcell.sources.filesystem import Location, listed_files
+from stormcell.sources.overlooked import arrow_file_system, list_files, read_files
+
+logger = logging.getLogger(__name__)
 
 BYTES_PER_TASK = 64 * 2**20
 # The endings of files that Spark unpacks as it reads them.
@@ -41,8 +45,9 @@ def glob_regex(pattern: str) -> str:
 
 
 def path_matches(pattern: str) -> str:
-    """SQL condition: ``file_path`` matches the glob."""
-    return matches("file_path", glob_regex(pattern))
+    """SQL condition: ``file_path`` matches the glob. A scan can prune by the text before the first wildcard."""
+    beginning = _GLOB_WILDCARD.split(pattern)[0]
+    return f"(startswith(file_path, {literal(beginning)}) AND {matches('file_path', glob_regex(pattern))})"
 
 
 def path_below(uri: str, root: Location) -> str:
@@ -65,51 +70,56 @@ def read_whole_files(spark: SparkSession, folder: str, column: str, min_tasks: i
 
     ``folder`` may be a glob; paths then start at the folder before the first wildcard. Spark counts every
     file as 4 MB when it cuts tasks, so small files are packed again by their true size, into no fewer
-    than ``min_tasks``. It plans no task for a zero-length file, so those rows come from the listing: a
-    failed upload should be reported, not overlooked.
+    than ``min_tasks``. The empty and hidden files that it passes over are added from a listing of their own.
     """
     root = Location(spark, _split_at_wildcard(folder)[0])
-    file_path = f"{path_below('_metadata.file_path', root)} AS file_path"
-    is_packed = matches("_metadata.file_path", rf".*\.({'|'.join(PACKED_SUFFIXES)})")
-    min_tasks = min_tasks or spark.sparkContext.defaultParallelism
+    return _read_below(spark, root, folder, min_tasks, is_wanted="true").toDF("file_path", column)
 
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    found = (
-        files.selectExpr("length", f"{is_packed} AS is_packed")
-        .coalesce(min_tasks)
-        .agg(*named(n_files="count(1)", n_packed="count_if(is_packed)", n_bytes="coalesce(sum(length), 0)"))
-        .first()
-    )
-    plain = files.where(f"NOT {is_packed}").selectExpr(file_path, "make_valid_utf8(string(content))")
-    texts = plain.coalesce(max(min_tasks, found.n_bytes // BYTES_PER_TASK))
-    if found.n_packed:
+
+def _read_below(spark: SparkSession, root: Location, folder: str, min_tasks: int | None, is_wanted: str) -> DataFrame:
+    def wanted(scan: DataFrame, uri: str, *columns: str) -> DataFrame:
+        return scan.selectExpr(f"{path_below(uri, root)} AS file_path", *columns).where(is_wanted)
+
+    is_packed = matches("file_path", rf".*\.({'|'.join(PACKED_SUFFIXES)})")
+    min_tasks = min_tasks or spark.sparkContext.defaultParallelism
+    scan = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    files = wanted(scan, "_metadata.file_path", "length", "content")
+    sizes = named(n_packed=f"count_if({is_packed})", n_bytes="coalesce(sum(length), 0)")
+    n_packed, n_bytes = files.coalesce(min_tasks).agg(*sizes).first()
+    plain = files.where(f"NOT {is_packed}").selectExpr("file_path", "string(content) AS text")
+    texts = plain.coalesce(max(min_tasks, n_bytes // BYTES_PER_TASK))
+    if n_packed:
         packed_names = "*.{" + ",".join(PACKED_SUFFIXES) + "}"
         unpacked = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=packed_names)
-        texts = texts.union(unpacked.selectExpr(file_path, "make_valid_utf8(value)"))
-    listed, n_listed = listed_files(files)
-    if n_listed > found.n_files:
-        filled = files.selectExpr(file_path).coalesce(min_tasks)
-        empty = listed.selectExpr(f"{path_below('uri', root)} AS file_path").join(filled, "file_path", "left_anti")
-        texts = texts.union(empty.selectExpr("file_path", "''"))
-    return texts.toDF("file_path", column)
+        texts = texts.union(wanted(unpacked, "_metadata.file_path", "value"))
+
+    seen = files.select("file_path").coalesce(min_tasks)
+    if store := arrow_file_system(root):
+        tops = [match.removeprefix(root.absolute_path()) for match in Location(spark, folder).matches()]
+        others = list_files(spark, *store, tops).where(is_wanted).join(seen, "file_path", "left_anti")
+        others = read_files(others.repartition(min_tasks), *store).selectExpr("file_path", "string(content)")
+    else:
+        logger.warning("PyArrow cannot open %s, so files and folders named like _x or .x are not read", folder)
+        others = wanted(listed_files(scan), "uri", "'' AS text").join(seen, "file_path", "left_anti")
+    return with_columns(texts.union(others), text="make_valid_utf8(text)")
 
 
 def read_matching_lines(spark: SparkSession, root: str, pattern: str, column: str) -> DataFrame:
     """One row per line of the files below ``root`` whose ``file_path`` matches the glob ``pattern``.
 
-    Only the first wildcard is expanded up front; Spark lists the tree below it in parallel and prunes
-    it by path. ``line_no`` rises with the position within a split and is unique within the read,
-    since counting from 1 would need each file in one task.
+    ``line_no`` counts from 1 in each file, and a line keeps all but its line feed, a byte-order mark too. For that a
+    file is read whole, in one task. Only the first wildcard is expanded up front; Spark lists the tree below it in
+    parallel and prunes it by path.
     """
     pattern = "/" + pattern.lstrip("/")
     top_folders = root.rstrip("/") + _split_at_wildcard(pattern)[1]
-    if not Location(spark, top_folders).has_matches():
+    if not Location(spark, top_folders).matches():
         return spark.createDataFrame([], f"file_path string, line_no bigint, {column} string")
+    lines = let("lines", r"split(text, '\n')", "slice(lines, 1, size(lines) - int(element_at(lines, -1) = ''))")
     return (
-        spark.read.text(top_folders, lineSep="\n", recursiveFileLookup=True)
-        .select(*named(file_path=path_below("_metadata.file_path", Location(spark, root))), "value")
-        .where(path_matches(pattern))
-        .selectExpr("file_path", "monotonically_increasing_id() AS line_no", f"value AS {column}")
+        _read_below(spark, Location(spark, root), top_folders, None, path_matches(pattern))
+        .selectExpr("file_path", f"posexplode({lines}) AS (at, {column})")
+        .selectExpr("file_path", "at + 1L AS line_no", column)
     )
 
 

@@ -22,6 +22,14 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self._system.makeQualified(self._path).toUri().getPath().rstrip("/")
 
+    def qualified(self) -> str:
+        """The path with its scheme and host, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
+    def uri(self) -> str:
+        """The qualified path with special characters escaped."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -39,9 +47,9 @@ class Location:
         prefix = f"{column}="
         return [name.removeprefix(prefix) for name in self.child_names() if name.startswith(prefix)]
 
-    def has_matches(self) -> bool:
-        """Whether the path, taken as a glob, matches anything."""
-        return bool(self._system.globStatus(self._path))
+    def matches(self) -> list[str]:
+        """The absolute paths that this one, taken as a glob, matches."""
+        return [entry.getPath().toUri().getPath().rstrip("/") for entry in self._system.globStatus(self._path) or ()]
 
     def parent(self) -> Location:
         return Location(self._spark, self._system.makeQualified(self._path).getParent().toString())
@@ -81,12 +89,12 @@ class Location:
             stream.close()
 
 
-def listed_files(scan: DataFrame) -> tuple[DataFrame, int]:
-    """The URIs (column ``uri``) and number of all files that Spark listed for a scan, empty ones included.
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The URIs (column ``uri``) of all files that Spark listed for a scan, empty ones included.
 
     This is ``scan.inputFiles()``, which would fetch the names into Python one call at a time.
     """
     spark = scan.sparkSession
     uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
     encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark).toDF("uri"), uris.size()
+    return DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark).toDF("uri")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormcell.sources.files import read_numbered_lines
+from stormcell.sources.files import path_matches, read_numbered_lines
 from stormcell.sources.filesystem import Location
 
 # The two masters are not listed: their counter columns follow the external schemas.
@@ -18,6 +18,7 @@ TABLE_SCHEMAS = {
 }
 # The lookups are edited by hand, so a plain file may stand in for their tables.
 LOOKUP_FILES = {"pm_group_lines": "groups.csv", "pm_counter_lines": "counters.csv"}
+MANY_SPLITS_PER_CORE = 4
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,7 +33,8 @@ def spread(scan: DataFrame, *keys: str, max_tasks: int | None = None) -> DataFra
     """Shuffle a scan over all cores by ``keys`` if its largest split would leave half of them idle.
 
     Spark cuts splits by compressed size, so one of them can hold a large share of the rows: a single row
-    group, or countless copies of one file. Counting the rows per split reads no column.
+    group, or countless copies of one file. Counting the rows per split reads no column, and is spared
+    a table with so many splits that one of them hardly matters.
 
     Where ``keys`` may be skewed themselves, ``max_tasks`` limits the shuffle to small inputs that keep no
     more than so many tasks busy.
@@ -40,7 +42,7 @@ def spread(scan: DataFrame, *keys: str, max_tasks: int | None = None) -> DataFra
     cores = scan.sparkSession.sparkContext.defaultParallelism
     too_few = min(cores // 2, max_tasks or cores)
     busy = scan.rdd.getNumPartitions()
-    if busy > too_few and (max_tasks is None or busy <= 2 * cores):
+    if too_few < busy <= (MANY_SPLITS_PER_CORE if max_tasks is None else 2) * cores:
         splits = scan.selectExpr("spark_partition_id() AS split").groupBy("split").count()
         busy = splits.selectExpr("coalesce(sum(count) / max(count), 0)").first()[0]
     return scan.repartition(cores, *keys) if busy <= too_few else scan
@@ -51,6 +53,7 @@ def read_measurement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "pm_files"), "file_path")
 
 
-def read_alert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the alert feed, spread for parsing."""
-    return spread(read_table(spark, data_dir, "alert_lines"), "file_path", "line_no")
+def read_alert_lines(spark: SparkSession, data_dir: str, pattern: str | None = None) -> DataFrame:
+    """The lines of the alert feed, or of its files that match the glob ``pattern``, spread for parsing."""
+    lines = read_table(spark, data_dir, "alert_lines")
+    return spread(lines.where(path_matches(pattern)) if pattern else lines, "file_path", "line_no")
