@@ -85,11 +85,11 @@ def _parser() -> argparse.ArgumentParser:
         "allow-list": "the file of 'table|counter,integer' lines",
     }.items():
         load.add_argument(f"--{name}", required=True, help=meaning)
-    load.add_argument("--report-dir", help="where the file log and the quarantine go")
+    load.add_argument("--report-dir", help="where the file log, the quarantine and rejected lookup lines go")
     load.add_argument("--strict", action="store_true", help="fail on any fault instead of quarantining it")
     load.add_argument("--run-id", help="lets a restart with the same id keep the datasets it finished")
     load.add_argument("--input-partitions", type=int, help="the least number of tasks that parse files")
-    load.add_argument("--reducers", type=int, help="the number of files per dataset")
+    load.add_argument("--reducers", type=int, help="the number of tasks that merge a day and write its files")
     load.add_argument("--skip-other-days", action="store_true", help="leave files of other days unparsed and unchecked")
     load.add_argument("--line-feed-separates", action="store_true", help="read a line feed in a list as a space")
     load.add_argument("--controller-from-name", action="store_true", help="seek 'RNC' in file names, not in folders")
@@ -99,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     alerts.add_argument("--root", required=True, help="the folder of the feed")
     alerts.add_argument("--pattern", required=True, help="a glob below it, such as '15-07-*/*/*/*'")
     alerts.add_argument("--output", required=True, help="the folder to overwrite")
-    alerts.add_argument("--raw-dir", help="also keep the raw lines here, as Parquet")
+    alerts.add_argument("--raw-dir", help="keep the raw lines here, and publish them and their views in the catalog")
 
     collect = commands.add_parser("ingest", help="append newly landed files to an input table")
     collect.set_defaults(command=_ingest)
@@ -188,8 +188,6 @@ def _run_job(options: argparse.Namespace, parser: argparse.ArgumentParser) -> in
         parser.error(f"{options.job} takes no {', '.join(unknown)}")
     if "output_dir" in accepted:
         given["output_dir"] = options.output
-    if "runs" in accepted:
-        given["runs"] = 1
     spark = _session(options.job)
     result = options.result or f"{options.output}/result"
     if Location(spark, result).exists():

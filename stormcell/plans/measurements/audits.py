@@ -11,7 +11,7 @@ from stormcell.functions.sql import literal, literals, named, with_columns
 from stormcell.functions.text import tokens
 from stormcell.functions.times import day_text
 from stormcell.operators.running import with_previous, with_sorted_slices
-from stormcell.plans.measurements.documents import list_groups, parse_files
+from stormcell.plans.measurements.documents import list_groups, parse_files, value_lists
 from stormcell.plans.measurements.lookups import Lookups
 from stormcell.plans.measurements.objects import check_objects
 from stormcell.sources.record_schema import RecordSchema
@@ -39,7 +39,7 @@ def file_audit(files: DataFrame, current_day: str, previous_day: str) -> DataFra
 
 def group_inventory(files: DataFrame, tables: DataFrame) -> DataFrame:
     """Per sender and group: the table it feeds, if any, and how many value lists are short or long."""
-    lengths = f"transform(info.measValue.measResults, results -> size({tokens('results')}))"
+    lengths = f"transform({value_lists('info.measValue')}, results -> size({tokens('results')}))"
     groups = with_columns(
         list_groups(files), surplus=f"transform(coalesce({lengths}, array()), n -> n - size(layout))"
     )

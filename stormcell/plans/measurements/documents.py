@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from stormcell.functions.sql import let, literal, with_columns, with_costly_columns
+from stormcell.functions.sql import let, literal, literals, with_columns, with_costly_columns
 from stormcell.functions.text import int32, tokens
 from stormcell.plans.measurements.keys import file_ids
 
 # The parts of a file that are read; attributes start with an underscore. Everything is text, so that
 # no time is shifted by its offset. The column for unreadable input has to come last.
-_OBJECTS_TYPE = "measValue: array<struct<_measObjLdn: string, measResults: string>>"
+_OBJECTS_TYPE = "measValue: array<struct<_measObjLdn: string, measResults: array<string>>>"
 _DOCUMENT_TYPE = """
     fileHeader struct<measCollec: struct<_beginTime: string>>,
     measData array<struct<measInfo: array<struct<_measInfoId: string, measTypes: array<string>{objects}>>>>,
@@ -28,7 +29,49 @@ _XML_OPTIONS = """map(
 _ROOT = r"(?:[^\s<>:]++:)?measCollecFile"
 _IGNORABLE = r"\s++|<\?.*?\?>|<!--.*?-->"
 _STARTS_WITH_ROOT = rf"(?s)^\uFEFF?(?>{_IGNORABLE}|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)*+<{_ROOT}[\s/>]"
-_CONTENT_AFTER_ROOT = rf"(?s)measCollecFile(?<=</(?:[^\s<>:]{{1,64}}:)?measCollecFile)\s*+>(?>{_IGNORABLE})*+."
+_MORE_AFTER_AN_END_TAG = r"measCollecFile(?<=</(?:[^\s<>:]{1,64}:)?measCollecFile)\s*+>[ \t\r]*+[^ \t\r]"
+# A file in pieces: comments, character data, instructions, the document type, tags, and the text between them.
+_PIECE = r"""(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>|<(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>?|[^<]++"""
+_PIECE_OF_TAG = r"""(?s)"[^"]*+"|'[^']*+'|[^\s<>/=:"']++:?|."""
+_ILLEGAL_CHARACTER = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
+_LEGAL_AFTER_ROOT = (
+    rf"(?s)\A(?!.*{_ILLEGAL_CHARACTER})"
+    r"(?:[ \t\r]+|<!--(?>.*?--)>|<\?(?!(?i:xml)[\s?])[\p{L}_][\p{L}\p{N}_.-]*+(?:\s.*)?\?>)\z"
+)
+
+# from_xml also ignores the case of names, unless the whole session is made to respect it.
+_NAMES = sorted(set(re.findall(r"[a-z]+[A-Z][A-Za-z]+", _DOCUMENT_TYPE + _OBJECTS_TYPE)))
+_MISCASED_NAME = (
+    rf"(?i:[{''.join(sorted({name[0] for name in _NAMES}))}](?:{'|'.join(name[1:] for name in _NAMES)}))"
+    rf"\b(?<!{'|'.join(_NAMES)})"
+)
+
+
+def _pieces(text: str) -> str:
+    return f"regexp_extract_all({text}, {literal(_PIECE)}, 0)"
+
+
+def _with_exact_names(text: str) -> str:
+    """``text`` with each element or attribute renamed that differs from one that is read by its case alone."""
+    is_miscased = f"lower(word) IN ({literals(map(str.lower, _NAMES))}) AND word NOT IN ({literals(_NAMES)})"
+    words = f"regexp_extract_all(piece, {literal(_PIECE_OF_TAG)}, 0)"
+    tag = f"array_join(transform({words}, word -> if({is_miscased}, word || '.other', word)), '')"
+    renamed = f"array_join(transform({_pieces('text')}, piece -> if(piece RLIKE '^<[^!?]', {tag}, piece)), '')"
+    return let("text", text, f"if(text RLIKE {literal(_MISCASED_NAME)}, {renamed}, text)")
+
+
+def _has_trailer(text: str) -> str:
+    """Whether anything but white space, legal comments and legal instructions follows the root element."""
+    is_tag = "piece RLIKE '^<[^!?]'"
+    step = f"CASE WHEN NOT {is_tag} OR endswith(piece, '/>') THEN 0 WHEN startswith(piece, '</') THEN -1 ELSE 1 END"
+    return f"""aggregate(
+        {_pieces(text)},
+        struct(0 AS depth, false AS has_ended, false AS has_trailer),
+        (seen, piece) -> struct(
+            seen.depth + {step} AS depth,
+            seen.has_ended OR ({is_tag} AND seen.depth + {step} = 0) AS has_ended,
+            seen.has_trailer OR (seen.has_ended AND NOT piece RLIKE {literal(_LEGAL_AFTER_ROOT)}) AS has_trailer)
+        ).has_trailer"""
 
 
 @dataclass(frozen=True)
@@ -58,21 +101,23 @@ def parse_files(files: DataFrame, with_objects: bool = True, dialect: Dialect =
     document_type = _DOCUMENT_TYPE.format(objects=f", {_OBJECTS_TYPE}" if with_objects else "")
     line_feed = literal(" " if dialect.line_feed_separates else "")
     parsed = with_costly_columns(
-        with_columns(files, _text=rf"replace(xml_text, '\n', {line_feed})"),
+        with_columns(files, _text=_with_exact_names(rf"replace(xml_text, '\n', {line_feed})")),
         _document=f"from_xml(_text, {literal(document_type)}, {_XML_OPTIONS})",
         _has_root=f"_text RLIKE {literal(_STARTS_WITH_ROOT)}",
-        _has_trailer=f"_text RLIKE {literal(_CONTENT_AFTER_ROOT)}",
+        _has_more=f"_text RLIKE {literal(_MORE_AFTER_AN_END_TAG)}",
     )
+    # A file with a header, and with nothing after the first end tag of a root, needs no second look.
+    has_trailer = f"(_has_more OR header_time IS NULL) AND {_has_trailer('_text')}"
     unpacked = with_columns(
         parsed,
         header_time="if(_has_root, _document.fileHeader.measCollec._beginTime, NULL)",
         groups="coalesce(flatten(array_compact(_document.measData.measInfo)), array())",
     )
-    return with_columns(
+    return with_costly_columns(
         unpacked,
         begintime="left(regexp_replace(header_time, '^([^T]*)T', '$1 '), 19)",
         status=f"""
-            CASE WHEN _document IS NULL OR _document._unread IS NOT NULL OR _has_trailer
+            CASE WHEN _document IS NULL OR _document._unread IS NOT NULL OR ({has_trailer})
                      THEN 'malformed'
                  WHEN header_time IS NULL OR length(header_time) < 19
                      THEN 'bad_begintime'
@@ -80,7 +125,7 @@ def parse_files(files: DataFrame, with_objects: bool = True, dialect: Dialect =
                      THEN 'bad_group_id'
                  ELSE 'ok' END""",
         **file_ids(dialect.controller_from_name),
-    ).drop("_text", "_document", "_has_root", "_has_trailer")
+    ).drop("_text", "_document", "_has_root", "_has_more")
 
 
 def may_begin_on(days: Collection[str]) -> str:
@@ -107,6 +152,11 @@ def explode_groups(parsed: DataFrame) -> DataFrame:
     ).drop("groups", "_index")
 
 
+def value_lists(objects: str) -> str:
+    """SQL for the text of each object's list of values. A list that comes in several elements is joined."""
+    return f"transform({objects}.measResults, parts -> array_join(parts, ''))"
+
+
 def list_groups(files: DataFrame, with_objects: bool = True) -> DataFrame:
     """The groups of all sound files, whether or not a lookup knows them."""
     return explode_groups(parse_files(files, with_objects).drop("xml_text")).where("group_pos IS NOT NULL")

@@ -98,19 +98,12 @@ def pm_load_strict(
     return load_by_sender(files, both_lookups, CELL_TABLE, schema, days, folder).drop("first_fault")
 
 
-def pm_backfill_days(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2
-) -> DataFrame:
-    """Rebuild both wide tables for every day in the landing folder, and give control totals.
-
-    The totals are taken after ``runs`` runs into the same place, so that they also expose a rerun
-    that doubles or loses rows.
-    """
+def pm_backfill_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild both wide tables for every day in the landing folder, and give control totals."""
     files, schemas = read_measurement_files(spark, data_dir), _both_schemas(spark, data_dir)
     both_lookups = stored_lookups(spark, data_dir)
     folder = output_dir or new_folder(spark, "backfill")
-    stored = [backfill(files, both_lookups, schemas, folder) for _ in range(runs)]
-    return control_totals(stored[-1], schemas)
+    return control_totals(backfill(files, both_lookups, schemas, folder), schemas)
 
 
 def pm_group_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -49,10 +49,11 @@ class LoadFailed(RuntimeError):
 class LoadSettings:
     """One run of the daily load.
 
-    ``report_dir`` receives the file log and the quarantine. With ``strict``, any fault fails the load
-    before anything is stored. A ``run_id`` makes the run restartable: datasets that carry the same id
-    are its own finished work, whereas any other existing dataset is refused. ``reducers`` fixes the
-    number of files per dataset, which Spark otherwise chooses by size.
+    ``report_dir`` receives the file log, the quarantine and the rejected lookup lines. With ``strict``, any
+    fault fails the load before anything is stored. A ``run_id`` makes the run restartable: datasets that carry
+    the same id are its own finished work, whereas any other existing dataset is refused. ``reducers`` fixes the
+    number of tasks that merge a day and write its files, which Spark otherwise chooses by size. Objects then
+    reach those tasks unmerged, so leave it out where one key may be sent countless times.
 
     ``skip_other_days`` is for a folder that holds a long history: files that mention neither day are then
     not parsed, and so are neither logged nor checked. The stored rows are the same.
@@ -161,11 +162,11 @@ def run_load(
         days = {day for role, day, _ in settings.targets if role not in finished}
         wanted = files.where(may_begin_on(days)) if settings.skip_other_days else files
         decoded, found = stage_objects(wanted, lookups, settings.table, schema, days, settings.dialect)
-        reports = [] if finished else _report_writers(decoded, settings)
+        reports = [] if finished else _report_writers(decoded, lookups, settings)
         if settings.strict and found["first_fatal"]:
             run_together(spark, *reports)
             raise LoadFailed(f"faulty input, such as {found['first_fatal']}")
-        rows = wide_rows(decoded, settings.table, schema)
+        rows = wide_rows(decoded, settings.table, schema, reducers=settings.reducers)
         outcomes = _store_days(rows, found["filled_days"], settings, finished, reports, on_outcome)
     if refused := [outcome.path for outcome in outcomes if outcome.outcome == "refused"]:
         raise LoadFailed(f"dataset already exists: {', '.join(refused)}", outcomes)
@@ -220,11 +221,15 @@ def _finished_earlier(spark: SparkSession, settings: LoadSettings) -> dict[str,
     return finished
 
 
-def _report_writers(decoded: DataFrame, settings: LoadSettings) -> list[Callable[[], None]]:
-    """The actions that write the file log and the quarantine."""
+def _report_writers(decoded: DataFrame, lookups: Lookups, settings: LoadSettings) -> list[Callable[[], None]]:
+    """The actions that write the file log, the quarantine and the rejected lookup lines."""
     folder = settings.report_dir or new_folder(decoded.sparkSession, "load-report")
     logger.info("the load of %s is reported in %s", settings.table, folder)
-    reports = {"files": quarantine.file_log(decoded), "quarantine": quarantine.faults(decoded)}
+    reports = {
+        "files": quarantine.file_log(decoded),
+        "quarantine": quarantine.faults(decoded),
+        "rejected_lines": lookups.rejected,
+    }
     return [partial(append_report, rows, f"{folder}/{name}") for name, rows in reports.items()]
 
 
@@ -251,8 +256,7 @@ def _store_days(
                 counting[role] = day_rows.count
             else:
                 drafts[role] = unpublished.enter_context(draft_dataset(spark, path))
-                shaped = day_rows.repartition(settings.reducers) if settings.reducers else day_rows
-                counting[role] = partial(drafts[role].write, shaped, settings.record(day))
+                counting[role] = partial(drafts[role].write, day_rows, settings.record(day))
         n_rows = dict(zip(counting, run_together(spark, *counting.values(), *reports)))
 
         outcomes = []

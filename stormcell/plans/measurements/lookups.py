@@ -62,15 +62,18 @@ def rejected_counter_lines(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lookups:
-    """Both lookups, ready to be joined to groups."""
+    """Both lookups, ready to be joined to groups, and the ``rejected`` lines of either ``lookup``."""
 
     tables: DataFrame
     allowed: DataFrame
+    rejected: DataFrame
 
     @classmethod
     def from_lines(cls, group_lines: DataFrame, counter_lines: DataFrame) -> Lookups:
         both = partial(tables_by_group, group_lines), partial(counters_by_table, counter_lines)
-        return cls(*run_together(group_lines.sparkSession, *both))
+        groups = rejected_group_lines(group_lines).selectExpr("'groups' AS lookup", "line_no", "line_text")
+        counters = rejected_counter_lines(counter_lines).selectExpr("'counters' AS lookup", "line_no", "line_text")
+        return cls(*run_together(group_lines.sparkSession, *both), groups.union(counters))
 
 
 def tables_by_group(lines: DataFrame) -> DataFrame:
@@ -94,10 +97,11 @@ def counters_by_table(lines: DataFrame) -> DataFrame:
 
 def _as_join_side(build: Callable[[DataFrame], DataFrame], lines: DataFrame, is_valid: str, title: str) -> DataFrame:
     """Broadcast a lookup if its file is measured to be small; a larger one is joined by shuffle."""
-    measured = lines.select("line_no", *named(n_bytes="octet_length(line_text)", valid=is_valid))
-    seen = measured.take(MAX_BROADCAST_LINES + 1)
-    if rejected := sorted(line.line_no for line in seen if not line.valid):
-        logger.warning("%s: rejected lines %s", title, rejected)
-    if len(seen) > MAX_BROADCAST_LINES or sum(line.n_bytes for line in seen) > MAX_BROADCAST_BYTES:
+    n_lines, n_bytes, n_rejected = lines.selectExpr(
+        "count(1)", "coalesce(sum(octet_length(line_text)), 0)", f"count_if(NOT {is_valid})"
+    ).first()
+    if n_rejected:
+        logger.warning("%s: %d of %d lines are rejected", title, n_rejected, n_lines)
+    if n_lines > MAX_BROADCAST_LINES or n_bytes > MAX_BROADCAST_BYTES:
         return build(lines)
     return F.broadcast(build(lines.coalesce(1)))

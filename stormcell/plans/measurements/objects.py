@@ -15,7 +15,7 @@ from stormcell.functions.arrays import scatter
 from stormcell.functions.sql import let, literal, literals, with_columns, with_costly_columns
 from stormcell.functions.text import DECIMAL, matches, tokens
 from stormcell.plans.measurements import keys
-from stormcell.plans.measurements.documents import explode_groups, list_groups
+from stormcell.plans.measurements.documents import explode_groups, list_groups, value_lists
 from stormcell.plans.measurements.lookups import Lookups
 from stormcell.sources.record_schema import RecordSchema
 
@@ -71,7 +71,7 @@ def _explode_objects(groups: DataFrame, **readings: str) -> DataFrame:
     generates no code for array functions with a lambda, nor for the steps around them.
     """
     fields = ", ".join(("object_name", *(f"{reading} AS {name}" for name, reading in readings.items())))
-    read = f"zip_with(objects._measObjLdn, objects.measResults, (object_name, text) -> struct({fields}))"
+    read = f"zip_with(objects._measObjLdn, {value_lists('objects')}, (object_name, text) -> struct({fields}))"
     exploded = (
         with_columns(groups, objects=read)
         .selectExpr("*", "posexplode_outer(objects) AS (_index, _object)")

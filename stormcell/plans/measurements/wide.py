@@ -103,9 +103,13 @@ def _winning_values(reports: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def wide_rows(decoded: DataFrame, table: str, schema: RecordSchema, within: Sequence[str] = ()) -> DataFrame:
-    """The wide rows of ``table`` from stored decoded objects."""
-    return merge_reports(list_reports(decoded, table, within), table, schema, within)
+def wide_rows(
+    decoded: DataFrame, table: str, schema: RecordSchema, within: Sequence[str] = (), reducers: int | None = None
+) -> DataFrame:
+    """The wide rows of ``table`` from stored decoded objects, merged by so many ``reducers`` if that is given."""
+    reports = list_reports(decoded, table, within)
+    dealt = reports.repartition(reducers, *key_columns(table)) if reducers else reports
+    return merge_reports(dealt, table, schema, within)
 
 
 def count_values(schema: RecordSchema) -> str:
