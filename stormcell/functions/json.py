@@ -22,18 +22,20 @@ def read_json(text: str, data_type: str) -> str:
 def read_whole(text: str, data_type: str) -> str:
     """A struct ``(fits, value)``; ``fits`` says that ``text`` is exactly one value of the type.
 
-    The text is read inside an envelope, whose end is reached only if nothing trails the value. Any
-    well-formed text fits the type ``string``.
+    The text is read inside an envelope, whose end is reached only if nothing trails the value. The two members
+    of the envelope are named by the text's own digest, so the text can neither forge them nor add a third
+    unnoticed. Any well-formed text fits the type ``string``.
     """
-    envelope = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
-    return let(
+    envelope = f"""concat('{{"sealed":{{"', seal, '":[', {text}, '],"', seal, '.":[]}}}}')"""
+    opened = let(
         "envelope",
-        read_json(envelope, f"items array<{data_type}>, closed boolean, _unread string"),
+        read_json(envelope, f"sealed map<string, array<{data_type}>>, _unread string"),
         """struct(
-            coalesce(envelope.closed AND envelope._unread IS NULL AND size(envelope.items) = 1, false)
-                AS fits,
-            get(envelope.items, 0) AS value)""",
+            coalesce(envelope._unread IS NULL AND map_keys(envelope.sealed) = array(seal, seal || '.')
+                AND size(envelope.sealed[seal]) = 1, false) AS fits,
+            get(envelope.sealed[seal], 0) AS value)""",
     )
+    return let("seal", f"md5({text})", opened)
 
 
 def member(json_object: str, name: str) -> str:

@@ -7,6 +7,7 @@ a whole array over one element of the wrong type, so any other line is taken apa
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -39,29 +40,45 @@ POLYGON_COLUMNS = ("rings", *(name.lower() for name in ATTRIBUTES))
 FEED_ORDER = ("file_path", "line_no", "layer_pos", "feature_pos")
 
 _OBJECT_START = r"^\s*\{"
+# A member read as text cannot be told from a string that spells that text. These find such strings, and any
+# member whose name hides behind escapes.
+_ESCAPED_LETTER = r"\\u00[67]"
 _FEATURES_AS_STRING = r'"features"\s*:\s*"'
+_RINGS_AS_STRING = r'"rings"\s*:\s*"'
 
 
-def _feature_type(attributes: Sequence[str]) -> str:
-    fields = ", ".join(f"{name}: string" for name in attributes)
-    return f"struct<geometry: struct<rings: string>, attributes: struct<{fields}>>"
+def _lacks(text: str, pattern: str) -> str:
+    return f"NOT ({text} RLIKE {literal(pattern)} OR {text} RLIKE {literal(_ESCAPED_LETTER)})"
+
+
+def _attributes_type(attributes: Sequence[str]) -> str:
+    return f"struct<{', '.join(f'{name}: string' for name in attributes)}>"
+
+
+def _features_type(attributes_type: str) -> str:
+    return f"array<struct<geometry: struct<rings: string>, attributes: {attributes_type}>>"
 
 
 def _feature_columns(attributes: Sequence[str]) -> list[str]:
-    return ["feature.geometry.rings", *(f"feature.attributes.{name} AS {name.lower()}" for name in attributes)]
+    return ["feature.geometry.rings AS rings", *(f"feature.attributes.{name} AS {name.lower()}" for name in attributes)]
 
 
-def _read_features(text: str, feature_type: str) -> str:
+def _read_features(text: str, attributes_type: str) -> str:
     """The features in the JSON text of an array; null if it is no array."""
-    one_by_one = f"transform({object_elements(text)}, item -> {read_json('item', feature_type)})"
-    features = let("all", read_whole(text, f"array<{feature_type}>"), f"if(all.fits, all.value, {one_by_one})")
+    rings = let("geometry", member("item", "geometry"), member("geometry", "rings"))
+    attributes = read_json("item", f"attributes {attributes_type}")
+    feature = f"struct(struct({rings} AS rings) AS geometry, {attributes}.attributes AS attributes)"
+    one_by_one = f"transform({object_elements(text)}, item -> if(item IS NULL, NULL, {feature}))"
+    features = let(
+        "all",
+        read_whole(text, _features_type(attributes_type)),
+        f"if(all.fits AND {_lacks(text, _RINGS_AS_STRING)}, all.value, {one_by_one})",
+    )
     return f"if(startswith({text}, '['), {features}, NULL)"
 
 
-def _with_layers(
-    lines: DataFrame, features_type: str, from_text: Callable[[str], str], is_plain: str = "true"
-) -> DataFrame:
-    """Add ``well_formed`` and ``layers``: each layer's features, null without an array of layers."""
+def _read_line(features_type: str, from_text: Callable[[str], str], misleading: str) -> str:
+    """A struct of ``well_formed`` and ``layers``: each layer's features, null without an array of layers."""
     layer_texts = let("listed", member("line.value", "layers"), object_elements("listed"))
     layer_features = let("features", member("layer", "features"), from_text("features"))
     level_by_level = let(
@@ -72,23 +89,24 @@ def _with_layers(
             if(line.fits AND json_text RLIKE {literal(_OBJECT_START)},
                transform({layer_texts}, layer -> {layer_features}), NULL) AS layers)""",
     )
-    content = let(
+    return let(
         "direct",
         read_whole("json_text", f"struct<layers: array<struct<features: {features_type}>>>"),
-        f"""if(direct.fits AND {is_plain},
+        f"""if(direct.fits AND {_lacks("json_text", misleading)},
                struct(true AS well_formed, direct.value.layers.features AS layers),
                {level_by_level})""",
     )
-    return with_costly_columns(lines, _content=content).selectExpr(*lines.columns, "_content.*")
 
 
-def _with_features(lines: DataFrame, feature_type: str) -> DataFrame:
-    return _with_layers(lines, f"array<{feature_type}>", lambda text: _read_features(text, feature_type))
+def _with_features(lines: DataFrame, attributes_type: str) -> DataFrame:
+    from_text = partial(_read_features, attributes_type=attributes_type)
+    content = _read_line(_features_type(attributes_type), from_text, _RINGS_AS_STRING)
+    return with_costly_columns(lines, _content=content).selectExpr(*lines.columns, "_content.*")
 
 
 def parse_lines(lines: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Add ``well_formed`` and ``layers``, an array of feature arrays with the given attributes."""
-    return _with_features(lines, _feature_type(attributes))
+    return _with_features(lines, _attributes_type(attributes))
 
 
 def explode_features(parsed: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
@@ -106,33 +124,25 @@ def explode_features(parsed: DataFrame, attributes: Sequence[str] = ATTRIBUTES)
     )
 
 
-def list_layers(lines: DataFrame) -> DataFrame:
-    """One row per layer, with its ``features`` still as JSON text."""
-    is_plain = f"NOT json_text RLIKE {literal(_FEATURES_AS_STRING)}"
-    return (
-        _with_layers(lines, "string", lambda text: text, is_plain)
-        .selectExpr("file_path", "line_no", "posexplode(layers) AS (layer_no, features)")
-        .selectExpr(
-            "file_path",
-            "line_no",
-            "layer_no + 1 AS layer_pos",
-            "features",
-            "json_array_length(features) AS n_features",
-        )
-    )
+def layers_query(lines: str) -> str:
+    """A query of the table ``lines`` with one row per layer, whose ``features`` are still JSON text.
 
+    The explodes here are outer ones because Spark guards an inner one with a filter that parses again.
+    """
+    content = _read_line("string", lambda text: text, _FEATURES_AS_STRING)
+    return f"""
+        SELECT file_path, line_no, layer_no + 1 AS layer_pos, features, json_array_length(features) AS n_features
+        FROM (SELECT file_path, line_no, posexplode_outer({content}.layers) AS (layer_no, features) FROM {lines})
+        WHERE layer_no IS NOT NULL"""
 
-def list_polygons(layers: DataFrame) -> DataFrame:
-    """One row per feature of :func:`list_layers`: ``rings`` as JSON text and the attributes as text.
 
-    The explode is an outer one because Spark guards an inner one with a filter that parses again.
-    """
-    features = _read_features("features", _feature_type(ATTRIBUTES))
-    return (
-        layers.selectExpr(f"posexplode_outer({features}) AS (at, feature)")
-        .where("at IS NOT NULL")
-        .selectExpr(*_feature_columns(ATTRIBUTES))
-    )
+def polygons_query(layers: str) -> str:
+    """A query of the view ``layers`` with one row per feature: ``rings`` as JSON text and the attributes as text."""
+    features = _read_features("features", _attributes_type(ATTRIBUTES))
+    return f"""
+        SELECT {", ".join(_feature_columns(ATTRIBUTES))}
+        FROM (SELECT posexplode_outer({features}) AS (feature_no, feature) FROM {layers})
+        WHERE feature_no IS NOT NULL"""
 
 
 def line_audit(lines: DataFrame, pattern: str) -> DataFrame:
@@ -164,7 +174,7 @@ def attribute_coverage(lines: DataFrame) -> DataFrame:
     """
     members = "transform(flatten(array_compact(layers)), feature -> array_distinct(map_keys(feature.attributes)))"
     used = (
-        _with_features(lines, "struct<attributes: map<string, string>>")
+        _with_features(lines, "map<string, string>")
         .selectExpr("file_path", f"explode_outer(flatten(array_compact({members}))) AS attribute")
         .where("attribute IS NOT NULL")
     )

@@ -11,7 +11,6 @@ from stormcell.plans.alerts.features import store_typed_features, typed_features
 from stormcell.plans.inputs import cell_periods
 from stormcell.sinks.delimited import read_delimited, read_delimited_lines, write_delimited
 from stormcell.sinks.parquet import write_dataset, write_report
-from stormcell.sources.files import path_matches
 from stormcell.sources.tables import read_alert_lines, read_table
 from stormcell.workspace import materialize, new_folder
 
@@ -42,30 +41,25 @@ def alert_load_polygons(
 ) -> DataFrame:
     """Flatten the feed files that match ``pattern`` into one text row per feature."""
     folder = output_dir or new_folder(spark, "alert-load")
-    load.load_polygons(read_alert_lines(spark, data_dir), pattern, f"{folder}/polygons", f"{folder}/raw")
+    load.load_polygons(read_alert_lines(spark, data_dir, pattern), pattern, f"{folder}/polygons", f"{folder}/raw")
     return read_delimited(spark, f"{folder}/polygons", feed.POLYGON_COLUMNS)
 
 
 def alert_layer_view(spark: SparkSession, data_dir: str, pattern: str = FEED_PATTERN) -> DataFrame:
     """Offer SQL users the views over the matching feed lines, and return the one of layers."""
-    load.replace_raw_table(read_alert_lines(spark, data_dir), pattern)
+    load.replace_raw_table(read_alert_lines(spark, data_dir, pattern), pattern)
     load.replace_views(spark)
     return spark.table(load.LAYER_VIEW)
 
 
 def alert_export_text(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pattern: str = FEED_PATTERN, runs: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pattern: str = FEED_PATTERN
 ) -> DataFrame:
-    """Export the features as warehouse text, and return the lines.
-
-    They are read back after ``runs`` exports into the same folder, so that they also expose an export
-    that leaves earlier files behind.
-    """
-    lines = read_alert_lines(spark, data_dir).where(path_matches(pattern))
+    """Export the features as warehouse text in place of the last export, and return the lines."""
+    lines = read_alert_lines(spark, data_dir, pattern)
     polygons = feed.explode_features(feed.parse_lines(lines)).selectExpr(*feed.POLYGON_COLUMNS)
     folder = output_dir or new_folder(spark, "alert-export")
-    for _ in range(runs):
-        write_delimited(polygons, f"{folder}/polygons")
+    write_delimited(polygons, f"{folder}/polygons")
     return read_delimited_lines(spark, f"{folder}/polygons")
 
 

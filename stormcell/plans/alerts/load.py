@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormcell.plans.alerts.feed import list_layers, list_polygons
+from stormcell.functions.sql import quoted
+from stormcell.plans.alerts.feed import layers_query, polygons_query
 from stormcell.sinks.delimited import write_delimited
-from stormcell.sinks.parquet import write_dataset
+from stormcell.sinks.parquet import write_parts
 from stormcell.sources.files import path_matches, read_matching_lines
+from stormcell.sources.filesystem import Location
 
 RAW_TABLE = "alert_raw"
 LAYER_VIEW = "alert_layers"
@@ -26,19 +28,28 @@ def read_feed(spark: SparkSession, root: str, pattern: str) -> DataFrame:
 def replace_raw_table(lines: DataFrame, pattern: str, raw_dir: str | None = None) -> DataFrame:
     """Make the lines of the files that match ``pattern`` the raw table, unparsed.
 
-    With ``raw_dir`` they are stored there in place of the last load; without, they are read in place.
+    With ``raw_dir`` they are stored there in place of the last load, and named in the catalog, where other
+    sessions find them. Without, they are read in place, and only this session knows the name.
     """
-    raw = lines.where(path_matches(pattern)).select("file_path", "line_no", "json_text")
-    if raw_dir is not None:
-        raw = write_dataset(raw, raw_dir, mode="overwrite")
-    raw.createOrReplaceTempView(RAW_TABLE)
-    return raw.sparkSession.table(RAW_TABLE)
+    spark, raw = lines.sparkSession, lines.where(path_matches(pattern)).select("file_path", "line_no", "json_text")
+    if raw_dir is None:
+        raw.createOrReplaceTempView(RAW_TABLE)
+    else:
+        write_parts(raw, raw_dir, mode="overwrite")
+        _replace_view(spark, RAW_TABLE, f"SELECT * FROM parquet.{quoted(Location(spark, raw_dir).qualified())}", False)
+    return spark.table(RAW_TABLE)
 
 
 def replace_views(spark: SparkSession) -> None:
-    """Define the layer view over the raw table, and the polygon view over the layer view."""
-    list_layers(spark.table(RAW_TABLE)).createOrReplaceTempView(LAYER_VIEW)
-    list_polygons(spark.table(LAYER_VIEW)).createOrReplaceTempView(POLYGON_VIEW)
+    """Define the layer view over the raw table, and the polygon view over that. They last as long as the raw table."""
+    is_temporary = spark.catalog.getTable(RAW_TABLE).isTemporary
+    _replace_view(spark, LAYER_VIEW, layers_query(RAW_TABLE), is_temporary)
+    _replace_view(spark, POLYGON_VIEW, polygons_query(LAYER_VIEW), is_temporary)
+
+
+def _replace_view(spark: SparkSession, name: str, query: str, is_temporary: bool) -> None:
+    spark.catalog.dropTempView(name)
+    spark.sql(f"CREATE OR REPLACE {'TEMPORARY ' * is_temporary}VIEW {name} AS {query}")
 
 
 def loaded_files(spark: SparkSession) -> DataFrame:

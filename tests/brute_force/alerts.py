@@ -28,8 +28,12 @@ def _member(value, name, kind=object):
     return found if isinstance(found, kind) else None
 
 
+def _json_text(value):
+    return None if value is None else json.dumps(value, separators=(",", ":"))
+
+
 def _text(value):
-    return value if value is None or isinstance(value, str) else json.dumps(value, separators=(",", ":"))
+    return value if isinstance(value, str) else _json_text(value)
 
 
 def respelled(text):
@@ -63,7 +67,7 @@ def lines(data_dir):
             (
                 i,
                 j,
-                _text(_member(_member(f, "geometry"), "rings")),
+                _json_text(_member(_member(f, "geometry"), "rings")),
                 *(_text(_member(_member(f, "attributes"), n)) for n in NAMES),
             )
             for i, layer in enumerate(line.layers or [], start=1)

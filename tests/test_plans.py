@@ -5,10 +5,10 @@ import re
 import pytest
 
 from stormcell.functions.times import on_days
-from stormcell.plans.alerts import feed
+from stormcell.plans.alerts import jobs, load
 from stormcell.plans.cells import kpis
 from stormcell.plans.inputs import LOAD_DAYS, load_inputs
-from stormcell.plans.masters.compaction import compact_cells
+from stormcell.plans.masters.compaction import compact_cells, compact_relations
 from stormcell.plans.measurements.load import decode_days, stage_objects
 from stormcell.plans.measurements.wide import wide_rows
 from stormcell.sources.tables import read_table
@@ -43,10 +43,27 @@ def test_a_day_is_merged_in_one_shuffle_after_a_map_side_merge(spark, odd_dir):
     assert not {"xml_text", "object_name"} & scanned(plan)
 
 
-def test_the_feed_is_flattened_without_shuffle_or_python(spark, odd_dir):
-    plan = physical_plan(feed.list_polygons(feed.list_layers(read_table(spark, odd_dir, "alert_lines"))))
+@pytest.mark.parametrize("reducers", [None, 5])
+def test_cells_are_merged_in_one_shuffle_with_or_without_a_number_of_reducers(spark, odd_dir, reducers):
+    files, lookups, schema = load_inputs(spark, odd_dir, "HSPA")
+    decoded, _ = stage_objects(files, lookups, "HSPA", schema, LOAD_DAYS)
+    plan = physical_plan(wide_rows(decoded, "HSPA", schema, reducers=reducers).where(on_days(LOAD_DAYS[0])))
+    assert steps(plan, "Exchange") == 1 and f", {reducers or 8}), " in plan
+    assert f"StringStartsWith(begintime,{LOAD_DAYS[0]})" in plan
+
+
+@pytest.mark.parametrize(("master", "compact"), [("hspa_master", compact_cells), ("umtscell_master", compact_relations)])
+def test_counters_are_compacted_in_one_shuffle_after_a_map_side_merge(spark, odd_dir, master, compact):
+    plan = physical_plan(compact(read_table(spark, odd_dir, master)).drop("n_files"))
+    assert steps(plan, "Exchange") == 1 and "partial_max(" in plan
+
+
+def test_the_feed_is_pruned_and_flattened_without_shuffle_or_python(spark, odd_dir):
+    load.replace_raw_table(read_table(spark, odd_dir, "alert_lines"), jobs.FEED_PATTERN)
+    load.replace_views(spark)
+    plan = physical_plan(spark.table(load.POLYGON_VIEW))
     assert steps(plan, "Exchange") == 0 and "Python" not in plan
-    assert scanned(plan) == {"json_text"}
+    assert scanned(plan) == {"file_path", "json_text"} and "StringStartsWith(file_path,/feeds/alerts/15-07-)" in plan
     assert not [line for line in plan.splitlines() if line.startswith("Condition") and "from_json" in line]
 
 
