@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stormcell.functions.sql import named
+from stormcell.functions.times import utc_day
 from stormcell.operators.joins import with_group_totals
 from stormcell.plans.alerts.features import typed_features
 from stormcell.plans.alerts.feed import FEED_ORDER
@@ -35,27 +36,41 @@ def newest_revisions(features: DataFrame) -> DataFrame:
 
 
 class CurrentAlerts:
-    """The table under ``folder``, in ``buckets`` parts by alert; keep that number for its lifetime."""
+    """The table under ``folder``, split by the UTC day on which a row's alert starts.
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8) -> None:
+    The feed speaks of alerts that are about to start, so a batch touches a few days however long the history is.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.table = VersionedTable(spark, f"{folder}/alerts", bucket=f"pmod(xxhash64(alert_id), {buckets})")
+        start_day = f"coalesce(string({utc_day('starts_at')}), 'unknown')"
+        self.table = VersionedTable(spark, f"{folder}/alerts", start_day=start_day)
 
     def merge(self, lines: DataFrame, batch_name: str) -> None:
-        """Merge feed lines, in any order and as often as need be, rewriting only the buckets they touch.
+        """Merge feed lines, in any order and as often as need be, rewriting only the days that they touch.
 
-        Features that lack one of their four ids go to ``quarantine/batch=<batch_name>``.
+        A revision may move an alert to another day, so the stored days of the batch's alerts are looked up too.
+        That reads two columns, and only where the range of ids fits. Features that lack one of their four ids go
+        to ``quarantine/batch=<batch_name>``.
         """
         with scratch_space(lines.sparkSession):
             features, found = materialize_measured(
-                typed_features(lines), "features", buckets=f"collect_set(if({_HAS_IDS}, {self.table.part_of}, NULL))"
+                typed_features(lines),
+                "features",
+                days=f"collect_set(if({_HAS_IDS}, {self.table.part_of}, NULL))",
+                least_id="coalesce(min(alert_id), 0)",
+                greatest_id="coalesce(max(alert_id), 0)",
             )
             fresh = features.where(_HAS_IDS).select(*_IDS, *FEED_ORDER, *_VALUES)
-            merged = newest_revisions(self.table.read(found["buckets"], fresh.schema).unionByName(fresh))
+            days = set(found["days"])
+            if self.table.exists():
+                stored = self.table.read().where(f"alert_id BETWEEN {found['least_id']} AND {found['greatest_id']}")
+                days.update(self.table.parts_touched_by(stored.join(fresh.select("alert_id").distinct(), "alert_id")))
+            merged = newest_revisions(self.table.read(days, fresh.schema).unionByName(fresh))
             quarantine = f"{self.folder}/quarantine/batch={batch_name}"
             run_together(
                 lines.sparkSession,
-                lambda: self.table.replace(merged, found["buckets"]),
+                lambda: self.table.replace(merged, days),
                 lambda: write_report(features.where(f"NOT ({_HAS_IDS})"), quarantine, "overwrite"),
             )
 

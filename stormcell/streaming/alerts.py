@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormcell.functions.sql import named, with_columns, with_costly_columns
+from stormcell.functions.sql import literals, named, with_columns, with_costly_columns
 from stormcell.functions.times import HOUR_SECONDS, MICROS, feed_instant, utc_day
 from stormcell.operators.spans import merge_spans
 from stormcell.plans.alerts.features import typed_features
@@ -54,7 +54,9 @@ class ClientEpisodes(StreamJob):
     """Keeps each client's episodes: runs of notices that follow each other within ``quiet_seconds``.
 
     New notices are merged with the stored episodes as time spans, so a late one can join two of them.
-    Only the episodes that changed are counted again, from the stored notices of their own days.
+    Only the episodes that changed are counted again, from the stored notices of their own days. Episodes
+    are stored by the day on which they end, so a batch neither reads those that ended before it began, nor
+    rewrites a day that no changed episode reaches.
     """
 
     feeds = ("alert_lines",)
@@ -65,14 +67,23 @@ class ClientEpisodes(StreamJob):
         super().__init__(spark, folder)
         self.reach = quiet_seconds * MICROS - 1
         self.notices = DayLog(spark, f"{folder}/notices", "issue_day", utc_day("issued_at"))
-        self.episodes = VersionedTable(spark, f"{folder}/episodes")
+        self.episodes = VersionedTable(spark, f"{folder}/episodes", last_day=utc_day("last_issued"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        notices = materialize(typed_features(batch).select(*self.NOTICE).dropna().distinct(), "notices")
+        notices, found = materialize_measured(
+            typed_features(batch).select(*self.NOTICE).dropna().distinct(),
+            "notices",
+            first_day=f"string({utc_day(f'timestamp_micros(unix_micros(min(issued_at)) - {self.reach})')})",
+            horizon=f"unix_micros(max(issued_at)) + {self.reach}",
+        )
+        if found["first_day"] is None:
+            return
+        stored = self.episodes.read([day for day in self.episodes.parts() if day >= found["first_day"]], self.SCHEMA)
+        is_near = f"first_issued <= timestamp_micros({found['horizon']})"
         _, episodes = run_together(
             batch.sparkSession,
             lambda: self.notices.append(notices, batch_id),
-            lambda: materialize(self._extended_by(notices), "episodes"),
+            lambda: materialize(self._extended(stored.where(is_near), notices), "episodes"),
         )
         changed = episodes.where("changed").selectExpr(
             "client_id",
@@ -90,18 +101,21 @@ class ClientEpisodes(StreamJob):
             .groupBy("client_id", "first_issued", "last_issued")
             .agg(*named(n_notices="sum(n_notices)", n_alerts="count(1)"))
         )
-        self.episodes.replace(recounted.unionByName(episodes.where("NOT changed").drop("changed")))
+        rewritten = [day for day in days if day >= found["first_day"]]
+        unchanged = episodes.where("NOT changed").drop("changed").unionByName(stored.where(f"NOT {is_near}"))
+        beside = unchanged.where(f"{self.episodes.part_of} IN ({literals(rewritten)})")
+        self.episodes.replace(recounted.unionByName(beside), rewritten)
 
     def result(self) -> DataFrame:
         return self.episodes.read(schema_if_new=self.SCHEMA)
 
-    def _extended_by(self, notices: DataFrame) -> DataFrame:
-        """All episodes once ``notices`` are added; the counts are right only where not ``changed``."""
+    def _extended(self, episodes: DataFrame, notices: DataFrame) -> DataFrame:
+        """The ``episodes`` once ``notices`` are added; the counts are right only where not ``changed``."""
         fresh = notices.groupBy("client_id", *named(stretch=f"floor(unix_micros(issued_at) / {self.reach})")).agg(
             *named(first_issued="min(issued_at)", last_issued="max(issued_at)", changed="true")
         )
         spans = with_columns(
-            with_columns(self.result(), changed="false").unionByName(fresh, allowMissingColumns=True),
+            with_columns(episodes, changed="false").unionByName(fresh, allowMissingColumns=True),
             span_start="unix_micros(first_issued)",
             span_end=f"unix_micros(last_issued) + {self.reach}",
         )

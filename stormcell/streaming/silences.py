@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stormcell.functions.sql import named, with_columns
-from stormcell.functions.times import MICROS
+from stormcell.functions.times import MICROS, utc_day
 from stormcell.operators.spans import merge_spans
 from stormcell.sinks.versioned import VersionedTable
 from stormcell.streaming.base import StreamJob
+from stormcell.workspace import materialize_measured
 
 
 class SilentSenders(StreamJob):
@@ -17,40 +18,46 @@ class SilentSenders(StreamJob):
     A file vouches for its sender for that long. The state is not the arrivals but the merged spans
     they vouch for, one per silence, and a late file simply adds a span, splitting the silence it falls
     in. The silence after a sender's last file runs up to the latest arrival from anyone.
+
+    A row is a span with the silence after it, and is stored by the day on which that silence ended. So a batch
+    reads and rewrites only the days from its earliest arrival on, and the senders' last spans.
     """
 
     feeds = ("pm_files",)
-    SCHEMA = "sender string, silent_since timestamp, resumed_at timestamp, silent_seconds double"
+    SPANS = "sender string, span_start bigint, span_end bigint, next_seen bigint"
+    # The part of the senders' last spans, which sorts after all days.
+    LAST = "last"
 
     def __init__(self, spark: SparkSession, folder: str, limit_seconds: int = 4500) -> None:
         super().__init__(spark, folder)
         self.limit = limit_seconds * MICROS
-        self.alive = VersionedTable(spark, f"{folder}/alive")
-        self.silences = VersionedTable(spark, f"{folder}/silences")
+        resumed_on = f"coalesce(string({utc_day('timestamp_micros(next_seen)')}), '{self.LAST}')"
+        self.spans = VersionedTable(spark, f"{folder}/silences", resumed_on=resumed_on)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrival = "unix_micros(arrived_at)"
-        vouched = (
+        vouched, found = materialize_measured(
             batch.groupBy("sender", *named(stretch=f"floor({arrival} / {self.limit})"))
             .agg(*named(span_start=f"min({arrival})", span_end=f"max({arrival}) + {self.limit}"))
-            .drop("stretch")
-        )
-        known = vouched.unionByName(self.alive.read(schema_if_new=vouched.schema))
-        self.alive.replace(merge_spans(known, ["sender"], bucket_width=1024 * self.limit))
-
-        alive = with_columns(self.alive.read(), last_seen=f"span_end - {self.limit}")
-        now = alive.selectExpr("coalesce(max(last_seen), 0)").first()[0]
-        silences = (
-            with_columns(alive, next_seen="lead(span_start) OVER (PARTITION BY sender ORDER BY span_start)")
-            .where(f"coalesce(next_seen, {now}) > span_end")
-            .selectExpr(
-                "sender",
-                "timestamp_micros(last_seen) AS silent_since",
-                "timestamp_micros(next_seen) AS resumed_at",
-                f"(coalesce(next_seen, {now}) - last_seen) / {MICROS} AS silent_seconds",
-            )
+            .drop("stretch"),
+            "vouched",
+            first_day=f"string({utc_day('timestamp_micros(min(span_start))')})",
         )
-        self.silences.replace(silences)
+        if found["first_day"] is None:
+            return
+        touched = [part for part in self.spans.parts() if part >= found["first_day"]]
+        known = vouched.unionByName(self.spans.read(touched, self.SPANS).drop("next_seen"))
+        merged = merge_spans(known, ["sender"], bucket_width=1024 * self.limit)
+        next_seen = "lead(span_start) OVER (PARTITION BY sender ORDER BY span_start)"
+        self.spans.replace(with_columns(merged, next_seen=next_seen), touched)
 
     def result(self) -> DataFrame:
-        return self.silences.read(schema_if_new=self.SCHEMA)
+        last_seen = f"(span_end - {self.limit})"
+        now = self.spans.read([self.LAST], self.SPANS).selectExpr(f"coalesce(max({last_seen}), 0)").first()[0]
+        silences = self.spans.read(schema_if_new=self.SPANS).where(f"coalesce(next_seen, {now}) > span_end")
+        return silences.selectExpr(
+            "sender",
+            f"timestamp_micros({last_seen}) AS silent_since",
+            "timestamp_micros(next_seen) AS resumed_at",
+            f"(coalesce(next_seen, {now}) - {last_seen}) / {MICROS} AS silent_seconds",
+        )
