@@ -7,7 +7,8 @@ exactly one side. That can be decided for each edge on its own:
 2. each pair yields *events*, the points of an edge at which that polygon starts or stops covering its
    left or right side;
 3. a running sum per edge turns the events into the pieces of the outline;
-4. polygons that touch are grouped by connected components, and each group's pieces are chained up.
+4. polygons that touch are grouped by connected components, and each group's pieces are linked up within
+   grid tiles, so that only a few long paths are left to be stitched into rings.
 
 A deep pile of polygons is first dissolved in small batches, and then their outlines in turn, so that no
 polygon ever meets all the others.
@@ -37,6 +38,8 @@ cloudpickle.register_pickle_by_value(edge_tracing)
 
 ARC_EDGES = 128
 SHAPES_PER_BLOCK = 512
+# A tile is about 0.4 degrees wide.
+TILE_BITS = 22
 
 _GRID = Grid(
     left=[("arc_west", "arc_east"), ("arc_south", "arc_north")],
@@ -84,13 +87,17 @@ def _dissolve_once(polygons: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     contacts = events.selectExpr("shape AS src", "other AS dst")
     members = connected_components(solid.selectExpr("shape AS vertex"), contacts).toDF("shape", "component")
     chain_rings = F.arrow_udf(edge_tracing.chain_rings, "array<array<array<double>>>")
+    link_pieces = F.arrow_udf(edge_tracing.link_pieces, "array<array<array<bigint>>>")
     outlines = (
         _outline_pieces(_pieces(events, keys), keys)
         .join(members, "shape")
-        .groupBy("component", *keys)
+        .groupBy("component", *keys, F.shiftright("x1", TILE_BITS), F.shiftright("y1", TILE_BITS))
         .agg(*named(pieces=f"collect_list(array({', '.join(EDGE_FIELDS)}))"))
+        .select("component", *keys, link_pieces("pieces").alias("paths"))
+        .groupBy("component", *keys)
+        .agg(*named(paths="flatten(collect_list(paths))"))
     )
-    return members, outlines.select("component", *keys, chain_rings("pieces").alias("rings"))
+    return members, outlines.select("component", *keys, chain_rings("paths").alias("rings"))
 
 
 def _bounds(edges: str, prefix: str) -> dict[str, str]:

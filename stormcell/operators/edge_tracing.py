@@ -1,4 +1,4 @@
-"""The two steps of a dissolve that run within a task, on edges ``(x1, y1, x2, y2)`` in whole units."""
+"""The steps of a dissolve that run within a task, on edges ``(x1, y1, x2, y2)`` in whole units."""
 
 from __future__ import annotations
 
@@ -34,9 +34,14 @@ def find_events(arcs: pa.Array, polygons: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(row_of[edge_no], np.arange(len(arcs) + 1)), events)
 
 
+def link_pieces(tiles: pa.Array) -> pa.Array:
+    """For each list of the directed pieces that start in one tile, the paths that they form without a fork."""
+    return pa.array([_link(pieces) for pieces in tiles.to_pylist()], pa.list_(pa.list_(pa.list_(pa.int64()))))
+
+
 def chain_rings(outlines: pa.Array) -> pa.Array:
-    """For each list of directed pieces, the closed rings that they form, in degrees."""
-    rings = [_largest_first(_chain(pieces)) for pieces in outlines.to_pylist()]
+    """For each list of directed paths, the closed rings that they form, in degrees."""
+    rings = [_largest_first(_chain(paths)) for paths in outlines.to_pylist()]
     return pa.array(rings, pa.list_(pa.list_(pa.list_(pa.float64()))))
 
 
@@ -91,40 +96,57 @@ def _bearing(origin: Point, target: Point) -> float:
 
 
 def _corners(cycle: list[Point]) -> list[Point]:
-    """A closed ring without the points that lie on a straight line between their neighbours."""
+    """A closed ring without the points that lie on a straight line between their neighbours, from its least."""
     corners = [
         (x, y)
         for (x0, y0), (x, y), (x1, y1) in zip(cycle[-1:] + cycle, cycle, cycle[1:] + cycle[:1])
         if (x - x0) * (y1 - y) != (y - y0) * (x1 - x)
     ]
-    return corners + corners[:1]
+    first = corners.index(min(corners)) if corners else 0
+    return corners[first:] + corners[: first + 1]
 
 
-def _chain(pieces: list[list[int]]) -> list[list[Point]]:
-    """Closed rings from directed pieces.
+def _link(pieces: list[list[int]]) -> list[list[Point]]:
+    """Paths from directed pieces. A path ends where no piece goes on, or where there is a choice."""
+    leaving = defaultdict(list)
+    for x1, y1, x2, y2 in sorted(pieces):
+        leaving[x1, y1].append((x2, y2))
+    passed = {point for exits in leaving.values() for point in exits if len(leaving.get(point, ())) == 1}
+    paths = []
+    for start in sorted(leaving, key=passed.__contains__):
+        while leaving[start]:
+            path = [start, leaving[start].pop()]
+            while path[-1] in passed and leaving[path[-1]]:
+                path.append(leaving[path[-1]].pop())
+            paths.append(path)
+    return paths
 
-    Where several pieces leave one point, the sharpest right turn stays with the same patch of ground.
+
+def _chain(paths: list[list[list[int]]]) -> list[list[Point]]:
+    """Closed rings from directed paths. One that cannot be closed is an error.
+
+    Where several paths leave one point, the sharpest right turn stays with the same patch of ground.
     A walk that returns to a point closes a ring there, so no ring touches itself.
     """
     leaving = defaultdict(list)
-    for x1, y1, x2, y2 in sorted(pieces):
-        leaving[x1, y1].append((x2, y2))
+    for path in sorted(paths):
+        leaving[tuple(path[0])].append(list(map(tuple, path)))
 
     rings = []
-    for start in list(leaving):
-        path, visited = [start], {start: 0}
-        while exits := leaving[path[-1]]:
-            here = path[-1]
-            back = _bearing(here, path[-2]) if len(path) > 1 else 0
-            point = min(exits, key=lambda target: (_bearing(here, target) - back) % math.tau)
-            exits.remove(point)
-            if point in visited:
-                rings.append(_corners(path[visited[point] :]))
-                while path[-1] != point:
-                    del visited[path.pop()]
-            else:
-                visited[point] = len(path)
-                path.append(point)
+    for here in list(leaving):
+        walk, left_at = [], {}
+        while exits := leaving[here]:
+            back = _bearing(here, walk[-1][-2]) if walk else 0
+            left_at[here] = len(walk)
+            walk.append(min(exits, key=lambda path: (_bearing(here, path[1]) - back) % math.tau))
+            exits.remove(walk[-1])
+            if (here := walk[-1][-1]) in left_at:
+                closed = walk[left_at[here] :]
+                rings.append(_corners([point for path in closed for point in path[1:]]))
+                for _ in closed:
+                    del left_at[walk.pop()[0]]
+        if walk:
+            raise ValueError(f"an outline does not close at {here}")
     return rings
 
 

@@ -18,12 +18,12 @@ def daily_swaths(zones: DataFrame) -> DataFrame:
 
     ``rings`` is the exact outline of their union in the format of a zone: outer rings clockwise and
     first, holes the other way round. ``swath_id`` names the group's least zone as
-    ``alert-revision-polygon``. Zones that enclose no ground form no swath.
+    ``alert-revision-polygon``. Zones that enclose no ground form no swath. Shapes are numbered by their
+    content, so the result does not depend on how the zones are partitioned.
     """
     dated = with_columns(zones, utc_day=utc_day("active_from"))
-    shapes = materialize(
-        with_columns(dated.select("utc_day", "rings").distinct(), shape="monotonically_increasing_id()"), "shapes"
-    )
+    shapes = with_columns(dated.select("utc_day", "rings").distinct(), shape="xxhash64(utc_day, string(rings))")
+    shapes = materialize(shapes, "shapes")
     members, outlines = dissolve(shapes, ["utc_day"])
     facts = (
         dated.join(shapes, ["utc_day", "rings"])
