@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stormcell.functions.numbers import is_finite
+from stormcell.functions.sql import named, with_columns
+from stormcell.functions.times import is_wall_clock
 from stormcell.plans.masters.compaction import compact_cells, compact_relations
+from stormcell.plans.masters.counters import counter_columns
+from stormcell.plans.masters.merges import table_by_day
+from stormcell.plans.measurements.keys import CELL_KEY
 from stormcell.plans.measurements.lookups import Lookups
 from stormcell.sources.record_schema import RecordSchema, read_stored_schema
 from stormcell.sources.tables import read_measurement_files, read_table, spread
@@ -12,6 +18,8 @@ from stormcell.workspace import run_together
 
 # The current and the previous day of a load, where the caller names no others.
 LOAD_DAYS = ("2015-07-21", "2015-07-20")
+# The folders among the input tables in which reports look for the output of the two upserts.
+CURRENT_CELLS, CURRENT_RELATIONS = "hspa_current", "umtscell_current"
 
 
 def stored_lookups(spark: SparkSession, data_dir: str) -> Lookups:
@@ -32,15 +40,32 @@ def load_inputs(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFra
     return files, lookups, schema
 
 
-def cell_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The compacted cell master."""
+def compacted_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The appended loads of the cell master, compacted."""
     return compact_cells(_spread_by_cell(read_table(spark, data_dir, "hspa_master")))
 
 
-def relation_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The compacted neighbour-relation master."""
+def compacted_relations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The appended loads of the neighbour-relation master, compacted."""
     return compact_relations(_spread_by_cell(read_table(spark, data_dir, "umtscell_master")))
 
 
+def cell_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per cell and period: the master that upserts keep in ``CURRENT_CELLS``, or else the compacted loads."""
+    current = table_by_day(spark, f"{data_dir}/{CURRENT_CELLS}/master")
+    if not current.exists():
+        return compacted_cells(spark, data_dir)
+    periods = current.read().where(is_wall_clock("begintime"))
+    return periods.select(*CELL_KEY, *named(**{c: f"if({is_finite(c)}, {c}, NULL)" for c in counter_columns(periods)}))
+
+
+def relation_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`cell_periods`, for neighbour relations. Their upserted master still has a row per source file."""
+    current = table_by_day(spark, f"{data_dir}/{CURRENT_RELATIONS}/master")
+    if not current.exists():
+        return compacted_relations(spark, data_dir)
+    return compact_relations(with_columns(current.read(), loaded_at="timestamp(NULL)"))
+
+
 def _spread_by_cell(master: DataFrame) -> DataFrame:
     return spread(master, "rnc_id", "cell_id", max_tasks=2)

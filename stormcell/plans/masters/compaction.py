@@ -2,7 +2,8 @@
 
 Each counter is a ``max`` of its own. So compaction is one shuffle with a map-side combine, a key that
 is stored any number of times never gathers in one task, and a report that uses two counters reads
-and shuffles only those two.
+and shuffles only those two. The combine sorts, since the maxima are structs. Counting a relation's
+distinct files takes a second shuffle, where that column is used.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stormcell.functions.times import on_days
-from stormcell.plans.inputs import LOAD_DAYS, cell_periods, load_inputs, relation_periods
+from stormcell.plans.inputs import LOAD_DAYS, cell_periods, compacted_cells, compacted_relations, load_inputs
 from stormcell.plans.masters import merges, upkeep
 from stormcell.plans.masters.compaction import store_compacted
 from stormcell.plans.measurements import quarantine
@@ -24,14 +24,14 @@ from stormcell.workspace import new_folder, run_together
 def hspa_master_compact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the cell master with one row per cell and period."""
     folder = output_dir or new_folder(spark, "compacted-cells")
-    return store_compacted(read_table(spark, data_dir, "hspa_master"), cell_periods(spark, data_dir), folder)
+    return store_compacted(read_table(spark, data_dir, "hspa_master"), compacted_cells(spark, data_dir), folder)
 
 
 def umtscell_master_compact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the relation master with one row per relation and period."""
     folder = output_dir or new_folder(spark, "compacted-relations")
     master = read_table(spark, data_dir, "umtscell_master")
-    return store_compacted(master, relation_periods(spark, data_dir), folder)
+    return store_compacted(master, compacted_relations(spark, data_dir), folder)
 
 
 def _table_and_batch(
@@ -63,7 +63,7 @@ def hspa_master_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days: Sequence[str] = LOAD_DAYS
 ) -> DataFrame:
     """Merge a two-day load into the cell master, inserting periods and correcting stored ones."""
-    seed = cell_periods(spark, data_dir)
+    seed = compacted_cells(spark, data_dir)
     return merges.upsert_cells(*_table_and_batch(seed, data_dir, CELL_TABLE, output_dir, days))
 
 

@@ -7,7 +7,9 @@ import shutil
 import pytest
 
 from stormcell.cli import all_jobs, main
+from stormcell.functions.times import is_wall_clock
 from stormcell.plans.cells import plain_sql as cell_sql
+from stormcell.plans.inputs import CURRENT_CELLS, CURRENT_RELATIONS, cell_periods, relation_periods
 from stormcell.sources.tables import read_table
 from stormcell.streaming.measurements import CellUpsert
 from tests.landing import NOON, TODAY, YESTERDAY, Landing
@@ -71,6 +73,19 @@ def test_a_job_writes_its_result_and_never_over_an_earlier_one(spark, odd_dir, t
             run("run", "cell_outages", data=odd_dir, output=tmp_path, **options)
 
 
+def test_reports_see_what_the_upserts_merged(spark, odd_dir, tmp_path):
+    data = shutil.copytree(odd_dir, tmp_path / "tables")
+    assert run("run", "hspa_master_upsert", data=data, output=data / CURRENT_CELLS) == 0
+    assert run("run", "umtscell_master_upsert", data=data, output=data / CURRENT_RELATIONS) == 0
+    assert run("run", "cell_daily_kpis", data=data, output=tmp_path / "kpis") == 0
+    for periods, kept in ((cell_periods, CURRENT_CELLS), (relation_periods, CURRENT_RELATIONS)):
+        key = ["begintime", "rnc_id", "nodeb_id", "cell_id"]
+        merged = spark.read.parquet(f"{data}/{kept}/result").where(is_wall_clock("begintime")).select(key)
+        assert periods(spark, str(data)).select(key).distinct().count() == merged.distinct().count()
+        assert periods(spark, str(data)).count() > periods(spark, odd_dir).count()
+    assert "2015-07-21" in {str(value) for row in spark.read.parquet(f"{tmp_path}/kpis/result").collect() for value in row}
+
+
 def test_landed_files_reach_the_live_cell_table_once(spark, tmp_path):
     landing = Landing(tmp_path)
     shutil.copy(tmp_path / "schema.avsc", tmp_path / "HSPA.avsc")
