@@ -1,4 +1,4 @@
-"""A binary decision tree, grown by Gini impurity on a small table and applied to arrays inside tasks."""
+"""A binary decision tree, grown by Gini impurity on a small table, pruned, and applied to arrays inside tasks."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# A branch is pruned unless each of its tests saves so many errors on average.
+ERRORS_PER_TEST = 4
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -28,7 +31,13 @@ class Tree:
             return cls(label)
         is_low = rows[:, feature] <= limit
         low, high = (cls.fit(rows[side], labels[side], max_depth - 1, min_leaf_rows) for side in (is_low, ~is_low))
-        return low if low == high else cls(label, feature, limit, low, high)
+        grown = cls(label, feature, limit, low, high)
+        n_saved = (labels != label).sum() - (labels != grown.predict(rows)).sum()
+        return grown if n_saved >= ERRORS_PER_TEST * grown.n_tests else cls(label)
+
+    @property
+    def n_tests(self) -> int:
+        return 0 if self.low is None else 1 + self.low.n_tests + self.high.n_tests
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         labels = np.full(len(rows), self.label)

@@ -21,7 +21,9 @@ FEATURES = (
     "next_n_words",
     "next_link_density",
     "is_heading",
+    "is_paragraph",
     "container_share",
+    "container_link_density",
     "in_furniture",
     "in_header",
     "in_article",
@@ -76,6 +78,10 @@ class _Element:
     first: int
     end: int = 0
 
+    def sum(self, before: list[float]) -> float:
+        """The sum of a value over this element's blocks, given its sum ``before`` each block of the page."""
+        return before[self.end] - before[self.first]
+
 
 class Page:
     """``texts`` has the page's blocks in order, with references decoded and white space collapsed.
@@ -107,21 +113,25 @@ class Page:
     def features(self) -> list[tuple[float, ...]]:
         """The ``FEATURES`` of each block. The last two are 1 inside, -1 outside, and 0 on a page without such a part."""
         prose = [n_words * (1 - link_density) for n_words, link_density in self._sizes]
-        in_furniture = self._covered(self._furniture([0, *accumulate(prose)]))
-        in_header = self._covered(list(filter(_is_header, self._elements)))
+        all_before, prose_before = [0, *accumulate(n_words for n_words, _ in self._sizes)], [0, *accumulate(prose)]
+        in_furniture = self._covered(self._furniture(prose_before))
+        in_header = self._covered([each for each in self._elements if _is_header(each)])
         before = [0, *accumulate(0 if is_furniture else words for words, is_furniture in zip(prose, in_furniture))]
-        free = [each for each in self._elements if before[each.end] > before[each.first]]
+        free = [each for each in self._elements if each.sum(before) > 0]
         in_article = self._sides(
             [each for each in free if each.tag == "article"]
             or [each for each in free if each.tag == "main" or each.names & CONTENT_NAMES]
         )
-        with_title = self._sides([_section_of(each, before) for each in free if each.tag == "h1"])
+        sections = [_section_of(each, before) for each in free if each.tag == "h1"]
+        # A site's name is often a title too, and its section the whole page.
+        with_title = self._sides([each for each in sections if each.end - each.first < len(self.texts)])
         padded, rows = [(0, 0.0), *self._sizes, (0, 0.0)], []
         for n, owner in enumerate(self._owners):
             container = owner.container or owner
-            share = (before[container.end] - before[container.first]) / (before[-1] or 1)
-            markup = (owner.tag in HEADING_TAGS, share, in_furniture[n], in_header[n], in_article[n], with_title[n])
-            rows.append((*padded[n + 1], *padded[n], *padded[n + 2], *markup))
+            kind = owner.tag in HEADING_TAGS, owner.tag == "p"
+            around = container.sum(before) / (before[-1] or 1), 1 - container.sum(prose_before) / container.sum(all_before)
+            markup = in_furniture[n], in_header[n], in_article[n], with_title[n]
+            rows.append((*padded[n + 1], *padded[n], *padded[n + 2], *kind, *around, *markup))
         return rows
 
     def _furniture(self, words_before: list[float]) -> list[_Element]:
@@ -129,7 +139,7 @@ class Page:
         core = next((each for tag in ("main", "h1") for each in self._elements if each.tag == tag), None)
 
         def is_wrapper(each: _Element) -> bool:
-            has_most = 2 * (words_before[each.end] - words_before[each.first]) > words_before[-1]
+            has_most = 2 * each.sum(words_before) > words_before[-1]
             return core is not None and each.first <= core.first < each.end and (has_most or core.tag == "main")
 
         named = (each for each in self._elements if each.tag in FURNITURE_TAGS or each.names & FURNITURE_NAMES)
