@@ -20,7 +20,7 @@ from stormcell.llm.columns import or_empty, packed, unpacked
 from stormcell.llm.decision_tree import Tree
 from stormcell.llm.html_blocks import FEATURES, Page
 
-MAX_DEPTH = 12
+MAX_DEPTH = 10
 MIN_LEAF_BLOCKS = 8
 PAGES_AT_A_TIME = 256
 
