@@ -3,7 +3,7 @@
 A *window* is a string of ``min_bytes`` bytes. Equal windows stand side by side in a suffix array, so it is
 enough that all copies of a window reach the same shard:
 
-1. The *anchor* of a window is the least hash of its half-length substrings. It depends on the window
+1. The *anchor* of a window is the least hash among its shorter substrings. It depends on the window
    alone, and runs of neighbouring windows share it. Blocks of documents count their anchors together.
 2. An anchor that occurs once belongs to no repeat. Any other gets a *home*: one of the places where it
    occurs. The anchors of a copied passage mostly share a home, so the passage travels there in one piece.
@@ -38,7 +38,7 @@ from stormcell.workspace import shuffle_tasks
 
 MIN_BYTES = 50
 PART_BYTES = 2 << 20
-CROWD = 256
+CROWD = 512
 PLACE_BYTES = 4096
 STRIP_BYTES = 1 << 15
 LATEST = np.iinfo(np.int64).max
@@ -152,9 +152,8 @@ class _Steps:
         passages, _ = _opened(undecided, PASSAGE)
         text = b"".join(undecided["content"].to_pylist())
         owners = np.repeat(np.arange(len(passages)), passages["n_windows"])
-        suffixes = np.arange(len(owners)) + owners * (self.min_bytes - 1)
         starts = ranges(passages["start"], passages["n_windows"])
-        is_repeat = _have_older_copies(text, suffixes, passages["age"][owners], self.min_bytes)
+        is_repeat = np.repeat(passages["age"], passages["n_windows"]) > _least_ages(text, passages, self.min_bytes)
 
         def stretches(firsts: np.ndarray, n_windows: np.ndarray | int) -> np.ndarray:
             cut = passages[owners[firsts]]
@@ -163,10 +162,11 @@ class _Steps:
 
         firsts, lengths = runs(changes(owners) | changes(is_repeat))
         repeats = stretches(firsts, lengths)[is_repeat[firsts]]
-        left = np.flatnonzero(passages["is_salted"][owners] & ~is_repeat)
-        shards = _window_hashes(text, suffixes[left], self.min_bytes) % self.n_parts
+        left = np.flatnonzero(np.repeat(passages["is_salted"], passages["n_windows"]) & ~is_repeat)
+        positions = left + owners[left] * (self.min_bytes - 1)
+        shards = _window_hashes(text, positions, self.min_bytes) % self.n_parts
         decided = _parcels(parcels, repeats["row_hash"] % self.n_parts, repeats)
-        again = self._with_content(parcels, shards, stretches(left, 1), text, suffixes[left])
+        again = self._with_content(parcels, shards, stretches(left, 1), text, positions)
         return pa.concat_tables([parcels.filter(is_decided).cast(decided.schema), decided, again])
 
     def cut_out(self, texts: pa.Table, parcels: pa.Table) -> pa.Table:
@@ -239,8 +239,8 @@ class _AnchorRuns:
 
 
 def _least_gram_hashes(data: bytes, min_bytes: int) -> np.ndarray:
-    """For each window, the least hash among its substrings of about half its length."""
-    gram_bytes = max(min_bytes // 16, 1) * 8
+    """For each window, the least hash among its substrings of about two thirds its length."""
+    gram_bytes = max(min_bytes // 12, 1) * 8
     words, n_grams = substrings(data, "u8").copy(), len(data) - gram_bytes + 1
     least = np.zeros(n_grams, np.uint64)
     for offset in range(0, gram_bytes, 8):
@@ -261,20 +261,33 @@ def _window_hashes(text: bytes, positions: np.ndarray, min_bytes: int) -> np.nda
     return hashes
 
 
-def _have_older_copies(text: bytes, suffixes: np.ndarray, ages: np.ndarray, min_bytes: int) -> np.ndarray:
-    """Whether the window at each of ``suffixes`` equals one with a lesser age."""
-    windows, last = substrings(text, f"S{min_bytes}"), None
-    suffix_array, starts_group, done = np.empty(len(suffixes), np.int32), np.empty(len(suffixes), bool), 0
+def _least_ages(text: bytes, passages: np.ndarray, min_bytes: int) -> np.ndarray:
+    """For each window of the ``passages`` that make up ``text``, the least age among the windows that equal it.
+
+    A passage that came many times goes into the suffix array once.
+    """
+    lengths = passages["n_windows"].astype(np.int64) + min_bytes - 1
+    encoded = _split(np.frombuffer(text, np.uint8), np.cumsum(lengths) - lengths).dictionary_encode()
+    distinct_of, n_windows = encoded.indices.to_numpy(), pc.binary_length(encoded.dictionary).to_numpy() - min_bytes + 1
+    ages, first_windows = np.full(len(n_windows), LATEST), np.cumsum(n_windows) - n_windows
+    np.minimum.at(ages, distinct_of, passages["age"])
+    suffixes = ranges(first_windows + np.arange(len(n_windows)) * (min_bytes - 1), n_windows)
+    order, starts_group = _sorted_windows(b"".join(encoded.dictionary.to_numpy(False)), suffixes, min_bytes)
+    (firsts, sizes), least = runs(starts_group), np.empty(len(suffixes), np.int64)
+    least[order] = np.repeat(np.minimum.reduceat(np.repeat(ages, n_windows)[order], firsts), sizes)
+    return least[ranges(first_windows[distinct_of], passages["n_windows"])]
+
+
+def _sorted_windows(text: bytes, suffixes: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``suffixes``, and whether each then begins with another window than the one before."""
+    windows, last, number_at = substrings(text, f"S{min_bytes}"), None, np.empty(len(text), np.int32)
+    number_at[suffixes] = np.arange(len(suffixes))
+    order, starts_group, done = np.empty(len(suffixes), np.int64), np.empty(len(suffixes), bool), 0
     for bucket in filter(len, SuffixSorter(text).buckets(suffixes)):
         in_order, slots = windows[bucket], slice(done, done + len(bucket))
-        suffix_array[slots], starts_group[slots] = bucket, changes(in_order)
+        order[slots], starts_group[slots] = number_at[bucket], changes(in_order)
         starts_group[done], last, done = in_order[0] != last, in_order[-1], slots.stop
-    number_at = np.empty(len(text), np.int32)
-    number_at[suffixes] = np.arange(len(suffixes))
-    order, (firsts, sizes) = number_at[suffix_array], runs(starts_group)
-    ages, found = ages[order], np.empty(len(suffixes), bool)
-    found[order] = ages > np.repeat(np.minimum.reduceat(ages, firsts), sizes)
-    return found
+    return order, starts_group
 
 
 def _identities(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -40,12 +40,13 @@ class SuffixSorter:
         padded = text + bytes(PERIOD)
         self._heads = substrings(padded, f"S{PERIOD}")
         self._leads = substrings(padded, ">u8")
+        self._random = np.random.default_rng(0)
         self._ranks = self._cover_ranks(len(text))
 
     def buckets(self, suffixes: np.ndarray, size: int = BUCKET_SUFFIXES) -> Iterator[np.ndarray]:
         """The suffix array of ``suffixes``, in consecutive pieces of about ``size``."""
         n_samples = min(len(suffixes), len(suffixes) // size * SAMPLES_PER_SPLITTER)
-        sample = np.random.default_rng(0).choice(suffixes, n_samples, replace=False)
+        sample = self._random.choice(suffixes, n_samples, replace=False)
         splitters = self._sorted(sample)[SAMPLES_PER_SPLITTER::SAMPLES_PER_SPLITTER]
         bucket_of = self._splitters_before(suffixes, splitters)
         for bucket in range(len(splitters) + 1):
@@ -94,7 +95,7 @@ class SuffixSorter:
         while len(slots) and (still := _are_tied(starts_group)).any():
             slots = slots[still]
             tied, (firsts, sizes) = suffixes[slots], runs(starts_group[still])
-            pivots = np.repeat(firsts + sizes // 2, sizes)
+            pivots = np.repeat(firsts + self._random.integers(1 << 30) % sizes, sizes)
             keys = 3 * pivots + self._compare_tied(tied, tied[pivots])
             order = np.argsort(keys, kind="stable")
             suffixes[slots], starts_group = tied[order], changes(keys[order])
