@@ -13,10 +13,14 @@ from stormcell.llm.columns import let
 
 # Common given names, by script and gender.
 GIVEN_NAMES = {
-    ("Latin", "female"): "Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Isabel Jane Jennifer"
-    " Julia Katharina Laura Linda Lucía Maria María Marie Mary Monika Olivia Patricia Sabine Sarah Sophie Susan Ursula",
-    ("Latin", "male"): "Andreas Antonio Carlos Charles Daniel David François Hans Jacques James Javier John José"
-    " Joseph Juan Jürgen Klaus Louis Manuel Michael Miguel Nicolas Paul Peter Pierre Richard Robert Stefan Thomas William",
+    ("Latin", "female"): (
+        "Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Isabel Jane Jennifer Julia Katharina"
+        " Laura Linda Lucía Maria María Marie Mary Monika Olivia Patricia Sabine Sarah Sophie Susan Ursula"
+    ),
+    ("Latin", "male"): (
+        "Andreas Antonio Carlos Charles Daniel David François Hans Jacques James Javier John José Joseph Juan"
+        " Jürgen Klaus Louis Manuel Michael Miguel Nicolas Paul Peter Pierre Richard Robert Stefan Thomas William"
+    ),
     ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
     ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
     ("Greek", "female"): "Αγγελική Αικατερίνη Βασιλική Ελένη Μαρία Σοφία",
@@ -29,7 +33,11 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Seño
 WORD_START, WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 NAME_WORD = r"(?:Mc|Mac|O')?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
 _GIVEN, _TITLE = f"(?:{'|'.join(ALL_GIVEN_NAMES)})", f"(?:{'|'.join(TITLES)})"
-PERSON = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){WORD_START}(?:{_TITLE}\.? |(?={_GIVEN} ))((?:{_GIVEN} ){{0,3}}(?!{_TITLE}\b){NAME_WORD}){WORD_END}"
+PERSON = (
+    r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})"
+    rf"{WORD_START}(?:{_TITLE}\.? |(?={_GIVEN} ))"
+    rf"((?:{_GIVEN} ){{0,3}}(?!{_TITLE}\b){NAME_WORD}){WORD_END}"
+)
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 COUNTRY_CODE = r"\+\d{1,3}[ .-]"
@@ -92,6 +100,6 @@ def described(mention: Column) -> Column:
             .when(found["kind"] == "email", F.lower(value))
             .otherwise(value)
         )
-        return F.struct(found["kind"].alias("kind"), found["lead"].alias("lead"), value.alias("value"), identity.alias("identity"))
+        return found.withField("value", value).withField("identity", identity)
 
     return let(F.coalesce(*kinds, F.struct(name.alias("kind"), F.lit("").alias("lead"))), with_value)

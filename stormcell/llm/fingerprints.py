@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormcell.functions.sql import with_columns
+from stormcell.functions.sql import let, with_columns
 from stormcell.llm.columns import or_empty, packed, unpacked
 
 N_HASHES = 3
@@ -26,6 +26,7 @@ CELLS_PER_HASH = 32
 GROWTH = 8
 # After so many retries a table has far more cells than a text can have pairs of paragraphs.
 MAX_RETRIES = 16
+NO_DIGESTS = "CAST(array() AS array<bigint>)"
 
 
 def compare_versions(
@@ -34,8 +35,8 @@ def compare_versions(
     """``rows`` with the ``fingerprint`` of the column ``text``, and a struct for each ``name: column`` of ``versions``.
 
     A fingerprint is a string of bounded length. The struct has that version's ``fingerprint``; the sorted digests
-    (``xxhash64``) of the paragraphs that it ``removed`` and ``added``; the ``likeness``, which is the share of all their
-    paragraphs that both have; and the ``n_cells`` of the table that could be peeled.
+    (``xxhash64``) of the paragraphs that it ``removed`` and ``added``; the ``likeness``, which is the share of all
+    their paragraphs that both have; and the ``n_cells`` of the table that could be peeled.
     """
     size, every, others = f"{cells_per_hash}L", range(len(versions) + 1), range(1, len(versions) + 1)
     work = packed(rows, **{f"text{n}": or_empty(column) for n, column in enumerate((text, *versions.values()))})
@@ -56,15 +57,15 @@ def compare_versions(
 
 
 def compare_fingerprints(rows: DataFrame, old: str, new: str, cells_per_hash: int = CELLS_PER_HASH) -> DataFrame:
-    """``rows`` with the digests ``removed`` and ``added`` between two columns of stored fingerprints, without the texts.
+    """``rows`` with the digests ``removed`` and ``added`` between two columns of stored fingerprints.
 
-    Both are null where too many paragraphs differ for tables of this size.
+    This needs no texts. Both are null where too many paragraphs differ for tables of this size.
     """
     work = with_columns(packed(rows, old=or_empty(old), new=or_empty(new)), old=_parsed("old"), new=_parsed("new"))
     work = with_columns(work, difference=_subtracted("old", "new"))
     work = with_columns(work, peeled=_peeled("difference", f"{cells_per_hash}L"))
-    sides = {side: F.expr(f"if(size(peeled.rest) = 0, sort_array(peeled.{side}), NULL)") for side in ("removed", "added")}
-    return unpacked(work, **sides)
+    is_whole = F.size("peeled.rest") == 0
+    return unpacked(work, **{side: F.when(is_whole, F.sort_array(f"peeled.{side}")) for side in ("removed", "added")})
 
 
 def _paragraph_digests(text: str) -> str:
@@ -89,7 +90,7 @@ def _summed(entries: str) -> str:
     others = "slice(ordered, head + 2, coalesce(get(firsts, n + 1), size(ordered)) - head - 1)"
     plus = _cell("a.number", "a.count + b.count", "a.digests ^ b.digests", "a.checks ^ b.checks")
     totals = f"transform(firsts, (head, n) -> aggregate({others}, ordered[head], (a, b) -> {plus}))"
-    cells = f"transform(array(sort_array({entries})), ordered -> transform(array({firsts}), firsts -> {totals})[0])[0]"
+    cells = let("ordered", f"sort_array({entries})", let("firsts", firsts, totals))
     return f"filter({cells}, cell -> cell.count != 0 OR cell.checks != 0L)"
 
 
@@ -98,10 +99,10 @@ def _subtracted(old: str, new: str) -> str:
 
 
 def _peeled(table: str, size: str) -> str:
-    """The digests ``removed`` and ``added`` that a difference of tables gives away, and its ``rest``; empty on success."""
+    """The digests ``removed`` and ``added`` that a difference of tables gives away. On success no ``rest`` is left."""
 
     def state(rest: str, removed: str, added: str, is_stuck: str) -> str:
-        return f"named_struct('rest', {rest}, 'removed', {removed}, 'added', {added}, 'is_stuck', {is_stuck}, 'size', {size})"
+        return f"struct({rest} AS rest, {removed} AS removed, {added} AS added, {is_stuck} AS is_stuck, {size} AS size)"
 
     def alone(sign: int) -> str:
         return f"array_distinct(filter(s.rest, c -> c.count = {sign} AND xxhash64(c.digests) = c.checks).digests)"
@@ -109,21 +110,20 @@ def _peeled(table: str, size: str) -> str:
     rest = _summed(f"concat(s.rest, {_entries('gone', -1, size)}, {_entries('come', 1, size)})")
     after = state(rest, "concat(s.removed, gone)", "concat(s.added, come)", "size(gone) + size(come) = 0")
     step = f"zip_with(array({alone(1)}), array({alone(-1)}), (gone, come) -> {after})[0]"
-    none = "CAST(array() AS array<bigint>)"
+    start = state("cells", NO_DIGESTS, NO_DIGESTS, "false")
     # A pass that finds anything empties a cell, so there are no more passes than cells.
-    passes = f"aggregate(cells, {state('cells', none, none, 'false')}, (s, _) -> if(s.is_stuck OR size(s.rest) = 0, s, {step}))"
-    return f"transform(array({table}), cells -> {passes})[0]"
+    return let("cells", table, f"aggregate(cells, {start}, (s, _) -> if(s.is_stuck OR size(s.rest) = 0, s, {step}))")
 
 
 def _retried(first: str, old: str, new: str) -> str:
-    """The ``first`` peeling if it succeeded, or else that of the first larger table of both texts' digests that does."""
+    """The ``first`` peeling if it succeeded, or else that of the least larger table of the digests that does."""
     size = f"(tried.size * {GROWTH}L)"
     larger = _peeled(_summed(f"concat({_entries(old, 1, size)}, {_entries(new, -1, size)})"), size)
     return f"aggregate(sequence(1, {MAX_RETRIES}), {first}, (tried, _) -> if(size(tried.rest) = 0, tried, {larger}))"
 
 
 def _printed(table: str) -> str:
-    cells = f"transform({table}, c -> concat_ws(':', string(c.number), string(c.count), string(c.digests), string(c.checks)))"
+    cells = f"transform({table}, c -> array_join(array(c.number, c.count, c.digests, c.checks), ':'))"
     return f"concat('[', array_join({cells}, ' '), ']')"
 
 

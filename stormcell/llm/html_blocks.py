@@ -111,7 +111,7 @@ class Page:
             element.end = len(self.texts)
 
     def features(self) -> list[tuple[float, ...]]:
-        """The ``FEATURES`` of each block. The last two are 1 inside, -1 outside, and 0 on a page without such a part."""
+        """The ``FEATURES`` of each block. The last two are 1 inside, -1 outside, and 0 if there is no such part."""
         prose = [n_words * (1 - link_density) for n_words, link_density in self._sizes]
         all_before, prose_before = [0, *accumulate(n_words for n_words, _ in self._sizes)], [0, *accumulate(prose)]
         in_furniture = self._covered(self._furniture(prose_before))
@@ -129,9 +129,10 @@ class Page:
         for n, owner in enumerate(self._owners):
             container = owner.container or owner
             kind = owner.tag in HEADING_TAGS, owner.tag == "p"
-            around = container.sum(before) / (before[-1] or 1), 1 - container.sum(prose_before) / container.sum(all_before)
+            share = container.sum(before) / (before[-1] or 1)
+            link_density = 1 - container.sum(prose_before) / container.sum(all_before)
             markup = in_furniture[n], in_header[n], in_article[n], with_title[n]
-            rows.append((*padded[n + 1], *padded[n], *padded[n + 2], *kind, *around, *markup))
+            rows.append((*padded[n + 1], *padded[n], *padded[n + 2], *kind, share, link_density, *markup))
         return rows
 
     def _furniture(self, words_before: list[float]) -> list[_Element]:
@@ -178,8 +179,8 @@ class Page:
         if tag in VOID_TAGS or tag in UNREAD_TAGS and attributes.endswith("/"):
             return
         parent, (names, is_hidden) = self._open[-1], _described(tag, attributes)
-        is_unread = parent.is_unread or is_hidden or tag in UNREAD_TAGS
-        element = _Element(tag, names, self._innermost_block(), parent.in_link or tag == "a", is_unread, len(self.texts))
+        in_link, is_unread = parent.in_link or tag == "a", parent.is_unread or is_hidden or tag in UNREAD_TAGS
+        element = _Element(tag, names, self._innermost_block(), in_link, is_unread, len(self.texts))
         self._open.append(element)
         self._n_open[tag] += 1
         if tag in BLOCK_TAGS:

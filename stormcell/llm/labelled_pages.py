@@ -21,6 +21,7 @@ PARTS = {
     "main": ("main", "main"),
     "article": ("article", "post"),
 }
+LOGOS = ("<div>{}</div>", "<a href='/'>{}</a>", "<h1><a href='/'>{}</a></h1>", "<h1>{}</h1>")
 STYLES = (("element",), ("class",), ("element", "class"), ("bare",), ("element", "class", "bare"))
 
 
@@ -37,9 +38,8 @@ class _Layout:
         self._main_blocks: list[str] = []
 
     def page(self) -> tuple[str, str]:
-        logo = self._chance.choice(("<div>{}</div>", "<a href='/'>{}</a>", "<h1><a href='/'>{}</a></h1>", "<h1>{}</h1>"))
         above = self._some(
-            header=logo.format(self._words(1, 4)) + self._paragraphs(0, 1, 12),
+            header=self._chance.choice(LOGOS).format(self._words(1, 4)) + self._paragraphs(0, 1, 12),
             menu=self._links(),
             notice=self._aside(40) + self._link(2),
             advert=self._aside(25),

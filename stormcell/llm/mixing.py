@@ -134,7 +134,8 @@ def _level(sources: DataFrame, n_words: float) -> float:
 def _thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source and budget, the ``threshold`` below which the draws hold what the whole passes leave ``wanted``."""
     keys = ["source_key", "prefix"]
-    whole_sources = targets.selectExpr("source_key", "budget", "0L AS prefix", "target - passes * source_size AS wanted")
+    wanted = "target - passes * source_size AS wanted"
+    whole_sources = targets.selectExpr("source_key", "budget", "0L AS prefix", wanted)
     boundaries = _per_source(whole_sources.where("wanted > 0"), keys, "mix-boundaries")
     in_order = Window.partitionBy("source_key", "budget").orderBy("bucket")
     for shift in range(DRAW_BITS, 0, -BUCKET_BITS):

@@ -49,7 +49,10 @@ def near_duplicate_groups(
     row's own. ``block_vertices`` sizes the tiles, and does not change the result.
     """
     return _grouped(docs, likeness, block_vertices).selectExpr(
-        "doc_key.doc_id", "n_shingles", "first_key.doc_id AS component_id", "doc_key.doc_id <=> first_key.doc_id AS kept"
+        "doc_key.doc_id",
+        "n_shingles",
+        "first_key.doc_id AS component_id",
+        "doc_key.doc_id <=> first_key.doc_id AS kept",
     )
 
 
@@ -62,7 +65,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
         .where("count > 1 OR NOT is_first")
     )
     surplus, rows = Lookup(surplus, ["doc_key"], "surplus"), packed(docs, doc_key=doc_key())
-    kept = surplus.join(rows, ["row.doc_id"], "left_anti")
+    kept = surplus.join(rows, how="left_anti")
     if not surplus.table.where("is_first").isEmpty():
         repeated = surplus.join(rows).where("is_first").dropDuplicates(["doc_key"])
         kept = kept.unionByName(repeated.select(*kept.columns))
@@ -79,9 +82,9 @@ def _grouped(docs: DataFrame, likeness: Likeness, block_vertices: int) -> DataFr
     vertices = rows.where("vertex = row_no AND n_shingles > 0")
 
     members = materialize(_site_members(vertices), "members")
-    involved = vertices.join(members.select("vertex").distinct(), "vertex").select("vertex", "doc_key", "n_shingles", "sketch")
-    involved = Lookup(involved, ["doc_key"], "involved", "64 + length(sketch)")
-    candidates = materialize(involved.join(texts).drop("doc_key").dropDuplicates(["vertex"]), "candidates")
+    involved = vertices.select("vertex", "doc_key", "n_shingles", "sketch").join(members, "vertex", "left_semi")
+    candidates = Lookup(involved, ["doc_key"], "involved", "64 + length(sketch)").join(texts).dropDuplicates(["vertex"])
+    candidates = materialize(candidates.drop("doc_key").withColumn("text", F.col("text").cast("binary")), "candidates")
     links = _Linker(candidates, likeness, block_vertices).links(members)
 
     nodes = connected_components(rows.select("row_no", "vertex", "doc_key", "n_shingles"), links)
@@ -111,6 +114,7 @@ def _signatures(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
     key_type = texts.schema["doc_key"].dataType.simpleString()
     schema = f"doc_key {key_type}, n_shingles bigint, set_digest binary, sketch binary, bands array<bigint>"
+    # Empty sets are not alike, so each gets a digest of its own.
     own_digest = F.col("doc_key").cast("string").cast("binary")
     return texts.mapInArrow(sign, schema).withColumn(
         "set_digest", F.when(F.col("n_shingles") > 0, F.col("set_digest")).otherwise(own_digest)
@@ -134,7 +138,7 @@ class _Linker:
     def links(self, members: DataFrame) -> DataFrame:
         """Confirmed links (``src``, ``dst``) that connect all that the links within the sites connect."""
         stars = self._compare(members.selectExpr("site", "vertex", "vertex AS label", "vertex = site AS is_apart"))
-        labels = stars.groupBy(F.greatest("src", "dst").alias("vertex")).agg(F.min(F.least("src", "dst")).alias("label"))
+        labels = stars.groupBy(F.expr("greatest(src, dst) AS vertex")).agg(F.expr("min(least(src, dst)) AS label"))
         labelled = members.where("vertex != site").join(labels, "vertex", "left")
         labelled = materialize(labelled.withColumn("label", F.coalesce("label", "vertex")), "labelled")
         divided = (
@@ -144,7 +148,8 @@ class _Linker:
             .agg(F.max_by("label", "count").alias("main_label"), F.count("*").alias("n_labels"))
         )
         divided = Lookup(divided.where("n_labels > 1"), ["site"], "divided").join(labelled, ["vertex"])
-        return stars.union(self._compare(divided.selectExpr("site", "vertex", "label", "label != main_label AS is_apart")))
+        divided = divided.selectExpr("site", "vertex", "label", "label != main_label AS is_apart")
+        return stars.union(self._compare(divided))
 
     def _compare(self, members: DataFrame) -> DataFrame:
         """Link the members that are ``is_apart`` with those of their site that have another ``label``."""
@@ -219,7 +224,8 @@ class _Tile:
 
     def forest(self) -> list[dict]:
         """One link, confirmed on the full sets, for each two labels that come to be joined."""
-        sets = self._likeness.shingle_sets(pa.array([row["text"] for row in self._rows], pa.large_string()))
+        texts = pa.array([row["text"] for row in self._rows], pa.large_binary())
+        sets = self._likeness.shingle_sets(texts.view(pa.large_string()))
         sizes = np.array([len(elements) for elements in sets])
         starts = np.cumsum(sizes) - sizes
         distinct, shingles = np.unique(np.concatenate(sets), return_inverse=True)

@@ -53,7 +53,8 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     surrogates = assign_surrogates(mentions.select("kind", "identity").distinct(), key)
     surrogates = Lookup(surrogates, ["kind", "identity"], "surrogates", "64 + 2 * octet_length(identity)")
     in_order = F.sort_array(F.collect_set(F.struct("position", "kind", _replacement().alias("replacement"))))
-    edits = surrogates.join(mentions, ["doc_key"]).groupBy("doc_key").agg(F.max("names").alias("names"), in_order.alias("edits"))
+    by_text = surrogates.join(mentions, ["doc_key"]).groupBy("doc_key")
+    edits = by_text.agg(F.any_value("names", True).alias("names"), in_order.alias("edits"))
     edit_bytes = "96 + 96 * size(edits) + octet_length(array_join(edits.replacement, ''))"
     rows = Lookup(edits, ["doc_key"], "edits", edit_bytes).join(packed(docs, doc_key=doc_key()), how="left")
     rewritten = _interleaved(F.split("row.text", mention_pattern(F.col("names"))), F.col("edits.replacement"))
@@ -66,16 +67,16 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """One described mention per row, with its ``position`` among those of its text. The first has the text's ``names``."""
+    """One described mention per row, with its ``position`` in its text. The first also has the text's ``names``."""
 
     def found(names: Column) -> Column:
         def listed(mention: Column, position: Column) -> Column:
-            return F.struct(position.alias("position"), F.when(position == 0, names).alias("names"), described(mention).alias("entity"))
+            return F.struct(position, F.when(position == 0, names), described(mention))
 
         return F.transform(mentions_in(F.col("text"), names), listed)
 
-    mentions = docs.select(doc_key().alias("doc_key"), F.inline(let(names_in(F.col("text")), found)))
-    return mentions.select("doc_key", "position", "names", "entity.*")
+    each = F.inline(let(names_in(F.col("text")), found)).alias("position", "names", "entity")
+    return docs.select(doc_key().alias("doc_key"), each).select("doc_key", "position", "names", "entity.*")
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -140,10 +141,13 @@ def _drawn(key: str, draw: int) -> Column:
 def _scrambled(value: Column, seed: Column, alphabets: tuple[str, ...] = ALPHABETS) -> Column:
     """``value`` with each letter and digit replaced by one of its own alphabet and case."""
 
+    def picked(alphabet: Column, position: Column) -> Column:
+        return F.substr(alphabet, F.pmod(F.xxhash64(seed, position), F.length(alphabet)) + 1, F.lit(1))
+
     def replaced(character: Column, position: Column) -> Column:
         own = F.get(F.filter(F.lit(list(alphabets)), lambda alphabet: alphabet.contains(F.lower(character))), 0)
         alphabet = F.coalesce(own, F.when(character.rlike(r"[\p{L}\p{N}]"), LATIN_CONSONANTS), character)
-        drawn = let(alphabet, lambda bound: F.substr(bound, F.pmod(F.xxhash64(seed, position), F.length(bound)) + 1, F.lit(1)))
+        drawn = let(alphabet, lambda bound: picked(bound, position))
         return F.when(character == F.lower(character), drawn).otherwise(F.upper(drawn))
 
     return F.array_join(F.transform(F.split(value, ""), replaced), "")

@@ -304,7 +304,8 @@ def _records(dtype: np.dtype, *fields: np.ndarray) -> np.ndarray:
 def _split(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
     """The bytes of ``values``, cut before each of ``firsts``."""
     offsets = (np.append(firsts, len(values)) * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
 
 
 def _parcels(origin: pa.Table, receivers: np.ndarray, records: np.ndarray) -> pa.Table:

@@ -64,7 +64,8 @@ def fit_classifier(
     labelled = _with_labels(texts.select("doc_key", F.octet_length(or_empty("text")).alias("n_bytes")), labels)
     distinct = labelled.groupBy("is_toxic", "doc_key.text_hash", "n_bytes").agg(F.min("doc_id").alias("doc_id"))
     distinct = materialize(distinct, "labelled")
-    toxic, clean = (distinct.where(side).orderBy("text_hash").limit(sample_rows // 2) for side in ("is_toxic", "NOT is_toxic"))
+    sides = distinct.where("is_toxic"), distinct.where("NOT is_toxic")
+    toxic, clean = (side.orderBy("text_hash").limit(sample_rows // 2) for side in sides)
     bytes_so_far = F.sum("n_bytes").over(Window.partitionBy("is_toxic").orderBy("text_hash"))
     chosen = toxic.union(clean).withColumn("bytes_so_far", bytes_so_far).where(f"bytes_so_far <= {sample_bytes // 2}")
     chosen = F.broadcast(chosen.select(F.struct("doc_id", "text_hash").alias("doc_key"), "is_toxic"))
@@ -82,7 +83,7 @@ def fit_classifier(
 
 
 def judge_toxicity(docs: DataFrame, model: TextCnn, labels: DataFrame) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``lang``, ``score``, its language's ``threshold``, and whether it is ``rejected``.
+    """Per row of ``docs``: ``doc_id``, ``lang``, ``score``, its language's ``threshold``, and ``rejected``.
 
     The thresholds are calibrated on the rows that ``labels`` covers.
     """

@@ -104,11 +104,12 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
-    """``pages`` with the ``host`` and ``path`` of their ``url``, the deciding ``rule``, and its ``verdict``.
+    """``pages`` (``page_id``, ``url``) with ``host`` and ``path``, the deciding ``rule``, and its ``verdict``.
 
     ``listed`` has ``host``, ``path`` and ``verdict``. Such a rule fits its host and all subdomains, if the path starts
     with its own, and the longest wins. Where none fits, ``rule`` is null and the surest of the ``mined`` rules whose
-    tokens the URL has decides; ``mined_rule`` and ``confidence`` show that one. All other URLs are allowed.
+    tokens the URL has decides. ``mined_rule`` and ``confidence`` show that one, whether or not it decides. All other
+    URLs are allowed.
     """
     urls = materialize(pages.select(or_empty("url").alias("url")).distinct(), "urls")
     matches = _listed_matches(urls, listed).unionByName(_mined_matches(urls, mined), allowMissingColumns=True)
@@ -135,7 +136,8 @@ def _listed_matches(urls: DataFrame, listed: DataFrame) -> DataFrame:
         return F.transform(depths, lambda n: F.array_join(F.slice(labels, -n - 1, n + 1), "."))
 
     by_domain = urls.select("url", F.explode(let(F.split(host_of(F.col("url")), r"\."), domains)).alias("domain"))
-    fitting, rule = rules.join(by_domain, ["url"]).where(path_of(F.col("url")).startswith(F.col("path"))), F.concat("domain", "path")
+    fitting = rules.join(by_domain, ["url"]).where(path_of(F.col("url")).startswith(F.col("path")))
+    rule = F.concat("domain", "path")
     return fitting.select("url", F.struct(F.length(rule), "verdict", rule.alias("rule")).alias("listed"))
 
 

@@ -37,13 +37,16 @@ def exchange_classes(
     def transitions(classes: np.ndarray) -> np.ndarray:
         def tally(neighbours: np.ndarray) -> np.ndarray:
             pairs = neighbours[neighbours["follows"]]
-            return np.bincount(classes[pairs["word"]] * n_classes + classes[pairs["other"]], pairs["count"], n_classes**2)
+            class_pairs = classes[pairs["word"]] * n_classes + classes[pairs["other"]]
+            return np.bincount(class_pairs, pairs["count"], n_classes**2)
 
         return _summed(slices, tally, n_classes**2).reshape(n_classes, n_classes)
 
     def proposed(classes: np.ndarray, counts: np.ndarray, may_move: np.ndarray) -> np.ndarray:
-        shifts = _summed(slices, lambda neighbours: _exchanged(neighbours, classes, counts, may_move, n_fixed) - classes, n_words)
-        return classes + shifts.astype(np.int64)
+        def shifts(neighbours: np.ndarray) -> np.ndarray:
+            return _exchanged(neighbours, classes, counts, may_move, n_fixed) - classes
+
+        return classes + _summed(slices, shifts, n_words).astype(np.int64)
 
     words = np.arange(n_words)
     classes = np.where(words < n_fixed, words, n_fixed + (words - n_fixed) % (n_classes - n_fixed))
@@ -80,8 +83,9 @@ def _neighbour_slices(bigrams: DataFrame) -> DataFrame:
         neighbours = np.rec.fromarrays([table[name].to_numpy()[order] for name in NEIGHBOUR.names], NEIGHBOUR)
         return pa.table({"neighbours": [neighbours.tobytes()]})
 
-    both_sides = bigrams.selectExpr("stack(2, first, second, true, second, first, false) AS (word, other, follows)", "count")
-    sliced = both_sides.selectExpr("*", f"word % {N_SLICES} AS slice").repartition(N_SLICES, "slice")
+    both_sides = "stack(2, first, second, true, second, first, false) AS (word, other, follows)"
+    sliced = bigrams.selectExpr(both_sides, "count").selectExpr("*", f"word % {N_SLICES} AS slice")
+    sliced = sliced.repartition(N_SLICES, "slice")
     return materialize(sliced.groupBy("slice").applyInArrow(pack, "neighbours binary"), "neighbours")
 
 

@@ -13,13 +13,14 @@ from tests.support import assert_rows
 FIRST, SECOND, NOISE = prose(1, 45), prose(2, 30), prose(3, 35)
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>All the news</a></ul>"
 STORY = f"<h1>A title</h1><p>{FIRST}<p>Short.</p><h2>More</h2><p>{SECOND} <a href=/x>a link</a></p>"
+STORY_WITH_ADVERT = STORY.replace("<h2>", f"<div class=ad>{NOISE}</div><h2>")
 STORY_TEXT = f"A title\n{FIRST}\nShort.\nMore\n{SECOND} a link"
 LAYOUTS = [
-    f"<header><h1>Site</h1><p>Its motto</p></header><nav>{MENU}</nav><article>{STORY}</article><footer>{NOISE}</footer>",
+    f"<header><h1>Site</h1><p>A motto</p></header><nav>{MENU}</nav><article>{STORY}</article><footer>{NOISE}</footer>",
     f"<div id=cookieNotice>{NOISE}</div><div class=post>{STORY}</div><div class=comments><p>{NOISE * 4}</div>",
     f"<div>{MENU}</div><div>{STORY}</div><div><div><p>{NOISE}</p></div></div><div>&copy; 2015 {MENU}</div>",
     f"<form><div class=has-sidebar><main>{STORY}</main><aside><article><p>{NOISE}</article></aside></div></form>",
-    f"<article class='tag-ads'>{STORY.replace('<h2>', f'<div class=ad>{NOISE}</div><h2>')}<form>{NOISE}</form></article>",
+    f"<article class='tag-ads'>{STORY_WITH_ADVERT}<form>{NOISE}</form></article>",
     f"<table><tr><td>{MENU}<td>{STORY}<td>Buy now</table>",
     f"<body><nav>{MENU}</nav>{STORY}<footer><p>{NOISE}</p></footer>",
     f"<main><article>{STORY}</article><section><h2>3 replies</h2><p>{NOISE}</p></section></main>",
@@ -64,7 +65,8 @@ def test_held_out_blocks(classifier):
     right = []
     for html, main_text in labelled_pages(200, seed=1):
         page = Page(html)
-        right += list(classifier.predict(np.array(page.features())) == [text in main_text.split("\n") for text in page.texts])
+        is_content = [text in main_text.split("\n") for text in page.texts]
+        right += list(classifier.predict(np.array(page.features())) == is_content)
     assert np.mean(right) > 0.97
 
 
@@ -79,6 +81,7 @@ def test_odd_rows(spark, classifier, n_copies):
     long_text = "\n".join(f"😀 {prose(n, 50)}" for n in range(3000))
     cases = [(1, LAYOUTS[0], STORY_TEXT), (None, None, ""), (2, "", ""), (2, f"<nav>{MENU}</nav>", "")]
     cases = (cases + [(3, "<article><p>" + long_text.replace("\n", "<p>"), long_text)]) * n_copies
-    pages = with_clashing_columns(spark, [(*case[:2], "old") for case in cases], "page_id bigint, html string, Text string")
+    rows = [(*case[:2], "old") for case in cases]
+    pages = with_clashing_columns(spark, rows, "page_id bigint, html string, Text string")
     extracted = extract_main_text(pages, classifier).select("page_id", "text", "n_chars", "row")
     assert_rows(extracted, [(page_id, text, len(text), "extra") for page_id, _, text in cases])

@@ -24,7 +24,8 @@ def fold(doc_id, n_folds):
 def test_page_texts_are_the_articles(spark, sample_dir):
     def article(source):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", source, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, texts))
 
     pages = [(page.page_id, page.url, article(page.html)) for page in table_rows(sample_dir, "pages")]
     assert_rows(jobs.page_texts(spark, sample_dir), [(*page, len(page[2])) for page in pages])

@@ -12,7 +12,8 @@ def shared_out(sizes, weights, n_words):
     """Targets by weight, with the excess over twice a source's size shared again until there is none."""
     full = {}
     while rest := {source: weight for source, weight in weights.items() if source not in full}:
-        targets = {source: (n_words - sum(full.values())) * weight / sum(rest.values()) for source, weight in rest.items()}
+        level = (n_words - sum(full.values())) / sum(rest.values())
+        targets = {source: level * weight for source, weight in rest.items()}
         if not (over := {source: 2 * sizes[source] for source in rest if targets[source] > 2 * sizes[source]}):
             return full | targets
         full |= over
@@ -38,13 +39,15 @@ def test_nested_mixes_meet_their_targets(spark, any_join):
             assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
             assert all(row.copies <= 2 and row.taken == row.copies * row.size for row in own)
 
-    small, large = (Counter(row.doc_id for row in by_budget[budget] for _ in range(row.copies)) for budget in (0.2, 1.5))
+    small, large = (Counter(row.doc_id for row in by_budget[size] for _ in range(row.copies)) for size in (0.2, 1.5))
     mixed = mix.documents(docs.coalesce(1), 1.5)
     assert mixed.columns == [*docs.columns, "copy_no"]
     assert small <= large == Counter(row.doc_id for row in mixed.select("doc_id").collect())
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], []), ([(1, "a b", None, "s"), (2, "c", None, "t")], [(1, 2), (2, 0)])])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [([], []), ([(1, "a b", None, "s"), (2, "c", None, "t")], [(1, 2), (2, 0)])]
+)
 def test_no_documents_and_no_weight(spark, rows, expected):
     weights = small_table(spark, [("s", 1.0), ("absent", 9.0)], "source string, weight double")
     mix = Mix(measure_documents(documents(spark, rows)), weights, [1], max_repeats=1)

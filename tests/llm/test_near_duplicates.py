@@ -63,7 +63,8 @@ def test_sample_documents(spark, sample_dir):
 
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(1, 200)
-    rows = [(3, text), (2, edited(text, 1, 1)), (None, text), (4, "same"), (4, "same"), (5, None), (6, None), (6, "other")]
+    rows = [(3, text), (2, edited(text, 1, 1)), (None, text)]
+    rows += [(4, "same"), (4, "same"), (5, None), (6, None), (6, "other")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -53,8 +53,8 @@ def test_odd_rows_and_crowded_passages(spark, min_bytes, crowd):
     shared, unique = prose("shared", 60), prose("unique", 2000)
     rows = [(n, f"{prose(n, n % 9, 3)} {shared[n % 7 :]} {prose(-n, n % 5, 2)}") for n in range(120)]
     rows += [(200, unique), (201, unique[100:149]), (202, unique[4070:4120]), (203, unique[:30] + unique[-30:])]
-    rows += [(204, prose("inner", 40) * 2), (205, "é" * 40 + "à"), (206, "x" + "é" * 40 + "è"), (207, "a" * 49), (208, "a" * 60)]
-    rows += odd_documents()
+    rows += [(204, prose("inner", 40) * 2), (205, "é" * 40 + "à"), (206, "x" + "é" * 40 + "è")]
+    rows += [(207, "a" * 49), (208, "a" * 60), *odd_documents()]
     found = remove_repeats(documents(spark, rows), min_bytes, part_bytes=30_000, crowd=crowd)
     assert_rows(found, brute_force(rows, min_bytes))
 

@@ -6,7 +6,9 @@ from stormcell.workspace import materialize, small_table
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows, frame_rows
 
-PAGES, LABELLED, LISTED = "page_id bigint, url string", "url string, verdict string", "verdict string, host string, path string"
+PAGES = "page_id bigint, url string"
+LABELLED = "url string, verdict string"
+LISTED = "verdict string, host string, path string"
 # Made-up URLs, each with its host, path, listed rule and verdict.
 CASES = [
     ("https://A.Example.COM/en/1?x=/y#z", "a.example.com", "/en/1", "example.com/en/", "block"),
