@@ -126,8 +126,7 @@ def _bundles(strips: DataFrame, strip: list[str]) -> DataFrame:
     asked = strips.select(*strip, "spacing", *named(first=first, last=last)).distinct()
     cuts = explode_range(asked, "first", "last", "step").select(*strip, *named(cut="step * spacing")).distinct()
     northwards = f"OVER (PARTITION BY {', '.join(strip)} ORDER BY cut)"
-    bands = with_columns(
-        cuts, height=f"lead(cut) {northwards} - cut", bundle=f"(row_number() {northwards} - 1) DIV {PARALLELS_PER_BUNDLE}"
-    )
+    bundle = f"(row_number() {northwards} - 1) DIV {PARALLELS_PER_BUNDLE}"
+    bands = with_columns(cuts, height=f"lead(cut) {northwards} - cut", bundle=bundle)
     parallels = "collect_list(struct(cut + height / 2 AS lat, height))"
     return bands.where("height > 0").groupBy(*strip, "bundle").agg(*named(parallels=parallels))

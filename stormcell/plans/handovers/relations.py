@@ -8,6 +8,7 @@ from stormcell.functions.numbers import finite
 from stormcell.functions.sql import named, with_columns
 from stormcell.functions.times import day_text, local_day
 from stormcell.operators.joins import with_group_totals
+from stormcell.operators.joins import Lookup
 from stormcell.plans.masters import counters as c
 from stormcell.plans.measurements.keys import TARGET
 from stormcell.workspace import materialize
@@ -47,24 +48,16 @@ def neighbour_findings(relations: DataFrame) -> DataFrame:
     """The used relations that point at their own cell, at an unknown cell, or have no way back.
 
     The way back is looked up by both cells, which is a unique key. Only the relations without one are
-    then joined by target, where Spark splits a popular cell among tasks.
+    then looked up by target, which may be one popular cell for most of them.
     """
     stored = materialize(relations.select(*RELATION, "attempts"), "relations")
     is_self = "rnc_id = dest_rnc AND cell_id = dest_cellid"
     ways_back = stored.where(f"NOT ({is_self})").select(*TARGET, *SOURCE).toDF(*RELATION)
-    known = materialize(stored.select(*SOURCE).distinct().toDF(*TARGET), "source-cells")
-    return (
-        stored.where("attempts > 0")
-        .join(ways_back, list(RELATION), "left_anti")
-        .join(with_columns(known, is_known="true"), list(TARGET), "left")
-        .selectExpr(
-            *RELATION,
-            f"""CASE WHEN {is_self} THEN 'self'
-                     WHEN is_known THEN 'no_return'
-                     ELSE 'unknown_target' END AS finding""",
-            "attempts",
-        )
-    )
+    known = with_columns(stored.select(*SOURCE).distinct().toDF(*TARGET), is_known="true")
+    one_way = stored.where("attempts > 0").join(ways_back, list(RELATION), "left_anti")
+    finding = f"CASE WHEN {is_self} THEN 'self' WHEN is_known THEN 'no_return' ELSE 'unknown_target' END"
+    looked_up = Lookup(known, TARGET, "source-cells").join(one_way, SOURCE, "left")
+    return looked_up.selectExpr(*RELATION, f"{finding} AS finding", "attempts")
 
 
 def controller_matrix(relations: DataFrame) -> DataFrame:

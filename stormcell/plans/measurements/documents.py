@@ -28,12 +28,14 @@ _XML_OPTIONS = """map(
 # from_xml neither checks the name of the root element nor reads past its end.
 _ROOT = r"(?:[^\s<>:]++:)?measCollecFile"
 _IGNORABLE = r"\s++|<\?.*?\?>|<!--.*?-->"
-_STARTS_WITH_ROOT = rf"(?s)^\uFEFF?(?>{_IGNORABLE}|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)*+<{_ROOT}[\s/>]"
+_DOCTYPE = r"<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>"
+_STARTS_WITH_ROOT = rf"(?s)^\uFEFF?(?>{_IGNORABLE}|{_DOCTYPE})*+<{_ROOT}[\s/>]"
 _MORE_AFTER_AN_END_TAG = r"measCollecFile(?<=</(?:[^\s<>:]{1,64}:)?measCollecFile)\s*+>[ \t\r]*+[^ \t\r]"
 # A file in pieces: comments, character data, instructions, the document type, tags, and the text between them.
-_PIECE = r"""(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>|<(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>?|[^<]++"""
+_TAG = r"""<(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>?"""
+_PIECE = rf"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>|{_DOCTYPE}|{_TAG}|[^<]++"
 _PIECE_OF_TAG = r"""(?s)"[^"]*+"|'[^']*+'|[^\s<>/=:"']++:?|."""
-_ILLEGAL_CHARACTER = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
+_ILLEGAL_CHARACTER = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 _LEGAL_AFTER_ROOT = (
     rf"(?s)\A(?!.*{_ILLEGAL_CHARACTER})"
     r"(?:[ \t\r]+|<!--(?>.*?--)>|<\?(?!(?i:xml)[\s?])[\p{L}_][\p{L}\p{N}_.-]*+(?:\s.*)?\?>)\z"

@@ -47,7 +47,8 @@ def train(periods: DataFrame, day: date, max_group_rows: int = MAX_GROUP_ROWS) -
     )
     history = materialize(history, "history")
     key = [*CELL, "slot"]
-    samples = history.selectExpr("*", f"explode(transform(array(-1, 0, 1), n -> int(pmod(own_slot + n, {SLOTS})))) AS slot")
+    slots = f"transform(array(-1, 0, 1), shift -> int(pmod(own_slot + shift, {SLOTS})))"
+    samples = history.selectExpr("*", f"explode({slots}) AS slot")
     crowded = crowded_keys(history, CELL, max_group_rows)
     ordinary = samples if crowded is None else samples.join(crowded, list(CELL), "left_anti")
     typical = ordinary.groupBy(*key).agg(*named(mean="avg(volume)", median="median(volume) FILTER (WHERE is_alike)"))

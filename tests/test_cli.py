@@ -83,7 +83,8 @@ def test_reports_see_what_the_upserts_merged(spark, odd_dir, tmp_path):
         merged = spark.read.parquet(f"{data}/{kept}/result").where(is_wall_clock("begintime")).select(key)
         assert periods(spark, str(data)).select(key).distinct().count() == merged.distinct().count()
         assert periods(spark, str(data)).count() > periods(spark, odd_dir).count()
-    assert "2015-07-21" in {str(value) for row in spark.read.parquet(f"{tmp_path}/kpis/result").collect() for value in row}
+    kpis = spark.read.parquet(f"{tmp_path}/kpis/result").collect()
+    assert "2015-07-21" in {str(value) for row in kpis for value in row}
 
 
 def test_landed_files_reach_the_live_cell_table_once(spark, tmp_path):

@@ -52,7 +52,9 @@ def test_cells_are_merged_in_one_shuffle_with_or_without_a_number_of_reducers(sp
     assert f"StringStartsWith(begintime,{LOAD_DAYS[0]})" in plan
 
 
-@pytest.mark.parametrize(("master", "compact"), [("hspa_master", compact_cells), ("umtscell_master", compact_relations)])
+@pytest.mark.parametrize(
+    ("master", "compact"), [("hspa_master", compact_cells), ("umtscell_master", compact_relations)]
+)
 def test_counters_are_compacted_in_one_shuffle_after_a_map_side_merge(spark, odd_dir, master, compact):
     plan = physical_plan(compact(read_table(spark, odd_dir, master)).drop("n_files"))
     assert steps(plan, "Exchange") == 1 and "partial_max(" in plan

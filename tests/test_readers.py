@@ -60,14 +60,14 @@ def test_a_load_takes_hidden_files_joins_value_lists_and_reports_lookup_lines(sp
 
 
 def test_feed_lines_keep_their_bytes_and_count_from_one(spark, tmp_path):
-    files = {"07/a": "﻿{}\n\nlast", "07/_b.tmp": "b\r\n", "07/.c.tmp": "c\n", "07/empty": "", "07/_deep/d": "d"}
+    files = {"07/a": "\N{BYTE ORDER MARK}{}\n\nlast", "07/_b.tmp": "b\r\n", "07/.c.tmp": "c\n", "07/empty": "", "07/_deep/d": "d"}
     for name, text in (files | {"_07/e": "e", "06/_f": "f"}).items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(text.encode())
     assert_rows(
         read_matching_lines(spark, str(tmp_path), "*07/*", "line"),
         [
-            *(("/07/a", n, line) for n, line in enumerate(["﻿{}", "", "last"], start=1)),
+            *(("/07/a", n, line) for n, line in enumerate(["\N{BYTE ORDER MARK}{}", "", "last"], start=1)),
             ("/07/_b.tmp", 1, "b\r"),
             ("/07/.c.tmp", 1, "c"),
             ("/_07/e", 1, "e"),

@@ -37,7 +37,8 @@ def in_few_tasks(with_settings):
 
 def zone(alert, polygon, ring, hours=0, severity="MINOR"):
     (lons, lats), start = zip(*ring), JULY + timedelta(hours=hours)
-    return alert, 1, polygon, severity, start, start + timedelta(hours=1), [ring], min(lons), min(lats), max(lons), max(lats)
+    box = min(lons), min(lats), max(lons), max(lats)
+    return alert, 1, polygon, severity, start, start + timedelta(hours=1), [ring], *box
 
 
 def km2(square_degrees, lat):
@@ -55,8 +56,9 @@ def test_thin_zones_are_measured_within_the_bound(spark):
 
 def test_a_swath_across_tiles_with_a_hole(spark):
     sides = square(0, 0, 3, 1), square(0, 2, 3, 1), square(0, 0, 1, 3), square(2, 0, 1, 3)
-    rows = [zone(7, 2, sides[0]), zone(7, 10, sides[1], 2), zone(12, 1, sides[2], 5, "SEVERE"), zone(13, 1, sides[3], 1)]
-    rows += [zone(14, 1, sides[3], 1), zone(20, 1, square(9, 0, 1), 3), zone(21, 1, sides[0], 24)]
+    rows = [zone(7, 2, sides[0]), zone(7, 10, sides[1], 2), zone(12, 1, sides[2], 5, "SEVERE")]
+    rows += [zone(13, 1, sides[3], 1), zone(14, 1, sides[3], 1)]
+    rows += [zone(20, 1, square(9, 0, 1), 3), zone(21, 1, sides[0], 24)]
     hour, first, second = timedelta(hours=1), date(2015, 7, 1), date(2015, 7, 2)
     framed = [square(0, 0, 3), square(1, 1, 1)[::-1]]
     assert_rows(
@@ -88,7 +90,8 @@ def test_an_outline_that_does_not_close_is_an_error():
 def test_rehoming_goes_on_until_no_site_gains(spark):
     """Site 0 cannot move, and draws a chain of ever weaker ties over to its controller, one site in each pass."""
     homes = {0: 1, **dict.fromkeys(range(1, 8), 2)}
-    periods = [("2015-07-01 00:00:00", rnc, site, site, 1000.0 if site in (0, 7) else 1.0) for site, rnc in homes.items()]
+    loads = dict.fromkeys(homes, 1.0) | {0: 1000.0, 7: 1000.0}
+    periods = [("2015-07-01 00:00:00", rnc, site, site, loads[site]) for site, rnc in homes.items()]
     relations = [(homes[a], a, homes[b], b, 100.0 - a) for a, b in pairwise(range(7))]
     inventory = [(site, None, 0.0, 0.0, rnc if site else None) for site, rnc in homes.items()]
     plan = rehoming_plan(
@@ -103,9 +106,10 @@ def test_rehoming_goes_on_until_no_site_gains(spark):
 @pytest.mark.parametrize("max_group_rows", [1000, 10])
 def test_a_cell_with_only_old_history_keeps_its_daily_shape(spark, max_group_rows):
     days = {"2014-01-06": 1, "2014-01-07": 2, "2014-01-08": 9, "2014-01-11": 50}
-    rows = [(f"{day} {hour}:00:00", 1, 1, 1, float(hour * scale)) for day, scale in days.items() for hour in (10, 14, 20)]
+    hours = 10, 14, 20
+    rows = [(f"{day} {hour}:00:00", 1, 1, 1, float(hour * scale)) for day, scale in days.items() for hour in hours]
     model = forecast.train(small_table(spark, rows, PERIODS), date(2015, 8, 20), max_group_rows)
-    shape = {2 * hour + shift: 2.0 * hour for hour in (10, 14, 20) for shift in (-1, 0, 1)}
+    shape = {2 * hour + shift: 2.0 * hour for hour in hours for shift in (-1, 0, 1)}
     assert_rows(model.select("slot", "forecast_mb"), [(slot, shape.get(slot, 44 * 62 / 12)) for slot in range(48)])
 
 
