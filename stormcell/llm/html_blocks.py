@@ -51,6 +51,7 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 UNREAD_TAGS = frozenset("audio button canvas iframe noscript object select svg template video".split())
 SIBLING_TAGS = frozenset("dd dt li td th tr".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+CORE_TAGS = frozenset("article h1 main".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 # Words that sites use in classes, ids and roles.
 COMMENT_NAMES = frozenset("comment comments discussion replies reply respond".split())
@@ -77,6 +78,8 @@ class _Element:
     is_unread: bool
     first: int
     end: int = 0
+    holds: tuple[str, ...] = ()
+    """Those of ``CORE_TAGS`` that it is or contains."""
 
     def sum(self, before: list[float]) -> float:
         """The sum of a value over this element's blocks, given its sum ``before`` each block of the page."""
@@ -137,11 +140,12 @@ class Page:
 
     def _furniture(self, words_before: list[float]) -> list[_Element]:
         """The elements that call themselves menus, adverts and the like, unless they wrap the page's main part."""
-        core = next((each for tag in ("main", "h1") for each in self._elements if each.tag == tag), None)
 
         def is_wrapper(each: _Element) -> bool:
-            has_most = 2 * each.sum(words_before) > words_before[-1]
-            return core is not None and each.first <= core.first < each.end and (has_most or core.tag == "main")
+            # Teasers and comments are often articles too.
+            may_hold_others = each.tag == "aside" or each.names & COMMENT_NAMES
+            has_core = "h1" in each.holds or "article" in each.holds and not may_hold_others
+            return "main" in each.holds or has_core and 2 * each.sum(words_before) > words_before[-1]
 
         named = (each for each in self._elements if each.tag in FURNITURE_TAGS or each.names & FURNITURE_NAMES)
         return [each for each in named if not is_wrapper(each)]
@@ -185,6 +189,9 @@ class Page:
         self._n_open[tag] += 1
         if tag in BLOCK_TAGS:
             self._elements.append(element)
+        while tag in CORE_TAGS and element is not None and tag not in element.holds:
+            element.holds += (tag,)
+            element = element.container
 
     def _close(self, tag: str) -> None:
         while self._n_open[tag]:

@@ -21,6 +21,8 @@ LAYOUTS = [
     f"<div>{MENU}</div><div>{STORY}</div><div><div><p>{NOISE}</p></div></div><div>&copy; 2015 {MENU}</div>",
     f"<form><div class=has-sidebar><main>{STORY}</main><aside><article><p>{NOISE}</article></aside></div></form>",
     f"<article class='tag-ads'>{STORY_WITH_ADVERT}<form>{NOISE}</form></article>",
+    f"<header><h1>Site</h1></header><div class=left-sidebar><aside>{MENU}</aside><article>{STORY}</article></div>",
+    f"<article>{STORY}</article><ol class=comment-list><li><article>{NOISE * 9}</article></ol>",
     f"<table><tr><td>{MENU}<td>{STORY}<td>Buy now</table>",
     f"<body><nav>{MENU}</nav>{STORY}<footer><p>{NOISE}</p></footer>",
     f"<main><article>{STORY}</article><section><h2>3 replies</h2><p>{NOISE}</p></section></main>",
