@@ -21,6 +21,7 @@ from stormcell.plans.measurements.load import DayOutcome, LoadFailed, LoadSettin
 from stormcell.plans.models import jobs as model_jobs
 from stormcell.session import build_session
 from stormcell.sinks.parquet import write_parts
+from stormcell.sinks.versioned import VersionedTable
 from stormcell.sources.filesystem import Location
 from stormcell.sources.record_schema import SchemaError
 from stormcell.sources.tables import TABLE_SCHEMAS
@@ -125,6 +126,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--output", required=True, help="keeps the job's progress and tables")
     stream.add_argument("--every", help=_EVERY_HELP)
 
+    superseded = commands.add_parser("superseded", help="list the folders that a merged table no longer reads")
+    superseded.set_defaults(command=_list_superseded)
+    superseded.add_argument("--table", required=True, help="the folder that holds the table's 'manifests'")
+
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
 
@@ -205,6 +210,15 @@ def _run_stream(options: argparse.Namespace, parser: argparse.ArgumentParser) ->
     return 0
 
 
+def _list_superseded(options: argparse.Namespace, parser: argparse.ArgumentParser) -> int:
+    table = VersionedTable.stored_at(_session("superseded"), options.table)
+    if not table.exists():
+        parser.error(f"no merged table is stored in {options.table}")
+    for folder in table.superseded_folders():
+        print(folder)
+    return 0
+
+
 def _list_jobs(options: argparse.Namespace, parser: argparse.ArgumentParser) -> int:
     for name, job in all_jobs().items():
         print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")

@@ -38,6 +38,11 @@ class VersionedTable:
         self.split_by = {name: f"string({value})" for name, value in (split_by or {"part": "'all'"}).items()}
         self.part_of = f"concat_ws('/', {', '.join(self.split_by.values())})"
 
+    @classmethod
+    def stored_at(cls, spark: SparkSession, root: str) -> VersionedTable:
+        """The table in ``root``, split as its manifest says."""
+        return cls(spark, root, **cls(spark, root)._manifest().get("split_by", {}))
+
     def exists(self) -> bool:
         return self._manifest()["version"] > 0
 
@@ -82,6 +87,7 @@ class VersionedTable:
         updated = {
             "version": manifest["version"] + 1,
             "schema": rows.schema.jsonValue(),
+            "split_by": self.split_by,
             "parts": untouched | dict.fromkeys(self._parts_in(folder), folder),
         }
         draft = Location(self.spark, f"{self.root}/{folder}/_manifest.json")

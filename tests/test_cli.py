@@ -10,6 +10,7 @@ from stormcell.cli import all_jobs, main
 from stormcell.functions.times import is_wall_clock
 from stormcell.plans.cells import plain_sql as cell_sql
 from stormcell.plans.inputs import CURRENT_CELLS, CURRENT_RELATIONS, cell_periods, relation_periods
+from stormcell.sinks.versioned import VersionedTable
 from stormcell.sources.tables import read_table
 from stormcell.streaming.measurements import CellUpsert
 from tests.landing import NOON, TODAY, YESTERDAY, Landing
@@ -87,6 +88,14 @@ def test_reports_see_what_the_upserts_merged(spark, odd_dir, tmp_path):
     assert "2015-07-21" in {str(value) for row in kpis for value in row}
 
 
+def test_replaced_folders_are_listed(spark, tmp_path, capsys):
+    table = VersionedTable(spark, str(tmp_path), day="id")
+    table.replace(spark.range(2))
+    (replaced,) = tmp_path.glob("data/*/day=1")
+    table.replace(spark.range(1, 2), ["1"])
+    assert run("superseded", table=tmp_path) == 0 and capsys.readouterr().out == f"{replaced}\n"
+
+
 def test_landed_files_reach_the_live_cell_table_once(spark, tmp_path):
     landing = Landing(tmp_path)
     shutil.copy(tmp_path / "schema.avsc", tmp_path / "HSPA.avsc")
