@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 
@@ -59,11 +60,10 @@ class TextCnn:
         if labels.all() or not labels.any():
             model.weights[:], model.offset = 0, 10.0 if labels.any() else -10.0
             return model
-        rows = [model.rows_of(words) for words in texts]
         positive, negative = np.flatnonzero(labels), np.flatnonzero(~labels)
         for _ in range(n_steps):
             batch = np.concatenate([random.choice(positive, BATCH_POSITIVES), random.choice(negative, BATCH_NEGATIVES)])
-            model._descend([rows[text] for text in batch], labels[batch])
+            model._descend([model.rows_of(texts[text]) for text in batch], labels[batch])
         return model
 
     @classmethod
@@ -128,22 +128,28 @@ def _padded(texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*(part for rows in texts for part in (rows, padding)), padding]), starts
 
 
+def _distinct(words: np.ndarray) -> np.ndarray:
+    ordered = np.sort(words)
+    return ordered[changes(ordered)]
+
+
 def _telling_words(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted words that explain positive texts, and the chance that each alone makes a text positive.
 
     This is expectation maximization for a noisy OR, with one imagined negative text for every word. A word in only
     one positive text cannot be told from chance, and takes no part.
     """
-    distinct = [ordered[changes(ordered)] for ordered in map(np.sort, texts)]
-    positives = [distinct[text] for text in np.flatnonzero(labels)]
-    owners = np.repeat(np.arange(len(positives)), [len(words) for words in positives])
-    in_positives = np.concatenate([np.empty(0, np.uint64), *positives])
-    words, n_positive = np.unique(in_positives, return_counts=True)
-    words = words[n_positive > 1]
-    word_of = positions_in(words, in_positives)
-    owners, word_of = owners[word_of >= 0], word_of[word_of >= 0]
-    in_any = np.sort(np.concatenate([np.empty(0, np.uint64), *distinct]))
-    n_texts = np.searchsorted(in_any, words, "right") - np.searchsorted(in_any, words, "left")
+    in_positives = np.concatenate([np.empty(0, np.uint64), *map(_distinct, compress(texts, labels))])
+    in_positives.sort()
+    words = _distinct(in_positives[~changes(in_positives)])
+    n_texts, positives = np.zeros(len(words)), [np.empty(0, np.int32)]
+    for text, label in zip(texts, labels):
+        own = positions_in(words, _distinct(text))
+        n_texts[own := own[own >= 0]] += 1
+        if label:
+            positives.append(own.astype(np.int32))
+    word_of = np.concatenate(positives)
+    owners = np.repeat(np.arange(len(positives), dtype=np.int32), [len(own) for own in positives])
 
     chances, unexplained = np.full(len(words), 1e-3), 0.01
     for _ in range(EVIDENCE_ROUNDS):

@@ -77,7 +77,7 @@ def fit_classifier(
 
     sample = texts.join(chosen, "doc_key").select("doc_key.text_hash", "is_toxic", _normalized_text())
     sample = sample.mapInArrow(hashed, "text_hash bigint, is_toxic boolean, words binary").distinct()
-    rows = sorted(sample.collect())
+    rows = sorted(sample.toLocalIterator())
     words = [np.frombuffer(row.words, np.uint64) for row in rows]
     return TextCnn.fit(words, np.array([row.is_toxic for row in rows], bool), n_steps)
 
