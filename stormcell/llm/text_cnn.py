@@ -22,7 +22,7 @@ FILTERS_PER_WIDTH = (DIMENSIONS, 8, 8)
 SHARED_BUCKETS = 1 << 14
 PADDING_ROW = SHARED_BUCKETS
 MIN_EVIDENCE = 0.02
-EVIDENCE_ROUNDS = 20
+EVIDENCE_ITERATIONS = 20
 STRIP_WORDS = 1 << 14
 # Every batch has the same mix of labels, so that scores do not depend on how the texts were sampled.
 BATCH_POSITIVES, BATCH_NEGATIVES = 3, 13
@@ -152,7 +152,7 @@ def _telling_words(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.
     owners = np.repeat(np.arange(len(positives), dtype=np.int32), [len(own) for own in positives])
 
     chances, unexplained = np.full(len(words), 1e-3), 0.01
-    for _ in range(EVIDENCE_ROUNDS):
+    for _ in range(EVIDENCE_ITERATIONS):
         is_positive = 1 - (1 - unexplained) * np.exp(np.bincount(owners, np.log1p(-chances)[word_of]))
         chances = chances * np.bincount(word_of, 1 / is_positive[owners], len(words)) / (n_texts + 1)
     return words[chances >= MIN_EVIDENCE], chances[chances >= MIN_EVIDENCE]
