@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 import xxhash
 
 PIECE_BYTES = 1 << 20
+# What a row counts for beside its text, since operators also keep arrays per row.
+ROW_BYTES = 512
 # The multipliers of the SplitMix64 generator.
 GOLDEN, MIX_A, MIX_B = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -53,7 +55,7 @@ def positions_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
 def in_pieces(batches: Iterable[pa.RecordBatch], max_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut so that each piece has ``max_bytes`` of ``text`` and one more whole text at most."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
+        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + ROW_BYTES
         for first, length in zip(*runs(changes((np.cumsum(sizes) - sizes) // max_bytes))):
             yield batch.slice(first, length)
 
