@@ -45,28 +45,10 @@ class Winnowing:
     def window_grams(self) -> int:
         return self.guarantee - self.gram_words + 1
 
-    def fingerprints(self, words: Column) -> Column:
-        """Per window start the least k-gram hash, or null where the window before has selected the same k-gram.
-
-        Among equal hashes the rightmost is selected, so a selection lasts for ``window_grams`` windows at most.
-        """
-
-        def selected(grams: Column, least: Column) -> Column:
-            def if_new(value: Column, start: Column) -> Column:
-                entering = grams[start + (self.window_grams - 1)]
-                return F.when((start == 0) | (value == entering) | (value != least[start - 1]), value)
-
-            return F.transform(least, if_new)
-
-        def winnowed(grams: Column) -> Column:
-            least = _sliding(grams, self.window_grams, F.array_min)
-            return let(least, lambda bound: selected(grams, bound))
-
-        return let(let(words, lambda bound: _sliding(bound, self.gram_words, F.xxhash64)), winnowed)
-
-
-def _sliding(values: Column, width: int, summary) -> Column:
-    return F.transform(indices(F.size(values) - (width - 1)), lambda start: summary(F.slice(values, start + 1, width)))
+    def grams(self, words: Column) -> Column:
+        """The hash of the k-gram at each position."""
+        starts = indices(F.size(words) - (self.gram_words - 1))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start + 1, self.gram_words)))
 
 
 def _words() -> Column:
@@ -139,33 +121,48 @@ def _seeds(texts: DataFrame, windows: DataFrame, window_words: int) -> DataFrame
     schemes = [Winnowing(guarantee) for guarantee in sorted(needed)]
 
     def first_fingerprint(scheme: Winnowing) -> Column:
-        fingerprint = scheme.fingerprints(F.split("phrase", " "))[0]
-        entry = F.struct(fingerprint.alias("fingerprint"), F.lit(scheme.window_grams).alias("reach"))
-        return F.when(F.col("guarantee") == scheme.guarantee, entry)
+        fingerprint = F.array_min(F.slice(let(F.split("phrase", " "), scheme.grams), 1, scheme.window_grams))
+        return F.when(F.col("guarantee") == scheme.guarantee, fingerprint)
+
+    entries = windows.select("guarantee", "length", F.coalesce(*map(first_fingerprint, schemes)).alias("fingerprint"))
+    index = Lookup(entries.distinct(), ["guarantee", "fingerprint"], "index")
+    # A text's first row stays even without a hit, since it carries the word count.
+    hits = index.join(_winnowed(texts, schemes), ["doc_key"], "left")
+    hits = hits.where("length IS NOT NULL OR coalesce(start, 0) = 0")
+    place = F.when(F.col("length").isNotNull(), F.struct("start", "reach", "length"))
+    return materialize(hits.groupBy("doc_key", "n_words").agg(F.collect_set(place).alias("places")), "seeds")
+
 
-    def all_fingerprints(words: Column) -> Column:
+def _winnowed(texts: DataFrame, schemes: list[Winnowing]) -> DataFrame:
+    """Each selected ``fingerprint``, at the ``start`` of the first window whose least k-gram hash it is.
+
+    Among equal hashes the rightmost is selected, so a selection lasts for ``reach`` windows at most. A text too
+    short for a k-gram has one row of nulls.
+    """
+
+    def hashed(words: Column) -> Column:
         return F.array(
             *(
                 F.struct(
                     F.size(words).cast("bigint").alias("n_words"),
                     F.lit(scheme.guarantee).alias("guarantee"),
-                    scheme.fingerprints(words).alias("fingerprints"),
+                    F.lit(scheme.window_grams).alias("reach"),
+                    scheme.grams(words).alias("grams"),
                 )
                 for scheme in schemes
             )
         )
 
-    entries = windows.select("guarantee", "length", F.coalesce(*map(first_fingerprint, schemes)).alias("entry"))
-    index = Lookup(entries.select("guarantee", "length", "entry.*").distinct(), ["guarantee", "fingerprint"], "index")
-    # A text's first row stays even without a hit, since it carries the word count.
-    fingerprints = (
-        texts.select("doc_key", F.inline_outer(let(_words(), all_fingerprints)))
-        .select("doc_key", "n_words", "guarantee", F.posexplode_outer("fingerprints").alias("start", "fingerprint"))
-        .where("fingerprint IS NOT NULL OR start IS NULL")
+    widest = max(scheme.window_grams for scheme in schemes)
+    in_window = ", ".join(f"if({step} < reach, get(grams, start + {step}), NULL)" for step in range(widest))
+    has_entered, has_left = "fingerprint = get(grams, start + reach - 1)", "get(grams, start - 1) < fingerprint"
+    return (
+        texts.select("doc_key", F.inline_outer(let(_words(), hashed)))
+        .selectExpr("*", "posexplode_outer(grams) AS (start, gram)")
+        .selectExpr("*", f"least(gram, {in_window}) AS fingerprint")
+        .where(f"coalesce(start, 0) = 0 OR start + reach <= size(grams) AND ({has_entered} OR {has_left})")
+        .drop("gram", "grams")
     )
-    hits = index.join(fingerprints, ["doc_key"], "left").where("length IS NOT NULL OR coalesce(start, 0) = 0")
-    place = F.when(F.col("length").isNotNull(), F.struct("start", "reach", "length"))
-    return materialize(hits.groupBy("doc_key", "n_words").agg(F.collect_set(place).alias("places")), "seeds")
 
 
 def _extended(texts: DataFrame, seeds: DataFrame) -> DataFrame:
