@@ -47,6 +47,16 @@ def test_names_and_trailers_of_xml_files(spark, with_settings, case_sensitive):
         assert_rows(found, [(f"/{n}", *case[1:]) for n, case in enumerate(XML_CASES)])
 
 
+def test_objects_and_lists_are_found_only_under_their_exact_names(spark):
+    texts = [SOUND.replace(name, name.lower()) for name in ("measValue", "measObjLdn", "measResults", "measTypes")]
+    texts.append(SOUND.replace(cell(5, 6), "a MEASINFO=1"))
+    files = small_table(spark, [(f"/{n}", text) for n, text in enumerate(texts)], "file_path string, xml_text string")
+    found = parse_files(files).selectExpr("file_path", "groups[0].measTypes", "inline_outer(groups[0].measValue)")
+    ids, name, values = ["1 2 "], cell(5, 6), ["5 1 "]
+    expected = [(ids, None, None), (ids, None, values), (ids, name, None), (None, name, values)]
+    assert_rows(found, [(f"/{n}", *row) for n, row in enumerate([*expected, (ids, "a MEASINFO=1", values)])])
+
+
 def test_a_load_takes_hidden_files_joins_value_lists_and_reports_lookup_lines(spark, tmp_path):
     landing = Landing(tmp_path)
     for name in ("RNC1.xml", "_RNC2.xml", ".RNC3.xml", "_resend/RNC4.xml", "RNC5.xml._COPYING_"):
