@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 from stormcell.llm.arrays import GOLDEN, changes, mixed, positions_in, ranges, runs
 from stormcell.llm.columns import or_empty
 from stormcell.llm.suffix_array import SuffixSorter, substrings
+from stormcell.operators.joins import crowded_keys
+from stormcell.operators.spans import explode_range
 from stormcell.workspace import shuffle_tasks
 
 MIN_BYTES = 50
@@ -44,10 +46,13 @@ STRIP_BYTES = 1 << 15
 LATEST = np.iinfo(np.int64).max
 
 PARCELS = "part bigint, sender bigint, records binary, content binary"
-RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
+RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary, n_rows bigint"
 
+# An anchor as one block sees it: the least hash of its places there, and their number.
 SIGHTING = np.dtype([("code", "u4"), ("place", "u4"), ("count", "u2")])
+# Where an anchor's passages go: to one of 2^salt_bits shards that its home decides.
 ROUTE = np.dtype([("code", "u4"), ("home", "u4"), ("salt_bits", "u1")])
+# Consecutive windows of one row, whose age is its doc_id, or LATEST.
 PASSAGE = np.dtype([("age", "i8"), ("row_hash", "i8"), ("start", "i4"), ("n_windows", "i4"), ("is_salted", "?")])
 
 
@@ -65,18 +70,28 @@ def remove_repeats(
     if min_bytes < 8:
         raise ValueError("min_bytes must be 8 or more")
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").cast("binary").alias("content"))
-    n_bytes = texts.agg(F.sum(F.length("content"))).first()[0] or 0
+    texts = texts.withColumn("row_hash", F.xxhash64("doc_id", "content"))
+    distinct = texts.groupBy("row_hash").agg(F.count("*").alias("n_rows"), F.max(F.length("content")).alias("n_bytes"))
+    n_bytes, most_rows = distinct.selectExpr("coalesce(sum(n_rows * n_bytes), 0)", "coalesce(max(n_rows), 0)").first()
+    texts = _with_crowds_folded(texts, crowd) if most_rows > crowd else texts.withColumn("n_rows", F.expr("1L"))
     steps = _Steps(min_bytes, max(shuffle_tasks(docs.sparkSession), n_bytes // part_bytes), crowd)
-    blocks = texts.withColumn("row_hash", F.xxhash64("doc_id", "content"))
-    blocks = blocks.withColumn("part", F.pmod("row_hash", F.lit(steps.n_parts)))
+    blocks = texts.withColumn("part", F.pmod("row_hash", F.lit(steps.n_parts)))
 
     routes = _per_part(_per_part(blocks, steps.list_anchors), steps.route_anchors)
     passages = _beside_texts(blocks, routes, steps.cut_passages, PARCELS)
     marked = _per_part(_per_part(passages, steps.mark_repeats), steps.mark_repeats)
     result = _beside_texts(blocks, marked, steps.cut_out, RESULT)
+    result = explode_range(result, "1L", "n_rows", "copy_no", shuffle=most_rows > crowd).drop("n_rows", "copy_no")
     return result.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
+def _with_crowds_folded(texts: DataFrame, crowd: int) -> DataFrame:
+    """``texts`` with ``n_rows``. Equal rows share a block, so a crowd of them becomes one row that stands for all."""
+    crowded = crowded_keys(texts, ["row_hash"], crowd)
+    folded = texts.join(crowded, "row_hash").groupBy(*texts.columns).agg(F.count("*").alias("n_rows"))
+    return texts.join(crowded, "row_hash", "left_anti").withColumn("n_rows", F.expr("1L")).unionByName(folded)
+
+
 def _per_part(rows: DataFrame, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
     def apply(table: pa.Table) -> pa.Table:
         return step(table)
@@ -190,6 +205,7 @@ class _Steps:
                 "n_bytes": pc.binary_length(texts["content"]).cast(pa.int64()),
                 "spans": pa.array(removed, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),
                 "kept": pa.array(kept, pa.binary()),
+                "n_rows": texts["n_rows"],
             }
         )
 
@@ -200,7 +216,8 @@ class _Steps:
         order = np.argsort(shards, kind="stable")
         shards, passages = shards[order], passages[order]
         lengths = passages["n_windows"].astype(np.int64) + self.min_bytes - 1
-        content = np.frombuffer(data, np.uint8)[ranges(positions[order], lengths)]
+        slices = map(slice, positions[order].tolist(), (positions[order] + lengths).tolist())
+        content = np.frombuffer(b"".join(data[part] for part in slices), np.uint8)
         pieces = _split(content, (np.cumsum(lengths) - lengths)[changes(shards)])
         return _parcels(origin, shards, passages).drop_columns("content").append_column("content", pieces)
 

@@ -1,9 +1,11 @@
+import hashlib
 import random
 from itertools import groupby
 
 import numpy as np
 import pytest
 
+from stormcell.llm import jobs
 from stormcell.llm.repeats import remove_repeats
 from stormcell.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from tests.llm.corpus import documents, odd_documents, prose, sample_documents
@@ -54,14 +56,17 @@ def test_odd_rows_and_crowded_passages(spark, min_bytes, crowd):
     rows = [(n, f"{prose(n, n % 9, 3)} {shared[n % 7 :]} {prose(-n, n % 5, 2)}") for n in range(120)]
     rows += [(200, unique), (201, unique[100:149]), (202, unique[4070:4120]), (203, unique[:30] + unique[-30:])]
     rows += [(204, prose("inner", 40) * 2), (205, "é" * 40 + "à"), (206, "x" + "é" * 40 + "è")]
-    rows += [(207, "a" * 49), (208, "a" * 60), *odd_documents()]
+    rows += [(207, "a" * 49), (208, "a" * 60), *odd_documents(), *[(None, shared), (50, unique[:90])] * 9]
     found = remove_repeats(documents(spark, rows), min_bytes, part_bytes=30_000, crowd=crowd)
     assert_rows(found, brute_force(rows, min_bytes))
 
 
 def test_sample_documents(spark, sample_dir):
-    rows = sample_documents(sample_dir)
-    assert_rows(remove_repeats(documents(spark, rows)), brute_force(rows, 50))
+    expected = [
+        (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), spans)
+        for doc_id, n_bytes, spans, kept, _ in brute_force(sample_documents(sample_dir), 50)
+    ]
+    assert_rows(jobs.repeated_passages(spark, sample_dir), expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
