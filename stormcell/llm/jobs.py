@@ -1,11 +1,9 @@
 """The corpus operators with their production parameters, applied to the tables in ``data_dir``.
 
-=============  =============================================
-``documents``  ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``
-``labels``     ``doc_id``, ``quality`` and ``toxic`` (0 or 1) for some documents
-``benchmark``  ``item_id``, ``text``: test items that must stay out of the corpus
-``pages``      ``page_id``, ``url``, ``html``
-=============  =============================================
+- ``documents``: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``
+- ``labels``: ``doc_id``, with ``quality`` and ``toxic`` (0 or 1), for some documents
+- ``benchmark``: ``item_id`` and ``text`` of test items that must stay out of the corpus
+- ``pages``: ``page_id``, ``url``, ``html``
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stormcell.llm import decontamination, html_extraction, mixing, near_duplicates, pii, repeats, toxicity, url_filter
 from stormcell.llm.columns import fold_of
+from stormcell.llm.fingerprints import compare_versions
 from stormcell.llm.labelled_pages import labelled_pages
 from stormcell.llm.language_model import ClassModel
 from stormcell.llm.minhash import Likeness
@@ -128,6 +127,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, to be kept and compared with that of a later version."""
+    return compare_versions(read_documents(spark, data_dir), "text", {}).select("doc_id", "fingerprint")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its group, among texts that have 85% of their three-word shingles in common."""
     return near_duplicates.near_duplicate_groups(read_documents(spark, data_dir), Likeness(shingle_words=3, percent=85))
@@ -156,5 +160,4 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
-        "spans",
     )

@@ -5,13 +5,15 @@ import re
 import zlib
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from stormcell.llm import jobs
+from stormcell.llm import __main__ as command_line
+from stormcell.llm import jobs, plain_sql
 from stormcell.workspace import materialize
 from tests.llm.corpus import documents, odd_documents, prose, words_of
 from tests.support import assert_rows, frame_rows, table_rows
@@ -50,6 +52,26 @@ def test_the_class_model_beats_word_counts_on_held_out_documents(spark, sample_d
     assert np.mean([row.score > row.base_score for row in scored if row.held_out]) > 0.8
 
 
+def test_contamination_from_the_command_line_matches_sql(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    command_line.main(["benchmark_contamination", f"--data={sample_dir}", f"--result={tmp_path}/result"])
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.execute(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
+        expected = database.execute(plain_sql.BENCHMARK_CONTAMINATION_SQL).fetchall()
+    assert_rows(spark.read.parquet(f"{tmp_path}/result"), expected)
+
+
+def test_urls_are_labelled_by_the_documents_that_they_show(spark, tmp_path):
+    hosts = "spam.example.org", "good.example.org", "spam.example.com"
+    pages = [{"page_id": -n, "url": f"http://{hosts[n % 3]}/de/{n}.html?v=1"} for n in range(90)]
+    labels = [{"doc_id": n, "quality": int(n % 3 == 1), "toxic": 0} for n in range(60)]
+    for name, rows in (("pages", pages), ("labels", labels)):
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
+    verdicts = jobs.url_verdicts(spark, str(tmp_path)).groupBy("host", "rule", "verdict").count()
+    assert_rows(verdicts, zip(hosts, (None, None, "com/"), ("block", "allow", "allow"), (30, 30, 30)))
+
+
 @pytest.fixture
 def side_tables(tmp_path, spark):
     """Labelled documents in which the made-up word "grumple" is toxic, and a benchmark of one item."""

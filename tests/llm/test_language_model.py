@@ -39,7 +39,8 @@ def brute_force(learnt, rows, class_of):
             transition = (pairs[previous, own] + kinds * share) / (sizes[previous] + kinds)
             previous, score = own, score + math.log10(transition * (counts[token] + 0.5) / weight)
         unigram = sum(math.log10((counts[token] + 0.1) / (len(stream) + 0.1 * (len(counts) + 1))) for token in tokens)
-        yield doc_id, len(tokens), sum(token in counts for token in tokens), score, unigram, 10 ** (-score / len(tokens))
+        n_known = sum(token in counts for token in tokens)
+        yield doc_id, len(tokens), n_known, score, unigram, 10 ** (-score / len(tokens))
 
 
 @pytest.mark.parametrize("word", range(2, 12))
@@ -57,7 +58,7 @@ def test_a_word_moves_to_its_best_class(word):
     assert moved[word] == max(range(2, 6), key=lambda target: log_likelihood(counts(target)))
 
 
-def test_classes_and_scores(spark):
+def test_classes_and_scores(spark, any_join):
     learnt = [(n, sentences(n)) for n in range(150)] + odd_documents()
     fluent = sentences("held out")
     rows = [*learnt, (700, fluent), (701, " ".join(reversed(fluent.split()))), (702, "never seen NOUN3")]

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stormcell.llm import jobs
 from stormcell.llm.minhash import Likeness, estimated_similarity, minhash_samples, odd_sketches
 from stormcell.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import documents, odd_documents, prose, sample_documents, words_of
@@ -59,6 +60,7 @@ def test_a_crowd_a_chain_the_threshold_and_odd_rows(spark, any_join):
 def test_sample_documents(spark, sample_dir):
     rows = sample_documents(sample_dir)
     assert_rows(near_duplicate_groups(documents(spark, rows)), brute_force(rows, Likeness(5, 80)))
+    assert_rows(jobs.near_duplicate_documents(spark, sample_dir), brute_force(rows, Likeness(3, 85)))
 
 
 def test_one_whole_row_of_each_group_stays(spark):
