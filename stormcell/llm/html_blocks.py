@@ -36,6 +36,8 @@ MARKUP = re.compile(
         | (/?) ([a-z][^\s/>]*+) ((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+) >? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+# A character number too long for Python to convert.
+ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 NAMING_ATTRIBUTE = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
@@ -100,7 +102,7 @@ class Page:
         self._open, self._n_open = self._elements[:], Counter()
         self._pieces: list[str] = []
         self._n_linked, self._after_break = 0, False
-        parts = MARKUP.split(html)
+        parts = MARKUP.split(ENDLESS_NUMBER.sub("&#xFFFD;", html))
         for text, slash, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
             if text:
                 self._read(text)

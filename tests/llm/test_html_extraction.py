@@ -1,5 +1,7 @@
 """The pages here are made up for the tests."""
 
+import random
+
 import numpy as np
 import pytest
 
@@ -43,16 +45,26 @@ def classifier():
         ("<title>t</title><script>if (a<b) x='</p>'</script><style>p{}</style><!-- <p>no -->yes", ["yes"]),
         ("<a title='a > b'>1 < 2</a><svg/> and<select><option>no</select>", ["1 < 2 and"]),
         ("<div hidden><p>no</p></div><p style='display: none'>no</p><p title='not hidden'>yes</b></i>", ["yes"]),
+        (f"&#{'9' * 5000};", ["\N{REPLACEMENT CHARACTER}"]),
         ("text<script>never closed <p>", ["text"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000 + "<a b='" * 20_000, ["deep"]),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_blocks(html, blocks):
     page = Page(html)
     assert page.texts == blocks and len(page.features()) == len(blocks)
 
 
+def test_any_jumble_of_markup_gives_finite_features():
+    tags = "p div a b h1 article main nav li td svg script br header span".split()
+    pieces = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{} hidden>", "<{} class=ad/>", "word ")]
+    chance = random.Random(0)
+    for _ in range(3000):
+        page = Page("".join(chance.choices([*pieces, "<", "<!--", "-->", "'", "&"], k=40)))
+        assert len(page.features()) == len(page.texts) and np.isfinite(page.features()).all()
+
+
 def test_a_block_knows_its_neighbours():
     assert Page("<p>a <a>b</a><p>c d e<p><a>f</a>").features()[1][:6] == (3, 0, 2, 0.5, 1, 1)
 
