@@ -18,13 +18,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormcell.llm.arrays import Words, in_pieces, positions_in, word_hash
 from stormcell.llm.columns import or_empty
 from stormcell.llm.word_classes import exchange_classes
-from stormcell.workspace import materialize, materialize_measured
+from stormcell.operators.joins import Lookup
+from stormcell.workspace import materialize
 
 END_TOKEN = np.uint64(word_hash(b"\n"))
 # The first symbols, and also their classes. The clustered words follow in the order of their counts.
@@ -64,7 +65,7 @@ class _Lexicon:
 
 @dataclass(frozen=True)
 class ClassModel:
-    vocabulary: DataFrame
+    vocabulary: Lookup
     """``token`` and ``count`` of every distinct training token."""
     n_tokens: int
     n_distinct: int
@@ -85,13 +86,9 @@ class ClassModel:
             words = _with_ends(Words.of(batch))
             return words.distinct.view(np.int64)[words.ids]
 
-        vocabulary, totals = materialize_measured(
-            _counted(texts, tokens).withColumnRenamed("key", "token"),
-            "vocabulary",
-            n_tokens="coalesce(sum(count), 0)",
-            n_distinct="count(1)",
-        )
-        lexicon = _lexicon(vocabulary, training)
+        vocabulary = Lookup(_counted(texts, tokens).withColumnRenamed("key", "token"), ["token"], "vocabulary")
+        n_tokens, n_distinct, least_shipped = _totals(vocabulary.table, training.shipped_words)
+        lexicon = _lexicon(vocabulary.table.where(F.col("count") >= F.lit(least_shipped)).toArrow(), training)
         n_symbols = int(lexicon.symbols.max()) + 1
 
         def symbol_pairs(batch: pa.Array) -> np.ndarray:
@@ -103,10 +100,10 @@ class ClassModel:
         )
         classes, counts = exchange_classes(bigrams, n_symbols, N_FIXED, training.n_classes, training.min_gain)
         n_members = np.bincount(classes, minlength=training.n_classes)
-        n_members[RARE] += max(totals["n_distinct"] - (n_symbols - 1), 0)
+        n_members[RARE] += max(n_distinct - (n_symbols - 1), 0)
         class_weights = counts.sum(axis=0) + EMISSION_PRIOR * n_members
         transitions = _witten_bell(counts, class_weights / class_weights.sum())
-        return cls(vocabulary, totals["n_tokens"], totals["n_distinct"], lexicon, classes, transitions, class_weights)
+        return cls(vocabulary, n_tokens, n_distinct, lexicon, classes, transitions, class_weights)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known``, ``score``, ``perplexity`` and ``unigram_score``.
@@ -114,8 +111,9 @@ class ClassModel:
         ``score`` is the log10 probability of the text. ``unigram_score`` is the same from word counts alone, with a
         tenth added to each, as a yardstick.
         """
-        partial = materialize(self._without_unshipped(docs).withColumn("row_no", F.monotonically_increasing_id()), "scores")
-        counts = partial.select("row_no", F.explode("unshipped").alias("token")).join(self.vocabulary.hint("shuffle_hash"), "token")
+        partial = self._without_unshipped(docs).withColumn("row_no", F.monotonically_increasing_id())
+        partial = materialize(partial, "scores")
+        counts = self.vocabulary.join(partial.select("row_no", F.explode("unshipped").alias("token")), ["row_no"])
         found = counts.groupBy("row_no").agg(
             F.count("*").alias("n_found"),
             F.sum(F.log10(1 + F.col("count") / EMISSION_PRIOR)).alias("gain"),
@@ -157,10 +155,9 @@ class ClassModel:
                     }
                 )
 
-        return docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text")).mapInArrow(
-            score,
-            "doc_id bigint, n_tokens bigint, n_known bigint, score double, unigram_score double, unshipped array<bigint>",
-        )
+        sums = "n_tokens bigint, n_known bigint, score double, unigram_score double"
+        texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
+        return texts.mapInArrow(score, f"doc_id bigint, {sums}, unshipped array<bigint>")
 
 
 def _with_ends(words: Words) -> Words:
@@ -188,15 +185,20 @@ def _counted(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> Dat
     return texts.mapInArrow(tally, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _lexicon(vocabulary: DataFrame, training: Training) -> _Lexicon:
-    """Fetch the most frequent tokens. The cut is read off the counts of counts, of which there are few."""
+def _totals(vocabulary: DataFrame, n_words: int) -> tuple[int, int, int | None]:
+    """The numbers of all and of distinct tokens, and the least count that no more than ``n_words`` tokens reach.
+
+    All three come from the counts of counts, which are few: N tokens have under sqrt(2N) different counts.
+    """
     by_count = vocabulary.groupBy("count").agg(F.count("*").alias("n_words"))
-    as_frequent = by_count.withColumn("n_words", F.sum("n_words").over(Window.orderBy(F.desc("count"))))
-    least = as_frequent.where(F.col("n_words") <= training.shipped_words).agg(F.min("count")).first()[0]
-    fetched = vocabulary.where(F.col("count") >= F.lit(least)).toArrow()
-    order = np.argsort(fetched["token"].to_numpy().view(np.uint64))
-    tokens, counts = fetched["token"].to_numpy().view(np.uint64)[order], fetched["count"].to_numpy()[order]
+    reaching = by_count.selectExpr("*", "sum(n_words) OVER (ORDER BY count DESC) AS n_reaching")
+    least = f"min(if(n_reaching <= {n_words}, count, NULL))"
+    return reaching.selectExpr("coalesce(sum(count * n_words), 0)", "coalesce(sum(n_words), 0)", least).first()
+
 
+def _lexicon(frequent: pa.Table, training: Training) -> _Lexicon:
+    tokens = frequent["token"].to_numpy().view(np.uint64)
+    tokens, counts = np.sort(tokens), frequent["count"].to_numpy()[np.argsort(tokens)]
     ranked = np.argsort(-counts, kind="stable")
     ranked = ranked[(counts[ranked] >= training.min_count) & (tokens[ranked] != END_TOKEN)][: training.clustered_words]
     symbols = np.full(len(tokens) + 1, RARE)
