@@ -32,7 +32,7 @@ END_TOKEN = np.uint64(word_hash(b"\n"))
 END, RARE, N_FIXED = 0, 1, 2
 EMISSION_PRIOR = 0.5
 UNIGRAM_PRIOR = 0.1
-KEYS_IN_MEMORY = 1 << 22
+KEYS_IN_MEMORY = 1 << 20
 
 
 @dataclass(frozen=True)
