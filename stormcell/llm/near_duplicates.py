@@ -33,7 +33,7 @@ from stormcell.operators.graph.components import connected_components
 from stormcell.operators.joins import Lookup
 from stormcell.workspace import materialize, shuffle_tasks
 
-BLOCK_VERTICES = 512
+BLOCK_VERTICES = 256
 # A vertex counts once more towards a block for every so many shingles, which bounds a tile's text too.
 VERTEX_SHINGLES = 1024
 TILE = ("site", "low_block", "high_block")
