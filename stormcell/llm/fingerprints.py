@@ -26,6 +26,8 @@ CELLS_PER_HASH = 32
 GROWTH = 8
 # After so many retries a table has far more cells than a text can have pairs of paragraphs.
 MAX_RETRIES = 16
+# A table that is not peeled after so many passes is nearly overloaded, and is given up for a larger one.
+MAX_PASSES = 16
 NO_DIGESTS = "CAST(array() AS array<bigint>)"
 
 
@@ -110,9 +112,9 @@ def _peeled(table: str, size: str) -> str:
     rest = _summed(f"concat(s.rest, {_entries('gone', -1, size)}, {_entries('come', 1, size)})")
     after = state(rest, "concat(s.removed, gone)", "concat(s.added, come)", "size(gone) + size(come) = 0")
     step = f"zip_with(array({alone(1)}), array({alone(-1)}), (gone, come) -> {after})[0]"
-    start = state("cells", NO_DIGESTS, NO_DIGESTS, "false")
-    # A pass that finds anything empties a cell, so there are no more passes than cells.
-    return let("cells", table, f"aggregate(cells, {start}, (s, _) -> if(s.is_stuck OR size(s.rest) = 0, s, {step}))")
+    start, is_done = state("cells", NO_DIGESTS, NO_DIGESTS, "false"), "s.is_stuck OR size(s.rest) = 0"
+    passes = f"aggregate(slice(cells, 1, {MAX_PASSES}), {start}, (s, _) -> if({is_done}, s, {step}))"
+    return let("cells", table, passes)
 
 
 def _retried(first: str, old: str, new: str) -> str:

@@ -20,7 +20,8 @@ def lines(numbers):
 def test_peeling_recovers_the_differing_paragraphs(spark):
     pairs = [(n, lines(range(n)), lines(range(n // 3, 2 * n))) for n in range(0, 120, 3)]
     pairs += [(None, None, None), (None, "", " \n\r\n"), (7, "a\nb\na", " b \r\n\na"), (7, None, "é"), (7, None, "é")]
-    pairs += [(200, lines(range(20_000)), lines(range(2, 20_003))), (201, lines(range(2000)), lines(range(2000, 4000)))]
+    pairs += [(200, lines(range(20_000)), lines(range(2, 20_003)))]
+    pairs += [(201, lines(range(20_000)), lines(range(20_000, 40_000)))]
     compared = compare_versions(with_clashing_columns(spark, pairs, PAIRS), "old", {"change": "new"})
     assert "Python" not in physical_plan(compared)
     rows = frame_rows(compared)
