@@ -4,13 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormcell.functions.numbers import is_finite
-from stormcell.functions.sql import named, with_columns
-from stormcell.functions.times import is_wall_clock
 from stormcell.plans.masters.compaction import compact_cells, compact_relations
-from stormcell.plans.masters.counters import counter_columns
-from stormcell.plans.masters.merges import table_by_day
-from stormcell.plans.measurements.keys import CELL_KEY
+from stormcell.plans.masters.merges import current_cells, current_relations, table_by_day
 from stormcell.plans.measurements.lookups import Lookups
 from stormcell.sources.record_schema import RecordSchema, read_stored_schema
 from stormcell.sources.tables import read_measurement_files, read_table, spread
@@ -53,18 +48,13 @@ def compacted_relations(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per cell and period: the master that upserts keep in ``CURRENT_CELLS``, or else the compacted loads."""
     current = table_by_day(spark, f"{data_dir}/{CURRENT_CELLS}/master")
-    if not current.exists():
-        return compacted_cells(spark, data_dir)
-    periods = current.read().where(is_wall_clock("begintime"))
-    return periods.select(*CELL_KEY, *named(**{c: f"if({is_finite(c)}, {c}, NULL)" for c in counter_columns(periods)}))
+    return current_cells(current.read()) if current.exists() else compacted_cells(spark, data_dir)
 
 
 def relation_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like :func:`cell_periods`, for neighbour relations. Their upserted master still has a row per source file."""
     current = table_by_day(spark, f"{data_dir}/{CURRENT_RELATIONS}/master")
-    if not current.exists():
-        return compacted_relations(spark, data_dir)
-    return compact_relations(with_columns(current.read(), loaded_at="timestamp(NULL)"))
+    return current_relations(current.read()) if current.exists() else compacted_relations(spark, data_dir)
 
 
 def _spread_by_cell(master: DataFrame) -> DataFrame:

@@ -51,13 +51,17 @@ def compact_relations(master: DataFrame) -> DataFrame:
     return valid.groupBy(*sorting_order(key)).agg(*named(**values)).selectExpr(*key, *values)
 
 
+def invalid_begin_times(master: DataFrame) -> DataFrame:
+    """The rows that compaction leaves out, with the ``reason``."""
+    return with_columns(master.where(f"NOT {is_wall_clock('begintime')}"), reason="'bad_begintime'")
+
+
 def store_compacted(master: DataFrame, compacted: DataFrame, output_dir: str) -> DataFrame:
     """Write ``compacted`` by day, and quarantine the rows of ``master`` that it left out."""
     by_day = with_columns(compacted, load_day=day_text("begintime"))
-    invalid = with_columns(master.where(f"NOT {is_wall_clock('begintime')}"), reason="'bad_begintime'")
     stored, _ = run_together(
         master.sparkSession,
         lambda: write_dataset(by_day, f"{output_dir}/master", "load_day"),
-        lambda: write_report(invalid, f"{output_dir}/quarantine"),
+        lambda: write_report(invalid_begin_times(master), f"{output_dir}/quarantine"),
     )
     return stored.drop("load_day")

@@ -6,8 +6,10 @@ from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stormcell.functions.numbers import finite
 from stormcell.functions.sql import literal, named, with_columns
-from stormcell.functions.times import day_folder
+from stormcell.functions.times import day_folder, is_wall_clock
+from stormcell.plans.masters.compaction import compact_relations
 from stormcell.plans.masters.counters import counter_columns
 from stormcell.plans.measurements.keys import CELL, CELL_KEY, RELATION_KEY, TARGET
 from stormcell.sinks.versioned import VersionedTable
@@ -20,6 +22,22 @@ def table_by_day(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, root, load_day=day_folder("begintime"))
 
 
+def current_cells(stored: DataFrame) -> DataFrame:
+    """A merged cell master as compaction would leave it. Its keys are unique, so that takes no shuffle."""
+    valid = stored.where(is_wall_clock("begintime"))
+    return valid.select(*CELL_KEY, *named(**{counter: finite(counter) for counter in counter_columns(stored)}))
+
+
+def current_relations(stored: DataFrame) -> DataFrame:
+    """A stored relation master with one row per relation and period. One without file names has that already."""
+    return compact_relations(_with_load_time(stored)) if "source_file" in stored.columns else stored
+
+
+def _with_load_time(stored: DataFrame) -> DataFrame:
+    """Rows that were stored without ``loaded_at`` count as the oldest."""
+    return stored if "loaded_at" in stored.columns else with_columns(stored, loaded_at="timestamp(NULL)")
+
+
 def _with_master_ids(rows: DataFrame) -> DataFrame:
     """A load has 32-bit ids and a master 64-bit ones."""
     return with_columns(rows, **{c: f"bigint({c})" for c in (*CELL, *TARGET) if c in rows.columns})
@@ -56,7 +74,7 @@ def merge_relations(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """
     key = list(RELATION_KEY)
     batch = _with_master_ids(batch)
-    kept = stored.select(*key, *counter_columns(stored)).join(batch, key, "left_anti")
+    kept = _with_load_time(stored).select(*key, *counter_columns(stored), "loaded_at").join(batch, key, "left_anti")
     stored_keys = stored.selectExpr(*key, "'replaced' AS merge_action").distinct()
     loaded = batch.join(stored_keys, key, "left").fillna({"merge_action": "inserted"})
     return with_columns(kept, merge_action="'kept'").unionByName(loaded, allowMissingColumns=True)
@@ -71,8 +89,18 @@ def upsert_cells(table: VersionedTable, batch: DataFrame, days: Collection[str]
 
 
 def upsert_relations(table: VersionedTable, batch: DataFrame, days: Collection[str] | None = None) -> DataFrame:
-    """Like :func:`upsert_cells`, with :func:`merge_relations`."""
-    return _upsert(table, batch, days, merge_relations, "kept")
+    """Like :func:`upsert_cells`, with :func:`merge_relations`.
+
+    One measurement may be stored under several file names, and reports take the latest load's. So the batch is stored
+    with a ``loaded_at`` after all others of its days, even where one of those lies in the future.
+    """
+
+    def merge_as_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        after_all = "greatest(unix_micros(timestamp(max(loaded_at))) + 1, unix_micros(current_timestamp()))"
+        (micros,) = _with_load_time(stored).selectExpr(after_all).first()
+        return merge_relations(stored, with_columns(batch, loaded_at=f"timestamp_micros({micros})"))
+
+    return _upsert(table, batch, days, merge_as_latest, "kept").drop("loaded_at")
 
 
 def _upsert(

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection
 from typing import Any
 
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from stormcell.functions.sql import with_columns
 from stormcell.sinks.parquet import write_parts
-from stormcell.sources.filesystem import Location
+from stormcell.sources.filesystem import Location, OwnFolder
 from stormcell.workspace import small_table
 
 
@@ -37,6 +38,7 @@ class VersionedTable:
         self.root = root
         self.split_by = {name: f"string({value})" for name, value in (split_by or {"part": "'all'"}).items()}
         self.part_of = f"concat_ws('/', {', '.join(self.split_by.values())})"
+        self._written: list[tuple[str, OwnFolder]] = []
 
     @classmethod
     def stored_at(cls, spark: SparkSession, root: str) -> VersionedTable:
@@ -76,38 +78,60 @@ class VersionedTable:
     def replace(self, rows: DataFrame, parts: Collection[str] | None = None) -> None:
         """Make ``rows`` the content of ``parts``, or of the whole table, in one step."""
         manifest = self._manifest()
-        folder = f"data/{uuid.uuid4().hex}"
+        target = OwnFolder(self.spark, f"{self.root}/data")
+        folder = f"data/{target.name}"
         placed = with_columns(rows, **self.split_by)
-        write_parts(placed, f"{self.root}/{folder}", *self.split_by, n_folders=None if parts is None else len(parts))
+        write_parts(placed, target.path, *self.split_by, n_folders=None if parts is None else len(parts))
+        written = self._parts_in(folder)
+        self._written += [(part, target) for part in written]
         untouched = {
             part: old_folder
             for part, old_folder in manifest["parts"].items()
             if parts is not None and part not in parts
         }
-        updated = {
-            "version": manifest["version"] + 1,
-            "schema": rows.schema.jsonValue(),
-            "split_by": self.split_by,
-            "parts": untouched | dict.fromkeys(self._parts_in(folder), folder),
-        }
-        draft = Location(self.spark, f"{self.root}/{folder}/_manifest.json")
-        draft.write_text(json.dumps(updated))
-        draft.move_to(self._manifest_file(updated["version"]))
+        current = untouched | dict.fromkeys(written, folder)
+        self._commit(manifest, schema=rows.schema.jsonValue(), split_by=self.split_by, parts=current)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer reads. Removing them is left to the retention policy."""
+    def drop(self, parts: Collection[str]) -> None:
+        """Take ``parts`` out of the table in one step, and then remove every copy of them that this object wrote.
+
+        Copies that other runs wrote are never removed here; :meth:`superseded_folders` lists them.
+        """
+        manifest = self._manifest()
+        kept = {part: folder for part, folder in manifest["parts"].items() if part not in parts}
+        dropped = Counter(manifest.get("dropped")) + Counter(manifest["parts"].keys() - kept.keys())
+        self._commit(manifest, parts=kept, dropped=dropped)
+        for part, folder in self._written:
+            if part in parts:
+                folder.remove(self._levels(part))
+        self._written = [(part, folder) for part, folder in self._written if part not in parts]
+
+    def times_dropped(self) -> dict[str, int]:
+        """How often :meth:`drop` has taken each part out, for those that it ever has."""
+        return self._manifest().get("dropped", {})
+
+    def superseded_folders(self, parts: Collection[str] | None = None) -> list[str]:
+        """Folders, of ``parts`` only if given, that the table no longer reads. A retention job may remove them."""
         current = self._manifest()["parts"]
         folders = [f"data/{name}" for name in Location(self.spark, f"{self.root}/data").child_names()]
         return [
             self._part_folder(folder, part)
             for folder in folders
             for part in self._parts_in(folder)
-            if current.get(part) != folder
+            if current.get(part) != folder and (parts is None or part in parts)
         ]
 
+    def _commit(self, manifest: dict[str, Any], **changes: Any) -> None:
+        updated = manifest | changes | {"version": manifest["version"] + 1}
+        draft = Location(self.spark, f"{self.root}/manifests/_draft-{uuid.uuid4().hex}.json")
+        draft.write_text(json.dumps(updated))
+        draft.move_to(self._manifest_file(updated["version"]))
+
+    def _levels(self, part: str) -> str:
+        return "/".join(f"{name}={value}" for name, value in zip(self.split_by, part.split("/")))
+
     def _part_folder(self, folder: str, part: str) -> str:
-        levels = (f"{name}={value}" for name, value in zip(self.split_by, part.split("/")))
-        return "/".join((self.root, folder, *levels))
+        return f"{self.root}/{folder}/{self._levels(part)}"
 
     def _parts_in(self, folder: str) -> list[str]:
         top, *lower = self.split_by

@@ -89,6 +89,22 @@ class Location:
             stream.close()
 
 
+class OwnFolder:
+    """A folder in ``parent`` under a name that nothing has used, so all that it comes to hold is this run's work."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._spark = spark
+        self.name = uuid.uuid4().hex
+        self.path = f"{parent}/{self.name}"
+
+    def remove(self, subfolder: str) -> None:
+        """Remove a folder that was written below this one."""
+        if ".." in subfolder.split("/"):
+            raise ValueError(f"{subfolder} is not below {self.path}")
+        target = Location(self._spark, f"{self.path}/{subfolder}")
+        target._system.delete(target._path, True)
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The URIs (column ``uri``) of all files that Spark listed for a scan, empty ones included.
 
