@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stormcell.functions.sql import literal
@@ -52,6 +54,20 @@ def alert_layer_view(spark: SparkSession, data_dir: str, pattern: str = FEED_PAT
     return spark.table(load.LAYER_VIEW)
 
 
+def alert_catalog_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pattern: str = FEED_PATTERN,
+    names: Sequence[str] = load.CatalogNames(),
+) -> DataFrame:
+    """Publish the raw table and both views in the catalog, and report what another session reads there."""
+    folder, names = output_dir or new_folder(spark, "alert-catalog"), load.CatalogNames(*names)
+    load.replace_raw_table(read_alert_lines(spark, data_dir, pattern), pattern, f"{folder}/raw", names.raw)
+    load.replace_views(spark, names)
+    return load.published_objects(spark, names)
+
+
 def alert_export_text(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pattern: str = FEED_PATTERN
 ) -> DataFrame:

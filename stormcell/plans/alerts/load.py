@@ -6,50 +6,94 @@ repeated at will.
 
 from __future__ import annotations
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stormcell.functions.sql import quoted
+from stormcell.functions.sql import literal, quoted
 from stormcell.plans.alerts.feed import layers_query, polygons_query
 from stormcell.sinks.delimited import write_delimited
 from stormcell.sinks.parquet import write_parts
 from stormcell.sources.files import path_matches, read_matching_lines
 from stormcell.sources.filesystem import Location
+from stormcell.workspace import run_together, small_table
 
 RAW_TABLE = "alert_raw"
 LAYER_VIEW = "alert_layers"
 POLYGON_VIEW = "alert_polygons"
 
+_IS_MISSING = {"raw": "json_text = ''", "layers": "features IS NULL", "polygons": "rings IS NULL"}
+
+
+class CatalogNames(NamedTuple):
+    """The names of the raw table and of the two views, each with or without ``database.`` before it."""
+
+    raw: str = RAW_TABLE
+    layers: str = LAYER_VIEW
+    polygons: str = POLYGON_VIEW
+
 
 def read_feed(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """The lines of the feed files below ``root`` whose path from there matches the glob ``pattern``."""
     return read_matching_lines(spark, root, pattern, "json_text")
 
 
-def replace_raw_table(lines: DataFrame, pattern: str, raw_dir: str | None = None) -> DataFrame:
+def replace_raw_table(lines: DataFrame, pattern: str, raw_dir: str | None = None, name: str = RAW_TABLE) -> DataFrame:
     """Make the lines of the files that match ``pattern`` the raw table, unparsed.
 
-    With ``raw_dir`` they are stored there in place of the last load, and named in the catalog, where other
+    With ``raw_dir`` they are stored there in place of the last load, as an external table of the catalog, where other
     sessions find them. Without, they are read in place, and only this session knows the name.
     """
     spark, raw = lines.sparkSession, lines.where(path_matches(pattern)).select("file_path", "line_no", "json_text")
+    table = _identifier(name)
     if raw_dir is None:
-        raw.createOrReplaceTempView(RAW_TABLE)
-    else:
-        write_parts(raw, raw_dir, mode="overwrite")
-        _replace_view(spark, RAW_TABLE, f"SELECT * FROM parquet.{quoted(Location(spark, raw_dir).qualified())}", False)
-    return spark.table(RAW_TABLE)
-
-
-def replace_views(spark: SparkSession) -> None:
+        raw.createOrReplaceTempView(table)
+        return spark.table(table)
+    spark.catalog.dropTempView(name)
+    if spark.catalog.tableExists(table):
+        kind = spark.catalog.getTable(table).tableType
+        if kind == "MANAGED" or spark.table(table).columns != raw.columns:
+            raise ValueError(f"{name} is in use for something other than feed lines")
+        if kind == "VIEW":
+            spark.sql(f"DROP VIEW {table}")
+    write_parts(raw, raw_dir, mode="overwrite")
+    place = literal(Location(spark, raw_dir).qualified())
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION {place}")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {place}")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def replace_views(spark: SparkSession, names: CatalogNames = CatalogNames()) -> None:
     """Define the layer view over the raw table, and the polygon view over that. They last as long as the raw table."""
-    is_temporary = spark.catalog.getTable(RAW_TABLE).isTemporary
-    _replace_view(spark, LAYER_VIEW, layers_query(RAW_TABLE), is_temporary)
-    _replace_view(spark, POLYGON_VIEW, polygons_query(LAYER_VIEW), is_temporary)
+    is_temporary = spark.catalog.getTable(_identifier(names.raw)).isTemporary
+    _replace_view(spark, names.layers, layers_query(_identifier(names.raw)), is_temporary)
+    _replace_view(spark, names.polygons, polygons_query(_identifier(names.layers)), is_temporary)
 
 
 def _replace_view(spark: SparkSession, name: str, query: str, is_temporary: bool) -> None:
     spark.catalog.dropTempView(name)
-    spark.sql(f"CREATE OR REPLACE {'TEMPORARY ' * is_temporary}VIEW {name} AS {query}")
+    spark.sql(f"CREATE OR REPLACE {'TEMPORARY ' * is_temporary}VIEW {_identifier(name)} AS {query}")
+
+
+def _identifier(name: str) -> str:
+    return ".".join(map(quoted, name.split(".")))
+
+
+def published_objects(spark: SparkSession, names: CatalogNames = CatalogNames()) -> DataFrame:
+    """What a new session finds under the three names right now: each one's kind, and its rows.
+
+    ``n_missing`` counts the empty lines, the layers without features and the features without rings.
+    """
+    reader = spark.newSession()
+
+    def inspect(role: str, name: str) -> tuple[str, str, int, int]:
+        kind = "view" if reader.catalog.getTable(name).tableType == "VIEW" else "table"
+        return role, kind, *reader.table(name).selectExpr("count(1)", f"count_if({_IS_MISSING[role]})").first()
+
+    found = run_together(reader, *(partial(inspect, role, _identifier(name)) for role, name in names._asdict().items()))
+    return small_table(spark, found, "object_role string, object_kind string, n_rows bigint, n_missing bigint")
 
 
 def loaded_files(spark: SparkSession) -> DataFrame:

@@ -88,6 +88,18 @@ def alert_layer_view(data_dir):
             yield line.file_path, line.line_no, pos, text, len(features) if isinstance(features, list) else None
 
 
+def published_objects(data_dir, month):
+    pattern = f"/feeds/alerts/{month}-[^/]*/[^/]*/[^/]*/[^/]*"
+    loaded = [line for line in lines(data_dir) if re.fullmatch(pattern, line.file_path)]
+    layers = [_member(layer, "features") for line in loaded for layer in line.layers or []]
+    rings = [feature[2] for line in loaded for feature in line.features]
+    return [
+        ("raw", "table", len(loaded), sum(line.json_text == "" for line in loaded)),
+        ("layers", "view", len(layers), layers.count(None)),
+        ("polygons", "view", len(rings), rings.count(None)),
+    ]
+
+
 def alert_line_audit(data_dir):
     for line in lines(data_dir):
         status = (

@@ -45,6 +45,23 @@ def test_load_replaces_raw_table_views_and_output(spark, data_dir, tmp_path):
     )
 
 
+def test_each_publication_replaces_the_last_for_other_sessions(spark, data_dir, tmp_path):
+    names = ("default.feed", "feed_layers", "default.select")
+    for month, folder in (("15-06", "first"), ("14-01", "first"), ("15-07", "second 100%")):
+        found = jobs.alert_catalog_publish(
+            spark, data_dir, f"{tmp_path}/{folder}", f"/feeds/alerts/{month}-*/*/*/*", names
+        )
+        assert_rows(found, expected.published_objects(data_dir, month))
+    assert_rows(rows_respelled(spark.newSession().table("`select`")), expected.alert_load_polygons(data_dir))
+
+
+def test_publication_leaves_an_unrelated_table_alone(spark, odd_dir):
+    spark.range(3).write.saveAsTable("unrelated")
+    with pytest.raises(ValueError, match="in use"):
+        jobs.alert_catalog_publish(spark, odd_dir, names=("unrelated", "its_layers", "its_polygons"))
+    assert spark.table("unrelated").count() == 3
+
+
 def test_layer_view(spark, data_dir):
     assert_rows(rows_respelled(jobs.alert_layer_view(spark, data_dir), "features"), expected.alert_layer_view(data_dir))
 
