@@ -46,6 +46,7 @@ STREAMS: dict[str, type[StreamJob]] = {
     "client-episodes": ClientEpisodes,
     "warned-cells": WarnedCells,
 }
+_JOB_OPTIONS = ("days", "day", "pattern", "names", "cutoff", "reducers", "cells_dir", "relations_dir")
 _EVERY_HELP = "an interval such as '5 minutes'; without it the command stops once it has caught up"
 
 
@@ -118,6 +119,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--days", nargs=2, metavar=("CURRENT", "PREVIOUS"), help="for jobs that load two days")
     run.add_argument("--day", help="for jobs that look at one day")
     run.add_argument("--pattern", help="for jobs that pick feed files")
+    run.add_argument("--names", nargs=3, metavar=("RAW", "LAYERS", "POLYGONS"), help="for publishing in the catalog")
+    run.add_argument("--cutoff", help="for retention: the oldest day that keeps its half-hourly rows")
+    run.add_argument("--reducers", type=int, help="for the daily close: the number of tasks that merge objects")
+    run.add_argument("--cells-dir", help="for the daily close: the folder of the cell master")
+    run.add_argument("--relations-dir", help="for the daily close: the folder of the relation master")
 
     stream = commands.add_parser("stream", help="start or resume a stream job that follows the input tables")
     stream.set_defaults(command=_run_stream)
@@ -188,7 +194,7 @@ def _ingest(options: argparse.Namespace, parser: argparse.ArgumentParser) -> int
 def _run_job(options: argparse.Namespace, parser: argparse.ArgumentParser) -> int:
     job = all_jobs()[options.job]
     accepted = inspect.signature(job).parameters
-    given = {name: getattr(options, name) for name in ("days", "day", "pattern") if getattr(options, name)}
+    given = {name: getattr(options, name) for name in _JOB_OPTIONS if getattr(options, name)}
     if unknown := [f"--{name}" for name in given if name not in accepted]:
         parser.error(f"{options.job} takes no {', '.join(unknown)}")
     if "output_dir" in accepted:

@@ -1,6 +1,6 @@
 """What the cell reports return, stated in plain DuckDB SQL over the input tables. Tests compare the two."""
 
-from stormcell.plans.masters.plain_sql import PERIODS
+from stormcell.plans.masters.plain_sql import COMPACTED_RELATIONS_SQL, PERIODS
 
 _DROP_RATE = "sum(c41003) FILTER (c41004 IS NOT NULL) / nullif(sum(c41003 + c41004), 0)"
 _CELL = "rnc_id, nodeb_id, cell_id"
@@ -13,6 +13,19 @@ SELECT local_day, {_CELL}, count(*) AS n_periods, sum(c41005) AS downlink_mb, ma
 FROM periods GROUP BY ALL
 """
 
+CELL_DAYS_SQL = f"""
+WITH handovers AS (
+    SELECT try_cast(left(begintime, 10) AS DATE) AS local_day, {_CELL},
+           coalesce(sum(c52001) FILTER (soft), 0) + coalesce(sum(c52003) FILTER (hard), 0) AS attempts,
+           coalesce(sum(c52002) FILTER (soft), 0) + coalesce(sum(c52004) FILTER (hard), 0) AS successes
+    FROM (SELECT *, c52001 >= 0 AND c52002 >= 0 AS soft, c52003 >= 0 AND c52004 >= 0 AS hard
+          FROM ({COMPACTED_RELATIONS_SQL}))
+    GROUP BY ALL)
+SELECT local_day, {_CELL}, coalesce(n_periods, 0) AS n_periods, downlink_mb, peak_users, setup_success, drop_rate,
+       availability, coalesce(attempts, 0) AS handover_attempts, coalesce(successes, 0) AS handover_successes
+FROM ({DAILY_KPIS_SQL}) FULL JOIN handovers USING (local_day, {_CELL})
+"""
+
 HOURLY_ROLLUP_SQL = f"""
 WITH {PERIODS}, hours AS (SELECT *, date_trunc('hour', t)::VARCHAR AS local_hour FROM periods)
 SELECT local_hour,

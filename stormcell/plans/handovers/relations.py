@@ -9,7 +9,7 @@ from stormcell.functions.sql import named, with_columns
 from stormcell.functions.times import day_text, local_day
 from stormcell.operators.joins import Lookup, with_group_totals
 from stormcell.plans.masters import counters as c
-from stormcell.plans.measurements.keys import TARGET
+from stormcell.plans.measurements.keys import CELL, TARGET
 from stormcell.workspace import materialize
 
 SOURCE = ("rnc_id", "cell_id")
@@ -19,6 +19,8 @@ RELATION = (*SOURCE, *TARGET)
 SKETCH_BITS = 14
 
 _KINDS = ((c.SOFT_ATTEMPTS, c.SOFT_SUCCESSES), (c.HARD_ATTEMPTS, c.HARD_SUCCESSES))
+_ATTEMPTS = " + ".join(f"if({tried} >= 0 AND {done} >= 0, {tried}, 0)" for tried, done in _KINDS)
+_SUCCESSES = " + ".join(f"if({tried} >= 0 AND {done} >= 0, {done}, 0)" for tried, done in _KINDS)
 
 
 def relation_totals(periods: DataFrame) -> DataFrame:
@@ -26,10 +28,15 @@ def relation_totals(periods: DataFrame) -> DataFrame:
 
     A kind of handover counts in a period only if both of its counters are known and not negative.
     """
-    attempts = " + ".join(f"if({tried} >= 0 AND {done} >= 0, {tried}, 0)" for tried, done in _KINDS)
-    successes = " + ".join(f"if({tried} >= 0 AND {done} >= 0, {done}, 0)" for tried, done in _KINDS)
     return periods.groupBy(*RELATION).agg(
-        *named(n_periods="count(1)", attempts=f"sum({attempts})", successes=f"sum({successes})")
+        *named(n_periods="count(1)", attempts=f"sum({_ATTEMPTS})", successes=f"sum({_SUCCESSES})")
+    )
+
+
+def daily_handovers(periods: DataFrame) -> DataFrame:
+    """Each cell's outgoing handovers per day, counted as in :func:`relation_totals`."""
+    return periods.groupBy(*named(local_day=local_day("begintime")), *CELL).agg(
+        *named(handover_attempts=f"sum({_ATTEMPTS})", handover_successes=f"sum({_SUCCESSES})")
     )
 
 

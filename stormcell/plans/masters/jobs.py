@@ -7,9 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stormcell.functions.times import on_days
-from stormcell.plans.inputs import LOAD_DAYS, cell_periods, compacted_cells, compacted_relations, load_inputs
+from stormcell.plans.inputs import (
+    CURRENT_CELLS,
+    CURRENT_RELATIONS,
+    LOAD_DAYS,
+    cell_periods,
+    compacted_cells,
+    compacted_relations,
+    load_inputs,
+)
 from stormcell.plans.masters import merges, upkeep
 from stormcell.plans.masters.compaction import store_compacted
+from stormcell.plans.masters.daily_close import DailyClose
+from stormcell.plans.masters.retention import RelationHistory
 from stormcell.plans.measurements import quarantine
 from stormcell.plans.measurements.keys import CELL_TABLE, RELATION_TABLE
 from stormcell.plans.measurements.load import stage_objects
@@ -44,7 +54,7 @@ def _table_and_batch(
 
     def start_table() -> None:
         if not table.exists():
-            table.replace(seed.drop("loaded_at"))
+            table.replace(seed)
 
     def load() -> tuple[DataFrame, list[str]]:
         files, lookups, schema = load_inputs(spark, data_dir, table_name)
@@ -63,7 +73,7 @@ def hspa_master_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days: Sequence[str] = LOAD_DAYS
 ) -> DataFrame:
     """Merge a two-day load into the cell master, inserting periods and correcting stored ones."""
-    seed = compacted_cells(spark, data_dir)
+    seed = compacted_cells(spark, data_dir).drop("loaded_at")
     return merges.upsert_cells(*_table_and_batch(seed, data_dir, CELL_TABLE, output_dir, days))
 
 
@@ -75,6 +85,61 @@ def umtscell_master_upsert(
     return merges.upsert_relations(*_table_and_batch(seed, data_dir, RELATION_TABLE, output_dir, days))
 
 
+def network_daily_close(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days: Sequence[str] = LOAD_DAYS,
+    reducers: int | None = None,
+    cells_dir: str | None = None,
+    relations_dir: str | None = None,
+) -> DataFrame:
+    """Merge a two-day load into both masters, and refresh its days in the daily cell report.
+
+    The report is kept in ``output_dir``, and so are the masters unless they have folders of their own. A table
+    that is missing is started first: the masters from the appended loads, and the report from the masters.
+    """
+    folder = output_dir or new_folder(spark, "daily-close")
+    close = DailyClose(
+        spark, cells_dir or f"{folder}/{CURRENT_CELLS}", relations_dir or f"{folder}/{CURRENT_RELATIONS}", folder
+    )
+
+    def start_cells() -> None:
+        if not close.cells.exists():
+            close.cells.replace(compacted_cells(spark, data_dir).drop("loaded_at"))
+
+    def start_relations() -> None:
+        if not close.relations.exists():
+            close.relations.replace(read_table(spark, data_dir, "umtscell_master"))
+
+    (files, lookups, cell_schema), relation_schema, *_ = run_together(
+        spark,
+        lambda: load_inputs(spark, data_dir, CELL_TABLE),
+        lambda: read_stored_schema(spark, data_dir, RELATION_TABLE),
+        start_cells,
+        start_relations,
+    )
+    if not close.report.exists():
+        close.refresh()
+    touched = close.merge(files, lookups, {CELL_TABLE: cell_schema, RELATION_TABLE: relation_schema}, days, reducers)
+    if touched:
+        close.refresh(touched)
+    return close.read(touched)
+
+
+def umtscell_master_retention(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = min(LOAD_DAYS)
+) -> DataFrame:
+    """Move the relation master's days before ``cutoff`` into an archive of daily totals.
+
+    The cutoff should be the oldest day that loads still change. Master and archive are returned together.
+    """
+    history = RelationHistory(spark, output_dir or new_folder(spark, "relation-history"))
+    history.start_from(read_table(spark, data_dir, "umtscell_master"))
+    history.archive_before(cutoff)
+    return history.read()
+
+
 def hspa_master_changes(spark: SparkSession, data_dir: str, days: Sequence[str] = LOAD_DAYS) -> DataFrame:
     """List, before a merge, every counter on which a two-day load and the cell master disagree."""
     files, lookups, schema = load_inputs(spark, data_dir, CELL_TABLE)

@@ -61,3 +61,14 @@ SELECT begintime, rnc_id, nodeb_id, cell_id, {", ".join(CELL_COUNTERS[:13])},
        coalesce(c41014, 0) AS c41014, NULL::DOUBLE AS c41017, 0::DOUBLE AS c41018
 FROM hspa_master
 """
+
+RELATION_TIERS_SQL = f"""
+WITH periods AS ({COMPACTED_RELATIONS_SQL})
+SELECT 'detail' AS tier, begintime, rnc_id, nodeb_id, cell_id, dest_rnc, dest_cellid, 1::BIGINT AS n_periods,
+       {", ".join(RELATION_COUNTERS)}
+FROM periods WHERE begintime >= '2015-07-20'
+UNION ALL
+SELECT 'archive', left(begintime, 10) || ' 00:00:00', rnc_id, nodeb_id, cell_id, dest_rnc, dest_cellid, count(*),
+       {", ".join(f"sum({c})" for c in RELATION_COUNTERS)}
+FROM periods WHERE begintime < '2015-07-20' GROUP BY ALL
+"""

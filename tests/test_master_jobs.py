@@ -14,6 +14,7 @@ from tests.support import assert_matches_sql, assert_rows, frame_rows, sql_rows,
     [
         (jobs.hspa_master_compact, plain_sql.COMPACTED_CELLS_SQL),
         (jobs.umtscell_master_compact, plain_sql.COMPACTED_RELATIONS_SQL),
+        (jobs.umtscell_master_retention, plain_sql.RELATION_TIERS_SQL),
         (jobs.hspa_master_migrate, plain_sql.MIGRATED_CELLS_SQL),
         (jobs.master_rekey, plain_sql.KEY_USAGE_SQL),
         (jobs.master_counter_profile, plain_sql.COUNTER_PROFILE_SQL),
