@@ -57,7 +57,7 @@ PATTERNS = {
     ),
 }
 STRUCTURED = f"{WORD_START}(?:{'|'.join(pattern for pattern, _ in PATTERNS.values())}){WORD_END}"
-DIGIT_KINDS = ("card", "iban", "national_id", "phone")
+DIGIT_KINDS = ("card", "national_id", "phone")
 PHONE_DIGITS = 10
 
 
@@ -97,6 +97,7 @@ def described(mention: Column) -> Column:
         identity = (
             F.when(found["kind"] == "phone", F.right(digits, F.lit(PHONE_DIGITS)))
             .when(found["kind"].isin(*DIGIT_KINDS), digits)
+            .when(found["kind"] == "iban", F.replace(value, F.lit(" ")))
             .when(found["kind"] == "email", F.lower(value))
             .otherwise(value)
         )

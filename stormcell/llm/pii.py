@@ -1,7 +1,7 @@
 """Replacing personal data by keyed surrogates that read like the real thing (see ``entities`` for what is found).
 
-A surrogate keeps the kind, script and format of its entity: digits stay digits and vowels vowels, a card
-number passes the Luhn check, an address stays an address, and a name keeps its gender. All mentions of an
+A surrogate keeps the kind, script and format of its entity: digits stay digits and vowels vowels, card and account
+numbers have right check digits, an address stays an address, and a name keeps its gender. All mentions of an
 entity, in any document and spelling, get the same surrogate. A surrogate that another entity has drawn, or that
 is itself a real entity of the corpus, is drawn again; where a format has too few values left, it grows longer.
 Given names instead change places within their script and gender, so that none stays and no two meet.
@@ -131,6 +131,7 @@ def _drawn(key: str, draw: int) -> Column:
             .when(kind == "family_name", F.concat(_scrambled(lengthened(stem), seed), ending))
             .when(kind == "ip", _address(identity, seed, draw))
             .when(kind == "card", _card_number(lengthened(identity), seed))
+            .when(kind == "iban", _account_number(lengthened(identity), seed))
             .when(identity.rlike("^[0-9a-fA-F]+$"), _scrambled(lengthened(identity), seed, HEX_ALPHABETS))
             .otherwise(_scrambled(F.concat(identity, F.lit("0" * n_extra)), seed))
         )
@@ -181,6 +182,19 @@ def _card_number(digits: Column, seed: Column) -> Column:
     return let(F.concat(F.left(digits, F.lit(1)), _scrambled(middle, seed)), with_check_digit)
 
 
+def _account_number(iban: Column, seed: Column) -> Column:
+    """Another account of the same country, whose check digits leave the remainder 1 by 97 (ISO 13616)."""
+    country = F.left(iban, F.lit(2))
+
+    def with_check_digits(account: Column) -> Column:
+        numbers = F.transform(F.split(F.concat(account, country, F.lit("00")), ""), lambda c: F.conv(c, 36, 10))
+        digits = F.split(F.array_join(numbers, ""), "")
+        remainder = F.aggregate(digits, F.lit(0), lambda rest, digit: (rest * 10 + digit.cast("int")) % 97)
+        return F.format_string("%s%02d%s", country, 98 - remainder, account)
+
+    return let(_scrambled(F.substr(iban, F.lit(5)), seed), with_check_digits)
+
+
 def _replacement() -> Column:
     """A mention's lead, and then its entity's surrogate in the spelling of the mention."""
     kind, value, surrogate = F.col("kind"), F.col("value"), F.col("surrogate")
@@ -188,6 +202,7 @@ def _replacement() -> Column:
     new_digits = F.concat(F.left(digits, F.length(digits) - F.length("identity")), surrogate)
     respelled = (
         F.when(kind.isin(*DIGIT_KINDS), _interleaved(F.split(value, "[0-9]"), F.split(new_digits, "")))
+        .when(kind == "iban", _interleaved(F.split(value, "[^ ]"), F.split(surrogate, "")))
         .when((kind == "email") & (value == F.upper(value)), F.upper(surrogate))
         .otherwise(surrogate)
     )
