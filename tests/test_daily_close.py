@@ -9,6 +9,7 @@ import pytest
 from stormcell.plans.cells.plain_sql import CELL_DAYS_SQL
 from stormcell.plans.masters import jobs, plain_sql
 from stormcell.plans.masters.daily_close import DailyClose
+from tests import odd_tables
 from tests.brute_force import measurements
 from tests.support import TABLES, assert_matches_sql, assert_rows, sql_rows, table_rows, utc
 
@@ -59,3 +60,9 @@ def test_a_stopped_close_is_finished_by_another_that_rewrites_only_its_days(spar
     assert_rows(close(reducers=3), closed_report(odd_dir, tmp_path / "merged"))
     rewritten = set(tmp_path.glob("*/*/data/*/*_day=*")) - before
     assert {folder.name[-10:] for folder in rewritten} == {"2015-07-20", "2015-07-21"}
+
+
+def test_empty_tables_are_closed_and_archived(spark, tmp_path):
+    empty = odd_tables.write(tmp_path / "tables", pm_files=[], hspa_master=[], umtscell_master=[])
+    assert jobs.network_daily_close(spark, empty).isEmpty()
+    assert jobs.umtscell_master_retention(spark, empty).isEmpty()
