@@ -2,9 +2,10 @@
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text. They are
 told apart by a 64-bit hash. Every token of the training texts is counted, and the counts stay a table,
-however large the vocabulary grows. Exchange clustering (see ``word_classes``) assigns the frequent words to
-classes. The words too rare to be placed share one class, in which each still has its own probability, as has
-the unknown word. Transitions are smoothed by Witten-Bell interpolation, and emissions by half a count.
+however large the vocabulary grows. Exchange clustering (see ``word_classes``) assigns every word that has
+``min_count`` to a class. The words too rare to be placed share one class, in which each still has its own
+probability, as has the unknown word. Transitions are smoothed by Witten-Bell interpolation, and emissions by half
+a count.
 
 Odd input: a null text is empty, and so has only its end token. Each row is counted and scored on its own,
 whether its ``doc_id`` is null or repeated. A model of no texts knows no token, and still gives finite scores.
@@ -12,39 +13,40 @@ whether its ``doc_id`` is null or repeated. A model of no texts knows no token,
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormcell.llm.arrays import Words, in_pieces, positions_in, word_hash
 from stormcell.llm.columns import or_empty
-from stormcell.llm.word_classes import exchange_classes
+from stormcell.llm.word_classes import BLOCKS, Slicing, exchange_classes
 from stormcell.operators.joins import Lookup
 from stormcell.workspace import materialize
 
 END_TOKEN = np.uint64(word_hash(b"\n"))
-# The first symbols, and also their classes. The clustered words follow in the order of their counts.
+# The first symbols, and also their classes. The clustered words follow: the lexicon's by count, then the others.
 END, RARE, N_FIXED = 0, 1, 2
 EMISSION_PRIOR = 0.5
 UNIGRAM_PRIOR = 0.1
 KEYS_IN_MEMORY = 1 << 20
+NUMBERING_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
 class Training:
     n_classes: int = 64
-    clustered_words: int = 4096
-    """So many of the most frequent words at most take part in the exchange, if they have ``min_count``."""
     min_count: int = 20
+    """All words that occur so often take part in the exchange."""
     min_gain: float = 0.02
     """The exchange ends when a pass over the words would lower the perplexity by less than this share."""
     shipped_words: int = 1 << 19
-    """So many counts at most are sent to every task. The others are joined, with the same result."""
+    """So many words at most are sent to every task. The others are joined, and are counted and clustered too."""
 
 
 @dataclass(frozen=True)
@@ -70,6 +72,8 @@ class ClassModel:
     n_tokens: int
     n_distinct: int
     lexicon: _Lexicon
+    joined_classes: Lookup | None
+    """``token`` and ``class`` of the clustered words beyond the lexicon, if there are any."""
     classes: np.ndarray
     """The class of each symbol."""
     transitions: np.ndarray
@@ -87,23 +91,23 @@ class ClassModel:
             return words.distinct.view(np.int64)[words.ids]
 
         vocabulary = Lookup(_counted(texts, tokens).withColumnRenamed("key", "token"), ["token"], "vocabulary")
-        n_tokens, n_distinct, least_shipped = _totals(vocabulary.table, training.shipped_words)
-        lexicon = _lexicon(vocabulary.table.where(F.col("count") >= F.lit(least_shipped)).toArrow(), training)
-        n_symbols = int(lexicon.symbols.max()) + 1
-
-        def symbol_pairs(batch: pa.Array) -> np.ndarray:
-            symbols = lexicon.read(batch)[2]
-            return np.roll(symbols, 1) * n_symbols + symbols
-
-        bigrams = _counted(texts, symbol_pairs).selectExpr(
-            f"int(key DIV {n_symbols}) AS first", f"int(key % {n_symbols}) AS second", "count"
-        )
-        classes, counts = exchange_classes(bigrams, n_symbols, N_FIXED, training.n_classes, training.min_gain)
+        n_tokens, n_distinct, n_clustered, least_shipped = _totals(vocabulary.table, training)
+        lexicon = _lexicon(vocabulary.table.where(F.col("count") >= least_shipped).toArrow(), training)
+        n_symbols, n_shipped = N_FIXED + n_clustered, int(lexicon.symbols.max()) + 1
+        joined = None
+        if n_shipped < n_symbols:
+            unshipped = vocabulary.table.where(_is_clustered(training) & (F.col("count") < least_shipped))
+            joined = Lookup(_numbered(unshipped, n_shipped), ["token"], "symbols")
+
+        slicing = Slicing.of(n_symbols, n_tokens)
+        bigrams = _bigram_blocks(texts, lexicon, joined, slicing)
+        classes, counts = exchange_classes(bigrams, slicing, N_FIXED, training.n_classes, training.min_gain)
+        joined_classes = _with_classes(joined.table, classes) if joined else None
         n_members = np.bincount(classes, minlength=training.n_classes)
         n_members[RARE] += max(n_distinct - (n_symbols - 1), 0)
         class_weights = counts.sum(axis=0) + EMISSION_PRIOR * n_members
         transitions = _witten_bell(counts, class_weights / class_weights.sum())
-        return cls(vocabulary, n_tokens, n_distinct, lexicon, classes, transitions, class_weights)
+        return cls(vocabulary, n_tokens, n_distinct, lexicon, joined_classes, classes, transitions, class_weights)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known``, ``score``, ``perplexity`` and ``unigram_score``.
@@ -113,12 +117,16 @@ class ClassModel:
         """
         partial = self._without_unshipped(docs).withColumn("row_no", F.monotonically_increasing_id())
         partial = materialize(partial, "scores")
-        counts = self.vocabulary.join(partial.select("row_no", F.explode("unshipped").alias("token")), ["row_no"])
+        tokens = partial.select("row_no", F.explode("unshipped.token").alias("token"))
+        counts = self.vocabulary.join(tokens, ["row_no"])
         found = counts.groupBy("row_no").agg(
             F.count("*").alias("n_found"),
             F.sum(F.log10(1 + F.col("count") / EMISSION_PRIOR)).alias("gain"),
             F.sum(F.log10(1 + F.col("count") / UNIGRAM_PRIOR)).alias("unigram_gain"),
         )
+        if self.joined_classes:
+            partial = partial.join(self._class_gains(partial), "row_no", "left")
+            partial = partial.withColumn("score", F.expr("score + coalesce(class_gain, 0)"))
         return (
             partial.drop("unshipped")
             .join(found, "row_no", "left")
@@ -132,8 +140,23 @@ class ClassModel:
             .withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
         )
 
+    def _class_gains(self, partial: DataFrame) -> DataFrame:
+        """Per ``row_no``, what the score gains as the joined words go from ``RARE`` to their classes, left to right."""
+        weights = self.class_weights
+        chances = np.divide(self.transitions, weights, out=np.ones_like(self.transitions), where=weights > 0)
+        steps = F.from_json(F.lit(json.dumps(np.log10(chances).tolist())), "array<array<double>>")
+
+        def through(own: Column) -> Column:
+            return steps[F.col("before")][own] + steps[own][F.col("after")]
+
+        words = self.joined_classes.join(partial.select("row_no", F.inline("unshipped")), ["row_no"])
+        in_order = "OVER (PARTITION BY row_no ORDER BY place)"
+        before = F.expr(f"if(lag(place) {in_order} = place - 1, lag(class) {in_order}, before)")
+        gain = through(F.col("class")) - through(F.lit(RARE))
+        return words.withColumn("before", before).groupBy("row_no").agg(F.sum(gain).alias("class_gain"))
+
     def _without_unshipped(self, docs: DataFrame) -> DataFrame:
-        """The scores as if the tokens beyond the lexicon were unknown, and the list of those tokens."""
+        """The scores as if the tokens beyond the lexicon were unknown, and those tokens with the classes around."""
         lexicon, classes, transitions, class_weights = self.lexicon, self.classes, self.transitions, self.class_weights
         log_total = math.log10(self.n_tokens + UNIGRAM_PRIOR * (self.n_distinct + 1))
 
@@ -143,7 +166,10 @@ class ClassModel:
                 own, starts, n_tokens = classes[symbols], words.offsets[:-1], np.diff(words.offsets)
                 chances = transitions[np.roll(own, 1), own] * (counts + EMISSION_PRIOR) / class_weights[own]
                 n_known = np.add.reduceat(counts > 0, starts, dtype=np.int64)
-                unshipped = words.distinct.view(np.int64)[words.ids[counts == 0]]
+                places = np.flatnonzero(counts == 0)
+                around = np.array([places, own[places - 1], own[(places + 1) % len(own)]], np.int32)
+                tokens = words.distinct.view(np.int64)[words.ids[places]]
+                unshipped = pa.StructArray.from_arrays([tokens, *around], ["token", "place", "before", "after"])
                 yield pa.record_batch(
                     {
                         "doc_id": piece["doc_id"],
@@ -157,7 +183,8 @@ class ClassModel:
 
         sums = "n_tokens bigint, n_known bigint, score double, unigram_score double"
         texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
-        return texts.mapInArrow(score, f"doc_id bigint, {sums}, unshipped array<bigint>")
+        unshipped = "unshipped array<struct<token bigint, place int, before int, after int>>"
+        return texts.mapInArrow(score, f"doc_id bigint, {sums}, {unshipped}")
 
 
 def _with_ends(words: Words) -> Words:
@@ -185,22 +212,81 @@ def _counted(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> Dat
     return texts.mapInArrow(tally, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _totals(vocabulary: DataFrame, n_words: int) -> tuple[int, int, int | None]:
-    """The numbers of all and of distinct tokens, and the least count that no more than ``n_words`` tokens reach.
+def _bigram_blocks(texts: DataFrame, lexicon: _Lexicon, joined: Lookup | None, slicing: Slicing) -> DataFrame:
+    """All bigrams of symbols, counted for the exchange. ``joined`` has the symbols that the lexicon lacks, if any."""
+    has_all = joined is None
+
+    def at_hand(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        _, counts, symbols = lexicon.read(piece["text"])
+        known = slice(None) if has_all else (counts > 0) & np.roll(counts > 0, 1)
+        return np.roll(symbols, 1)[known], symbols[known]
+
+    def to_join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in in_pieces(batches):
+            words, counts, symbols = lexicon.read(piece["text"])
+            tokens = words.distinct.view(np.int64)[words.ids]
+            places = np.flatnonzero((counts == 0) | np.roll(counts == 0, 1))
+            yield pa.record_batch(
+                [places, tokens[places - 1], symbols[places - 1], tokens[places], symbols[places]],
+                ["place", "first_token", "first", "second_token", "second"],
+            )
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return slicing.blocks((batch["first"].to_numpy(), batch["second"].to_numpy()) for batch in batches)
+
+    blocks = texts.mapInArrow(lambda batches: slicing.blocks(map(at_hand, in_pieces(batches))), BLOCKS)
+    if has_all:
+        return blocks
+    columns = "place bigint, first_token bigint, first bigint, second_token bigint, second bigint"
+    pairs = texts.mapInArrow(to_join, columns)
+    for side in ("first", "second"):
+        pairs = materialize(pairs.withColumnRenamed(f"{side}_token", "token"), "bigrams")
+        pairs = joined.join(pairs, ["place"], "left")
+        pairs = pairs.withColumn(side, F.coalesce("symbol", side)).drop("token", "symbol")
+    return blocks.unionByName(pairs.select("first", "second").mapInArrow(tally, BLOCKS))
+
+
+def _is_clustered(training: Training) -> Column:
+    return (F.col("count") >= training.min_count) & (F.col("token") != int(END_TOKEN.view(np.int64)))
+
+
+def _numbered(words: DataFrame, first_symbol: int) -> DataFrame:
+    """Each ``token`` with a ``symbol`` from ``first_symbol`` on. Only the sizes of the buckets meet in one task."""
+    words = words.selectExpr("token", f"pmod(token, {NUMBERING_BUCKETS}) AS bucket")
+    sizes = words.groupBy("bucket").count()
+    starts = sizes.selectExpr("bucket", f"{first_symbol} + sum(count) OVER (ORDER BY bucket) - count AS start")
+    symbol = "start + row_number() OVER (PARTITION BY bucket ORDER BY token) - 1 AS symbol"
+    return words.join(F.broadcast(starts), "bucket").selectExpr("token", symbol)
+
+
+def _with_classes(symbols: DataFrame, classes: np.ndarray) -> Lookup:
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = classes[batch["symbol"].to_numpy()].astype(np.int32)
+            yield pa.record_batch({"token": batch["token"], "class": own})
+
+    return Lookup(symbols.mapInArrow(classify, "token bigint, class int"), ["token"], "classes")
+
+
+def _totals(vocabulary: DataFrame, training: Training) -> tuple[int, int, int, int]:
+    """The numbers of all, of distinct and of clustered tokens, and the least count that ``shipped_words`` allows.
 
-    All three come from the counts of counts, which are few: N tokens have under sqrt(2N) different counts.
+    All four come from the counts of counts, which are few: N tokens have under sqrt(2N) different counts.
     """
-    by_count = vocabulary.groupBy("count").agg(F.count("*").alias("n_words"))
+    by_count = vocabulary.groupBy("count").agg(
+        F.count("*").alias("n_words"), F.count_if(_is_clustered(training)).alias("n_clustered")
+    )
     reaching = by_count.selectExpr("*", "sum(n_words) OVER (ORDER BY count DESC) AS n_reaching")
-    least = f"min(if(n_reaching <= {n_words}, count, NULL))"
-    return reaching.selectExpr("coalesce(sum(count * n_words), 0)", "coalesce(sum(n_words), 0)", least).first()
+    least = f"max(if(n_reaching > {training.shipped_words}, count + 1, NULL))"
+    totals = ("sum(count * n_words)", "sum(n_words)", "sum(n_clustered)", least)
+    return reaching.selectExpr(*(f"coalesce({total}, 0)" for total in totals)).first()
 
 
 def _lexicon(frequent: pa.Table, training: Training) -> _Lexicon:
     tokens = frequent["token"].to_numpy().view(np.uint64)
     tokens, counts = np.sort(tokens), frequent["count"].to_numpy()[np.argsort(tokens)]
     ranked = np.argsort(-counts, kind="stable")
-    ranked = ranked[(counts[ranked] >= training.min_count) & (tokens[ranked] != END_TOKEN)][: training.clustered_words]
+    ranked = ranked[(counts[ranked] >= training.min_count) & (tokens[ranked] != END_TOKEN)]
     symbols = np.full(len(tokens) + 1, RARE)
     symbols[ranked] = N_FIXED + np.arange(len(ranked))
     return _Lexicon(tokens, np.append(counts, 0), symbols)

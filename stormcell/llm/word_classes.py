@@ -3,11 +3,16 @@
 Each word moves to the class that raises the likelihood of the corpus most. As in Uszkoreit and Brants
 (2008), slices of the vocabulary do so at the same time, from one snapshot of the class counts, and only a
 share of the words may move between two snapshots. A step that lowers the likelihood is undone.
+
+The bigram counts stay a table, in more slices the more words and tokens there are. A task holds one slice at a
+time, and the snapshot, which has a byte per word for up to 256 classes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
@@ -15,53 +20,117 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stormcell.llm.arrays import changes, runs
+from stormcell.llm.packed_counts import Tally, pack_counts, unpack_counts
 from stormcell.workspace import materialize
 
-N_SLICES = 16
+FEWEST_SLICES = 16
+SLICE_WORDS, SLICE_TOKENS = 1 << 12, 1 << 20
+PAIRS_IN_MEMORY = 1 << 20
 # The words move in this many turns at first, and in twice as many after each step that is undone.
 FEWEST_TURNS, MOST_TURNS = 2, 16
 NEIGHBOUR = np.dtype([("word", "i4"), ("other", "i4"), ("follows", "?"), ("count", "i8")])
+BLOCKS = "slice bigint, follows boolean, counts binary"
+
+
+@dataclass(frozen=True)
+class Slicing:
+    """How words, numbered from 0 and the more frequent first, are dealt to slices."""
+
+    n_words: int
+    n_slices: int
+
+    @classmethod
+    def of(cls, n_words: int, n_tokens: int) -> Slicing:
+        return cls(n_words, math.ceil(max(FEWEST_SLICES, n_words / SLICE_WORDS, n_tokens / SLICE_TOKENS)))
+
+    def blocks(self, bigrams: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        """Count arrays of first and second words, ``PAIRS_IN_MEMORY`` at a time, into rows of ``BLOCKS``."""
+        held = []
+        for first, second in bigrams:
+            held.append(first * self.n_words + second)
+            if sum(map(len, held)) >= PAIRS_IN_MEMORY:
+                yield from self._dealt(np.concatenate(held))
+                held = []
+        if sum(map(len, held)):
+            yield from self._dealt(np.concatenate(held))
+
+    def unpacked(self, packed: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words of a slice, their neighbours on one side, and how often each two meet."""
+        keys, counts = unpack_counts(packed.as_buffer())
+        return *self._split(keys), counts
+
+    def _split(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        words = keys // self.n_words
+        return words, keys - words * self.n_words
+
+    def _dealt(self, pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
+        yield self._side(pairs, True)
+        yield self._side(pairs % self.n_words * self.n_words + pairs // self.n_words, False)
+
+    def _side(self, pairs: np.ndarray, follows: bool) -> pa.RecordBatch:
+        keys, counts = np.unique(pairs, return_counts=True)
+        words = keys // self.n_words
+        slices = ((words + words // self.n_slices) % self.n_slices).astype(np.min_scalar_type(self.n_slices))
+        order = np.argsort(slices, kind="stable")
+        firsts = np.flatnonzero(changes(slices[order]))
+        packed = [pack_counts(keys[own], counts[own]) for own in np.split(order, firsts[1:])]
+        return pa.record_batch(
+            {"slice": slices[order[firsts]].astype(np.int64), "follows": [follows] * len(packed), "counts": packed}
+        )
 
 
 def exchange_classes(
-    bigrams: DataFrame, n_words: int, n_fixed: int, n_classes: int, min_gain: float
+    blocks: DataFrame, slicing: Slicing, n_fixed: int, n_classes: int, min_gain: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of each word, and how often each class is followed by each.
 
-    ``bigrams`` has ``first``, ``second`` and ``count``, with words numbered from 0 and the more frequent first. Words
-    below ``n_fixed`` keep classes to themselves. The exchange ends when a pass over all words would gain less than
-    ``min_gain`` nats per token.
+    ``blocks`` has the bigrams as ``slicing.blocks`` counts them. Words below ``n_fixed`` keep classes to themselves.
+    The exchange ends when all words have had a turn, and a pass over them would gain less than ``min_gain`` nats
+    per token.
     """
-    slices = _neighbour_slices(bigrams)
+    slices = _neighbour_slices(blocks, slicing.n_slices)
 
     def transitions(classes: np.ndarray) -> np.ndarray:
-        def tally(neighbours: np.ndarray) -> np.ndarray:
-            pairs = neighbours[neighbours["follows"]]
-            class_pairs = classes[pairs["word"]] * n_classes + classes[pairs["other"]]
-            return np.bincount(class_pairs, pairs["count"], n_classes**2)
-
-        return _summed(slices, tally, n_classes**2).reshape(n_classes, n_classes)
-
-    def proposed(classes: np.ndarray, counts: np.ndarray, may_move: np.ndarray) -> np.ndarray:
-        def shifts(neighbours: np.ndarray) -> np.ndarray:
-            return _exchanged(neighbours, classes, counts, may_move, n_fixed) - classes
-
-        return classes + _summed(slices, shifts, n_words).astype(np.int64)
-
-    words = np.arange(n_words)
-    classes = np.where(words < n_fixed, words, n_fixed + (words - n_fixed) % (n_classes - n_fixed))
-    counts, n_turns = transitions(classes), FEWEST_TURNS
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(n_classes**2)
+            for batch in batches:
+                for first, second, times in map(slicing.unpacked, batch["after"]):
+                    class_pairs = classes[first].astype(np.int64) * n_classes + classes[second]
+                    total += np.bincount(class_pairs, times, n_classes**2)
+            yield pa.record_batch({"pair": np.arange(n_classes**2), "count": total})
+
+        found = slices.select("after").mapInArrow(tally, "pair bigint, count double").groupBy("pair").sum("count")
+        pairs, times = (column.to_numpy() for column in found.toArrow().columns)
+        return np.bincount(pairs, times, n_classes**2).reshape(n_classes, n_classes)
+
+    def proposed(classes: np.ndarray, counts: np.ndarray, moving: DataFrame) -> np.ndarray:
+        def moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            may_move = np.ones(len(classes), bool)
+            may_move[:n_fixed] = False
+            for batch in batches:
+                for sides in zip(batch["before"], batch["after"]):
+                    moved = _exchanged(_neighbours(slicing, *sides), classes, counts, may_move, n_fixed)
+                    words = np.flatnonzero(moved != classes)
+                    yield pa.record_batch({"word": words.astype(np.int32), "class": moved[words].astype(np.int16)})
+
+        found, moved = moving.mapInArrow(moves, "word int, class smallint").toArrow(), classes.copy()
+        moved[found["word"].to_numpy()] = found["class"].to_numpy()
+        return moved
+
+    numbers = np.arange(n_classes, dtype=np.min_scalar_type(n_classes - 1))
+    classes = np.concatenate([numbers[:n_fixed], np.resize(numbers[n_fixed:], slicing.n_words - n_fixed)])
+    counts, n_turns, waiting = transitions(classes), FEWEST_TURNS, np.arange(slicing.n_slices)
     for step in count():
-        if n_words <= n_classes or n_turns > MOST_TURNS:
+        if slicing.n_words <= n_classes or n_turns > MOST_TURNS:
             break
-        moved = proposed(classes, counts, (words >= n_fixed) & ((words + words // N_SLICES + step) % n_turns == 0))
+        moved = proposed(classes, counts, slices.where(f"(slice + {step}) % {n_turns} = 0"))
         moved_counts = transitions(moved)
         gain = (log_likelihood(moved_counts) - log_likelihood(counts)) / counts.sum()
         if gain < 0:
             n_turns *= 2
             continue
-        classes, counts = moved, moved_counts
-        if gain * n_turns < min_gain:
+        classes, counts, waiting = moved, moved_counts, waiting[(waiting + step) % n_turns != 0]
+        if gain * n_turns < min_gain and len(waiting) == 0:
             break
     return classes, counts
 
@@ -70,68 +139,72 @@ def _weighted_log(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _rise(old: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _weighted_log(old + added) - _weighted_log(old)
+
+
 def log_likelihood(counts: np.ndarray) -> float:
     """The part of the corpus's log-likelihood that depends on the classes, from their transition ``counts``."""
     return _weighted_log(counts).sum() - _weighted_log(counts.sum(0)).sum() - _weighted_log(counts.sum(1)).sum()
 
 
-def _neighbour_slices(bigrams: DataFrame) -> DataFrame:
-    """One stored row per slice, with the neighbours on both sides of each of its words. The vocabulary bounds it."""
-
-    def pack(table: pa.Table) -> pa.Table:
-        order = np.argsort(table["word"].to_numpy())
-        neighbours = np.rec.fromarrays([table[name].to_numpy()[order] for name in NEIGHBOUR.names], NEIGHBOUR)
-        return pa.table({"neighbours": [neighbours.tobytes()]})
-
-    both_sides = "stack(2, first, second, true, second, first, false) AS (word, other, follows)"
-    sliced = bigrams.selectExpr(both_sides, "count").selectExpr("*", f"word % {N_SLICES} AS slice")
-    sliced = sliced.repartition(N_SLICES, "slice")
-    return materialize(sliced.groupBy("slice").applyInArrow(pack, "neighbours binary"), "neighbours")
+def _neighbour_slices(blocks: DataFrame, n_slices: int) -> DataFrame:
+    """One stored row per slice, with the counts of the neighbours ``before`` and ``after`` each of its words."""
 
+    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, after = Tally(), Tally()
+        for batch in batches:
+            for follows, packed in zip(batch["follows"].to_pylist(), batch["counts"]):
+                (after if follows else before).add(packed.as_buffer())
+        yield pa.record_batch({"slice": [key[0].as_py()], "before": [before.packed()], "after": [after.packed()]})
 
-def _summed(slices: DataFrame, work: Callable[[np.ndarray], np.ndarray], length: int) -> np.ndarray:
-    """The sum of the vectors that ``work`` makes of each slice."""
+    sliced = blocks.repartition(n_slices, "slice").groupBy("slice")
+    return materialize(sliced.applyInArrow(merge, "slice bigint, before binary, after binary"), "neighbours")
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = [work(np.frombuffer(packed.as_buffer(), NEIGHBOUR)) for packed in batch["neighbours"]]
-            yield pa.record_batch({"vector": [vector.astype(np.float64).tobytes() for vector in vectors]})
 
-    vectors = slices.mapInArrow(apply, "vector binary").collect()
-    return sum((np.frombuffer(row.vector) for row in vectors), np.zeros(length))
+def _neighbours(slicing: Slicing, before: pa.BinaryScalar, after: pa.BinaryScalar) -> dict[str, np.ndarray]:
+    """Both sides of a slice, as the columns of ``NEIGHBOUR``."""
+    sides = [slicing.unpacked(before), slicing.unpacked(after)]
+    columns = zip(("word", "other", "count"), zip(*sides))
+    follows = np.repeat([False, True], [len(words) for words, _, _ in sides])
+    return {name: np.concatenate(parts, dtype=NEIGHBOUR[name]) for name, parts in columns} | {"follows": follows}
 
 
 def _exchanged(
-    neighbours: np.ndarray, classes: np.ndarray, counts: np.ndarray, may_move: np.ndarray, n_fixed: int
+    neighbours: Mapping[str, np.ndarray], classes: np.ndarray, counts: np.ndarray, may_move: np.ndarray, n_fixed: int
+) -> np.ndarray:
+    """``classes`` after each word of a slice that may move has gone where it alone would raise the likelihood most."""
+    word, other, follows, times = (neighbours[name] for name in NEIGHBOUR.names)
+    firsts, lengths = runs(changes(word))
+    words, rows = np.unique(word[firsts], return_inverse=True)
+    # Per word and side, a cell for each class of neighbours, and a last one for the word itself.
+    width = len(counts) + 1
+    cells = (np.repeat(2 * rows, lengths) + follows) * width
+    cells += np.where(other == word, np.int32(width - 1), classes[other])
+    by_class = np.bincount(cells, times, len(words) * 2 * width).reshape(-1, 2, width)[may_move[words]]
+    words, moved = words[may_move[words]], classes.copy()
+    gains = _gains(counts, classes[words], by_class[:, 0, :-1], by_class[:, 1, :-1], by_class[:, 1, -1:])
+    moved[words] = n_fixed + gains[:, n_fixed:].argmax(axis=1)
+    return moved
+
+
+def _gains(
+    counts: np.ndarray, own: np.ndarray, before: np.ndarray, after: np.ndarray, repeats: np.ndarray
 ) -> np.ndarray:
-    """``classes`` after each word of a slice that may move has gone, in turn, where it raises the likelihood most."""
-    classes, counts, n_classes = classes.copy(), counts.copy(), len(counts)
-    neighbours = neighbours[may_move[neighbours["word"]]]
-    for first, length in zip(*runs(changes(neighbours["word"]))):
-        word, own = neighbours["word"][first], neighbours[first : first + length]
-        is_repeat = own["other"] == word
-        repeats, by_class = own["count"][is_repeat].sum() / 2, classes[own["other"]] + n_classes * own["follows"]
-        before, after = np.bincount(by_class, own["count"] * ~is_repeat, 2 * n_classes).reshape(2, n_classes)
-
-        def add(target: int, sign: int) -> None:
-            counts[target] += sign * after
-            counts[:, target] += sign * before
-            counts[target, target] += sign * repeats
-
-        add(classes[word], -1)
-        classes[word] = n_fixed + _gains(counts, before, after, repeats)[n_fixed:].argmax()
-        add(classes[word], 1)
-    return classes
-
-
-def _gains(counts: np.ndarray, before: np.ndarray, after: np.ndarray, repeats: float) -> np.ndarray:
-    """Per class, the change in log-likelihood if it took in a word with these neighbours by class."""
-
-    def rise(old: np.ndarray, added: np.ndarray) -> np.ndarray:
-        return _weighted_log(old + added) - _weighted_log(old)
-
-    with_others = rise(counts, after) + rise(counts.T, before)
-    within = rise(counts.diagonal(), before + after + repeats)
-    as_first = rise(counts.sum(1) + before, after.sum() + repeats)
-    as_second = rise(counts.sum(0) + after, before.sum() + repeats)
-    return with_others.sum(1) - with_others.diagonal() + within - as_first - as_second
+    """Per word (row) and class, the change in log-likelihood if it took in the word, once that has left its ``own``."""
+    is_own = own[:, None] == np.arange(len(counts))
+
+    def as_first(counts: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        foreign = np.where(is_own, 0, after)
+        gains = _rise(counts.T[own] - before, after[is_own][:, None]) - _rise(counts.diagonal(), foreign)
+        for column, added in zip(counts.T, foreign.T):
+            # Most words meet a class equally few times, and share the logarithms.
+            distinct, positions = np.unique(added, return_inverse=True)
+            gains += _rise(column, distinct[:, None])[positions]
+        gains[is_own] = _rise(counts[own] - foreign, foreign).sum(1)
+        total = after.sum(1, keepdims=True) + repeats
+        return gains - _rise(counts.sum(1) - is_own * total, total)
+
+    inner = before + after + repeats
+    within = _rise(counts.diagonal() - is_own * inner, inner)
+    return within + as_first(counts, before, after) + as_first(counts.T, after, before)

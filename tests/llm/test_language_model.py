@@ -5,9 +5,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from stormcell.llm import packed_counts
 from stormcell.llm.arrays import word_hash
 from stormcell.llm.language_model import END, RARE, ClassModel, Training
-from stormcell.llm.word_classes import NEIGHBOUR, _exchanged, log_likelihood
+from stormcell.llm.word_classes import NEIGHBOUR, Slicing, _exchanged, log_likelihood
 from tests.llm.corpus import documents, odd_documents, words_of
 from tests.support import assert_rows, frame_rows
 
@@ -21,6 +22,8 @@ def sentences(seed):
 
 def classes_of(model):
     by_hash = dict(zip(model.lexicon.tokens.tolist(), model.classes[model.lexicon.symbols].tolist()))
+    if model.joined_classes:
+        by_hash |= {token % 2**64: own for token, own in model.joined_classes.table.collect()}
     return lambda token: END if token == "\n" else by_hash.get(word_hash(token.encode()), RARE)
 
 
@@ -62,7 +65,7 @@ def test_classes_and_scores(spark, any_join):
     learnt = [(n, sentences(n)) for n in range(150)] + odd_documents()
     fluent = sentences("held out")
     rows = [*learnt, (700, fluent), (701, " ".join(reversed(fluent.split()))), (702, "never seen NOUN3")]
-    training = Training(n_classes=8, clustered_words=36, min_gain=1e-4, shipped_words=300)
+    training = Training(n_classes=8, min_gain=1e-4, shipped_words=300)
     model = ClassModel.fit(documents(spark, learnt), training)
     class_of, scores = classes_of(model), frame_rows(model.score(documents(spark, rows)))
 
@@ -74,6 +77,50 @@ def test_classes_and_scores(spark, any_join):
     assert perplexity[700] < 15 and perplexity[701] > 1000
 
 
+def test_every_word_that_has_the_least_count_is_clustered(spark):
+    nouns, verbs = ([f"{kind}{n}" for n in range(2500)] for kind in ("noun", "verb"))
+    learnt = [(n, f"the {noun} will {verb} " * 20) for n, (noun, verb) in enumerate(zip(nouns, verbs))]
+    learnt.append((-1, "seldom " * 19))
+    fluent = [(n, f"the {noun} will {verb}") for n, (noun, verb) in enumerate(zip(nouns, verbs))]
+    swapped = [(-1 - n, f"the {verb} will {noun}") for n, (noun, verb) in enumerate(zip(nouns, verbs))]
+    model = ClassModel.fit(documents(spark, learnt))
+    scores = frame_rows(model.score(documents(spark, fluent + swapped)))
+
+    score = {row.doc_id: row.score for row in scores}
+    assert all(score[n] > score[-1 - n] + 1 for n, _ in fluent)
+    class_of = classes_of(model)
+    assert class_of("seldom") == RARE and RARE not in map(class_of, nouns + verbs)
+    assert_rows(scores, brute_force(learnt, fluent + swapped, class_of))
+
+
+@pytest.mark.parametrize("shipped_words", [0, 15])
+def test_words_beyond_the_lexicon_are_clustered(spark, any_join, shipped_words):
+    learnt = [(n, f"{sentences(n)} once{n}") for n in range(150)]
+    rows = [*learnt, (700, "noun1 noun1 unseen verb2 once3 article4"), (701, None)]
+    model = ClassModel.fit(documents(spark, learnt), Training(n_classes=8, shipped_words=shipped_words))
+    class_of = classes_of(model)
+
+    used = [{class_of(word) for word in kind} for kind in KINDS]
+    assert RARE not in set.union(*used) and len(set.union(*used)) == sum(map(len, used))
+    assert len(model.lexicon.tokens) <= shipped_words
+    assert_rows(model.score(documents(spark, rows)), brute_force(learnt, rows, class_of))
+
+
+def test_slices_grow_with_the_words_and_the_tokens():
+    assert Slicing.of(100, 10**7).n_slices < Slicing.of(400_000, 10**7).n_slices < Slicing.of(400_000, 10**9).n_slices
+
+
+def test_packed_counts_add_up(monkeypatch):
+    monkeypatch.setattr(packed_counts, "UNMERGED_KEYS", 10)
+    chance, tally, expected = np.random.default_rng(0), packed_counts.Tally(), Counter()
+    for size in range(30):
+        keys = np.unique(chance.integers(0, 50, size) ** 11)
+        counts = chance.integers(1, 2 << size, len(keys))
+        tally.add(packed_counts.pack_counts(keys, counts))
+        expected.update(dict(zip(keys, counts)))
+    assert list(zip(*packed_counts.unpack_counts(tally.packed()))) == sorted(expected.items())
+
+
 def test_a_model_of_no_texts(spark):
     model = ClassModel.fit(documents(spark, []))
     (row,) = frame_rows(model.score(documents(spark, [(1, "a b")])))
