@@ -4,6 +4,10 @@ FP-growth finds the combinations of URL tokens that are frequent among labelled
 verdict with enough confidence become rules, unless a shorter rule is as sure. An inverted index files each
 rule under its rarest token, so that a URL meets only the rules that it has a chance to match.
 
+Every URL is mined with all its frequent tokens. As n tokens that many URLs share have 2^n frequent combinations,
+tokens that occur in just the same URLs are mined as one item. If long baskets are still frequent, the same rules
+are found level by level, without the combinations that cannot be surer than a shorter one.
+
 Odd input: a null URL, or one without ``://``, has an empty host and path and no tokens, and is allowed. A
 labelled URL counts once however often it is listed, and ``block`` wins among its labels, as it does among equal
 rules. Null labels and null rules are ignored; without labels there are no mined rules. Each input row gives one
@@ -25,7 +29,8 @@ URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 MIN_SUPPORT = 0.002
 MIN_URLS = 10
 MIN_CONFIDENCE = 0.8
-MINED_TOKENS = 10
+# FP-growth lists every frequent combination, and so is used only where none can have more items than this.
+FP_GROWTH_ITEMS = 10
 MINED_RULES = "tokens array<string>, verdict string, confidence double, support double, rarest string"
 
 
@@ -52,13 +57,11 @@ def mine_rules(
     min_support: float = MIN_SUPPORT,
     min_urls: int = MIN_URLS,
     min_confidence: float = MIN_CONFIDENCE,
-    mined_tokens: int = MINED_TOKENS,
 ) -> DataFrame:
     """Rules from all rows of ``labelled`` (``url``, ``verdict``), with the columns of ``MINED_RULES``.
 
-    A rule holds for the share ``min_support`` of the URLs, and for ``min_urls`` of them, or more. A URL enters the
-    mining with the ``mined_tokens`` of its frequent tokens that lean most to a verdict, since n tokens that many
-    URLs share have 2^n frequent combinations.
+    A rule holds for the share ``min_support`` of the URLs, and for ``min_urls`` of them, or more. Support and
+    confidence are those among all labelled URLs, with all their tokens.
     """
     urls, found = materialize_measured(
         labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
@@ -66,39 +69,124 @@ def mine_rules(
         .agg(F.max("verdict").alias("verdict")),
         "labelled-urls",
         n_urls="count(1)",
-        blocked=f"avg(int(verdict = '{BLOCK}'))",
     )
     least = max(min_support * found["n_urls"], min_urls)
     if found["n_urls"] < least:
         return urls.limit(0).select(F.inline(F.array().cast(f"array<struct<{MINED_RULES}>>")))
 
     occurrences = urls.select("url", "verdict", F.explode(url_tokens(F.col("url"))).alias("token"))
-    lean = F.abs(F.avg((F.col("verdict") == BLOCK).cast("int")) - found["blocked"])
-    frequent = occurrences.groupBy("token").agg(F.count("*").alias("n_urls"), lean.alias("lean"))
-    frequent = Lookup(frequent.where(F.col("n_urls") >= least), ["token"], "url-tokens", "48 + octet_length(token)")
-    strongest = F.slice(F.sort_array(F.collect_list(F.struct("lean", "token")), asc=False), 1, mined_tokens)["token"]
-    baskets = frequent.join(occurrences, ["url"]).groupBy("url", "verdict").agg(strongest.alias("tokens"))
+    frequent = Lookup(_frequent_tokens(occurrences, least), ["token"], "url-tokens", "48 + octet_length(token || item)")
+    items = frequent.join(occurrences, ["url"]).where("token = item")
     baskets, sized = materialize_measured(
-        baskets.select(F.array_append("tokens", F.col("verdict")).alias("items")), "baskets", n_baskets="count(1)"
+        items.groupBy("url", "verdict").agg(F.sort_array(F.collect_list("item")).alias("items")).drop("url"),
+        "baskets",
+        n_baskets="count(1)",
+        n_long=f"count_if(size(items) > {FP_GROWTH_ITEMS})",
+    )
+    if sized["n_long"] < least:
+        rules = _rules_by_fp_growth(baskets, sized["n_baskets"], least, min_confidence)
+    else:
+        rules = _rules_by_level(baskets, least, min_confidence)
+    return _spelt_out(rules, frequent.table).select(
+        F.sort_array("chosen.token").alias("tokens"),
+        "verdict",
+        "confidence",
+        (F.col("n_for") / found["n_urls"]).alias("support"),
+        F.array_min("chosen")["token"].alias("rarest"),
     )
-    support = min((least - 1e-6) / max(sized["n_baskets"], 1), 1.0)
-    model = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(baskets)
+
+
+def _frequent_tokens(occurrences: DataFrame, least: float) -> DataFrame:
+    """``token``, ``n_urls`` and ``item``: the first token that has the same URLs, by a 128-bit hash of their set."""
+    digest = F.sha2("url", 256)
+    url_set = F.array(*(F.bit_xor(F.xxhash64(F.substring(digest, start, 32))) for start in (1, 33)))
+    counted = occurrences.groupBy("token").agg(F.count("*").alias("n_urls"), url_set.alias("url_set"))
+    item = "min(token) OVER (PARTITION BY n_urls, url_set) AS item"
+    return counted.where(F.col("n_urls") >= least).selectExpr("token", "n_urls", item)
+
+
+def _spelt_out(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each rule once for every choice of one token per item, as ``chosen``, since a new URL may have any of them."""
+    twins = frequent.groupBy("item").agg(F.collect_list(F.struct("n_urls", "token")).alias("twins"))
+    twins = Lookup(twins, ["item"], "url-items", "48 * size(twins) + octet_length(array_join(twins.token, ''))")
+    by_item = twins.join(rules.withColumn("item", F.explode("tokens")), ["tokens"])
+    choices = F.expr(
+        "aggregate(options, array(slice(options[0], 1, 0)), (begun, twins) ->"
+        " flatten(transform(begun, chosen -> transform(twins, twin -> concat(chosen, array(twin))))))"
+    )
+    options = by_item.groupBy(*rules.columns).agg(F.collect_list("twins").alias("options"))
+    return options.withColumn("chosen", F.explode(choices))
+
+
+def _rules_by_fp_growth(baskets: DataFrame, n_baskets: int, least: float, min_confidence: float) -> DataFrame:
+    """The rules on items: ``tokens``, ``verdict``, ``confidence``, and the number ``n_for`` of URLs that agree."""
+    model = FPGrowth(minSupport=min((least - 1e-6) / max(n_baskets, 1), 1.0), minConfidence=min_confidence)
+    model = model.fit(baskets.select(F.array_append("items", F.col("verdict")).alias("items")))
     rules = model.associationRules.where(F.col("consequent")[0].isin(ALLOW, BLOCK)).select(
         F.sort_array("antecedent").alias("tokens"),
         F.col("consequent")[0].alias("verdict"),
         "confidence",
-        (F.col("support") * sized["n_baskets"] / found["n_urls"]).alias("support"),
+        F.round(F.col("support") * n_baskets).alias("n_for"),
     )
-    rules = _without_redundant(materialize(rules, "rules"))
-    by_token = frequent.join(rules.withColumn("token", F.explode("tokens")), ["tokens"])
-    return by_token.groupBy(*rules.columns).agg(F.min(F.struct("n_urls", "token"))["token"].alias("rarest"))
+    return _without_redundant(materialize(rules, "rules"))
+
+
+def _rules_by_level(baskets: DataFrame, least: float, min_confidence: float) -> DataFrame:
+    """The same rules as :func:`_rules_by_fp_growth`, from combinations that grow by an item at a time.
+
+    A combination grows only while it has counterexamples, and each of its items rules some out. Otherwise any
+    longer one would be at least as sure with an item less.
+    """
+    # Per distinct basket, the combinations that still grow: ``stem`` with any one of ``endings``.
+    growing = baskets.groupBy("verdict", "items").agg(F.count("*").alias("n_urls"))
+    growing = growing.selectExpr(
+        "monotonically_increasing_id() AS basket", "verdict", "n_urls", "slice(items, 1, 0) AS stem", "items AS endings"
+    )
+    growing = materialize(growing, "baskets")
+    held = growing.select("basket", "verdict", "n_urls", "stem", F.explode("endings").alias("ending"))
+    rules, shorter = None, None
+    while True:
+        held = held.withColumn("tokens", F.array_append("stem", F.col("ending")))
+        level, found = materialize_measured(_level(held, shorter, least), "level", n_open="count_if(n_against > 0)")
+        sure = level.where(F.col("is_surer") & (F.col("confidence") >= min_confidence))
+        rules = sure if rules is None else rules.unionByName(sure)
+        if found["n_open"] < 2:
+            return rules.select("tokens", "verdict", "confidence", "n_for")
+        shorter = level.where("n_against > 0")
+        # Baskets of both verdicts go on with a combination, as those of the other one are its counterexamples.
+        row_bytes = "96 + 2 * octet_length(array_join(tokens, ' '))"
+        still_open = Lookup(shorter.select("tokens").distinct(), ["tokens"], "combinations", row_bytes)
+        growing = still_open.join(held, ["basket"]).groupBy("basket", "verdict", "n_urls", "stem")
+        growing = growing.agg(F.sort_array(F.collect_list("ending")).alias("endings")).where("size(endings) > 1")
+        held = materialize(growing, "baskets").selectExpr("*", "posexplode(endings) AS (place, item)")
+        later = "explode(slice(endings, place + 2, size(endings))) AS ending"
+        held = held.selectExpr("basket", "verdict", "n_urls", "array_append(stem, item) AS stem", later)
+
+
+def _level(held: DataFrame, shorter: DataFrame | None, least: float) -> DataFrame:
+    """The frequent combinations among ``held``, per verdict, that have fewer counterexamples than all ``shorter``."""
+    counts = [F.expr(f"sum(if(verdict = '{name}', n_urls, 0)) AS n_{name}") for name in (ALLOW, BLOCK)]
+    sides = f"stack(2, '{ALLOW}', n_allow, n_block, '{BLOCK}', n_block, n_allow) AS (verdict, n_for, n_against)"
+    level = held.groupBy("tokens").agg(*counts).selectExpr("tokens", sides).where(F.col("n_for") >= least)
+    level = level.withColumn("confidence", F.expr("n_for / (n_for + n_against)"))
+    if shorter is None:
+        return level.withColumn("is_surer", F.lit(True))
+    shorter = shorter.selectExpr("tokens AS shortened", "verdict", "n_against AS against", "confidence AS sureness")
+    compared = level.withColumn("shortened", _shortened()).join(shorter, ["shortened", "verdict"])
+    compared = compared.groupBy(*level.columns).agg(
+        F.expr("count_if(n_against < against) AS n_needed"), F.expr("every(confidence > sureness) AS is_surer")
+    )
+    return compared.where("n_needed = size(tokens)").drop("n_needed")
+
+
+def _shortened() -> Column:
+    return F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
     """Drop each rule that is no surer than one with a token less."""
-    shortened = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
     shorter = rules.selectExpr("tokens AS shortened", "verdict", "confidence AS shorter_confidence")
-    redundant = rules.withColumn("shortened", shortened).join(shorter, ["shortened", "verdict"])
+    redundant = rules.withColumn("shortened", _shortened()).join(shorter, ["shortened", "verdict"])
     redundant = redundant.where("shorter_confidence >= confidence").select("tokens", "verdict")
     return rules.join(redundant, ["tokens", "verdict"], "left_anti")
 

@@ -1,4 +1,8 @@
-from itertools import product
+import random
+from collections import Counter
+from itertools import combinations, product
+
+import pytest
 
 from stormcell.llm.jobs import URL_RULES
 from stormcell.llm.url_filter import judge_urls, mine_rules
@@ -38,7 +42,7 @@ def test_listed_and_mined_rules(spark, any_join):
     long_url = "http://long.test/" + "/".join("x" * n for n in range(1, 40))
     labelled += [(f"{long_url}/{n}", "block") for n in range(12)]
     labelled += [("http://city.example.org/bets", "block")] * 500 + [(None, "block"), ("http://free.org/", None)]
-    mined = materialize(mine_rules(small_table(spark, labelled, LABELLED), mined_tokens=6), "rules")
+    mined = materialize(mine_rules(small_table(spark, labelled, LABELLED)), "rules")
     blocking = {tuple(rule.tokens): rule.confidence for rule in frame_rows(mined) if rule.verdict == "block"}
     assert {tokens: sure for tokens, sure in blocking.items() if len(tokens) > 1} == {("host:free", "path:bets"): 0.95}
 
@@ -47,6 +51,61 @@ def test_listed_and_mined_rules(spark, any_join):
     assert_rows(judged.select("url", "host", "path", "rule", "verdict"), CASES * 3)
 
 
+def mined_from(spark, baskets):
+    """The rules of made-up URLs, each of which has the words of one basket as its path."""
+    labelled = [(f"http://1/{'/'.join(words)}/{n}", verdict) for n, (words, verdict) in enumerate(baskets)]
+    mined = frame_rows(mine_rules(small_table(spark, labelled, LABELLED)))
+    return [(" ".join(rule.tokens), rule.verdict, rule.confidence, rule.support, rule.rarest) for rule in mined]
+
+
+def brute_force(baskets, longest):
+    n_urls, n_for = Counter(), Counter()
+    for words, verdict in baskets:
+        tokens = sorted(f"path:{word}" for word in words)
+        held = [chosen for size in range(1, longest + 1) for chosen in combinations(tokens, size)]
+        n_urls.update(held)
+        n_for.update((chosen, verdict) for chosen in held)
+    sure = {rule: n / n_urls[rule[0]] for rule, n in n_for.items() if n >= 10}
+    for (tokens, verdict), confidence in sure.items():
+        shorter = max(sure.get((fewer, verdict), 0) for fewer in combinations(tokens, len(tokens) - 1))
+        if confidence >= 0.8 and confidence > shorter:
+            rarest = min(tokens, key=lambda token: n_urls[(token,)])
+            yield " ".join(tokens), verdict, confidence, n_for[tokens, verdict] / len(baskets), rarest
+
+
+def test_a_long_template_does_not_reverse_a_rule(spark):
+    baskets = [([*"abcdefghij", "casino"], "block")] * 90 + [(["casino"], "allow")] * 10 + [(["news"], "allow")] * 400
+    mined = mined_from(spark, baskets)
+    assert ("path:casino", "block", 0.9, 0.18, "path:casino") in mined
+    assert_rows(mined, brute_force(baskets, 11))
+
+
+@pytest.mark.parametrize("letters", ["abcdefg", "abcdefghijkl"])
+def test_rules_come_from_all_tokens(spark, any_join, letters):
+    chance, baskets = random.Random(letters), []
+    for _ in range(200):
+        words = [letter for letter in letters if chance.random() < 0.75]
+        is_blocked = (("a" in words) != ("b" in words)) != (chance.random() < 0.1)
+        baskets.append((words + [word * 2 for word in words if word in "ac"], "block" if is_blocked else "allow"))
+    assert_rows(mined_from(spark, baskets), brute_force(baskets, len(letters) + 2))
+
+
+def test_long_urls_whose_tokens_also_occur_apart(spark):
+    words = ["x" * n for n in range(1, 41)]
+    baskets = [(words, "block")] * 12 + [([word], "allow") for word in words]
+    assert_rows(mined_from(spark, baskets), brute_force(baskets, 3))
+
+
+def test_long_urls_that_tell_nothing(spark):
+    words = ["x" * n for n in range(1, 41)]
+    baskets = [(held, verdict) for held in [words] * 12 + [[word] for word in words] for verdict in ("allow", "block")]
+    assert mined_from(spark, baskets) == []
+
+
+def test_urls_without_frequent_tokens(spark):
+    assert mined_from(spark, [(["x" * n], "block") for n in range(1, 20)]) == []
+
+
 def test_empty_tables(spark):
     mined, listed = mine_rules(small_table(spark, [], LABELLED)), small_table(spark, [], LISTED)
     assert judge_urls(small_table(spark, [], PAGES), listed, mined).isEmpty()
