@@ -1,7 +1,7 @@
-"""The files below a folder that Spark's readers pass over: empty ones, and those named like ``_x`` or ``.x``.
+"""All files below a folder, also those that Spark's readers pass over: empty ones, and names like ``_x`` or ``.x``.
 
-An upload should be loaded or reported whatever its name. No reader of Spark's opens these, so the executors
-list and read them through PyArrow.
+An upload should be loaded or reported whatever its name, and a landing folder may hold millions of them. So the
+executors list and read them through PyArrow, and the list of names is a table that no single process holds.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stormcell.sources.filesystem import Location
 from stormcell.workspace import small_table
 
+BYTES_PER_BATCH = 4 * 2**20
+
 
 def arrow_file_system(root: Location) -> tuple[pyarrow.fs.FileSystem, str] | None:
     """PyArrow's file system for ``root``, and its path there; ``None`` for a store that only Spark can open."""
@@ -52,11 +54,33 @@ def list_files(spark: SparkSession, system: pyarrow.fs.FileSystem, base: str, to
 
 
 def read_files(files: DataFrame, system: pyarrow.fs.FileSystem, base: str) -> DataFrame:
-    """Each ``file_path`` with its ``content``, unpacked if its name says that it is compressed."""
+    """Each ``file_path`` with its ``text``, unpacked if its name says that it is compressed.
+
+    Spark takes longer to check a file's UTF-8 than to parse it, so it is only given the invalid ones to repair.
+    """
+
+    def is_utf8(content: bytes) -> bool:
+        with suppress(UnicodeDecodeError):
+            content.decode()
+            return True
+        return False
+
+    def as_batch(paths: list[str], contents: list[bytes]) -> pa.RecordBatch:
+        return pa.record_batch({"file_path": paths, "content": contents, "is_utf8": list(map(is_utf8, contents))})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths, contents, n_bytes = [], [], 0
         for file_path in (file_path for batch in batches for file_path in batch["file_path"].to_pylist()):
             with system.open_input_stream(base + file_path) as stream:
-                yield pa.record_batch({"file_path": [file_path], "content": [stream.readall()]})
-
-    return files.mapInArrow(read, "file_path string, content binary")
+                contents.append(stream.read())
+            paths.append(file_path)
+            n_bytes += len(file_path) + len(contents[-1])
+            if n_bytes >= BYTES_PER_BATCH:
+                yield as_batch(paths, contents)
+                paths, contents, n_bytes = [], [], 0
+        if paths:
+            yield as_batch(paths, contents)
+
+    return files.mapInArrow(read, "file_path string, content binary, is_utf8 boolean").selectExpr(
+        "file_path", "if(is_utf8, string(content), make_valid_utf8(string(content))) AS text"
+    )

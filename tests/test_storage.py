@@ -1,8 +1,11 @@
 """Sources, sinks and the scratch space."""
 
+import bz2
+import gzip
 import json
 import random
 import re
+import zlib
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -38,6 +41,34 @@ def test_whole_files_by_glob(spark, tmp_path):
     assert_rows(found, [("/day1/a", "one\r\ntwo\n"), ("/day1/empty", ""), ("/day2/deep/b", "é")])
 
 
+def test_many_files_are_dealt_out_evenly_without_a_list_of_them_in_the_plan(spark, tmp_path, monkeypatch):
+    for number in range(60):
+        (tmp_path / f"{number}.xml").write_text(str(number))
+    found = read_whole_files(spark, str(tmp_path), "text")
+    assert not [path for path in found.inputFiles() if path.endswith(".xml")]
+    assert_rows(found, [(f"/{number}.xml", str(number)) for number in range(60)])
+    monkeypatch.setattr("stormcell.sources.files.FILES_PER_TASK", 10)
+    assert read_whole_files(spark, str(tmp_path), "text", min_tasks=2).rdd.getNumPartitions() == 6
+
+
+@pytest.mark.parametrize("arrow_opens_store", [True, False])
+def test_whole_files_are_unpacked_and_repaired(spark, tmp_path, monkeypatch, arrow_opens_store):
+    if not arrow_opens_store:
+        monkeypatch.setattr("stormcell.sources.files.arrow_file_system", lambda root: None)
+    # The invalid byte is made up for the test.
+    broken = "é\n".encode() + b"\xff"
+    contents = {
+        "plain": broken,
+        "two parts.gz": gzip.compress(broken[:1]) + gzip.compress(broken[1:]),
+        "a.bz2": bz2.compress(broken),
+        "a.deflate": zlib.compress(broken),
+    }
+    for name, content in (contents | {"empty.gz": b""}).items():
+        (tmp_path / name).write_bytes(content)
+    expected = [(f"/{name}", "é\n\N{REPLACEMENT CHARACTER}") for name in contents]
+    assert_rows(read_whole_files(spark, str(tmp_path), "text"), [*expected, ("/empty.gz", "")])
+
+
 def test_only_a_lopsided_scan_is_spread(spark, monkeypatch):
     monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
     even = spark.range(0, 200, numPartitions=20)
