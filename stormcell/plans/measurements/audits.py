@@ -12,8 +12,9 @@ from stormcell.functions.text import tokens
 from stormcell.functions.times import day_text
 from stormcell.operators.running import with_previous, with_sorted_slices
 from stormcell.plans.measurements.documents import list_groups, parse_files, value_lists
+from stormcell.plans.measurements.keys import CELL_KEY, CELL_TABLE, TARGET
 from stormcell.plans.measurements.lookups import Lookups
-from stormcell.plans.measurements.objects import check_objects
+from stormcell.plans.measurements.objects import IS_ACCEPTED, OBJECT_PLACE, check_objects
 from stormcell.sources.record_schema import RecordSchema
 from stormcell.workspace import materialize
 
@@ -131,6 +132,38 @@ def counter_coverage(
     )
 
 
+def contested_objects(objects: DataFrame) -> DataFrame:
+    """The accepted objects of keys that get a counter more than once. Nothing else can cause a conflict.
+
+    Their ``numbers`` are null for the counters that are known to come only once. Each allowed counter is one bit, so
+    a key's objects combine before the shuffle into one row per 64 counters. Keys go by their hash here, and a
+    collision only lets more values through.
+    """
+    key = ("table_name", *CELL_KEY, *TARGET)
+    packed = objects.where(IS_ACCEPTED).selectExpr(
+        *key, *OBJECT_PLACE, "reason", "array_join(layout, ' ') AS layout", "kept", "ranks", "numbers"
+    )
+    key_hash = f"xxhash64({', '.join(key)}, if(table_name = {literal(CELL_TABLE)}, NULL, file_path))"
+    stored = with_columns(materialize(packed, "objects"), key_hash=key_hash)
+    listed, even = "bit_or(bit)", "(bit_or(bit) ^ bit_xor(bit))"
+    at_most_twice = f"count(1) = bit_count({listed}) + bit_count({even})"
+    contested = (
+        stored.selectExpr("key_hash", "explode(ranks) AS rank")
+        .selectExpr("key_hash", "rank DIV 64 AS word", "shiftleft(1L, rank % 64) AS bit")
+        .groupBy("key_hash", "word")
+        .agg(*named(repeated=f"if({at_most_twice}, {even}, {listed})"))
+        .where("repeated != 0")
+        .groupBy("key_hash")
+        .agg(*named(repeated="bit_or(repeated)"))
+    )
+    return with_columns(
+        stored.join(contested.hint("shuffle_hash"), "key_hash"),
+        source_file="file_path",
+        layout="split(layout, ' ')",
+        numbers="zip_with(numbers, ranks, (number, rank) -> if(bit_get(repeated, rank % 64) = 1, number, NULL))",
+    ).drop("key_hash", "repeated")
+
+
 def merge_conflicts(values: DataFrame) -> DataFrame:
     """The counters that get different values for one key, and the value that a load keeps.
 

@@ -139,14 +139,18 @@ def pm_object_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return objects.object_keys(read_measurement_files(spark, data_dir), _group_tables(spark, data_dir))
 
 
-def pm_counter_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List one typed value per accepted object and allowed counter."""
-    found = objects.list_objects(read_measurement_files(spark, data_dir), stored_lookups(spark, data_dir))
+def _value_rows(found: DataFrame) -> DataFrame:
     return objects.counter_values(found).select(
         *objects.OBJECT_PLACE, "list_pos", "table_name", "record_key", "counter", "counter_value"
     )
 
 
+def pm_counter_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List one typed value per accepted object and allowed counter."""
+    found = objects.list_objects(read_measurement_files(spark, data_dir), stored_lookups(spark, data_dir))
+    return _value_rows(found)
+
+
 def pm_object_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the objects that cannot be loaded, with the reason and the offending text."""
     found = objects.list_objects(read_measurement_files(spark, data_dir), stored_lookups(spark, data_dir))
@@ -178,7 +182,9 @@ def pm_counter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pm_merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the counters for which the order of files and objects decides the stored value."""
-    return audits.merge_conflicts(pm_counter_values(spark, data_dir).where("counter_value IS NOT NULL"))
+    found = objects.list_objects(read_measurement_files(spark, data_dir), stored_lookups(spark, data_dir))
+    values = _value_rows(audits.contested_objects(found))
+    return audits.merge_conflicts(values.where("counter_value IS NOT NULL"))
 
 
 def pm_layout_changes(spark: SparkSession, data_dir: str) -> DataFrame:

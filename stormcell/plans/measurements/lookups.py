@@ -86,11 +86,11 @@ def tables_by_group(lines: DataFrame) -> DataFrame:
 
 
 def counters_by_table(lines: DataFrame) -> DataFrame:
-    """``table_name`` and the array of its ``allowed_ids``, as the small side of a join."""
+    """``table_name`` and the sorted array of its ``allowed_ids``, as the small side of a join."""
 
     def build(source: DataFrame) -> DataFrame:
         counters = allow_list(source).where("startswith(counter, 'C')")
-        return counters.groupBy("table_name").agg(*named(allowed_ids="collect_list(substr(counter, 2))"))
+        return counters.groupBy("table_name").agg(*named(allowed_ids="sort_array(collect_list(substr(counter, 2)))"))
 
     return _as_join_side(build, lines, _IS_COUNTER_LINE, "allow-list")
 

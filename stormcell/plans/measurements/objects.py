@@ -124,9 +124,12 @@ def _slotted_objects(groups: DataFrame, schemas: Mapping[str, RecordSchema]) ->
 def check_objects(groups: DataFrame, lookups: Lookups, **readings: str) -> DataFrame:
     """One row per entry of the groups' ``objects``, with the ``numbers`` that ``table_name`` allows.
 
-    ``readings`` adds columns, as SQL over the object's value list ``text``.
+    ``ranks`` gives the place of each number's counter among the allowed ones. ``readings`` adds columns, as SQL over
+    the object's value list ``text``.
     """
-    found = _checked_objects(_with_kept_positions(groups, lookups), numbers=_numbers("text", "kept"), **readings)
+    ranks = "transform(kept, at -> int(array_position(allowed_ids, layout[at])))"
+    ranked = with_columns(_with_kept_positions(groups, lookups), ranks=ranks)
+    found = _checked_objects(ranked, numbers=_numbers("text", "kept"), **readings)
     return found.where("object_pos IS NOT NULL")
 
 
@@ -157,7 +160,7 @@ def counter_values(objects: DataFrame) -> DataFrame:
         list_pos="get(kept, _index) + 1",
         counter="concat('C', get(layout, get(kept, _index)))",
         counter_value="nanvl(_number, NULL)",
-    ).drop("_index", "_number", "kept", "layout", "numbers")
+    ).drop("_index", "_number", "kept", "ranks", "layout", "numbers")
 
 
 def decode(
