@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from stormcell.functions import geometry
 from stormcell.functions.sql import let, named, with_columns, with_costly_columns
 from stormcell.functions.times import utc_day
-from stormcell.operators.joins import Lookup, with_group_totals
+from stormcell.operators.joins import Lookup
 from stormcell.operators.spans import earlier_reach, explode_range
 from stormcell.plans.alerts.features import severity_name, severity_rank
 from stormcell.plans.alerts.zones import BOX
-from stormcell.workspace import materialize, shuffle_tasks
+from stormcell.workspace import materialize, materialize_measured, tasks_for
 
 # Areas are measured in strips of one degree of longitude by this much latitude.
 STRIP_DEGREES = 1 / 32
@@ -24,6 +24,8 @@ FINEST_DEGREES = 2.0**-46
 # A zone that fills less of its bounding box than this is slim.
 SLIM_SHARE = 0.01
 PARALLELS_PER_BUNDLE = 8
+# What a row of a few numbers and a point of a ring take in memory, where they are sorted or hashed.
+ROW_BYTES, POINT_BYTES = 128, 48
 
 
 def _with_stretches(rows: DataFrame, lat: str) -> DataFrame:
@@ -81,16 +83,22 @@ def warned_area(zones: DataFrame, max_error: float = 0.01, slack_km2: float = 0.
     A day's slim zones, whose area may be nothing at all, may also be off by ``slack_km2`` together.
 
     What is shuffled is a zone's few edges within a strip, once per bundle of parallels; the many stretches cut
-    from them stay in that task.
+    from them stay in that task. Each step's rows are counted beforehand and dealt out among as many tasks as
+    they need. ``zones`` is read several times, so it should be stored.
     """
     dated = with_columns(zones, utc_day=utc_day("active_from"))
-    strips, strip = _in_strips(dated, max_error, slack_km2), ["utc_day", "strip_x", "strip_y"]
-    bundles = Lookup(_bundles(strips, strip), strip, "bundles", str(64 + 32 * PARALLELS_PER_BUNDLE))
+    spark, strip = zones.sparkSession, ["utc_day", "strip_x", "strip_y"]
+    strips, found = materialize_measured(
+        _in_strips(dated, max_error, slack_km2), "strips", n_cuts="coalesce(sum(last_cut - first_cut + 1), 0)"
+    )
+    cut_tasks = tasks_for(spark, found["n_cuts"] * ROW_BYTES)
+    bundles = Lookup(_bundles(strips, strip, cut_tasks), strip, "bundles", str(64 + 32 * PARALLELS_PER_BUNDLE))
+    span_tasks = tasks_for(spark, _count_meetings(strips, bundles.table, strip, cut_tasks) * ROW_BYTES)
     parallels = (
-        bundles.join(strips, BOX)
+        bundles.join(strips, BOX, n_tasks=span_tasks)
         .where("south <= array_max(parallels.lat) AND north >= array_min(parallels.lat)")
         .select(*strip, "bundle", "parallels", "edges")
-        .repartition(shuffle_tasks(zones.sparkSession), *strip, "bundle")
+        .repartition(span_tasks, *strip, "bundle")
         .selectExpr(*strip, "bundle", "edges", "inline(parallels)")
     )
     spans = with_columns(
@@ -106,25 +114,43 @@ def warned_area(zones: DataFrame, max_error: float = 0.01, slack_km2: float = 0.
 
 
 def _in_strips(dated: DataFrame, max_error: float, slack_km2: float) -> DataFrame:
-    """Each distinct outline once per strip that its box reaches, with its ``edges`` there and its ``spacing``."""
-    outlines = with_columns(dated.select("utc_day", "rings", *BOX).distinct(), edges=geometry.edges("rings"))
-    outlines = with_costly_columns(outlines.drop("rings"), area=f"abs({geometry.signed_area('edges', 'south')})")
+    """Each distinct outline once per strip that its box reaches, with its ``edges`` there.
+
+    It asks for cuts at the multiples ``first_cut`` to ``last_cut`` of its ``spacing``.
+    """
+    (n_bytes,) = dated.selectExpr(f"coalesce(sum({ROW_BYTES} + {POINT_BYTES}L * size(flatten(rings))), 0)").first()
+    outlines = dated.select("utc_day", "rings", *BOX, *named(digest="xxhash64(utc_day, rings)"))
+    outlines = outlines.repartition(tasks_for(dated.sparkSession, n_bytes), "digest").distinct().drop("digest")
+    area = f"abs({geometry.signed_area(geometry.edges('rings'), 'south')})"
+    outlines = materialize(with_columns(outlines, area=area), "outlines")
     is_slim = f"area < {SLIM_SHARE}D * (east - west) * (north - south)"
-    outlines = with_group_totals(outlines, ["utc_day"], BOX, n_slim=("sum", f"int({is_slim})"))
+    days = Lookup(outlines.groupBy("utc_day").agg(*named(n_slim=f"count_if({is_slim})")), ["utc_day"], "slim-zones")
+    outlines = with_columns(days.join(outlines, BOX), edges=geometry.edges("rings")).drop("rings")
     slack = f"if({is_slim}, {slack_km2 / geometry.KM_PER_DEGREE**2}D / n_slim, 0)"
     outlines = with_costly_columns(outlines, spacing=_spacing_needed(f"greatest({max_error}D * area, {slack})"))
     first, last = f"floor(south / {STRIP_DEGREES}D)", f"floor(north / {STRIP_DEGREES}D)"
     band = "-180", f"strip_y * {STRIP_DEGREES}D", "180", f"(strip_y + 1) * {STRIP_DEGREES}D"
     bands = with_columns(explode_range(outlines, first, last, "strip_y"), edges=geometry.edges_near("edges", *band))
-    return materialize(explode_range(bands, "floor(west)", "floor(east)", "strip_x"), "strips")
+    return with_columns(
+        explode_range(bands, "floor(west)", "floor(east)", "strip_x").drop("area", "n_slim"),
+        first_cut=f"floor(greatest(south, strip_y * {STRIP_DEGREES}D) / spacing)",
+        last_cut=f"ceil(least(north, (strip_y + 1) * {STRIP_DEGREES}D) / spacing)",
+    )
+
+
+def _count_meetings(strips: DataFrame, bundles: DataFrame, strip: list[str], n_tasks: int) -> int:
+    """How many pairs of an outline and a parallel share a strip."""
+    sides = strips.selectExpr(*strip, "1 AS n_outlines", "0 AS n_parallels").union(
+        bundles.selectExpr(*strip, "0", "size(parallels)")
+    )
+    per_strip = sides.repartition(n_tasks, *strip).groupBy(*strip).agg(*named(n="sum(n_outlines) * sum(n_parallels)"))
+    return per_strip.selectExpr("coalesce(sum(n), 0)").first()[0]
 
 
-def _bundles(strips: DataFrame, strip: list[str]) -> DataFrame:
+def _bundles(strips: DataFrame, strip: list[str], n_tasks: int) -> DataFrame:
     """Each strip cut wherever one of its zones asks for it, as bundles of ``parallels`` (``lat``, ``height``)."""
-    first = f"floor(greatest(south, strip_y * {STRIP_DEGREES}D) / spacing)"
-    last = f"ceil(least(north, (strip_y + 1) * {STRIP_DEGREES}D) / spacing)"
-    asked = strips.select(*strip, "spacing", *named(first=first, last=last)).distinct()
-    cuts = explode_range(asked, "first", "last", "step").select(*strip, *named(cut="step * spacing")).distinct()
+    asked = strips.select(*strip, "spacing", "first_cut", "last_cut").repartition(n_tasks, *strip).distinct()
+    cuts = explode_range(asked, "first_cut", "last_cut", "step").select(*strip, *named(cut="step * spacing")).distinct()
     northwards = f"OVER (PARTITION BY {', '.join(strip)} ORDER BY cut)"
     bundle = f"(row_number() {northwards} - 1) DIV {PARALLELS_PER_BUNDLE}"
     bands = with_columns(cuts, height=f"lead(cut) {northwards} - cut", bundle=bundle)
