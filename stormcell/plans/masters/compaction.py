@@ -13,12 +13,18 @@ from pyspark.sql import DataFrame
 from stormcell.functions.numbers import is_finite
 from stormcell.functions.sql import named, with_columns
 from stormcell.functions.times import day_text, is_wall_clock
+from stormcell.operators.joins import dealt_evenly
 from stormcell.plans.masters.counters import counter_columns
 from stormcell.plans.measurements.keys import CELL_KEY, TARGET, sorting_order
 from stormcell.sinks.parquet import write_dataset, write_report
 from stormcell.workspace import run_together
 
 
+def row_bytes(master: DataFrame) -> int:
+    """About what one row takes in memory while it is sorted."""
+    return 128 + 8 * len(master.columns)
+
+
 def _latest_values(master: DataFrame, precedence: str) -> dict[str, str]:
     return {
         counter: f"max(if({is_finite(counter)}, struct({precedence}, {counter}), NULL)).{counter}"
@@ -36,6 +42,15 @@ def compact_cells(master: DataFrame) -> DataFrame:
     return valid.groupBy(*sorting_order(CELL_KEY)).agg(*named(**values)).selectExpr(*CELL_KEY, *values)
 
 
+def compact_cells_by_time(master: DataFrame) -> DataFrame:
+    """Like :func:`compact_cells`, with one stretch of time in each task, ready to be stored by day.
+
+    Unless a key is crowded, one shuffle of the rows as they are stored serves both ends.
+    """
+    by_time = dealt_evenly(master, CELL_KEY, row_bytes(master), by_range=True)
+    return compact_cells(master).repartitionByRange(*CELL_KEY) if by_time is None else compact_cells(by_time)
+
+
 def compact_relations(master: DataFrame) -> DataFrame:
     """One row per relation and valid begin time, whichever files it came in.
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,16 +46,20 @@ def umtscell_master_compact(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def _table_and_batch(
-    seed: DataFrame, data_dir: str, table_name: str, output_dir: str | None, days: Sequence[str]
+    spark: SparkSession,
+    start: Callable[[VersionedTable], None],
+    data_dir: str,
+    table_name: str,
+    output_dir: str | None,
+    days: Sequence[str],
 ) -> tuple[VersionedTable, DataFrame, list[str]]:
-    """The stored master, started from ``seed`` if it is new, a fresh load to merge into it, and its days."""
-    spark = seed.sparkSession
+    """The stored master, filled by ``start`` if it is new, a fresh load to merge into it, and its days."""
     folder = output_dir or new_folder(spark, "master")
     table = merges.table_by_day(spark, f"{folder}/master")
 
     def start_table() -> None:
         if not table.exists():
-            table.replace(seed)
+            start(table)
 
     def load() -> tuple[DataFrame, list[str]]:
         files, lookups, schema = load_inputs(spark, data_dir, table_name)
@@ -73,16 +78,16 @@ def hspa_master_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days: Sequence[str] = LOAD_DAYS
 ) -> DataFrame:
     """Merge a two-day load into the cell master, inserting periods and correcting stored ones."""
-    seed = compacted_cells(spark, data_dir).drop("loaded_at")
-    return merges.upsert_cells(*_table_and_batch(seed, data_dir, CELL_TABLE, output_dir, days))
+    start = partial(merges.start_cells, loads=read_table(spark, data_dir, "hspa_master"))
+    return merges.upsert_cells(*_table_and_batch(spark, start, data_dir, CELL_TABLE, output_dir, days))
 
 
 def umtscell_master_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days: Sequence[str] = LOAD_DAYS
 ) -> DataFrame:
     """Merge a two-day load into the relation master, new records replacing stored ones."""
-    seed = read_table(spark, data_dir, "umtscell_master")
-    return merges.upsert_relations(*_table_and_batch(seed, data_dir, RELATION_TABLE, output_dir, days))
+    start = partial(VersionedTable.replace, rows=read_table(spark, data_dir, "umtscell_master"))
+    return merges.upsert_relations(*_table_and_batch(spark, start, data_dir, RELATION_TABLE, output_dir, days))
 
 
 def network_daily_close(
@@ -106,7 +111,7 @@ def network_daily_close(
 
     def start_cells() -> None:
         if not close.cells.exists():
-            close.cells.replace(compacted_cells(spark, data_dir).drop("loaded_at"))
+            merges.start_cells(close.cells, read_table(spark, data_dir, "hspa_master"))
 
     def start_relations() -> None:
         if not close.relations.exists():

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stormcell.functions.numbers import finite
 from stormcell.functions.sql import literal, named, with_columns
 from stormcell.functions.times import day_folder, is_wall_clock
-from stormcell.plans.masters.compaction import compact_relations
+from stormcell.operators.joins import dealt_evenly
+from stormcell.plans.masters.compaction import compact_cells_by_time, compact_relations, row_bytes
 from stormcell.plans.masters.counters import counter_columns
 from stormcell.plans.measurements.keys import CELL, CELL_KEY, RELATION_KEY, TARGET
 from stormcell.sinks.versioned import VersionedTable
@@ -22,6 +23,11 @@ def table_by_day(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, root, load_day=day_folder("begintime"))
 
 
+def start_cells(table: VersionedTable, loads: DataFrame) -> None:
+    """Make the appended ``loads``, compacted, the content of a cell master."""
+    table.replace(compact_cells_by_time(loads).drop("loaded_at"), is_gathered=True)
+
+
 def current_cells(stored: DataFrame) -> DataFrame:
     """A merged cell master as compaction would leave it. Its keys are unique, so that takes no shuffle."""
     valid = stored.where(is_wall_clock("begintime"))
@@ -29,8 +35,14 @@ def current_cells(stored: DataFrame) -> DataFrame:
 
 
 def current_relations(stored: DataFrame) -> DataFrame:
-    """A stored relation master with one row per relation and period. One without file names has that already."""
-    return compact_relations(_with_load_time(stored)) if "source_file" in stored.columns else stored
+    """A stored relation master with one row per relation and period. One without file names has that already.
+
+    Unless a cell is crowded, the rows are dealt out by cell, so totals per cell take no further shuffle.
+    """
+    if "source_file" not in stored.columns:
+        return stored
+    by_cell = dealt_evenly(stored, CELL, row_bytes(stored))
+    return compact_relations(_with_load_time(stored if by_cell is None else by_cell))
 
 
 def _with_load_time(stored: DataFrame) -> DataFrame:

@@ -75,13 +75,17 @@ class VersionedTable:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
-    def replace(self, rows: DataFrame, parts: Collection[str] | None = None) -> None:
-        """Make ``rows`` the content of ``parts``, or of the whole table, in one step."""
+    def replace(self, rows: DataFrame, parts: Collection[str] | None = None, is_gathered: bool = False) -> None:
+        """Make ``rows`` the content of ``parts``, or of the whole table, in one step.
+
+        ``is_gathered`` says that each task already holds rows of few parts, which spares a shuffle.
+        """
         manifest = self._manifest()
         target = OwnFolder(self.spark, f"{self.root}/data")
         folder = f"data/{target.name}"
         placed = with_columns(rows, **self.split_by)
-        write_parts(placed, target.path, *self.split_by, n_folders=None if parts is None else len(parts))
+        folders_per_task = 1 if is_gathered else None if parts is None else len(parts)
+        write_parts(placed, target.path, *self.split_by, n_folders=folders_per_task)
         written = self._parts_in(folder)
         self._written += [(part, target) for part in written]
         untouched = {

@@ -6,12 +6,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from stormcell import workspace
+from stormcell.operators import joins
 from stormcell.plans.cells.plain_sql import CELL_DAYS_SQL
 from stormcell.plans.masters import jobs, plain_sql
-from stormcell.plans.masters.daily_close import DailyClose
+from stormcell.plans.masters.daily_close import DailyClose, cell_days
+from stormcell.sinks import parquet
+from stormcell.sources.tables import read_table
 from tests import odd_tables
 from tests.brute_force import measurements
-from tests.support import TABLES, assert_matches_sql, assert_rows, sql_rows, table_rows, utc
+from tests.support import TABLES, assert_matches_sql, assert_rows, physical_plan, sql_rows, table_rows, utc
+from tests.test_plans import steps
 
 AFTER_ALL_LOADS = utc("2999-01-01")
 
@@ -62,6 +67,29 @@ def test_a_stopped_close_is_finished_by_another_that_rewrites_only_its_days(spar
     assert {folder.name[-10:] for folder in rewritten} == {"2015-07-20", "2015-07-21"}
 
 
+def test_each_master_is_shuffled_once_to_be_started_and_relations_by_cell(spark, odd_dir, monkeypatch, as_if_large):
+    gathered, plans = parquet.gathered, []
+
+    def recorded(frame, *split_by, **options):
+        written = gathered(frame, *split_by, **options)
+        if "load_day" in split_by:
+            plans.append(physical_plan(written))
+        return written
+
+    monkeypatch.setattr(parquet, "gathered", recorded)
+    jobs.network_daily_close(spark, odd_dir, days=("2014-01-02", "2014-01-01"))
+    assert [steps(plan, "Exchange") for plan in plans] == [1, 1]
+    report = cell_days(read_table(spark, odd_dir, "hspa_master"), read_table(spark, odd_dir, "umtscell_master"))
+    assert physical_plan(report).count("hashpartitioning(rnc_id") == 1
+
+
+@pytest.mark.parametrize("limit", [(joins, "MAX_UNCOMBINED_ROWS", 0), (workspace, "WORKING_BYTES", 16384)])
+def test_crowded_and_large_masters_give_the_same_report(spark, odd_dir, tmp_path, monkeypatch, with_settings, limit):
+    monkeypatch.setattr(*limit)
+    with with_settings({"spark.sql.shuffle.partitions": "2"}):
+        assert_rows(jobs.network_daily_close(spark, odd_dir), closed_report(odd_dir, tmp_path / "merged"))
+
+
 def test_empty_tables_are_closed_and_archived(spark, tmp_path):
     empty = odd_tables.write(tmp_path / "tables", pm_files=[], hspa_master=[], umtscell_master=[])
     assert jobs.network_daily_close(spark, empty).isEmpty()
