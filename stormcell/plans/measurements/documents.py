@@ -45,6 +45,8 @@ _ELEMENTS = ("fileHeader", "measCollec", "measData", "measInfo", "measTypes", "m
 _NAMES = (*_ELEMENTS, "beginTime", "measInfoId", "measObjLdn")
 # Testing the first two letters with their case spelt out makes this search five times as fast.
 _MISCASED_NAME = rf"[bfmBFM](?=[eiEI])(?i:{'|'.join(name[1:] for name in _NAMES)})(?<!{'|'.join(_NAMES)})\b"
+# Taking the text in long strides, and the names that every object has as a whole, makes it faster again.
+_HAS_MISCASED_NAME = rf"(?s)\A(?:[^bfmBFM]+|meas(?:Value|Results|ObjLdn)|(?!{_MISCASED_NAME}).)*+."
 
 
 def _pieces(text: str) -> str:
@@ -57,7 +59,7 @@ def _with_exact_names(text: str) -> str:
     words = f"regexp_extract_all(piece, {literal(_PIECE_OF_TAG)}, 0)"
     tag = f"array_join(transform({words}, word -> if({is_miscased}, word || '.other', word)), '')"
     renamed = f"array_join(transform({_pieces('text')}, piece -> if(piece RLIKE '^<[^!?]', {tag}, piece)), '')"
-    return let("text", text, f"if(text RLIKE {literal(_MISCASED_NAME)}, {renamed}, text)")
+    return let("text", text, f"if(text RLIKE {literal(_HAS_MISCASED_NAME)}, {renamed}, text)")
 
 
 def _has_trailer(text: str) -> str:

@@ -12,14 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stormcell.functions.arrays import scatter
-from stormcell.functions.sql import literal, named, quoted
-from stormcell.operators.joins import crowded_keys
+from stormcell.functions.sql import literal, named, quoted, with_columns
+from stormcell.operators.joins import crowded_keys, dealt_evenly
 from stormcell.plans.measurements.keys import key_columns, sorting_order
 from stormcell.plans.measurements.objects import IS_ACCEPTED
 from stormcell.sources.record_schema import RecordSchema, SchemaError
 
 MAX_NARROW_COUNTERS = 24
 MAX_REPORTS_PER_KEY = 4096
+REPORT_BYTES = 512
 
 
 def require_key_fields(schema: RecordSchema, table: str) -> None:
@@ -107,11 +108,20 @@ def wide_rows(
     decoded: DataFrame, table: str, schema: RecordSchema, within: Sequence[str] = (), reducers: int | None = None
 ) -> DataFrame:
     """The wide rows of ``table`` from stored decoded objects, merged by so many ``reducers`` if that is given."""
-    reports = list_reports(decoded, table, within)
-    dealt = reports.repartition(reducers, *key_columns(table)) if reducers else reports
+    reports, key = list_reports(decoded, table, within), key_columns(table)
+    dealt = reports.repartition(reducers, *key) if reducers else reports
+    if len(schema.counters) <= MAX_NARROW_COUNTERS and not _is_within_one_file(table):
+        by_key = dealt if reducers else dealt_evenly(reports, key, REPORT_BYTES)
+        dealt = dealt if by_key is None else _ranked(by_key, key)
     return merge_reports(dealt, table, schema, within)
 
 
+def _ranked(reports: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Make ``precedence`` a number, so that a merge need not hold and compare a file path for every counter."""
+    in_order = f"PARTITION BY {', '.join(sorting_order(key))} ORDER BY precedence"
+    return with_columns(reports, precedence=f"row_number() OVER ({in_order})")
+
+
 def count_values(schema: RecordSchema) -> str:
     """SQL for the number of non-null counters in a wide row."""
     return f"size(array_compact(array({', '.join(map(quoted, schema.counters))})))"
