@@ -51,11 +51,12 @@ def box_join(
     keys: Sequence[str] = (),
     block_rows: int = BLOCK_ROWS,
     labels: tuple[str, str] | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Every pair of rows with equal ``keys`` whose boxes overlap or touch, exactly once.
 
     Apart from ``keys``, the sides must not share column names. Both are read more than once.
-    ``block_rows`` and ``labels`` are those of :func:`blocked_join`.
+    ``block_rows``, ``labels`` and ``n_tasks`` are those of :func:`blocked_join`.
     """
     left_levels = {f"_level{g}": grid.level(grid.left) for g, grid in enumerate(grids)}
     right_levels = {f"_level{g}": grid.level(grid.right) for g, grid in enumerate(grids)}
@@ -88,9 +89,9 @@ def box_join(
             conditions.append(f"{low} <= {high} AND {grid.cell(low, level)} = {cell}")
 
     if max(in_left.n_rows, in_right.n_rows) <= block_rows:
-        candidates = fanning_join(left, right, cell_keys).where(" != ".join(labels) if labels else "true")
+        candidates = fanning_join(left, right, cell_keys, n_tasks).where(" != ".join(labels) if labels else "true")
     else:
-        candidates = blocked_join(left, right, cell_keys, block_rows, labels)
+        candidates = blocked_join(left, right, cell_keys, block_rows, labels, n_tasks)
     return candidates.where(" AND ".join(conditions)).selectExpr(*columns)
 
 

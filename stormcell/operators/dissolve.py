@@ -31,7 +31,7 @@ from stormcell.operators import edge_tracing
 from stormcell.operators.box_join import PILE_RATIO, Grid, box_join, pile_strides
 from stormcell.operators.edge_tracing import EDGE_FIELDS, EVENT_FIELDS, UNITS_PER_DEGREE
 from stormcell.operators.graph.components import connected_components
-from stormcell.workspace import materialize
+from stormcell.workspace import materialize, tasks_for
 
 # The helpers travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(edge_tracing)
@@ -40,6 +40,8 @@ ARC_EDGES = 128
 SHAPES_PER_BLOCK = 512
 # A tile is about 0.4 degrees wide.
 TILE_BITS = 22
+# What an edge takes in memory with all its copies in the box join, and what an event takes to be summed and sorted.
+JOINED_EDGE_BYTES, EVENT_BYTES = 640, 256
 
 _GRID = Grid(
     left=[("arc_west", "arc_east"), ("arc_south", "arc_north")],
@@ -84,12 +86,13 @@ def _dissolve_once(polygons: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     solid = polygons.where("size(edges) > 0")
     arcs = f"transform(sequence(1, greatest(size(edges), 1), {ARC_EDGES}), at -> slice(edges, at, {ARC_EDGES}))"
     events = _events(solid.selectExpr(*keys, "shape", f"explode({arcs}) AS arc"), solid, keys)
+    n_tasks = tasks_for(polygons.sparkSession, events.count() * EVENT_BYTES)
     contacts = events.selectExpr("shape AS src", "other AS dst")
     members = connected_components(solid.selectExpr("shape AS vertex"), contacts).toDF("shape", "component")
     chain_rings = F.arrow_udf(edge_tracing.chain_rings, "array<array<array<double>>>")
     link_pieces = F.arrow_udf(edge_tracing.link_pieces, "array<array<array<bigint>>>")
     outlines = (
-        _outline_pieces(_pieces(events, keys), keys)
+        _outline_pieces(_pieces(events, keys, n_tasks), keys)
         .join(members, "shape")
         .groupBy("component", *keys, F.shiftright("x1", TILE_BITS), F.shiftright("y1", TILE_BITS))
         .agg(*named(pieces=f"collect_list(array({', '.join(EDGE_FIELDS)}))"))
@@ -113,17 +116,21 @@ def _bounds(edges: str, prefix: str) -> dict[str, str]:
 def _events(arcs: DataFrame, polygons: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each edge of ``shape``, where the polygon ``other`` starts (+1) or stops (-1) covering a side."""
     boxed = with_columns(arcs, **_bounds("arc", "arc_"))
-    pairs = box_join(boxed, polygons.withColumnRenamed("shape", "other"), [_GRID], keys, SHAPES_PER_BLOCK)
+    (n_edges,) = polygons.selectExpr("coalesce(sum(size(edges)), 0)").first()
+    n_tasks = tasks_for(polygons.sparkSession, n_edges * JOINED_EDGE_BYTES)
+    others = polygons.withColumnRenamed("shape", "other")
+    pairs = box_join(boxed, others, [_GRID], keys, SHAPES_PER_BLOCK, n_tasks=n_tasks)
     fields = ", ".join(f"{name}: bigint" for name in EVENT_FIELDS)
     find_events = F.arrow_udf(edge_tracing.find_events, f"array<struct<{fields}>>")
-    found = pairs.select(*keys, "shape", "other", F.inline_outer(find_events("arc", "edges")))
+    found = pairs.select(*keys, "shape", "other", F.inline_outer(find_events("shape", "arc", "edges")))
     return materialize(found.where("x IS NOT NULL"), "edge-events")
 
 
-def _pieces(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _pieces(events: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
     """Edges cut at their events: from ``x, y`` to ``next_x, next_y``, and which sides are covered."""
     along = f"OVER (PARTITION BY {', '.join((*EDGE_FIELDS, *keys))} ORDER BY abs(x - x1) + abs(y - y1))"
-    steps = events.groupBy(*EDGE_FIELDS, *keys, "x", "y").agg(
+    by_edge = events.repartition(n_tasks, *EDGE_FIELDS, *keys)
+    steps = by_edge.groupBy(*EDGE_FIELDS, *keys, "x", "y").agg(
         *named(left_step="sum(left_step)", right_step="sum(right_step)", shape="min(shape)")
     )
     return with_columns(

@@ -18,8 +18,12 @@ EVENT_FIELDS = (*EDGE_FIELDS, "x", "y", "left_step", "right_step")
 Point = tuple[int, int]
 
 
-def find_events(arcs: pa.Array, polygons: pa.Array) -> pa.Array:
-    """For each arc and polygon, the points at which the polygon starts or stops covering a side of an edge."""
+def find_events(shapes: pa.Array, arcs: pa.Array, polygons: pa.Array) -> pa.Array:
+    """For each arc of a shape and polygon, the points at which the polygon starts or stops covering a side of an edge.
+
+    Events that cannot matter to the outline are left out. A pair that has only such keeps one, without steps, as
+    the sign that the two touch.
+    """
     (edges, arc_sizes), (others, polygon_sizes) = _flattened(arcs), _flattened(polygons)
     row_of = np.repeat(np.arange(len(arcs)), arc_sizes)
     n_others, first_other = polygon_sizes[row_of], (np.cumsum(polygon_sizes) - polygon_sizes)[row_of]
@@ -29,7 +33,12 @@ def find_events(arcs: pa.Array, polygons: pa.Array) -> pa.Array:
         edge_no = np.repeat(chunk, n_others[chunk])
         other_no = first_other[edge_no] + np.arange(len(edge_no)) - np.searchsorted(edge_no, edge_no)
         found.append(_cover_changes(*_crossings(edge_no, edges[edge_no], others[other_no])))
-    edge_no, *columns = np.concatenate(found, axis=1)
+    found = np.concatenate(found, axis=1)
+    needless = _is_needless(np.column_stack([shapes.to_numpy()[row_of], edges.reshape(-1, 4)]), *found)
+    pair_no = row_of[found[0]]
+    is_sign = (np.diff(pair_no, prepend=-1) > 0) & ~np.isin(pair_no, pair_no[~needless])
+    found[-2:, needless] = 0
+    edge_no, *columns = found[:, ~needless | is_sign]
     events = pa.StructArray.from_arrays([*edges[edge_no].reshape(-1, 4).T, *columns], EVENT_FIELDS)
     return pa.ListArray.from_arrays(np.searchsorted(row_of[edge_no], np.arange(len(arcs) + 1)), events)
 
@@ -91,6 +100,25 @@ def _cover_changes(edge_no: np.ndarray, distance: np.ndarray, points: np.ndarray
     return np.column_stack([edge_no, points[first], steps])[(distance[first] > 0) | steps.any(axis=1)].T
 
 
+def _is_needless(
+    edges: np.ndarray, edge_no: np.ndarray, x: np.ndarray, y: np.ndarray, left_step: np.ndarray, right_step: np.ndarray
+) -> np.ndarray:
+    """Which events lie on an edge that one polygon covers whole and on both sides, but for the event that says so.
+
+    No other polygon can uncover such an edge. ``edges`` has its shape and its ends, once for each polygon it met.
+    """
+    met, place, n_events = np.unique(edge_no, return_inverse=True, return_counts=True)
+    order = np.lexsort(edges[met].T)
+    ordered, edge_id = edges[met[order]], np.zeros(len(met), np.int64)
+    edge_id[order[1:]] = np.cumsum((ordered[1:] != ordered[:-1]).any(axis=1))
+    at_start = (x == edges[edge_no, 1]) & (y == edges[edge_no, 2])
+    burying = np.flatnonzero(at_start & (n_events[place] == 1) & (left_step == 1) & (right_step == 1))
+    buried, first = np.unique(edge_id[place[burying]], return_index=True)
+    needless = np.isin(edge_id[place], buried)
+    needless[burying[first]] = False
+    return needless
+
+
 def _bearing(origin: Point, target: Point) -> float:
     return math.atan2(target[1] - origin[1], target[0] - origin[0])
 
