@@ -11,7 +11,7 @@ from stormcell.functions.sql import literal, literals, named, with_columns
 from stormcell.functions.text import tokens
 from stormcell.functions.times import day_text
 from stormcell.operators.running import with_previous, with_sorted_slices
-from stormcell.plans.measurements.documents import list_groups, parse_files, value_lists
+from stormcell.plans.measurements.documents import group_objects, list_groups, parse_files, value_lists
 from stormcell.plans.measurements.keys import CELL_KEY, CELL_TABLE, TARGET
 from stormcell.plans.measurements.lookups import Lookups
 from stormcell.plans.measurements.objects import IS_ACCEPTED, OBJECT_PLACE, check_objects
@@ -40,7 +40,7 @@ def file_audit(files: DataFrame, current_day: str, previous_day: str) -> DataFra
 
 def group_inventory(files: DataFrame, tables: DataFrame) -> DataFrame:
     """Per sender and group: the table it feeds, if any, and how many value lists are short or long."""
-    lengths = f"transform({value_lists('info.measValue')}, results -> size({tokens('results')}))"
+    lengths = f"transform({value_lists(group_objects('info'))}, results -> size({tokens('results')}))"
     groups = with_columns(
         list_groups(files), surplus=f"transform(coalesce({lengths}, array()), n -> n - size(layout))"
     )
@@ -65,7 +65,9 @@ def value_accounting(files: DataFrame, lookups: Lookups) -> DataFrame:
     Each entry is counted under the first step of the load that drops it, or else as accepted, so the
     counts add up to ``n_entries``. Groups that the lookup does not know have no table.
     """
-    groups = with_columns(list_groups(files).join(lookups.tables, "meas_info_id", "left"), objects="info.measValue")
+    groups = with_columns(
+        list_groups(files).join(lookups.tables, "meas_info_id", "left"), objects=group_objects("info")
+    )
     is_accepted = "table_name IS NOT NULL AND reason IS NULL"
     left_after = {
         "n_unknown_group": "if(table_name IS NOT NULL, length, 0)",

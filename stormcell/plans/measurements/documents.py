pm_load_entry_point: keep plain objects away from the XML parser

Symptom: A load spent most of its CPU parsing objects, also those of other days and tables that it then dropped.
Evidence: On 74,099 files the three parse stages took 260 of 301 JVM CPU seconds; stack samples put 45% of such a stage in from_xml and 19% in regular expressions.
Fix: from_xml gets one placeholder per run of plain objects, and a run is read only if its day and table are wanted. Other objects still go through the parser, and doubtful or malformed files are parsed whole.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2681 -> 2204 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 478 -> 478 MB; at 6 GB of input CPU 14291 -> 10413 s, shuffle 11.24 -> 11.24 GB, spill 0.00 -> 0.00 GB, read 8.03 -> 8.03 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2059 -> 2333 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 478 -> 478 MB.

@@ -1,7 +1,13 @@
-"""Parse measurement files and check each one as a whole."""
+"""Parse measurement files and check each one as a whole.
+
+The XML parser costs much per element, and nearly all elements belong to objects of one plain form. So the parser gets
+a file's *outline*, in which one placeholder stands for each run of plain objects. It still judges the file, reads all
+other objects and says which group a run belongs to. A run is read by pattern, and only if its group is wanted.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -11,6 +17,12 @@ from stormcell.functions.sql import let, literal, literals, with_columns, with_c
 from stormcell.functions.text import int32, tokens
 from stormcell.plans.measurements.keys import file_ids
 
+
+def _printable_but(excluded: str) -> str:
+    """The other printable ASCII characters, spelt out: Java tests such a class faster than a range or a negation."""
+    return re.escape("".join(sign for sign in map(chr, range(32, 127)) if sign not in excluded))
+
+
 # The parts of a file that are read; attributes start with an underscore. Everything is text, so that
 # no time is shifted by its offset. The column for unreadable input has to come last.
 _OBJECTS_TYPE = "measValue: array<struct<_measObjLdn: string, measResults: array<string>>>"
@@ -45,8 +57,66 @@ _ELEMENTS = ("fileHeader", "measCollec", "measData", "measInfo", "measTypes", "m
 _NAMES = (*_ELEMENTS, "beginTime", "measInfoId", "measObjLdn")
 # Testing the first two letters with their case spelt out makes this search five times as fast.
 _MISCASED_NAME = rf"[bfmBFM](?=[eiEI])(?i:{'|'.join(name[1:] for name in _NAMES)})(?<!{'|'.join(_NAMES)})\b"
-# Taking the text in long strides, and the names that every object has as a whole, makes it faster again.
-_HAS_MISCASED_NAME = rf"(?s)\A(?:[^bfmBFM]+|meas(?:Value|Results|ObjLdn)|(?!{_MISCASED_NAME}).)*+."
+# Taking the text in long strides, and the names that every group and object has as a whole, makes it faster again.
+_FREQUENT_NAME = "meas(?:Value|Results|ObjLdn|Types|InfoId|Info[ >])"
+_HAS_MISCASED_NAME = rf"(?s)\A(?:[{_printable_but('bfmBFM')}]+|{_FREQUENT_NAME}|(?!{_MISCASED_NAME}).)*+."
+
+# A plain object has just a name and one list, in which a parser would find nothing to unescape or refuse.
+_PLAIN = _printable_but('"&<>')
+_PLAIN_NAME = f'<measValue measObjLdn="([{_PLAIN}]+)">'
+_PLAIN_LIST = rf"<measResults>([{_PLAIN}\n]+)</measResults>"
+_GAP = r"[ \t\r\n]*"
+_PLAIN_OBJECT = f"{_PLAIN_NAME}{_GAP}{_PLAIN_LIST}{_GAP}</measValue>{_GAP}"
+_PLAIN_RUN = f"{_PLAIN_OBJECT}(?:{_PLAIN_OBJECT})*+"
+# Sets runs off from the text around them, and starts the name of a placeholder.
+_MARK = "chr(127)"
+# Where a run would be mere text: in character data, a document type, a comment with markup, or a list with markup.
+_QUOTES_MARKUP = r"<!(?!--[^<]*-->)"
+_LISTS_MARKUP = rf"meas(?:Types|Results)(?<!/measTypes)(?>[{_PLAIN}>]*[^<]*)<(?!/)"
+
+
+def _cut_at_runs(text: str) -> str:
+    """``text`` in parts, of which every second is a run of plain objects; null if it holds the mark itself."""
+    marked = f"regexp_replace({text}, {literal(_PLAIN_RUN)}, {_MARK} || '$0' || {_MARK})"
+    return f"if(contains({text}, {_MARK}), NULL, split({marked}, {_MARK}))"
+
+
+def _outline(parts: str, line_feed: str) -> str:
+    """The text of ``parts`` with a placeholder for each run.
+
+    It is null if there is no run, if a run might be mere text, or if a character reference might spell the mark.
+    """
+    placeholder = f"""concat('<measValue measObjLdn="', {_MARK}, at, '"/>')"""
+    joined = f"array_join(transform({parts}, (part, at) -> if(at % 2 = 0, part, {placeholder})), '')"
+    is_misleading = f"""contains(outline, '&#') OR outline RLIKE {literal(_LISTS_MARKUP)}
+        OR (contains(outline, '<!') AND outline RLIKE {literal(_QUOTES_MARKUP)})"""
+    outline = let("outline", _unwrapped(joined, line_feed), f"if({is_misleading}, NULL, outline)")
+    return f"if(size({parts}) > 1, {outline}, NULL)"
+
+
+def _with_objects(groups: str, objects: str) -> str:
+    """``groups``, each of which has ``objects`` instead of its own; that is SQL over the group ``info``."""
+    return f"transform({groups}, info -> struct(info._measInfoId, info.measTypes, {objects} AS measValue))"
+
+
+def _with_runs(groups: str, parts: str, line_feed: str) -> str:
+    """``groups`` with each object as it was ``parsed``, and for a placeholder its ``run`` among ``parts``."""
+    run_no = f"if(startswith(item._measObjLdn, {_MARK}), try_cast(substr(item._measObjLdn, 2) AS int), NULL)"
+    item = f"struct(item AS parsed, get({parts}, {run_no}) AS run, {line_feed} AS line_feed)"
+    return _with_objects(groups, f"transform(info.measValue, item -> {item})")
+
+
+def group_objects(info: str) -> str:
+    """SQL for the objects of an outlined group, in document order, each as ``_measObjLdn`` and ``measResults``."""
+    of_run = f"""zip_with(
+        regexp_extract_all(item.run, {literal(_PLAIN_NAME)}),
+        regexp_extract_all(item.run, {literal(_PLAIN_LIST)}),
+        (name, list) -> struct(name AS _measObjLdn, array({_unwrapped("list", "item.line_feed")}) AS measResults))"""
+    return f"flatten(transform({info}.measValue, item -> if(item.run IS NULL, array(item.parsed), {of_run})))"
+
+
+def _unwrapped(text: str, line_feed: str) -> str:
+    return rf"replace({text}, '\n', {line_feed})"
 
 
 def _pieces(text: str) -> str:
@@ -62,6 +132,15 @@ def _with_exact_names(text: str) -> str:
     return let("text", text, f"if(text RLIKE {literal(_HAS_MISCASED_NAME)}, {renamed}, text)")
 
 
+def _document(outline: str, text: str, document_type: str, line_feed: str) -> str:
+    """The parsed ``outline`` if it is well-formed, or else as much as the parser makes of the whole ``text``."""
+    parsed = f"from_xml({_with_exact_names(_unwrapped('source', line_feed))}, {literal(document_type)}, {_XML_OPTIONS})"
+    return f"""aggregate(
+        array({outline}, {text}),
+        cast(NULL AS struct<{document_type}>),
+        (document, source) -> if(document IS NULL OR document._unread IS NOT NULL, {parsed}, document))"""
+
+
 def _has_trailer(text: str) -> str:
     """Whether anything but white space, legal comments and legal instructions follows the root element."""
     is_tag = "piece RLIKE '^<[^!?]'"
@@ -95,27 +174,31 @@ def parse_files(files: DataFrame, with_objects: bool = True, dialect: Dialect =
     - ``header_time``: the header's begin time as written, and ``begintime``: the same as local
       wall-clock text, with fraction and offset cut off;
     - ``rnc_id`` and ``source_file``, from the path;
-    - ``groups``: the file's groups in document order;
+    - ``groups``: the file's groups in document order, and ``outlined_groups``: the same with their plain objects
+      still unread, for :func:`group_objects`;
     - ``status``: ``malformed``, ``bad_begintime``, ``bad_group_id`` or ``ok``.
 
-    Without objects a file is checked just as strictly, in little more than half the time.
+    Without objects a file is checked just as strictly, in less time.
     """
     document_type = _DOCUMENT_TYPE.format(objects=f", {_OBJECTS_TYPE}" if with_objects else "")
     line_feed = literal(" " if dialect.line_feed_separates else "")
+    whole_text = _unwrapped("xml_text", line_feed)
+    in_parts = with_columns(files, _parts=_cut_at_runs("xml_text"))
+    outlined = with_columns(in_parts, _outline=_outline("_parts", line_feed))
     parsed = with_costly_columns(
-        with_columns(files, _text=_with_exact_names(rf"replace(xml_text, '\n', {line_feed})")),
-        _document=f"from_xml(_text, {literal(document_type)}, {_XML_OPTIONS})",
+        with_columns(outlined, _text=f"coalesce(_outline, {whole_text})"),
+        _document=_document("_outline", "xml_text", document_type, line_feed),
         _has_root=f"_text RLIKE {literal(_STARTS_WITH_ROOT)}",
         _has_more=f"_text RLIKE {literal(_MORE_AFTER_AN_END_TAG)}",
     )
     # A file with a header, and with nothing after the first end tag of a root, needs no second look.
-    has_trailer = f"(_has_more OR header_time IS NULL) AND {_has_trailer('_text')}"
+    has_trailer = f"(_has_more OR header_time IS NULL) AND {_has_trailer(whole_text)}"
     unpacked = with_columns(
         parsed,
         header_time="if(_has_root, _document.fileHeader.measCollec._beginTime, NULL)",
-        groups="coalesce(flatten(array_compact(_document.measData.measInfo)), array())",
+        outlined_groups="coalesce(flatten(array_compact(_document.measData.measInfo)), array())",
     )
-    return with_costly_columns(
+    checked = with_costly_columns(
         unpacked,
         begintime="left(regexp_replace(header_time, '^([^T]*)T', '$1 '), 19)",
         status=f"""
@@ -123,11 +206,16 @@ def parse_files(files: DataFrame, with_objects: bool = True, dialect: Dialect =
                      THEN 'malformed'
                  WHEN header_time IS NULL OR length(header_time) < 19
                      THEN 'bad_begintime'
-                 WHEN exists(groups, info -> {int32("info._measInfoId")} IS NULL)
+                 WHEN exists(outlined_groups, info -> {int32("info._measInfoId")} IS NULL)
                      THEN 'bad_group_id'
                  ELSE 'ok' END""",
         **file_ids(dialect.controller_from_name),
-    ).drop("_text", "_document", "_has_root", "_has_more")
+    )
+    if with_objects:
+        runs = "if(_outline IS NULL, NULL, _parts)"
+        checked = with_columns(checked, outlined_groups=_with_runs("outlined_groups", runs, line_feed))
+    groups = _with_objects("outlined_groups", group_objects("info")) if with_objects else "outlined_groups"
+    return with_columns(checked, groups=groups).drop("_parts", "_outline", "_text", "_document", "_has_root", "_has_more")
 
 
 def may_begin_on(days: Collection[str]) -> str:
@@ -142,16 +230,16 @@ def may_begin_on(days: Collection[str]) -> str:
 def explode_groups(parsed: DataFrame) -> DataFrame:
     """One row per group of a sound file: ``group_pos``, ``meas_info_id``, ``layout`` and ``info``.
 
-    ``layout`` is the group's list of counter ids, and ``info`` the group as it was parsed. A faulty
+    ``layout`` is the group's list of counter ids, and ``info`` the outlined group. A faulty
     file, or one without groups, keeps one row with a null ``group_pos``.
     """
-    exploded = parsed.selectExpr("*", "posexplode_outer(if(status = 'ok', groups, NULL)) AS (_index, info)")
+    exploded = parsed.selectExpr("*", "posexplode_outer(if(status = 'ok', outlined_groups, NULL)) AS (_index, info)")
     return with_columns(
         exploded,
         group_pos="_index + 1",
         meas_info_id=int32("info._measInfoId"),
         layout=tokens("array_join(info.measTypes, '')"),
-    ).drop("groups", "_index")
+    ).drop("groups", "outlined_groups", "_index")
 
 
 def value_lists(objects: str) -> str:

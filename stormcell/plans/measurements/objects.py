@@ -15,7 +15,7 @@ from stormcell.functions.arrays import scatter
 from stormcell.functions.sql import let, literal, literals, with_columns, with_costly_columns
 from stormcell.functions.text import DECIMAL, matches, tokens
 from stormcell.plans.measurements import keys
-from stormcell.plans.measurements.documents import explode_groups, list_groups, value_lists
+from stormcell.plans.measurements.documents import explode_groups, group_objects, list_groups, value_lists
 from stormcell.plans.measurements.lookups import Lookups
 from stormcell.sources.record_schema import RecordSchema
 
@@ -55,7 +55,7 @@ def _first_unreadable(text: str) -> str:
 
 
 def _known_groups(files: DataFrame, tables: DataFrame) -> DataFrame:
-    return list_groups(files).join(tables, "meas_info_id").selectExpr("*", "info.measValue AS objects")
+    return with_columns(list_groups(files).join(tables, "meas_info_id"), objects=group_objects("info"))
 
 
 def _with_kept_positions(groups: DataFrame, lookups: Lookups) -> DataFrame:
@@ -179,12 +179,14 @@ def decode(
     Every file keeps a row for which ``IS_FIRST_OF_FILE`` holds. A faulty file or object has a ``reason``;
     ``object_name`` is kept only there, and ``xml_text`` only where ``keep_text`` holds.
     """
-    narrowed = with_columns(parsed, groups=f"if({wanted}, groups, NULL)", xml_text=f"if({keep_text}, xml_text, NULL)")
+    narrowed = with_columns(
+        parsed, outlined_groups=f"if({wanted}, outlined_groups, NULL)", xml_text=f"if({keep_text}, xml_text, NULL)"
+    )
     groups = with_columns(
         explode_groups(narrowed)
         .join(lookups.tables.where(f"table_name IN ({literals(schemas)})"), "meas_info_id", "left")
         .where("table_name IS NOT NULL OR coalesce(group_pos, 1) = 1"),
-        objects="if(table_name IS NOT NULL, info.measValue, NULL)",
+        objects=f"if(table_name IS NOT NULL, {group_objects('info')}, NULL)",
     )
     found = _slotted_objects(_with_kept_positions(groups, lookups), schemas).drop("meas_info_id", "header_time")
     return with_columns(found, object_name="if(reason IS NOT NULL, object_name, NULL)")
