@@ -8,12 +8,14 @@ distinct files takes a second shuffle, where that column is used.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from stormcell.functions.numbers import is_finite
 from stormcell.functions.sql import named, with_columns
-from stormcell.functions.times import day_text, is_wall_clock
-from stormcell.operators.joins import dealt_evenly
+from stormcell.functions.times import day_text, is_wall_clock, local_day
+from stormcell.operators.joins import dealt_by_part
 from stormcell.plans.masters.counters import counter_columns
 from stormcell.plans.measurements.keys import CELL_KEY, TARGET, sorting_order
 from stormcell.sinks.parquet import write_dataset, write_report
@@ -32,23 +34,25 @@ def _latest_values(master: DataFrame, precedence: str) -> dict[str, str]:
     }
 
 
-def compact_cells(master: DataFrame) -> DataFrame:
+def compact_cells(master: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
     """One row per cell and valid begin time.
 
-    A counter takes its finite value from the latest load, on a tie the greatest.
+    A counter takes its finite value from the latest load, on a tie the greatest. ``dealt_by`` names columns
+    that follow from the key and by which the rows are already partitioned.
     """
     values = _latest_values(master, "loaded_at") | {"loaded_at": "max(loaded_at)"}
     valid = master.where(is_wall_clock("begintime"))
-    return valid.groupBy(*sorting_order(CELL_KEY)).agg(*named(**values)).selectExpr(*CELL_KEY, *values)
+    return valid.groupBy(*sorting_order(CELL_KEY), *dealt_by).agg(*named(**values)).selectExpr(*CELL_KEY, *values)
 
 
 def compact_cells_by_time(master: DataFrame) -> DataFrame:
-    """Like :func:`compact_cells`, with one stretch of time in each task, ready to be stored by day.
+    """Like :func:`compact_cells`, with a share of few adjacent days in each task, ready to be stored by day.
 
     Unless a key is crowded, one shuffle of the rows as they are stored serves both ends.
     """
-    by_time = dealt_evenly(master, CELL_KEY, row_bytes(master), by_range=True)
-    return compact_cells(master).repartitionByRange(*CELL_KEY) if by_time is None else compact_cells(by_time)
+    valid = master.where(is_wall_clock("begintime"))
+    by_day = dealt_by_part(valid, CELL_KEY, f"unix_date({local_day('begintime')})", row_bytes(master))
+    return compact_cells(master).repartitionByRange(*CELL_KEY) if by_day is None else compact_cells(by_day, ["_task"])
 
 
 def compact_relations(master: DataFrame) -> DataFrame:

@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormcell.functions.times import day_text, on_days
+from stormcell.operators.joins import even_tasks, salt_histogram
 from stormcell.plans.cells.kpis import daily_kpis
 from stormcell.plans.handovers.relations import daily_handovers
 from stormcell.plans.masters import merges
 from stormcell.plans.measurements import quarantine
 from stormcell.plans.measurements.documents import parse_files
-from stormcell.plans.measurements.keys import CELL, CELL_TABLE, RELATION_TABLE
+from stormcell.plans.measurements.keys import CELL, CELL_KEY, CELL_TABLE, RELATION_TABLE
 from stormcell.plans.measurements.lookups import Lookups
 from stormcell.plans.measurements.objects import IS_ACCEPTED, decode
-from stormcell.plans.measurements.wide import wide_rows
+from stormcell.plans.measurements.wide import REPORT_BYTES, wide_rows
 from stormcell.sinks.parquet import append_report
 from stormcell.sinks.versioned import VersionedTable
 from stormcell.sources.record_schema import RecordSchema
@@ -59,7 +60,8 @@ class DailyClose:
     ) -> list[str]:
         """Parse the ``files`` of ``days`` once, merge them into both masters, and return the days that had rows.
 
-        ``reducers`` fixes the number of tasks that merge objects into wide rows.
+        ``reducers`` fixes the number of tasks that merge objects into wide rows. Otherwise the cell objects are
+        counted by key as they are stored, which spares their merge a pass to choose that number.
         """
         filled_days = {
             table: f"collect_set(if({IS_ACCEPTED} AND table_name = '{table}', {day_text('begintime')}, NULL))"
@@ -71,10 +73,13 @@ class DailyClose:
         }
         with scratch_space(self.spark):
             decoded = decode(parse_files(files.select("file_path", "xml_text")), lookups, schemas, on_days(*days))
-            decoded, filled = materialize_measured(decoded, "objects", **filled_days)
+            cell_keys = salt_histogram(CELL_KEY, f"{IS_ACCEPTED} AND table_name = '{CELL_TABLE}'")
+            decoded, filled = materialize_measured(decoded, "objects", **filled_days, cell_keys=cell_keys)
+            cell_tasks = even_tasks(self.spark, filled["cell_keys"], REPORT_BYTES)
+            n_tasks = {CELL_TABLE: reducers or cell_tasks, RELATION_TABLE: reducers}
 
             def merge_table(table: str) -> None:
-                upserts[table](wide_rows(decoded, table, schemas[table], reducers=reducers), filled[table])
+                upserts[table](wide_rows(decoded, table, schemas[table], reducers=n_tasks[table]), filled[table])
 
             run_together(
                 self.spark,

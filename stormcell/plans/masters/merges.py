@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stormcell.functions.numbers import finite
 from stormcell.functions.sql import literal, named, with_columns
 from stormcell.functions.times import day_folder, is_wall_clock
-from stormcell.operators.joins import dealt_evenly
+from stormcell.operators.joins import dealt_evenly, has_crowded_key
 from stormcell.plans.masters.compaction import compact_cells_by_time, compact_relations, row_bytes
 from stormcell.plans.masters.counters import counter_columns
-from stormcell.plans.measurements.keys import CELL, CELL_KEY, RELATION_KEY, TARGET
+from stormcell.plans.measurements.keys import CELL, CELL_KEY, RELATION_KEY, TARGET, sorting_order
 from stormcell.sinks.versioned import VersionedTable
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -81,12 +81,31 @@ def merge_cells(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def merge_relations(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Relation rows after a merge in which a batch row replaces all stored rows with its key.
 
-    ``merge_action`` is ``inserted``, ``replaced`` or ``kept``. Stored keys may repeat: Spark splits a
-    skewed key of the anti join, and the other join sees each stored key once.
+    ``merge_action`` is ``inserted``, ``replaced`` or ``kept``. Stored keys may repeat. Unless one of them is crowded,
+    both sides meet in a single shuffle, so the batch is computed only once.
     """
+    stored = _with_load_time(stored).select(*RELATION_KEY, *counter_columns(stored), "loaded_at")
+    merge = _merge_by_joins if has_crowded_key(stored, RELATION_KEY) else _merge_by_window
+    return merge(stored, _with_master_ids(batch))
+
+
+def _merge_by_window(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """As in a join, a key with a null in it matches nothing."""
+    old, new = with_columns(stored, merge_action="'kept'", _is_new="false"), with_columns(batch, _is_new="true")
+    of_key = f"OVER (PARTITION BY {', '.join(sorting_order(RELATION_KEY))})"
+    is_whole = " AND ".join(f"{column} IS NOT NULL" for column in RELATION_KEY)
+    both = with_columns(
+        old.unionByName(new, allowMissingColumns=True),
+        _is_matched=f"{is_whole} AND min(_is_new) {of_key} != max(_is_new) {of_key}",
+    )
+    action = "CASE WHEN NOT _is_new THEN 'kept' WHEN _is_matched THEN 'replaced' ELSE 'inserted' END"
+    return with_columns(both.where("_is_new OR NOT _is_matched"), merge_action=action).drop("_is_new", "_is_matched")
+
+
+def _merge_by_joins(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Spark splits a skewed key of the anti join, and the other join sees each stored key once."""
     key = list(RELATION_KEY)
-    batch = _with_master_ids(batch)
-    kept = _with_load_time(stored).select(*key, *counter_columns(stored), "loaded_at").join(batch, key, "left_anti")
+    kept = stored.join(batch, key, "left_anti")
     stored_keys = stored.selectExpr(*key, "'replaced' AS merge_action").distinct()
     loaded = batch.join(stored_keys, key, "left").fillna({"merge_action": "inserted"})
     return with_columns(kept, merge_action="'kept'").unionByName(loaded, allowMissingColumns=True)
