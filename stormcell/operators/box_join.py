@@ -61,21 +61,17 @@ def box_join(
     left_levels = {f"_level{g}": grid.level(grid.left) for g, grid in enumerate(grids)}
     right_levels = {f"_level{g}": grid.level(grid.right) for g, grid in enumerate(grids)}
     columns = [*left.columns, *(column for column in right.columns if column not in keys)]
-    sides = (
-        left.select(*named(is_left="true", **left_levels))
-        .unionByName(right.select(*named(is_left="false", **right_levels)))
-        .groupBy("is_left")
-        .agg(*named(n_rows="count(1)", **{name: f"collect_set({name})" for name in left_levels}))
-        .collect()
+    in_left, in_right = _most_rows_per_key(
+        left.select(*keys, *named(**left_levels)), right.select(*keys, *named(**right_levels)), keys
     )
-    if len(sides) < 2:
+    if not (in_left and in_right):
         return left.unionByName(right, allowMissingColumns=True).limit(0)
-    in_left, in_right = sorted(sides, key=lambda side: not side.is_left)
 
     cell_keys, conditions = list(keys), []
     for g, grid in enumerate(grids):
         level, larger = f"_level{g}", f"_left_is_larger{g}"
-        meetings = [(a, b, (max(a, b), a >= b)) for a in in_left[level] for b in in_right[level]]
+        of_left, of_right = (sorted({levels[g] for levels in side}) for side in (in_left, in_right))
+        meetings = [(a, b, (max(a, b), a >= b)) for a in of_left for b in of_right]
         left = _on_levels(left, left_levels[level], [(a, at) for a, _, at in meetings], level, larger)
         right = _on_levels(right, right_levels[level], [(b, at) for _, b, at in meetings], level, larger)
         cell_keys += [level, larger]
@@ -88,7 +84,8 @@ def box_join(
             cell_keys.append(cell)
             conditions.append(f"{low} <= {high} AND {grid.cell(low, level)} = {cell}")
 
-    if max(in_left.n_rows, in_right.n_rows) <= block_rows:
+    # A cell has no more rows than its key. If every key fits a block, no pass need look for crowded cells.
+    if max(sum(in_left.values()), sum(in_right.values())) <= block_rows:
         candidates = fanning_join(left, right, cell_keys, n_tasks).where(" != ".join(labels) if labels else "true")
     else:
         candidates = blocked_join(left, right, cell_keys, block_rows, labels, n_tasks)
@@ -112,6 +109,15 @@ def pile_strides(
     return [ratio**power for power in range(int(math.log(deepest, ratio)) - 1, 0, -1)]
 
 
+def _most_rows_per_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[dict[tuple[int, ...], int]]:
+    """For each side, the most rows that one key has on each combination of levels; those are its other columns."""
+    kind = ["is_left", *(column for column in left.columns if column not in keys)]
+    both = with_columns(left, is_left="true").unionByName(with_columns(right, is_left="false"))
+    counted = both.groupBy(*kind, *keys).count()
+    most = (counted.groupBy(*kind).max("count") if keys else counted).collect()
+    return [{tuple(levels): n for is_left, *levels, n in most if is_left == side} for side in (True, False)]
+
+
 def _on_levels(
     side: DataFrame,
     own_level: str,

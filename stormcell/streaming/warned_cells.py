@@ -123,17 +123,13 @@ def _new_matches(
     troubles: DataFrame, earlier_troubles: DataFrame, warnings: DataFrame, earlier_warnings: DataFrame
 ) -> DataFrame:
     """New troubles under any warning, and earlier troubles under a new one, found by a single join."""
-
-    def stacked(for_new_troubles: DataFrame, for_earlier_troubles: DataFrame) -> DataFrame:
-        return with_columns(for_new_troubles, is_new="true").unionByName(
-            with_columns(for_earlier_troubles, is_new="false")
-        )
-
+    periods = with_columns(troubles, is_new="true").unionByName(with_columns(earlier_troubles, is_new="false"))
+    for_all_periods = with_columns(warnings, is_new="explode(array(true, false))")
+    alerts = for_all_periods.unionByName(with_columns(earlier_warnings, is_new="true"))
     time = Grid(
         [("period_start", f"period_start + {PERIOD_MICROS - 1}")],
         [("unix_micros(starts_at)", "unix_micros(ends_at) - 1")],
         GRID_MICROS,
     )
-    sides = stacked(troubles, earlier_troubles), stacked(warnings.unionByName(earlier_warnings), warnings)
-    pairs = box_join(*sides, [time], keys=["nodeb_id", "is_new"])
+    pairs = box_join(periods, alerts, [time], keys=["nodeb_id", "is_new"])
     return with_columns(pairs, nodeb_id="int(nodeb_id)").select(*_MATCH, "severity")
