@@ -215,7 +215,9 @@ def parse_files(files: DataFrame, with_objects: bool = True, dialect: Dialect =
         runs = "if(_outline IS NULL, NULL, _parts)"
         checked = with_columns(checked, outlined_groups=_with_runs("outlined_groups", runs, line_feed))
     groups = _with_objects("outlined_groups", group_objects("info")) if with_objects else "outlined_groups"
-    return with_columns(checked, groups=groups).drop("_parts", "_outline", "_text", "_document", "_has_root", "_has_more")
+    return with_columns(checked, groups=groups).drop(
+        "_parts", "_outline", "_text", "_document", "_has_root", "_has_more"
+    )
 
 
 def may_begin_on(days: Collection[str]) -> str:
